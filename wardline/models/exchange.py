@@ -1,0 +1,49 @@
+"""Moves model-sized data, never table-sized data, out of the cluster."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from wardline.settings import COLLECT_VALUES
+
+_MOST_MODEL_ROWS = 5_000_000
+_PIECE = 16_384
+
+
+def collect_model(rows: DataFrame, description: str) -> pa.Table:
+    """The rows that describe one model. A table too large to be a model is refused, not cut short."""
+    table = rows.limit(_MOST_MODEL_ROWS + 1).toArrow()
+    if not 0 < len(table) <= _MOST_MODEL_ROWS:
+        raise ValueError(f"{description} must have between 1 and {_MOST_MODEL_ROWS} rows")
+    return table
+
+
+def sum_over_partitions(rows: DataFrame, size: int, measure: Callable[[pa.Table], np.ndarray]) -> np.ndarray:
+    """Add up a vector of ``size`` numbers, computed from each non-empty partition of a stored table.
+
+    If the vectors of all partitions together are too many to collect, they are cut into
+    pieces, and each piece is summed on the cluster.
+    """
+    schema = "start bigint, numbers binary"
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := [batch for batch in batches if len(batch)]:
+            vector = measure(pa.Table.from_batches(batches)).astype(np.float64)
+            starts = range(0, size, _PIECE)
+            yield pa.record_batch({"start": starts, "numbers": [vector[at : at + _PIECE].tobytes() for at in starts]})
+
+    def add(same_piece: pa.Table) -> pa.Table:
+        total = sum(map(np.frombuffer, sorted(same_piece["numbers"].to_pylist())))
+        return pa.table({"start": same_piece["start"][:1], "numbers": [total.tobytes()]})
+
+    partial = rows.mapInArrow(pieces, schema)
+    if rows.rdd.getNumPartitions() * size > COLLECT_VALUES.of(rows.sparkSession):
+        partial = partial.groupBy("start").applyInArrow(add, schema)
+    total = np.zeros(size)
+    for start, numbers in partial.collect():
+        total[start : start + _PIECE] += np.frombuffer(numbers)
+    return total
