@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -58,3 +59,9 @@ def roc_auc(labels: np.ndarray, scores: np.ndarray) -> float:
     negatives, positives = np.sort(scores[labels == 0]), scores[labels == 1]
     below = np.searchsorted(negatives, positives, "left") + np.searchsorted(negatives, positives, "right")
     return below.mean() / (2 * len(negatives))
+
+
+def read_csv_folder(folder: Path, **options) -> pd.DataFrame:
+    """All parts of a CSV export, read without Spark."""
+    parts = [pd.read_csv(part, **options) for part in sorted(folder.glob("*.csv")) if part.stat().st_size]
+    return pd.concat([part for part in parts if len(part)], ignore_index=True)

@@ -10,6 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def quoted(name: str) -> str:
@@ -38,6 +39,10 @@ def with_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*columns.values())
 
 
+def schema_with(rows: DataFrame, more_fields: str) -> StructType:
+    return StructType([*rows.schema, *StructType.fromDDL(more_fields)])
+
+
 def vector_of(names: Iterable[str]) -> str:
     """SQL for the named columns as one array of doubles."""
     return f"CAST(array({', '.join(f'double({quoted(name)})' for name in names)}) AS array<double>)"

@@ -56,13 +56,13 @@ class DonorBlock:
 
         With a reach of 1, no skipped cell can hold a better donor and the search is exact.
         """
-        matches = Matches(np.where(self.qualifies.any(axis=0), radius, -1), self.k)
+        matches, served = Matches(radius, self.k), self.qualifies.any(axis=0)
         home = self.tree.locate(queries)
         for cell, rows in self.cells.items():
             self._compare(queries, np.flatnonzero(home == cell), rows, matches)
         for cell, rows in self.cells.items():
             least = least_distances(queries, self.points[rows].min(axis=0), self.points[rows].max(axis=0))
-            within = least <= reach * matches.radius.max(axis=1)
+            within = least <= reach * matches.radius.max(axis=1, where=served, initial=-1)
             self._compare(queries, np.flatnonzero(within & (home != cell)), rows, matches)
         return matches
 

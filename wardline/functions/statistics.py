@@ -21,8 +21,13 @@ def student_p_value(t: str, df: str, alternative: str) -> str:
 
     Both tails together are a regularized incomplete beta function, which Spark ships in Commons Math.
     """
-    beta = "'org.apache.commons.math3.special.Beta', 'regularizedBeta'"
-    both_tails = f"double(java_method({beta}, {df} / ({df} + {t} * {t}), {df} / 2, 0.5D))"
+
+    def beta(share: str, a: str, b: str) -> str:
+        function = "'org.apache.commons.math3.special.Beta', 'regularizedBeta'"
+        return f"double(java_method({function}, {share} / ({df} + {t} * {t}), {a}, {b}))"
+
+    # The two forms are equal; each keeps its precision on its own side of |t| = 1.
+    both_tails = f"if(abs({t}) < 1, 1 - {beta(f'{t} * {t}', '0.5D', f'{df} / 2')}, {beta(df, f'{df} / 2', '0.5D')})"
     return f"""CASE WHEN {t} IS NULL OR {df} IS NULL THEN NULL
         WHEN {alternative} = 'two-sided' THEN {both_tails}
         WHEN ({alternative} = 'less') = ({t} < 0) THEN {both_tails} / 2

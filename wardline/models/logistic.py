@@ -15,7 +15,7 @@ from wardline.functions.arrays import to_matrix
 from wardline.functions.columns import double
 from wardline.models.exchange import sum_over_partitions
 from wardline.models.metrics import Confusion, tally
-from wardline.models.tabular import LOGISTIC, FittedModel, TrainingRows
+from wardline.models.tabular import FittedModel, TabularSettings, TrainingRows
 from wardline.operators.vectors import FeatureVectors
 from wardline.schema import LABEL
 
@@ -71,9 +71,9 @@ def evaluate_all_subspaces(
     return [Confusion(*map(int, row)) for row in counts.reshape(-1, 4)]
 
 
-def as_model(features: Sequence[str], weights: np.ndarray) -> FittedModel:
+def as_model(settings: TabularSettings, features: Sequence[str], weights: np.ndarray) -> FittedModel:
     terms = [f"{double(weight)} * vector[{place}]" for place, weight in enumerate(weights[:-1])]
-    return FittedModel.from_formula(LOGISTIC, features, f"1 / (1 + exp(-({' + '.join([*terms, double(weights[-1])])})))")
+    return FittedModel.from_formula(settings, features, f"1 / (1 + exp(-({' + '.join([*terms, double(weights[-1])])})))")
 
 
 def _places(table: FeatureVectors, subspaces: Sequence[Sequence[str]]) -> np.ndarray:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Literal
 
 from pyspark.ml import Estimator, PipelineModel
@@ -75,7 +75,8 @@ class TrainingRows:
 
         partitions = max(2, math.ceil((classes.rare + wanted.common + n_new * len(subspaces)) / _ROWS_PER_TASK))
         ordered = rows.repartition(partitions, "id").sortWithinPartitions("slot", "id").drop("id")
-        return cls(FeatureVectors(materialize(ordered), train.features), tuple(map(tuple, subspaces)), wanted)
+        table = FeatureVectors(ordered, train.features).without_nulls().map(materialize)
+        return cls(table, tuple(map(tuple, subspaces)), wanted)
 
     def of_slot(self, slot: int) -> FeatureVectors:
         return self.table.map(lambda rows: rows.where(f"slot IS NULL OR slot = {slot}")).only(self.subspaces[slot])
@@ -83,9 +84,9 @@ class TrainingRows:
 
 @dataclass(frozen=True)
 class FittedModel:
-    """A fitted classifier together with the ordered features that it expects."""
+    """A fitted classifier with the ordered features that it expects and the settings that define them."""
 
-    kind: str
+    settings: TabularSettings
     features: tuple[str, ...]
     stages: PipelineModel
 
@@ -94,19 +95,19 @@ class FittedModel:
         """Fit on one list of features. If only one class occurs, everyone is given that class."""
         features, classes = training.subspaces[slot], training.classes
         if not classes.rare:
-            return cls.from_formula(settings.kind, features, double(1 - classes.rare_label))
+            return cls.from_formula(settings, features, double(1 - classes.rare_label))
         rows = training.of_slot(slot).rows.select(LABEL, array_to_vector("vector").alias("features"))
-        return cls(settings.kind, features, PipelineModel([_estimator(settings, classes.rare + classes.common).fit(rows)]))
+        return cls(settings, features, PipelineModel([_estimator(settings, classes.rare + classes.common).fit(rows)]))
 
     @classmethod
-    def from_formula(cls, kind: str, features: Sequence[str], probability: str) -> FittedModel:
+    def from_formula(cls, settings: TabularSettings, features: Sequence[str], probability: str) -> FittedModel:
         """A model given as SQL over the array ``vector`` of its features."""
         formula = SQLTransformer(statement=f"SELECT *, {probability} AS probability FROM __THIS__")
-        return cls(kind, tuple(features), PipelineModel([formula]))
+        return cls(settings, tuple(features), PipelineModel([formula]))
 
     def score(self, table: FeatureVectors) -> DataFrame:
-        """The table's other columns, with ``probability`` and ``predicted``. Inputs may not be null."""
-        rows = table.only(self.features).rows
+        """The other columns of an imputed table, with ``probability`` and ``predicted``."""
+        rows = table.only(self.features).without_nulls().rows
         scored = self.stages.transform(rows.withColumn("features", array_to_vector("vector")))
         if dict(scored.dtypes)["probability"] != "double":
             scored = scored.withColumn("probability", vector_to_array("probability")[1])
@@ -114,7 +115,7 @@ class FittedModel:
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the gain of a tree model's splits; all 0 if nothing was split."""
-        if self.kind == LOGISTIC:
+        if self.settings.kind == LOGISTIC:
             raise ValueError("only tree models have split importances")
         model = self.stages.stages[-1]
         if isinstance(model, SQLTransformer):
@@ -123,12 +124,13 @@ class FittedModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.stages.save(f"{path}/stages")
-        filesystem.write_bytes(spark, f"{path}/model.json", json.dumps({"kind": self.kind, "features": self.features}).encode())
+        facts = {"settings": asdict(self.settings), "features": self.features}
+        filesystem.write_bytes(spark, f"{path}/model.json", json.dumps(facts).encode())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FittedModel:
         facts = json.loads(filesystem.read_bytes(spark, f"{path}/model.json"))
-        return cls(facts["kind"], tuple(facts["features"]), PipelineModel.load(f"{path}/stages"))
+        return cls(TabularSettings(**facts["settings"]), tuple(facts["features"]), PipelineModel.load(f"{path}/stages"))
 
 
 def _estimator(settings: TabularSettings, n_rows: int) -> Estimator:

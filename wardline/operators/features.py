@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -59,10 +60,9 @@ _SUMMARIES = {
     "ph": ("std", "median"),
 }
 
-_STATISTICS = {
-    "mean": "avg({c})",
-    "min": "min({c})",
-    "max": "max({c})",
+_STATISTICS = {"mean": "avg({c})", "min": "min({c})", "max": "max({c})", "median": "median({c})", "std": "stddev_samp({c})"}
+_LONG_STAY_STATISTICS = {
+    **_STATISTICS,
     "median": "median({ranked})",
     # Merging partial variances can leave rounding noise where all values are equal.
     "std": "stddev_samp({c}) * if(min({c}) = max({c}), 0, 1)",
@@ -89,27 +89,28 @@ def summarize_stays(
     statistics: Mapping[str, Sequence[str]],
     by: Sequence[str] = (),
     others: Mapping[str, str] | None = None,
-    among: str = "true",
 ) -> DataFrame:
-    """Per stay and value of ``by``, statistics named ``COLUMN__STATISTIC`` of the rows ``among``.
+    """Per stay and value of ``by``, statistics named ``COLUMN__STATISTIC`` and any ``others``.
 
-    A statistic is mean, min, max, the exact median or the sample std, and skips nulls. ``others``
-    are further aggregates, over all rows. ``by`` may take only a few values within a stay.
+    A statistic is mean, min, max, the exact median or the sample std, and skips nulls. ``by`` may
+    take only a few values within a stay.
     """
-    ranked = {column: f"_ranked_{column}" for column, names in statistics.items() if "median" in names}
-    shown = {column: f"if({among}, {quoted(column)}, NULL)" for column in statistics}
-    stays = stays.with_columns({**shown, **{alias: shown[column] for column, alias in ranked.items()}})
-    if ranked and stays.slicing:
-        groups, most_rows = [stays.spec.key, *by], stays.slicing.table_rows
-        stays = stays.map(
-            lambda rows: rows, lambda rows: narrow_to_quantiles(rows, groups, list(ranked.values()), [0.5], most_rows)
-        )
-    aggregates = {
-        f"{column}__{name}": _STATISTICS[name].format(c=quoted(column), ranked=quoted(ranked.get(column, column)))
-        for column, names in statistics.items()
-        for name in names
-    }
-    return stays.aggregate({**aggregates, **(others or {})}, by)
+    groups = [stays.spec.key, *by]
+
+    def summarize(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
+        aggregates = {
+            f"{column}__{name}": formulas[name].format(c=quoted(column), ranked=quoted(f"_ranked_{column}"))
+            for column, names in statistics.items()
+            for name in names
+        }
+        return rows.groupBy(*groups).agg(*named({**aggregates, **(others or {})}))
+
+    def summarize_long(rows: DataFrame) -> DataFrame:
+        ranked = {f"_ranked_{column}": quoted(column) for column, names in statistics.items() if "median" in names}
+        rows = narrow_to_quantiles(with_columns(rows, ranked), groups, list(ranked), [0.5], stays.slicing.most_rows)
+        return summarize(rows, _LONG_STAY_STATISTICS)
+
+    return stays.map(lambda rows: summarize(rows, _STATISTICS), summarize_long).rows()
 
 
 def stay_features(
@@ -120,13 +121,14 @@ def stay_features(
     Lab counts and rates see the whole panel. Everything else sees the rows from ``lookback`` hours
     before the anchor that have a gender, and a stay without such rows gets no features.
     """
-    return _summarize(_with_hourly_features(panel, window), window, str(lookback), keep)
+    hourly = with_rolling_counts(_with_lab_totals(panel), WINDOW_LABS, window)
+    return _summarize(last_hours(hourly, lookback), window, keep)
 
 
 def features_for_lookbacks(panel: Stays, lookbacks: Sequence[int], window: int = DEFAULT_WINDOW) -> DataFrame:
     """The feature table once for each ``lookback``, from a single shuffle of the panel."""
-    hourly = _once_for_each(_with_hourly_features(panel, window), "lookback", lookbacks)
-    return _summarize(hourly, window, "lookback", ["lookback"])
+    hourly = with_rolling_counts(_with_lab_totals(panel), WINDOW_LABS, window)
+    return _summarize(_once_for_each(hourly, "lookback", lookbacks).where(f"{OFFSET} >= -lookback"), window, ["lookback"])
 
 
 def features_ahead_of_anchor(
@@ -136,15 +138,10 @@ def features_ahead_of_anchor(
 
     Rolling counts only look back, so they are computed once and serve every lead.
     """
-    time = panel.spec.time
-    ends = {f"_end_{lead}": ("max", f"if({OFFSET} <= {-lead}, {time}, NULL)") for lead in leads}
-    end = f"CASE lead_hours {' '.join(f'WHEN {lead} THEN _end_{lead}' for lead in leads)} END"
-    earlier = (
-        _once_for_each(_with_hourly_features(panel.with_totals(ends), window), "lead_hours", leads)
-        .where(f"{OFFSET} <= -lead_hours")
-        .with_columns({ANCHOR: end, OFFSET: f"{time} - {end}"})
-    )
-    return _summarize(earlier, window, str(lookback), ["lead_hours"])
+    hourly = _once_for_each(with_rolling_counts(panel, WINDOW_LABS, window), "lead_hours", leads)
+    earlier = _with_lab_totals(hourly.where(f"{OFFSET} <= -lead_hours"), by=["lead_hours"])
+    realigned = earlier.with_columns({ANCHOR: "_last_hour", OFFSET: f"{panel.spec.time} - _last_hour"})
+    return _summarize(last_hours(realigned, lookback), window, ["lead_hours"])
 
 
 def _once_for_each(stays: Stays, name: str, values: Sequence[int]) -> Stays:
@@ -152,21 +149,17 @@ def _once_for_each(stays: Stays, name: str, values: Sequence[int]) -> Stays:
     return stays.with_columns({name: f"explode(array({listed}))"})
 
 
-def _with_hourly_features(panel: Stays, window: int) -> Stays:
-    return with_rolling_counts(panel, WINDOW_LABS, window).with_columns({"sofa": RISK_FLAG, **WARD_INDICATORS})
+def _with_lab_totals(panel: Stays, by: Sequence[str] = ()) -> Stays:
+    """Put each stay's totals on its rows, so that the wide aggregate need see only the recent ones."""
+    counts = {f"_n_{lab}": ("sum", panel.observed(lab)) for lab in LABS}
+    return panel.with_totals({"_last_hour": ("max", panel.spec.time), **counts}, by)
 
 
-def _summarize(hourly: Stays, window: int, lookback: str, by: Sequence[str]) -> DataFrame:
-    recent = f"{OFFSET} >= -({lookback}) AND gender IS NOT NULL"
-    rates = {rate_name(lab): f"try_divide(sum({hourly.observed(lab)}), max({hourly.spec.time}))" for lab in LABS}
-    table = summarize_stays(
-        hourly.with_columns({"_recent": recent}),
-        summaries(window),
-        by=[*by, LABEL, ANCHOR],
-        others={"gender": "max(if(_recent, gender, NULL))", **rates},
-        among="_recent",
-    )
-    return table.where("gender IS NOT NULL").selectExpr(hourly.spec.key, *by, LABEL, *map(quoted, feature_names(window)))
+def _summarize(recent: Stays, window: int, by: Sequence[str]) -> DataFrame:
+    flagged = recent.where("gender IS NOT NULL").with_columns({"sofa": RISK_FLAG, **WARD_INDICATORS})
+    rates = {rate_name(lab): f"try_divide(max(_n_{lab}), max(_last_hour))" for lab in LABS}
+    table = summarize_stays(flagged, summaries(window), [*by, LABEL, ANCHOR], {"gender": "max(gender)", **rates})
+    return table.selectExpr(recent.spec.key, *by, LABEL, *map(quoted, feature_names(window)))
 
 
 def nest_features(table: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
@@ -193,6 +186,14 @@ def risk_scores(panel: Stays, lookback: int = DEFAULT_LOOKBACK) -> DataFrame:
     return with_columns(summary, {"median_points": median_points, "score": score, "flag": f"if({score} > 0, 1, 0)"})
 
 
+def join_blocks(key: str, *blocks: DataFrame, how: str = "inner") -> DataFrame:
+    """Put tables of features side by side. ``key``, a patient or a row, is unique in each, so none is hot."""
+    names = [name for block in blocks for name in block.columns if name != key]
+    if repeated := sorted({name for name in names if names.count(name) > 1}):
+        raise ValueError(f"more than one block has the columns {repeated}")
+    return reduce(lambda left, right: left.join(right, key, how), blocks)
+
+
 def stay_maxima(rows: DataFrame, columns: Sequence[str] = (), spec: PanelSpec = FEED) -> DataFrame:
     """Per stay, its label and the greatest value of each column."""
     maxima = {LABEL: f"max(if({spec.event} = 1, 1, 0))", **{name: f"max({quoted(name)})" for name in columns}}

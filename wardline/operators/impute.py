@@ -73,11 +73,6 @@ class NearestImputer:
         found = dict(values.groupBy("place").avg("value").collect())
         return {name: found.get(place) for place, name in enumerate(self.donors.features)}
 
-    @property
-    def fillable(self) -> tuple[str, ...]:
-        """The features that some donor has, and that are therefore never null after filling."""
-        return tuple(name for name, mean in self.means.items() if mean is not None)
-
     def gap_fills(self, table: FeatureVectors, key: str = "id", recall: float | None = None) -> DataFrame:
         """Per row and missing ``feature``: its ``slot`` in the vector, ``donor_ids`` and ``filled``."""
         found = NeighbourSearch(self.donors, self.k, per_gap=True).find(table, key, recall)

@@ -16,9 +16,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardline.functions.arrays import to_lists, to_matrix
 from wardline.functions.cells import CellTree, least_distances
+from wardline.functions.columns import schema_with
 from wardline.functions.draws import uniform
 from wardline.functions.nearest import DonorBlock, Matches, open_radius
 from wardline.operators.vectors import FeatureVectors
@@ -138,7 +140,7 @@ class NeighbourSearch:
             return pa.Table.from_batches([_as_rows(visitors["key"].combine_chunks(), block, matches)])
 
         starting = materialize(queries.rows.select("key", "vector", "reach", first_stop("vector").alias("block")))
-        plan_schema = f"{starting.drop('block').schema.toDDL()}, radius array<double>, stops array<bigint>"
+        plan_schema = schema_with(starting.drop("block"), "radius array<double>, stops array<bigint>")
         plans = materialize(_meet(starting, blocks, plan_visits, plan_schema))
         found = _meet(plans.withColumn("block", F.explode("stops")).drop("stops"), blocks, visit, _result_schema(starting))
         best = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k)
@@ -212,7 +214,7 @@ def _partition_donors(donors: FeatureVectors, n_donors: int, k: int) -> tuple[Da
     return blocks, layout
 
 
-def _meet(visitors: DataFrame, blocks: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+def _meet(visitors: DataFrame, blocks: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType) -> DataFrame:
     """Bring queries to the block they name. A block in great demand is copied, and its queries shared out."""
     spark = visitors.sparkSession
     demand = materialize(visitors.groupBy("block").agg(F.ceil(F.count("*") / SEARCH_BLOCK_ROWS.of(spark)).alias("shares")))
@@ -226,9 +228,8 @@ def _meet(visitors: DataFrame, blocks: DataFrame, compare: Callable[[pa.Table, p
     return left.cogroup(right).applyInArrow(compare, schema)
 
 
-def _result_schema(asked: DataFrame) -> str:
-    key_type = asked.schema["key"].dataType.simpleString()
-    return f"key {key_type}, slot int, neighbours array<struct<distance: double, donor: bigint, value: double>>"
+def _result_schema(asked: DataFrame) -> StructType:
+    return schema_with(asked.select("key"), "slot int, neighbours array<struct<distance: double, donor: bigint, value: double>>")
 
 
 def _as_rows(keys: pa.Array, block: DonorBlock, matches: Matches, first_slot: int = 0) -> pa.RecordBatch:
@@ -255,9 +256,10 @@ def nearest_peers(
 ) -> DataFrame:
     """Each row's ``k`` nearest other rows: ``(id, slot, neighbour_rank, neighbour_id, distance)``.
 
-    The vectors have no nulls and the distance is Euclidean. With ``subspaces``, the search is
+    The vectors are imputed and the distance is Euclidean. With ``subspaces``, the search is
     repeated in each list of features, and ``slot`` is the number of the list.
     """
+    patients = patients.without_nulls()
     search = NeighbourSearch(patients, k + 1)
     found = search.find_in_subspaces(patients, "id", subspaces) if subspaces else search.find(patients, "id", recall)
     widths = F.lit([len(names) for names in subspaces or [patients.features]])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import double, named, quoted, with_columns
-from wardline.settings import GROUP_ROWS
+from wardline.settings import COUNTED_VALUES
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -27,8 +27,11 @@ def narrow_to_quantiles(
     """Replace columns by stand-ins with few distinct values and the same quantiles in each group.
 
     One row per group is broadcast, so the caller must know the groups to be few. ``most_rows`` is
-    an upper bound on the size of a group; it sets the accuracy of the sketch.
+    about the size of the largest group. It sets the accuracy of the sketch, and if a group of that
+    size can simply be counted in memory, the rows are returned as they are.
     """
+    if not columns or most_rows <= COUNTED_VALUES.of(rows.sparkSession):
+        return rows
     accuracy = max(math.isqrt(most_rows), 2)
     # The sketch may be off by n / accuracy ranks. From 2 * accuracy values on, the other two thirds
     # of the margin are four ranks or more, enough for both values that a quantile lies between.
@@ -52,8 +55,7 @@ def narrow_to_quantiles(
 def with_quartiles(values: DataFrame, by: Sequence[str], statistics: Mapping[str, str], most_rows: int) -> DataFrame:
     """Per group, the given aggregates and the exact, linearly interpolated quartiles of ``value``."""
     values = values.withColumn("_ranked", F.col("value"))
-    if most_rows > GROUP_ROWS.of(values.sparkSession):
-        values = narrow_to_quantiles(values, by, ["_ranked"], list(QUARTILES.values()), most_rows)
+    values = narrow_to_quantiles(values, by, ["_ranked"], list(QUARTILES.values()), most_rows)
     all_three = f"percentile(_ranked, array({', '.join(map(double, QUARTILES.values()))}))"
     quartiles = {name: f"{all_three}[{place}]" for place, name in enumerate(QUARTILES)}
     return values.groupBy(*by).agg(*named({**statistics, **quartiles}))

@@ -61,5 +61,5 @@ def rank_features(scores: DataFrame, score: str, name: str, ties: str = "feature
 
 def best_per_group(rows: DataFrame, by: Sequence[str], score: str, order: str) -> DataFrame:
     """The row with the highest score in each group; of equal ones, that with the lowest ``order``."""
-    best = F.max_by(F.struct("*"), F.struct(score, -F.col(order)))
+    best = F.min_by(F.struct("*"), F.struct(F.isnull(score), -F.col(score), order))
     return rows.groupBy(*by).agg(best.alias("best")).select("best.*")

@@ -101,7 +101,7 @@ def interpolate_minority(
 ) -> FeatureVectors:
     """New rows of the rarer class, each between a real one and a near neighbour (SMOTE; Chawla, 2002).
 
-    Nearness is measured in each of the ``subspaces``, lists of features without nulls. Each gets
+    Nearness is measured in each of the ``subspaces``, lists of imputed features. Each gets
     ``n_new`` rows, marked by its number as ``slot``, with ``sample_no`` counting from 1.
     """
     rare = patients.map(lambda rows: rows.where(classes.is_rare).select("id", LABEL, "vector"))

@@ -23,11 +23,14 @@ _SLICES_PER_LIMIT = 4
 
 @dataclass(frozen=True)
 class Slicing:
-    """``is_long`` marks the rows of long stays and ``slice_no`` never falls along such a stay."""
+    """``is_long`` marks the rows of long stays and ``slice_no`` never falls along such a stay.
+
+    ``most_rows`` is an estimate of the length of the longest one.
+    """
 
     is_long: Column
     slice_no: Column
-    table_rows: int
+    most_rows: int
 
 
 def find_slicing(rows: DataFrame, spec: PanelSpec) -> Slicing | None:
@@ -62,7 +65,8 @@ def find_slicing(rows: DataFrame, spec: PanelSpec) -> Slicing | None:
     as_json = F.lit(f"[{','.join(cut.place for cut in cuts)}]")
     points = F.sort_array(F.from_json(as_json, ArrayType(places.schema)))
     long_keys = sorted({cut[spec.key] for cut in cuts})
-    return Slicing(F.col(spec.key).isin(long_keys), _count_below(points, len(cuts), place), table_rows)
+    most_rows = max(cut.sampled for cut in cuts) * slice_rows // stride
+    return Slicing(F.col(spec.key).isin(long_keys), _count_below(points, len(cuts), place), most_rows)
 
 
 def _count_below(points: Column, size: int, value: Column) -> Column:

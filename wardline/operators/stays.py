@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import named, presence_mask, quoted, with_columns
@@ -103,13 +103,12 @@ class Stays:
             lambda rows: rows.join(F.broadcast(per_stay.where(self.slicing.is_long)), key, how),
         )
 
-    def with_totals(self, folds: Folds) -> Stays:
-        """Give every row aggregates over its whole stay."""
-        key = self.spec.key
-        calls = _calls(folds)
+    def with_totals(self, folds: Folds, by: Sequence[str] = ()) -> Stays:
+        """Give every row aggregates over its whole stay, apart for the few values of ``by``."""
+        groups, calls = [self.spec.key, *by], _calls(folds)
         return self.map(
-            lambda rows: self._windowed(rows, calls, "UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"),
-            lambda rows: rows.join(F.broadcast(rows.groupBy(key).agg(*named(calls))), key),
+            lambda rows: self._windowed(rows, calls, "UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING", by),
+            lambda rows: rows.join(F.broadcast(rows.groupBy(*groups).agg(*named(calls))), groups),
         )
 
     def with_running(self, folds: Folds) -> Stays:
@@ -117,50 +116,52 @@ class Stays:
         key = self.spec.key
         calls = _calls(folds)
         earlier = {name: f"_earlier_{place}" for place, name in enumerate(folds)}
-
-        def run(rows: DataFrame) -> DataFrame:
-            return self._windowed(rows, calls, "UNBOUNDED PRECEDING AND CURRENT ROW")
+        frame = "UNBOUNDED PRECEDING AND CURRENT ROW"
 
         def run_by_slice(rows: DataFrame) -> DataFrame:
             before = f"PARTITION BY {key} ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
             carried = [f"{fold}({quoted(name)}) OVER ({before}) AS {earlier[name]}" for name, (fold, _) in folds.items()]
             carry = rows.groupBy(key, SLICE).agg(*named(calls)).selectExpr(key, SLICE, *carried)
             combined = {name: _COMBINE[fold].format(quoted(name), earlier[name]) for name, (fold, _) in folds.items()}
-            return with_columns(run(rows).join(F.broadcast(carry), [key, SLICE]), combined).drop(*earlier.values())
+            within = self._windowed(rows, calls, frame, [SLICE])
+            return with_columns(within.join(F.broadcast(carry), [key, SLICE]), combined).drop(*earlier.values())
 
-        return self.map(run, run_by_slice)
+        return self.map(lambda rows: self._windowed(rows, calls, frame), run_by_slice)
 
     def with_trailing(self, folds: Folds, preceding: int) -> Stays:
         """Give every row aggregates over itself and the ``preceding`` rows of its stay before it."""
         if preceding < 1:
             raise ValueError("a trailing window must reach back at least one row")
-        key, order = self.spec.key, self.spec.order
-
-        def trail(rows: DataFrame) -> DataFrame:
-            return self._windowed(rows, _calls(folds), f"{preceding} PRECEDING AND CURRENT ROW")
+        frame = f"{preceding} PRECEDING AND CURRENT ROW"
 
         def trail_by_slice(rows: DataFrame) -> DataFrame:
-            # Each slice borrows the rows just before it. If a slice is very short, its successor
-            # borrows from further back, so a row is lent to the slices of the tail rows after it.
-            backwards = ", ".join(f"{name} DESC" for name in order)
-            from_end = f"row_number() OVER (PARTITION BY {key}, {SLICE} ORDER BY {backwards})"
-            ahead = f"PARTITION BY {key} ORDER BY {', '.join(order)} ROWS BETWEEN 1 FOLLOWING AND {preceding} FOLLOWING"
-            borrowed = (
-                rows.selectExpr("*", f"{from_end} AS _from_end")
-                .where(f"_from_end <= {preceding}")
-                .selectExpr("*", f"array_remove(collect_set({SLICE}) OVER ({ahead}), {SLICE}) AS _borrowers")
-                .withColumn(SLICE, F.explode("_borrowers"))
-                .drop("_borrowers")
-            )
-            extended = rows.unionByName(borrowed, allowMissingColumns=True)
-            return trail(extended).where("_from_end IS NULL").drop("_from_end")
-
-        return self.map(trail, trail_by_slice)
-
-    def _windowed(self, rows: DataFrame, calls: Mapping[str, str], frame: str) -> DataFrame:
-        """All windows have the same partitioning and order, so one shuffle and sort serves them all."""
-        parts = [self.spec.key, SLICE] if SLICE in rows.columns else [self.spec.key]
-        over = f"PARTITION BY {', '.join(parts)} ORDER BY {', '.join(self.spec.order)} ROWS BETWEEN {frame}"
+            inputs = {f"_input_{place}": sql for place, (_, sql) in enumerate(folds.values())}
+            calls = {name: f"{fold}({column})" for (name, (fold, _)), column in zip(folds.items(), inputs)}
+            rows = with_columns(rows, {**inputs, "_is_own": "true"})
+            extended = rows.unionByName(self._borrowed(rows, list(inputs), preceding), allowMissingColumns=True)
+            return self._windowed(extended, calls, frame, [SLICE]).where("_is_own").drop("_is_own", *inputs)
+
+        return self.map(lambda rows: self._windowed(rows, _calls(folds), frame), trail_by_slice)
+
+    def _borrowed(self, rows: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
+        """For each slice, copies of the ``count`` rows just before it.
+
+        After a very short slice these reach further back, so each of the last rows of a slice is
+        lent to the slices of the next ``count`` such rows.
+        """
+        key, order = self.spec.key, self.spec.order
+        backwards = Window.partitionBy(key, SLICE).orderBy(*map(F.desc, order))
+        ahead = Window.partitionBy(key).orderBy(*order).rowsBetween(1, count)
+        return (
+            rows.select(key, SLICE, *order, *columns, F.row_number().over(backwards).alias("_from_end"))
+            .where(f"_from_end <= {count}")
+            .withColumn("_borrowers", F.array_remove(F.collect_set(SLICE).over(ahead), F.col(SLICE)))
+            .select(key, F.explode("_borrowers").alias(SLICE), *order, *columns)
+        )
+
+    def _windowed(self, rows: DataFrame, calls: Mapping[str, str], frame: str, by: Sequence[str] = ()) -> DataFrame:
+        """Windows are ordered even where the frame is everything, so that one sort serves them all."""
+        over = f"PARTITION BY {', '.join([self.spec.key, *by])} ORDER BY {', '.join(self.spec.order)} ROWS BETWEEN {frame}"
         return rows.selectExpr("*", *(f"{call} OVER ({over}) AS {quoted(name)}" for name, call in calls.items()))
 
 

@@ -32,10 +32,16 @@ class FeatureVectors:
         return F.expr(f"CAST(array({', '.join(elements)}) AS array<double>)")
 
     def only(self, names: Sequence[str]) -> FeatureVectors:
+        if unknown := set(names) - set(self.features):
+            raise ValueError(f"no such features: {sorted(unknown)}")
         if tuple(names) == self.features:
             return self
         return FeatureVectors(self.rows.withColumn("vector", self.pick(names)), tuple(names))
 
+    def without_nulls(self) -> FeatureVectors:
+        """Use 0 for null. After imputation a feature is null for everyone or no one, so this ignores it."""
+        return self.map(lambda rows: rows.withColumn("vector", F.expr("transform(vector, x -> coalesce(x, 0D))")))
+
     def flat(self) -> DataFrame:
         """The table with one double column per feature."""
         columns = {name: f"vector[{place}]" for place, name in enumerate(self.features)}

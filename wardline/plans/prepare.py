@@ -40,7 +40,7 @@ def write_sequence_tables(hours: DataFrame, sets: DataFrame, output: str, lookba
     means = fit_means(hours, sets, INPUTS_WITH_GAPS)
     inputs = network_inputs(hours, sets, means, lookback)
     table = materialize(inputs.rows("row_id", "id", "dataset", *NETWORK_INPUTS, LABEL))
-    write_means(hours.sparkSession, means, f"{output}/means")
+    write_csv(means_table(hours.sparkSession, means), f"{output}/means")
     write_csv(table.withColumn("dataset", F.expr(DATASET_OR_NONE)), f"{output}/sequences", ["dataset"])
     return table
 
@@ -52,12 +52,8 @@ def write_training_means(panel: Stays, sets: DataFrame, path: str) -> DataFrame:
     return means
 
 
-def write_means(spark: SparkSession, means: Means, path: str) -> None:
-    write_csv(small_table(spark, list(means.items()), "feature string, mean double"), path)
-
-
-def read_means(spark: SparkSession, path: str) -> Means:
-    return dict(read_csv(spark, path, "feature string, mean double").collect())
+def means_table(spark: SparkSession, means: Means) -> DataFrame:
+    return small_table(spark, list(means.items()), "feature string, mean double")
 
 
 def export_panel(panel: Stays, sets: DataFrame, columns: list[str], path: str) -> DataFrame:

@@ -65,13 +65,6 @@ class Patients:
         classes = Classes.of(train.rows)
         return self.imputer.fill(train.map(lambda rows: rows.where(classes.is_rare))).map(materialize), classes
 
-    def usable(self, features: Sequence[str] | None = None) -> tuple[str, ...]:
-        """Those of the features, by default of all, that have no nulls after filling."""
-        features = self.table.features if features is None else features
-        if unknown := set(features) - set(self.table.features):
-            raise ValueError(f"no such features: {sorted(unknown)}")
-        return tuple(name for name in features if name in self.imputer.fillable)
-
 
 def train_and_evaluate(
     hours: DataFrame,
@@ -92,8 +85,8 @@ def train_and_evaluate(
         patients.imputer.save(f"{output}/imputer")
     filled = patients.filled(*DATASETS)
 
-    train = filled.map(lambda rows: assigned_to(rows, "train"))
-    model = FittedModel.fit(TrainingRows.rebalance(train, [patients.usable(features)], settings), settings)
+    train = filled.only(features or filled.features).map(lambda rows: assigned_to(rows, "train"))
+    model = FittedModel.fit(TrainingRows.rebalance(train, [train.features], settings), settings)
     if save_model:
         model.save(hours.sparkSession, f"{output}/model")
 
@@ -106,9 +99,9 @@ def rank_by_fitted_importance(hours: DataFrame, sets: DataFrame, settings: Tabul
     """Fit both tree models on the same rebalanced training patients and rank all features for each."""
     spark = hours.sparkSession
     patients = Patients.of(hours, sets, settings.window, settings.lookback, datasets=["train"])
-    training = TrainingRows.rebalance(patients.filled("train"), [patients.usable()], settings)
+    training = TrainingRows.rebalance(patients.filled("train"), [patients.table.features], settings)
     fits = [partial(FittedModel.fit, training, replace(settings, kind=kind)) for kind in (BOOSTED, FOREST)]
-    shares = {model.kind: model.importances() for model in run_together(spark, fits)}
+    shares = {model.settings.kind: model.importances() for model in run_together(spark, fits)}
     rows = [(kind, name, shares[kind].get(name, 0.0)) for kind in shares for name in patients.table.features]
     table = small_table(spark, rows, "model_name string, feature string, importance double")
     return rank_features(table, "importance", "importance_rank", by=["model_name"])

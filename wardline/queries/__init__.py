@@ -2,3 +2,35 @@
 
 Each ``*_sql`` module restates the queries of the module beside it in DuckDB's SQL, for the tests.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "files",
+    "panel",
+    "features",
+    "exploration",
+    "imputation",
+    "sampling",
+    "sequences",
+    "scoring",
+    "training",
+    "incremental",
+)
+
+
+def ready_made() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of all topics, by name."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.operators.activity import patients_measured_by_day
 from wardline.operators.distributions import class_box_stats, class_densities
 from wardline.operators.features import FEATURES
 from wardline.operators.profile import sketch_quartiles
+from wardline.operators.ranking import best_per_group
 from wardline.plans.reports import CohortReport, TemporalReport
 from wardline.queries.inputs import hours_and_sets, load_panel
-from wardline.schema import LABEL, LABS, MEASURES, VITALS
+from wardline.schema import LABEL, LABS, MEASURES, OFFSET, VITALS
 from wardline.sources.tables import read_hours
 from wardline.sources.workspace import materialize, new_folder
 
@@ -98,6 +100,12 @@ def label_correlation_by_offset(spark: SparkSession, data_dir: str) -> DataFrame
     return _temporal(spark, data_dir).label_correlation_by_offset()
 
 
+def strongest_signal_by_offset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each hour before the anchor, the vital or lab rate that goes most strongly with the label."""
+    correlations = label_correlation_by_offset(spark, data_dir).dropna().withColumn("strength", F.abs("r"))
+    return best_per_group(correlations, [OFFSET], "strength", "feature").drop("strength")
+
+
 def vital_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations among the vitals and the label at the anchor hour."""
     return _temporal(spark, data_dir).vital_correlation_matrix()

@@ -6,7 +6,7 @@ from wardline.operators.features import FEATURES, RATES
 from wardline.operators.sequences import INPUT_VITALS, NETWORK_INPUTS
 from wardline.queries.features_sql import LAB_COUNTS
 from wardline.queries.sequences_sql import INPUT_TABLES
-from wardline.queries.shared_sql import ACTIVITY_TABLES, FEATURE_TABLES, PANEL_TABLES, statement, unpivoted
+from wardline.queries.inputs_sql import ACTIVITY_TABLES, FEATURE_TABLES, PANEL_TABLES, statement, unpivoted
 from wardline.schema import LABS, PANEL
 
 _QUARTILES = "quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3"
@@ -128,6 +128,9 @@ LABEL_CORRELATION_BY_OFFSET = statement(
     FROM {unpivoted("studied", [*INPUT_VITALS, *RATES], "label, time_bm")} WHERE time_bm <= 0 GROUP BY ALL""",
 )
 
+STRONGEST_SIGNAL_BY_OFFSET = f"""SELECT * FROM ({LABEL_CORRELATION_BY_OFFSET}) WHERE r IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY time_bm ORDER BY abs(r) DESC, feature) = 1"""
+
 VITAL_CORRELATION_MATRIX = statement(
     *INPUT_TABLES,
     _STUDIED,

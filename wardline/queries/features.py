@@ -13,9 +13,17 @@ from wardline.operators.activity import (
     with_rolling_counts,
     with_running_rates,
 )
-from wardline.operators.features import RATES, features_for_lookbacks, nest_features, risk_scores, stay_features
+from wardline.operators.features import (
+    RATES,
+    features_for_lookbacks,
+    join_blocks,
+    nest_features,
+    risk_scores,
+    stay_features,
+    stay_maxima,
+)
 from wardline.operators.panel import truncate_at_onset
-from wardline.queries.inputs import load_panel
+from wardline.queries.inputs import load_panel, load_sets
 from wardline.schema import LABS, MEASURES
 from wardline.sources.tables import read_hours
 
@@ -63,3 +71,16 @@ def summed_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's score from 0 to 4 by the pressure and breathing rules."""
     scores = risk_scores(load_panel(spark, data_dir))
     return scores.select("id", "label", "sbp_median", "resp_median", "hour_points", "median_points", "score", "flag")
+
+
+def patient_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per patient for chart review: demographics, assigned set, lactate results and risk score."""
+    panel = truncate_at_onset(read_hours(spark, data_dir))
+    return join_blocks(
+        "id",
+        stay_maxima(panel, ["gender", "age"]),
+        load_sets(spark, data_dir),
+        observation_counts(panel, ["lactate"]),
+        summed_risk_score(spark, data_dir).select("id", "score"),
+        how="left",
+    )

@@ -1,7 +1,7 @@
 """The queries of ``features`` in DuckDB's SQL."""
 
 from wardline.queries.features import COMPARED_LOOKBACKS
-from wardline.queries.shared_sql import (
+from wardline.queries.inputs_sql import (
     ACTIVITY_TABLES,
     FEATURE_TABLES,
     HOURS,
@@ -57,3 +57,11 @@ SUMMED_RISK_SCORE = statement(
         hour_points + median_points AS score, (score > 0)::INT AS flag
     FROM points WHERE time_bm >= -10 GROUP BY id, label""",
 )
+
+PATIENT_OVERVIEW = statement(
+    *PANEL_TABLES,
+    f"""SELECT id, label, max(gender) AS gender, max(age) AS age, dataset, count(*) AS n_rows,
+        count(lactate) AS n_lactate, score
+    FROM panel LEFT JOIN patient_sets USING (id) JOIN (SELECT id, score FROM ({SUMMED_RISK_SCORE})) USING (id)
+    GROUP BY id, label, dataset, score""",
+)

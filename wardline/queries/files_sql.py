@@ -1,6 +1,6 @@
 """The queries of ``files`` in DuckDB's SQL."""
 
-from wardline.queries.shared_sql import HOURS, RECORD_COLUMNS, activity_of, features_of, panel_of, statement
+from wardline.queries.inputs_sql import HOURS, RECORD_COLUMNS, activity_of, features_of, panel_of, statement
 from wardline.schema import FILE_HEADER, RECORD_TYPES
 
 _KNOWN = ", ".join(f"('{heading}', '{kind}')" for heading, kind in zip(FILE_HEADER, RECORD_TYPES.values()))

@@ -1,7 +1,7 @@
 """The exact queries of ``imputation`` in DuckDB's SQL. Neighbours are found by brute force."""
 
 from wardline.operators.features import FEATURES
-from wardline.queries.shared_sql import (
+from wardline.queries.inputs_sql import (
     FEATURE_TABLES,
     IS_TRAINING_PATIENT,
     NESTED_FEATURES,

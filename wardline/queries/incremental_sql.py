@@ -3,7 +3,7 @@
 from wardline.queries.files_sql import FILE_FEATURE_TABLES
 from wardline.queries.incremental import REFRESH_CUTOFF
 from wardline.queries.scoring_sql import tree_scores_of
-from wardline.queries.shared_sql import (
+from wardline.queries.inputs_sql import (
     FEATURE_TABLES,
     HOURS,
     NESTED_FEATURES,

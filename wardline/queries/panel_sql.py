@@ -1,6 +1,6 @@
 """The queries of ``panel`` in DuckDB's SQL."""
 
-from wardline.queries.shared_sql import DATASET_OR_NONE, HOURS, PANEL_TABLES, RECORD_COLUMNS, statement
+from wardline.queries.inputs_sql import DATASET_OR_NONE, HOURS, PANEL_TABLES, RECORD_COLUMNS, statement
 
 AUDIT_STAYS = statement(
     HOURS,

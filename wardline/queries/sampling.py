@@ -26,9 +26,8 @@ def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _minority_peers(spark: SparkSession, data_dir: str, recall: float | None) -> DataFrame:
-    patients = Patients.of(*hours_and_sets(spark, data_dir), datasets=["train"])
-    minority, _ = patients.filled_minority()
-    return nearest_peers(minority.only(patients.usable()), NEIGHBOURS, recall).drop("slot")
+    minority, _ = Patients.of(*hours_and_sets(spark, data_dir), datasets=["train"]).filled_minority()
+    return nearest_peers(minority, NEIGHBOURS, recall).drop("slot")
 
 
 def split_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +63,6 @@ def approx_minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def synthesize_minority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthetic patients of the rarer class, each between a real one and one of its nearest neighbours."""
-    patients = Patients.of(*hours_and_sets(spark, data_dir), datasets=["train"])
-    minority, classes = patients.filled_minority()
+    minority, classes = Patients.of(*hours_and_sets(spark, data_dir), datasets=["train"]).filled_minority()
     n_new = classes.interpolated(TabularSettings().over_rate, None).rare - classes.rare
-    return nest_features(interpolate_minority(minority, classes, n_new, [patients.usable()]).flat().drop("slot"))
+    return nest_features(interpolate_minority(minority, classes, n_new, [minority.features]).flat().drop("slot"))

@@ -2,7 +2,7 @@
 
 from wardline.operators.features import FEATURES
 from wardline.queries.imputation_sql import nearest_fill_of
-from wardline.queries.shared_sql import FEATURE_TABLES, IS_TRAINING_PATIENT, statement, unpivoted
+from wardline.queries.inputs_sql import FEATURE_TABLES, IS_TRAINING_PATIENT, statement, unpivoted
 
 MINORITY_NEIGHBOURS = statement(
     *FEATURE_TABLES,

@@ -2,7 +2,7 @@
 
 from wardline.operators.features import FEATURES
 from wardline.queries.scoring import LEAD_HOURS
-from wardline.queries.shared_sql import (
+from wardline.queries.inputs_sql import (
     DATASET_OR_NONE,
     FEATURE_TABLES,
     PANEL_TABLES,

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.models.sequence_training import SequenceSettings
-from wardline.models.tabular import LOGISTIC, TabularSettings
+from wardline.models.tabular import LOGISTIC, FittedModel, TabularSettings
 from wardline.models.trees import BOOSTED, FOREST
-from wardline.plans.recurrent import propose_settings, train_network, training_sequences, tune_network
+from wardline.operators.impute import NearestImputer
+from wardline.plans.recurrent import propose_settings, train_and_score, train_network, training_sequences, tune_network
+from wardline.plans.scoring import score_folder_with_features
 from wardline.plans.selection import forward_select
 from wardline.plans.tabular import rank_by_fitted_importance, train_and_evaluate
 from wardline.queries.inputs import hours_and_sets
 from wardline.sources.stored import read_replaced
+from wardline.sources.tables import table_path
 from wardline.sources.workspace import new_folder
 
 
@@ -34,6 +37,14 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train(spark, data_dir, LOGISTIC)
 
 
+def score_files_with_new_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patient files scored by a logistic model that is trained, saved with its imputer and loaded again."""
+    output = new_folder(spark, LOGISTIC)
+    train_and_evaluate(*hours_and_sets(spark, data_dir), output, TabularSettings(LOGISTIC), save_model=True)
+    model, imputer = FittedModel.load(spark, f"{output}/model"), NearestImputer.load(spark, f"{output}/imputer")
+    return score_folder_with_features(spark, table_path(data_dir, "patient_files"), f"{output}/scored", model, imputer)
+
+
 def fitted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """All features ranked by how much freshly fitted boosted trees and a forest rely on them."""
     return rank_by_fitted_importance(*hours_and_sets(spark, data_dir))
@@ -47,8 +58,7 @@ def forward_select_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_sequence_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training and validation patients scored by the last checkpoint of a freshly trained GRU."""
-    sequences = training_sequences(*hours_and_sets(spark, data_dir))
-    return train_network(sequences, new_folder(spark, "network")).network.score(sequences).drop("n_steps")
+    return train_and_score(*hours_and_sets(spark, data_dir), new_folder(spark, "network"))
 
 
 def resume_sequence_training(spark: SparkSession, data_dir: str) -> DataFrame:

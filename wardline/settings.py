@@ -24,6 +24,9 @@ class Limit:
 # The most rows of one stay or group that a single task is given.
 GROUP_ROWS = Limit("spark.wardline.groupRows", 65_536)
 
+# The most values of one group that an exact median or quartile counts without narrowing them first.
+COUNTED_VALUES = Limit("spark.wardline.countedValues", 500_000)
+
 # The most donor values (rows times features, 8 bytes each) that a neighbour search broadcasts.
 BROADCAST_VALUES = Limit("spark.wardline.broadcastValues", 8_000_000)
 

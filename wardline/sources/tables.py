@@ -7,6 +7,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from wardline.functions.columns import nan_to_null
@@ -55,7 +56,12 @@ def watched_path(spark: SparkSession, path: str) -> str:
     return f"{folder}/{{{name}}}"
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that, unlike Spark's default, doesn't skip files over a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def stream_hours(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     """The hourly feed as a stream of the Parquet files that arrive at ``path``."""
-    reader = spark.readStream.schema(SCHEMAS["icu_hours"]).option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark).schema(SCHEMAS["icu_hours"]).option("maxFilesPerTrigger", files_per_batch)
     return nan_to_null(reader.parquet(watched_path(spark, path)))
