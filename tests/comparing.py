@@ -25,15 +25,15 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Names, types and nulls must be equal, and doubles equal but for rounding."""
-    actual, expected = (_in_order(rows.toArrow() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
+    actual, expected = _in_order(actual), _in_order(expected)
     assert actual.column_names == expected.column_names
     assert len(actual) == len(expected)
     for name in actual.column_names:
         _assert_same_values(name, actual[name].combine_chunks(), expected[name].combine_chunks())
 
 
-def _in_order(table: pa.Table) -> pa.Table:
-    table = table.flatten()
+def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
+    table = (rows.toArrow() if isinstance(rows, DataFrame) else rows).flatten()
     plain = [field for field in table.schema if not pa.types.is_nested(field.type)]
     exact_first = sorted(plain, key=lambda field: pa.types.is_floating(field.type))
     keys = table.select([field.name for field in exact_first]).rename_columns(list(map(str, range(len(plain)))))

@@ -16,6 +16,7 @@ from wardline.session import build_session
 # Limits so low that tables of a few thousand rows take the routes meant for very large ones.
 _LOW_LIMITS = {
     settings.GROUP_ROWS: 100,
+    settings.CHUNK_STEPS: 10,
     settings.COUNTED_VALUES: 20,
     settings.BROADCAST_VALUES: 10,
     settings.SEARCH_BLOCK_ROWS: 24,

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,8 @@ _LEVELS = {"hr": 85, "o2sat": 96, "temp_c": 37, "sbp": 115, "map_bp": 80, "resp"
 def hours_table(rows: list[dict]) -> pa.Table:
     """Hourly rows with null for whatever a row doesn't give, apart from the columns that are never null."""
     defaults = {"gender": 1, "sepsislabel": 0, "received_at": START}
-    return pa.Table.from_pylist([{"row_id": number, **defaults, **row} for number, row in enumerate(rows)], _HOURS_SCHEMA)
+    complete = [{"row_id": number, **defaults, **row} for number, row in enumerate(rows)]
+    return pa.Table.from_pylist(complete, _HOURS_SCHEMA)
 
 
 def hours_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
@@ -43,7 +45,8 @@ def files_frame(spark: SparkSession, bodies: dict[str, str | None]) -> DataFrame
 
 def _files_table(bodies: dict[str, str | None]) -> pa.Table:
     arrivals = [START + timedelta(hours=number // 2) for number in range(len(bodies))]
-    return pa.table({"file_path": list(bodies), "body": pa.array(bodies.values(), pa.string()), "received_at": arrivals})
+    texts = pa.array(bodies.values(), pa.string())
+    return pa.table({"file_path": list(bodies), "body": texts, "received_at": arrivals})
 
 
 def random_stay(random: np.random.Generator, patient: int, hours: list[int], onset: int | None) -> list[dict]:
@@ -69,7 +72,7 @@ def random_stay(random: np.random.Generator, patient: int, hours: list[int], ons
 def file_body(rows: list[dict], columns: tuple[str, ...] = RECORD) -> str:
     headings = dict(zip(RECORD, FILE_HEADER))
     lines = [[headings[name] for name in columns]]
-    lines += [["NaN" if row.get(name) is None or row[name] != row[name] else str(row[name]) for name in columns] for row in rows]
+    lines += [["NaN" if pd.isna(row.get(name)) else str(row[name]) for name in columns] for row in rows]
     return "".join("|".join(fields) + "\n" for fields in lines)
 
 
@@ -102,7 +105,8 @@ def awkward_files() -> dict[str, str | None]:
     def stay(number: int) -> list[dict]:
         return random_stay(random, number, list(range(1, 6 + number)), 4 if number % 4 == 0 else None)
 
-    bodies = {f"{'test' if number % 3 == 0 else 'train'}/patient_{number}.psv": file_body(stay(number)) for number in range(1, 16)}
+    folders = {number: "test" if number % 3 == 0 else "train" for number in range(1, 16)}
+    bodies = {f"{folder}/patient_{number}.psv": file_body(stay(number)) for number, folder in folders.items()}
     return bodies | {
         "train/readmit_001.psv": file_body(stay(2)),
         "test/a_b_20.x.psv": "\N{BYTE ORDER MARK}" + file_body(stay(4)).replace("\n", "\r\n\r\n"),

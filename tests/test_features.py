@@ -41,7 +41,7 @@ def plan_of(rows) -> str:
 
 
 def test_features(stays):
-    table = stay_features(cut_and_align(stays))
+    table = stay_features(stays)
     assert table.columns == ["id", "label", *FEATURES] and len(FEATURES) == 81
     shown = ["label", "max_iculos", "sofa__max", "hr__median", "hr__std", "5w_sum_lactate__mean", "freq_lactate"]
     assert [tuple(row) for row in table.orderBy("id").select(shown).collect()] == [
@@ -53,14 +53,15 @@ def test_features(stays):
 
 
 def test_window_and_lookback_are_options(stays):
-    table = stay_features(cut_and_align(stays), window=2, lookback=1)
+    table = stay_features(stays, window=2, lookback=1)
     assert tuple(table.columns[2:]) == feature_names(2)
     assert tuple(table.where("id = 1").select("2w_sum_lactate__mean", "hr__median").first()) == (3, 83.5)
 
 
 @pytest.mark.parametrize(("strict", "offsets"), [(False, [-1, 0, 1]), (True, [-1, 0])])
 def test_only_a_strict_cut_drops_clear_rows_after_the_onset(stays, strict, offsets):
-    assert sorted(row.time_bm for row in cut_and_align(stays, strict).where("id = 4").rows("time_bm").collect()) == offsets
+    kept = cut_and_align(stays, strict).where("id = 4").rows()
+    assert sorted(row.time_bm for row in kept.collect()) == offsets
 
 
 def test_risk_score_adds_the_worst_hour_and_the_medians(stays):

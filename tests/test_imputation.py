@@ -29,14 +29,18 @@ def test_means_fill_all_gaps_or_only_empty_columns(spark):
         return rows.orderBy("row_id").select("hr", "sbp", "n_filled").collect()
 
     assert shown(fill_with_means(hours, means)) == [(80, None, 0), *[(84, None, 1)] * 3]
-    assert shown(fill_empty_columns(Stays.of(hours), means).rows()) == [(80, None, 0), (None, None, 0), *[(84, None, 1)] * 2]
+    only_empty = fill_empty_columns(Stays.of(hours), means).rows()
+    assert shown(only_empty) == [(80, None, 0), (None, None, 0), *[(84, None, 1)] * 2]
 
 
 def test_nearest_imputer_before_and_after_saving(spark, tmp_path):
     def vectors(rows: list[tuple]) -> FeatureVectors:
-        return FeatureVectors.of(spark.createDataFrame(rows, "id long, a int, b int, c int, unseen int"), ["a", "b", "c", "unseen"])
+        table = spark.createDataFrame(rows, "id long, a int, b int, c int, unseen int")
+        return FeatureVectors.of(table, table.columns[1:])
 
-    donors = [(1, 1, 1, 10, None), (2, 2, 2, None, None), (3, 3, None, 30, None), (4, 4, 4, 40, None), (5, 9, 9, 90, None)]
+    donors = [
+        (1, 1, 1, 10, None), (2, 2, 2, None, None), (3, 3, None, 30, None), (4, 4, 4, 40, None), (5, 9, 9, 90, None)
+    ]
     imputer = NearestImputer(vectors(donors))
     imputer.save(str(tmp_path / "imputer"))
     for fitted in (imputer, NearestImputer.load(spark, str(tmp_path / "imputer"))):
@@ -66,7 +70,8 @@ def test_stacked_ridge_equals_the_textbook_form(shape):
     known = np.broadcast_to(np.arange(shape[0]) >= 3, y.shape)
     predicted = predict_by_ridge(x, y, np.ones(y.shape), known)
     for table in range(4):
-        np.testing.assert_allclose(predicted[table, :3], textbook_ridge(x[table, 3:], y[table, 3:], x[table, :3]), atol=0.01)
+        expected = textbook_ridge(x[table, 3:], y[table, 3:], x[table, :3])
+        np.testing.assert_allclose(predicted[table, :3], expected, atol=0.01)
 
 
 def test_a_sliced_stay_gets_the_fills_of_a_whole_one(spark, low_limits):

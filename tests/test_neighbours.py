@@ -95,7 +95,8 @@ def test_approximate_search_reaches_its_recall(spark, request, n_donors, limits)
     if limits:
         request.getfixturevalue(limits)
     queries, donors = np.split(np.random.default_rng(4).normal(size=(500 + n_donors, 8)), [500])
-    found = donors_by_slot(NeighbourSearch(as_vectors(spark, donors), 5).find(as_vectors(spark, queries), "id", recall=0.95))
+    search = NeighbourSearch(as_vectors(spark, donors), 5)
+    found = donors_by_slot(search.find(as_vectors(spark, queries), "id", recall=0.95))
     exact = brute_force(queries, donors, 5, per_gap=False)
     assert all(len(set(found[at])) == 5 for at in exact)
     assert 0.9 <= np.mean([len(set(found[at]) & set(exact[at])) / 5 for at in exact]) < 1

@@ -46,11 +46,14 @@ def test_whole_numbers_must_fit_their_type(spark):
 
 
 def test_quarantine_holds_rejected_files_and_bad_lines(spark, tmp_path):
-    bodies = {"p_1.psv": "ICULOS\r\n1\r\n\r\nICULOS\r\n2|3", "p_2.psv": "\nICULOS\n1", "p_3.psv": "ICULOS\n", "notes": "x"}
+    bodies = {
+        "p_1.psv": "ICULOS\r\n1\r\n\r\nICULOS\r\n2|3", "p_2.psv": "\nICULOS\n1", "p_3.psv": "ICULOS\n", "notes": "x"
+    }
     validate_files(files_frame(spark, bodies), str(tmp_path))
     rejected = dict(spark.read.parquet(str(tmp_path / "rejected_files")).collect())
     assert rejected == {"p_2.psv": "bad_header", "p_3.psv": "no_rows", "notes": "bad_name"}
-    assert sorted(spark.read.parquet(str(tmp_path / "bad_lines")).collect()) == [("p_1.psv", 4, "ICULOS"), ("p_1.psv", 5, "2|3")]
+    set_aside = spark.read.parquet(str(tmp_path / "bad_lines"))
+    assert sorted(set_aside.collect()) == [("p_1.psv", 4, "ICULOS"), ("p_1.psv", 5, "2|3")]
 
 
 def test_a_folder_may_mix_loose_files_and_bundles(spark, tmp_path):
@@ -58,7 +61,8 @@ def test_a_folder_may_mix_loose_files_and_bundles(spark, tmp_path):
     loose = {path: body for path, body in bodies.items() if body and not Path(path).name.startswith("_")}
     write_files(folder, loose)
     files_frame(spark, {path: bodies[path] for path in bodies.keys() - loose}).write.parquet(str(folder / "bundle"))
-    assert_same_rows(good_records(parse_files(read_folder(spark, str(folder)))), good_records(parse_files(files_frame(spark, bodies))))
+    records = good_records(parse_files(read_folder(spark, str(folder))))
+    assert_same_rows(records, good_records(parse_files(files_frame(spark, bodies))))
 
 
 def test_prepared_tables_match_what_is_reported(spark, awkward_dir, tmp_path):
@@ -70,9 +74,11 @@ def test_prepared_tables_match_what_is_reported(spark, awkward_dir, tmp_path):
 
     means = read_csv_folder(tmp_path / "means").set_index("feature")["mean"]
     for dataset, reported in stays.groupby("dataset"):
-        panel, sequences = (read_csv_folder(tmp_path / table / f"dataset={dataset}") for table in ("panels", "sequences"))
+        panel = read_csv_folder(tmp_path / "panels" / f"dataset={dataset}")
+        sequences = read_csv_folder(tmp_path / "sequences" / f"dataset={dataset}")
         assert (tuple(panel.columns), len(panel)) == (PANEL, reported.panel_rows.sum())
-        assert (tuple(sequences.columns), len(sequences)) == ((*NETWORK_INPUTS, "label", "id"), reported.sequence_rows.sum())
+        assert tuple(sequences.columns) == (*NETWORK_INPUTS, "label", "id")
+        assert len(sequences) == reported.sequence_rows.sum()
         assert sorted(sequences.hr) == pytest.approx(sorted(panel[panel.time_bm >= -10].hr.fillna(means["hr"])))
         if dataset == "train":
             pd.testing.assert_series_equal(means[list(PANEL)], panel.mean(), check_names=False)

@@ -8,10 +8,12 @@ import pytest
 
 from tests.comparing import roc_auc, run_sql
 from tests.made_up import POOLED_ID
+from tests.plain_network import PlainNetwork, sigmoid
 from wardline.models.metrics import Confusion
 from wardline.models.network import Architecture, Batch, Pass
 from wardline.models.recurrent import Network
-from wardline.models.sequence_training import SequenceSettings
+from wardline.models.sequence_training import draw_training_copies
+from wardline.models.training_state import SequenceSettings
 from wardline.operators.sequences import to_chunks
 from wardline.operators.stays import Stays
 from wardline.plans.recurrent import MODEL_NAME, propose_settings, train_network, training_sequences, tune_network
@@ -22,47 +24,9 @@ from wardline.queries.sequences_sql import PATIENT_SEQUENCES
 from wardline.schema import PanelSpec
 from wardline.sources.stored import read_replaced
 
-SMALL = SequenceSettings("LSTM", n_layers=2, n_units=6, bidirectional=True, dropout=0.1, batch_size=4, learning_rate=0.03)
-
-
-def sigmoid(x):
-    return np.exp(-np.logaddexp(0, -x))
-
-
-class PlainNetwork:
-    """One sequence and one step at a time, straight from the table of weights."""
-
-    def __init__(self, data_dir: str, name: str) -> None:
-        units = pd.read_parquet(f"{data_dir}/rnn_weights.parquet").query("model_name == @name").sort_values("unit_no")
-        self.gates = {
-            at: (np.stack(gate.in_weights), gate.in_bias.to_numpy(), np.stack(gate.state_weights), gate.state_bias.to_numpy())
-            for at, gate in units.groupby(["layer_no", "direction_no", "gate"])
-        }
-        self.output = self.gates.pop(next(at for at in self.gates if at[2] == "logit"))
-
-    def states(self, layer: int, direction: int, steps: list[np.ndarray]) -> list[np.ndarray]:
-        gates = {at[2]: gate for at, gate in self.gates.items() if at[:2] == (layer, direction)}
-        h = c = np.zeros(len(next(iter(gates.values()))[1]))
-        states = []
-        for x in steps:
-            a = {name: gate[0] @ x + gate[1] for name, gate in gates.items()}
-            b = {name: gate[2] @ h + gate[3] for name, gate in gates.items()}
-            opened = {name: sigmoid(a[name] + b[name]) for name in gates}
-            if "z" in gates:
-                h = (1 - opened["z"]) * np.tanh(a["n"] + opened["r"] * b["n"]) + opened["z"] * h
-            else:
-                c = opened["f"] * c + opened["i"] * np.tanh(a["g"] + b["g"])
-                h = opened["o"] * np.tanh(c)
-            states.append(h)
-        return states
-
-    def probability(self, steps: list[np.ndarray]) -> float:
-        top_layer, last_direction, _ = max(self.gates)
-        for layer in range(top_layer + 1):
-            forward = self.states(layer, 0, steps)
-            steps = np.hstack([forward, self.states(layer, 1, steps[::-1])[::-1]]) if last_direction else forward
-        logits = self.output[0] @ steps[-1] + self.output[1]
-        return sigmoid(logits[1] - logits[0])
+SMALL = SequenceSettings(
+    "LSTM", n_layers=2, n_units=6, bidirectional=True, dropout=0.1, batch_size=4, learning_rate=0.03
+)
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +35,8 @@ def plain_scores(awkward_dir) -> dict[str, pd.DataFrame]:
     scores = {}
     for name in ("gru", "bilstm"):
         probability = sequences.inputs.map(PlainNetwork(awkward_dir, name).probability)
-        scores[name] = sequences[["id", "label", "n_steps"]].assign(probability=probability, predicted=(probability > 0.5).astype("int32"))
+        predicted = (probability > 0.5).astype("int32")
+        scores[name] = sequences[["id", "label", "n_steps"]].assign(probability=probability, predicted=predicted)
     return scores
 
 
@@ -92,7 +57,7 @@ def test_metrics_of_all_saved_models(spark, awkward_dir, plain_scores):
     held_out = pd.read_parquet(f"{awkward_dir}/patient_sets.parquet").query("dataset in ('val', 'test')")
     scores = pd.concat([run_sql(SCORE_SAVED_TREES, awkward_dir).to_pandas(), *networks]).merge(held_out)
     expected = {
-        at: tuple(((rows.predicted == said) & (rows.label == was)).sum() for said, was in [(1, 1), (1, 0), (0, 1), (0, 0)])
+        at: tuple(list(zip(rows.predicted, rows.label)).count(pair) for pair in [(1, 1), (1, 0), (0, 1), (0, 0)])
         for at, rows in scores.groupby(["model_name", "dataset"])
     }
     assert {row[:2]: row[2:6] for row in saved_model_metrics(spark, awkward_dir).collect()} == expected
@@ -109,7 +74,8 @@ def test_states_cross_slices_in_a_network_that_forgets_slowly(spark, low_limits,
     rows = spark.createDataFrame(pd.DataFrame({"id": 1, "t": np.arange(400), "a": steps[:, 0], "b": steps[:, 1]}))
     chunks = to_chunks(Stays.of(rows, PanelSpec("id", ("t",), "event")), columns=["a", "b"])
     whole = Pass(shape, weights, Batch(steps, np.array([0]), np.array([400])), np.zeros((1, *shape.state_shape)))
-    assert Network(shape, weights).score(chunks).first().probability == pytest.approx(sigmoid(whole.margin[0]), rel=1e-12)
+    scored = Network(shape, weights).score(chunks).first()
+    assert scored.probability == pytest.approx(sigmoid(whole.margin[0]), rel=1e-12)
 
 
 @pytest.mark.parametrize("cell", ["GRU", "LSTM"])
@@ -131,7 +97,9 @@ def test_gradient_equals_finite_differences(cell, directions):
     np.testing.assert_allclose(run(weights).gradient(labels), differences, atol=1e-8)
 
 
-@pytest.mark.parametrize("wrong", [{"dropout": 1.5}, {"dropout": -0.1}, {"cell": "RNN"}, {"sampling": "both"}, {"n_units": 0}])
+@pytest.mark.parametrize(
+    "wrong", [{"dropout": 1.5}, {"dropout": -0.1}, {"cell": "RNN"}, {"sampling": "both"}, {"n_units": 0}]
+)
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
         SequenceSettings(**wrong)
@@ -143,7 +111,7 @@ def test_a_restart_changes_nothing(spark, sequences, tmp_path):
     assert len(train_network(sequences, str(tmp_path / "stopped"), settings, stop_after=2).history) == 2
     resumed = train_network(sequences, str(tmp_path / "stopped"), settings)
     assert resumed.history == straight.history
-    assert len(list((tmp_path / "stopped" / "state").glob("*/state.npz"))) == len(resumed.history)
+    assert len(list((tmp_path / "stopped" / "state").rglob("state.npz"))) == len(resumed.history)
 
     best_val = best_train = stale = 0
     for number, epoch in enumerate(resumed.history):
@@ -164,7 +132,8 @@ def test_training_takes_stays_of_many_chunks(spark, awkward_dir, tmp_path, low_l
     history = train_network(chunks, str(tmp_path), replace(SMALL, sampling="over", max_epochs=2, eval_rate=2)).history
     assert history[1].train_loss < history[0].train_loss
     assert [epoch.val_f1 is None for epoch in history] == [True, False]
-    assert all((epoch.train_accuracy * epoch.n_train) == pytest.approx(round(epoch.train_accuracy * epoch.n_train)) for epoch in history)
+    drawn = draw_training_copies(chunks, replace(SMALL, sampling="over")).toPandas().set_index("id").copies
+    assert drawn[POOLED_ID] > 0 and {epoch.n_train for epoch in history} == {drawn.sum()}
 
 
 def test_default_network_learns_from_the_supplied_tables(spark, data_root, tmp_path):

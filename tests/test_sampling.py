@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import run_sql
-from wardline.models.sequence_training import SequenceSettings
+from wardline.models.training_state import SequenceSettings
 from wardline.operators.ranking import best_per_group, number_in_order
 from wardline.operators.sampling import Classes, draw_copies, split_at_random
 from wardline.plans.prepare import split_and_store
@@ -73,10 +73,12 @@ def test_split_stores_whole_patients(spark, awkward_dir, tmp_path, low_limits):
 
 
 def test_rebalanced_set_holds_each_whole_sequence_once_per_copy(spark, awkward_dir, tmp_path, any_limits):
-    draw = store_rebalanced(*hours_and_sets(spark, awkward_dir), str(tmp_path / "set"), SequenceSettings(over_rate=0.9)).collect()
+    settings = SequenceSettings(over_rate=0.9)
+    draw = store_rebalanced(*hours_and_sets(spark, awkward_dir), str(tmp_path / "set"), settings).collect()
     stored = spark.read.parquet(str(tmp_path / "set")).groupBy("id", "copy_no").count()
     assert max(row.copies for row in draw) > 1
-    assert sorted(stored.collect()) == sorted((row.id, copy + 1, row.n_steps) for row in draw for copy in range(row.copies))
+    expected = [(row.id, copy + 1, row.n_steps) for row in draw for copy in range(row.copies)]
+    assert sorted(stored.collect()) == sorted(expected)
 
 
 def test_synthetic_patients_lie_between_neighbours(spark, awkward_dir):
@@ -87,7 +89,8 @@ def test_synthetic_patients_lie_between_neighbours(spark, awkward_dir):
     new = flat(synthesize_minority(spark, awkward_dir).toArrow())
     real = flat(run_sql(IMPUTE_NEAREST_PATIENTS, awkward_dir)).set_index("id")
     pairs = run_sql(MINORITY_NEIGHBOURS, awkward_dir).to_pandas()
-    train = real[real.index.isin(run_sql("SELECT id FROM patient_sets WHERE dataset = 'train'", awkward_dir)["id"].to_pylist())]
+    assigned = pd.read_parquet(f"{awkward_dir}/patient_sets.parquet").query("dataset == 'train'")
+    train = real[real.index.isin(assigned.id)]
 
     assert sorted(new.sample_no) == list(range(1, (train.label == 0).sum() // 2 - train.label.sum() + 1))
     assert set(zip(new.base_id, new.neighbour_id)) <= set(zip(pairs.id, pairs.neighbour_id))

@@ -18,7 +18,8 @@ def readings() -> pd.DataFrame:
     random = np.random.default_rng(0)
     devices = random.choice(["busy", "stuck", *"abcdefghijklmnopqrstuvwxyz"], 3000, p=[0.37, 0.37, *[0.01] * 26])
     ticks = np.where((devices == "stuck") & (random.random(3000) < 0.9), 5, random.integers(-20, 20, 3000))
-    return pd.DataFrame({"device": devices, "tick": ticks, "serial": random.permutation(3000), "x": random.integers(-9, 9, 3000)})
+    serials, values = random.permutation(3000), random.integers(-9, 9, 3000)
+    return pd.DataFrame({"device": devices, "tick": ticks, "serial": serials, "x": values})
 
 
 def assert_plain_windows(stays: Stays, readings: pd.DataFrame) -> None:

@@ -21,7 +21,8 @@ def test_csv_keeps_nulls_large_ids_and_every_bit(spark, tmp_path):
 def test_csv_types_can_be_inferred(spark, tmp_path):
     (tmp_path / "rows.csv").write_text("id,hr\n1,80.5\n2,NaN\n3,\n")
     rows = read_csv(spark, str(tmp_path))
-    assert (rows.dtypes, sorted(rows.collect())) == ([("id", "int"), ("hr", "double")], [(1, 80.5), (2, None), (3, None)])
+    assert rows.dtypes == [("id", "int"), ("hr", "double")]
+    assert sorted(rows.collect()) == [(1, 80.5), (2, None), (3, None)]
 
 
 def test_exports_never_overwrite(spark, tmp_path):
@@ -59,7 +60,7 @@ def test_upserts_count_once_and_leave_few_live_folders(spark, tmp_path):
 
 def test_stored_stays_are_ordered_within_each_file(spark, awkward_dir, tmp_path, low_limits):
     store_in_order(load_stays(spark, awkward_dir), ["id", "step_no"], str(tmp_path))
-    parts = [pq.read_table(part) for part in tmp_path.glob("*/*.parquet")]
+    parts = [pq.read_table(part) for part in tmp_path.rglob("*.parquet")]
     assert len(parts) > 1
     assert all(part.equals(part.sort_by([("id", "ascending"), ("step_no", "ascending")])) for part in parts)
 

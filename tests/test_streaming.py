@@ -71,7 +71,8 @@ def test_files_are_ingested_once_and_damaged_ones_quarantined(spark, tmp_path):
     parsed = parse_files(files_frame(spark, bodies))
     assert_same_rows(read_ingested(spark, table), labelled_panel(parsed).rows())
     assert_same_rows(read_ingested(spark, table, "bad_lines"), bad_lines(parsed))
-    assert sorted(row.status for row in read_ingested(spark, table, "rejected_files").collect()) == ["bad_header", "bad_header", "bad_name", "no_rows"]
+    statuses = sorted(row.status for row in read_ingested(spark, table, "rejected_files").collect())
+    assert statuses == ["bad_header", "bad_header", "bad_name", "no_rows"]
 
 
 def test_an_older_file_that_comes_later_does_not_replace_a_prediction(spark, awkward_dir, tmp_path):

@@ -3,10 +3,12 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, read_csv_folder, roc_auc
-from wardline.models import logistic
+from wardline.models.logistic import evaluate_logistic, fit_logistic
 from wardline.models.metrics import Confusion, classification_metrics
 from wardline.models.tabular import MODEL_KINDS, FittedModel, TabularSettings, TrainingRows
 from wardline.operators.vectors import FeatureVectors
@@ -28,12 +30,14 @@ def planted(spark, seed: int) -> FeatureVectors:
 
 @pytest.fixture(scope="module")
 def training(spark) -> TrainingRows:
-    return TrainingRows.rebalance(planted(spark, 0), [NAMES[:3], NAMES[1:]], TabularSettings(over_rate=0.4, under_rate=0.5))
+    settings = TabularSettings(over_rate=0.4, under_rate=0.5)
+    return TrainingRows.rebalance(planted(spark, 0), [NAMES[:3], NAMES[1:]], settings)
 
 
 def test_metrics(spark):
     rows = [("both", 1, 1)] * 3 + [("both", 0, 1)] + [("both", 1, 0)] * 2 + [("both", 0, 0)] * 14
-    scores = spark.createDataFrame([*rows, ("both", None, 1), ("one", 0, 0)], "classes string, label int, predicted int")
+    rows += [("both", None, 1), ("one", 0, 0)]
+    scores = spark.createDataFrame(rows, "classes string, label int, predicted int")
     metrics = {row[0]: row[1:] for row in classification_metrics(scores, ["classes"]).collect()}
     assert metrics["both"] == pytest.approx((3, 1, 2, 14, 0.85, 0.75, 0.6, 2 / 3, 23 / 30))
     assert metrics["one"] == (0, 0, 0, 1, 1, 0, 0, 0, None)
@@ -57,20 +61,23 @@ def test_models_find_the_signal_and_survive_saving(spark, training, tmp_path, ki
         assert shares["signal"] > 0.5 and shares["flat"] == 0 and sum(shares.values()) == pytest.approx(1)
 
 
-def test_shared_passes_reach_the_optimum_of_each_model(training):
-    weights = logistic.fit_all_subspaces(training)
-    outcomes = logistic.evaluate_all_subspaces(training.table, training.subspaces, weights)
+def test_shared_newton_passes_reach_the_optimum_that_mllib_finds(training, any_limits):
+    weights = fit_logistic(training.table, training.subspaces, training.classes)
+    outcomes = evaluate_logistic(training.table, training.subspaces, weights)
     for slot, names in enumerate(training.subspaces):
-        alone = FittedModel.fit(training, LOGISTIC, slot).stages.stages[0]
+        table = training.of_slot(slot)
+        learner = LogisticRegression(regParam=1 / training.classes.total, standardization=False)
+        alone = learner.fit(table.rows.withColumn("features", array_to_vector("vector")))
         np.testing.assert_allclose(weights[slot], [*alone.coefficients, alone.intercept], atol=0.01)
-        assert Confusion.of(logistic.as_model(LOGISTIC, names, weights[slot]).score(training.of_slot(slot))) == outcomes[slot]
+        assert Confusion.of(FittedModel.from_weights(LOGISTIC, names, weights[slot]).score(table)) == outcomes[slot]
 
 
 @pytest.mark.parametrize("label", [0, 1])
 def test_one_training_class_is_given_to_everyone(spark, label):
     table = planted(spark, 0)
     alike = TrainingRows.rebalance(table.map(lambda rows: rows.where(f"label = {label}")), [NAMES], TabularSettings())
-    for model in (FittedModel.fit(alike, TabularSettings()), logistic.as_model(LOGISTIC, NAMES, logistic.fit_all_subspaces(alike)[0])):
+    weights = fit_logistic(alike.table, [NAMES], alike.classes)[0]
+    for model in (FittedModel.fit(alike, TabularSettings()), FittedModel.from_weights(LOGISTIC, NAMES, weights)):
         assert model.score(table).select("probability", "predicted").distinct().collect() == [(label, label)]
 
 
@@ -82,7 +89,8 @@ def test_held_out_patients_do_not_affect_the_fit(spark, awkward_dir, tmp_path):
 
     held_out = [row.id for row in sets.where("dataset != 'train'").collect()]
     altered = hours.withColumn("hr", F.when(F.col("id").isin(held_out), 0.0).otherwise(F.col("hr")))
-    again = train_and_evaluate(altered, sets, str(tmp_path / "second"), settings, imputer_path=str(tmp_path / "first" / "imputer"))
+    saved_imputer = str(tmp_path / "first" / "imputer")
+    again = train_and_evaluate(altered, sets, str(tmp_path / "second"), settings, imputer_path=saved_imputer)
     assert_same_rows(again.where("dataset = 'train'"), scores.where("dataset = 'train'"))
 
 
@@ -97,7 +105,8 @@ def test_fitted_importances_cover_all_features(spark, awkward_dir):
 @pytest.mark.parametrize("kind", ["logistic", "boosted"])
 def test_selection_picks_the_planted_feature_first(spark, awkward_dir, tmp_path, kind):
     candidates = ["age__mean", "hr__median", "etco2__mean"]
-    tries = forward_select(*hours_and_sets(spark, awkward_dir), str(tmp_path), TabularSettings(kind, n_trees=2), candidates, 2).toPandas()
+    settings = TabularSettings(kind, n_trees=2)
+    tries = forward_select(*hours_and_sets(spark, awkward_dir), str(tmp_path), settings, candidates, 2).toPandas()
     chosen = tries[tries.chosen].set_index("round_no").sort_index()
     assert tries.groupby("round_no").size().to_dict() == {1: 3, 2: 2}
     assert chosen.feature[1] == "hr__median"

@@ -10,8 +10,8 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.models.recurrent import Network
-from wardline.models.sequence_training import SequenceSettings
 from wardline.models.tabular import FittedModel, TabularSettings
+from wardline.models.training_state import SequenceSettings
 from wardline.models.trees import BOOSTED, FOREST, SavedTrees
 from wardline.operators.impute import NearestImputer, fit_means
 from wardline.operators.sequences import INPUTS_WITH_GAPS
@@ -41,7 +41,7 @@ _LIVE_TABLES = {
 
 
 def validate(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Judge every patient file and quarantine what can't be loaded."""
+    """Check every patient file and quarantine what can't be loaded."""
     return prepare.validate_files(read_folder(spark, args.folder), args.output).groupBy("status").count()
 
 

@@ -8,12 +8,18 @@ filled, where only donors with that feature qualify, and otherwise just one.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from wardline.functions.cells import CellTree, least_distances
 
+MATCH_FIELDS = "slot int, neighbours array<struct<distance: double, donor: bigint, value: double>>"
+
 _CELL_ROWS = 768
 _QUERIES_PER_TILE = 512
 
+# Bounds on the relative and the absolute error of the single-precision sums in ``_Screen``.
+_ROUNDING_PER_FEATURE, _UNDERFLOW = 1e-6, 1e-30
+
 
 class Matches:
     """The ``k`` best donors found so far per query and slot, nearest first, ties to the lower row.
@@ -66,17 +72,73 @@ class DonorBlock:
             self._compare(queries, np.flatnonzero(within & (home != cell)), rows, matches)
         return matches
 
+    def as_rows(self, keys: pa.Array, matches: Matches, first_slot: int = 0) -> pa.RecordBatch:
+        """A row of ``key`` and the ``MATCH_FIELDS`` for every query and slot that has a donor."""
+        found = np.isfinite(matches.distances)
+        query, slot = np.nonzero(found[:, :, 0])
+        counts, rows = found[query, slot].sum(axis=1), matches.rows[found]
+        neighbours = pa.StructArray.from_arrays(
+            [matches.distances[found], self.ids[rows], self.points[rows, slot.repeat(counts)]],
+            names=["distance", "donor", "value"],
+        )
+        lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), neighbours)
+        slots = pa.array(slot + first_slot, pa.int32())
+        return pa.record_batch({"key": keys.take(query), "slot": slots, "neighbours": lists})
+
     def _compare(self, queries: np.ndarray, visitors: np.ndarray, rows: np.ndarray, matches: Matches) -> None:
-        """Screen pairs by matrix products, then measure the few survivors directly, so ties are exact."""
-        points, qualifies = self.points[rows], self.qualifies[rows]
+        """Screen pairs by a matrix product, then measure the few survivors directly, so ties are exact."""
+        slots = np.flatnonzero(self.qualifies[rows].any(axis=0) & (matches.radius[visitors] >= 0).any(axis=0))
+        if not len(slots):
+            return
+        points, qualifies = self.points[rows], self.qualifies[rows][:, slots]
+        screen = _Screen(points)
         for start in range(0, len(visitors), _QUERIES_PER_TILE):
             tile = visitors[start : start + _QUERIES_PER_TILE]
-            estimate, error = _estimate_distances(queries[tile], points)
-            radius = _bound_open_slots(matches.radius[tile], estimate, error, qualifies, self.k)
-            query, donor = np.nonzero(estimate <= (radius.max(axis=1) + error)[:, None])
-            distance = _mean_squares(queries[tile[query]] - points[donor])
-            pair, slot = np.nonzero(qualifies[donor] & (distance[:, None] <= radius[query]))
-            matches.add(tile[query[pair]], slot, rows[donor[pair]], distance[pair])
+            asking, radius = queries[tile], matches.radius[tile][:, slots]
+            _bound_open_slots(radius, asking, screen, qualifies, self.k)
+            query, donor = screen.pairs_within(asking, radius.max(axis=1))
+            distance = _mean_squares(asking[query], points[donor])
+            pair, slot = np.divmod(np.flatnonzero(qualifies[donor] & (distance[:, None] <= radius[query])), len(slots))
+            matches.add(tile[query[pair]], slots[slot], rows[donor[pair]], distance[pair])
+
+
+class _Screen:
+    """Sums of squared differences from the points of one cell, by a single-precision matrix product.
+
+    The rounding error is a small share of the sum of the squared terms. Scaling those terms by
+    that share turns the product into a sure lower or upper bound.
+    """
+
+    def __init__(self, points: np.ndarray) -> None:
+        self._has = ~np.isnan(points)
+        self._centre = np.nansum(points, axis=0) / np.maximum(self._has.sum(axis=0), 1)
+        y = np.where(self._has, points - self._centre, 0)
+        self._terms = np.hstack([self._has, y * y, y]).T
+        self._rounding = _ROUNDING_PER_FEATURE * points.shape[1]
+        self._is_moderate = _is_moderate(y)
+
+    def pairs_within(self, queries: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The (query, point) pairs that may be no farther apart than the query's radius."""
+        excess = self._sums(queries, 1 - self._rounding, less=radius[:, None] * (1 + self._rounding))
+        return np.divmod(np.flatnonzero(excess <= _UNDERFLOW), excess.shape[1])
+
+    def greatest_distances(self, queries: np.ndarray) -> np.ndarray:
+        """Upper bounds on all distances; infinite where no feature is shared."""
+        shared = np.matmul(~np.isnan(queries), self._has.T, dtype=np.float32)
+        with np.errstate(divide="ignore"):
+            return (self._sums(queries, 1 + self._rounding) + _UNDERFLOW) / shared
+
+    def _sums(self, queries: np.ndarray, scale: float, less: np.ndarray | float = 0.0) -> np.ndarray:
+        has = ~np.isnan(queries)
+        x = np.where(has, queries - self._centre, 0)
+        precision = np.float32 if self._is_moderate and _is_moderate(x) else np.float64
+        less = np.minimum(less, np.finfo(precision).max / 1e4)
+        return np.matmul(np.hstack([scale * x * x - less * has, scale * has, -2 * x]), self._terms, dtype=precision)
+
+
+def _is_moderate(values: np.ndarray) -> bool:
+    """Whether single precision can hold the squares of the values."""
+    return np.abs(values).max(initial=0) < 1e15
 
 
 def open_radius(queries: np.ndarray, per_gap: bool) -> np.ndarray:
@@ -93,26 +155,20 @@ def _first_copies(ids: np.ndarray, points: np.ndarray, k: int) -> np.ndarray:
     return rows[np.argsort(ids[rows])]
 
 
-def _estimate_distances(queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All distances, NaN where no feature is shared, and per query a bound on the rounding error."""
-    has_x, has_y = ~np.isnan(queries), ~np.isnan(points)
-    x, y = np.where(has_x, queries, 0), np.where(has_y, points, 0)
-    squares = np.hstack([x * x, has_x, -2 * x]) @ np.hstack([has_y, y * y, y]).T
-    with np.errstate(invalid="ignore"):
-        squares /= has_x.astype(np.float32) @ has_y.astype(np.float32).T
-    return squares, 1e-13 * ((x * x).sum(axis=1) + (y * y).sum(axis=1).max())
-
-
-def _bound_open_slots(radius: np.ndarray, estimate: np.ndarray, error: np.ndarray, qualifies: np.ndarray, k: int):
+def _bound_open_slots(radius: np.ndarray, queries: np.ndarray, screen: _Screen, qualifies: np.ndarray, k: int) -> None:
     """Give slots that have no radius yet that of their ``k``-th nearest donor in this cell."""
-    unbounded = np.isinf(radius)
-    for slot in np.flatnonzero(unbounded.any(axis=0) & (qualifies.sum(axis=0) >= k)):
-        asking = unbounded[:, slot]
-        kth = np.partition(estimate[asking][:, qualifies[:, slot]], k - 1, axis=1)[:, k - 1]
-        radius[asking, slot] = np.fmin(np.inf, kth + error[asking])
-    return radius
-
-
-def _mean_squares(differences: np.ndarray) -> np.ndarray:
-    squares = differences * differences
-    return np.fmax(squares, 0).sum(axis=1) / (squares == squares).sum(axis=1)
+    unbounded = np.isinf(radius) & (qualifies.sum(axis=0) >= k)
+    rows = np.flatnonzero(unbounded.any(axis=1))
+    distances = screen.greatest_distances(queries[rows])
+    for slot in np.flatnonzero(unbounded.any(axis=0)):
+        asking = unbounded[rows, slot]
+        kth = np.partition(distances[asking].compress(qualifies[:, slot], axis=1), k - 1, axis=1)[:, k - 1]
+        radius[rows[asking], slot] = kth
+
+
+def _mean_squares(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The exact distances of paired rows; NaN where no feature is shared. Overwrites ``left``."""
+    squares = np.square(np.subtract(left, right, out=left), out=left)
+    shared = np.count_nonzero(squares == squares, axis=1)
+    with np.errstate(invalid="ignore"):
+        return np.fmax(squares, 0, out=squares).sum(axis=1) / shared

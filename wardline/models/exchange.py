@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,9 @@ from pyspark.sql import DataFrame
 from wardline.settings import COLLECT_VALUES
 
 _MOST_MODEL_ROWS = 5_000_000
+
 _PIECE = 16_384
+_PIECE_SCHEMA = "start bigint, numbers binary"
 
 
 def collect_model(rows: DataFrame, description: str) -> pa.Table:
@@ -22,28 +25,32 @@ def collect_model(rows: DataFrame, description: str) -> pa.Table:
     return table
 
 
-def sum_over_partitions(rows: DataFrame, size: int, measure: Callable[[pa.Table], np.ndarray]) -> np.ndarray:
-    """Add up a vector of ``size`` numbers, computed from each non-empty partition of a stored table.
+def sum_over_partitions(
+    rows: DataFrame, shapes: Sequence[tuple[int, ...]], measure: Callable[[pa.Table], Sequence[np.ndarray]]
+) -> list[np.ndarray]:
+    """Add up the arrays, of the given shapes, that ``measure`` makes of each partition of a stored table.
 
-    If the vectors of all partitions together are too many to collect, they are cut into
-    pieces, and each piece is summed on the cluster.
+    The numbers travel in pieces. If those of all partitions together are too many to collect, each
+    piece is first summed on the cluster.
     """
-    schema = "start bigint, numbers binary"
+    ends = np.cumsum([math.prod(shape) for shape in shapes])
+    starts = range(0, ends[-1], _PIECE)
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := [batch for batch in batches if len(batch)]:
-            vector = measure(pa.Table.from_batches(batches)).astype(np.float64)
-            starts = range(0, size, _PIECE)
-            yield pa.record_batch({"start": starts, "numbers": [vector[at : at + _PIECE].tobytes() for at in starts]})
+    def as_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if filled := [batch for batch in batches if len(batch)]:
+            numbers = np.concatenate(measure(pa.Table.from_batches(filled)), axis=None, dtype=np.float64)
+            pieces = [numbers[start : start + _PIECE].tobytes() for start in starts]
+            yield pa.record_batch({"start": starts, "numbers": pieces})
 
     def add(same_piece: pa.Table) -> pa.Table:
-        total = sum(map(np.frombuffer, sorted(same_piece["numbers"].to_pylist())))
-        return pa.table({"start": same_piece["start"][:1], "numbers": [total.tobytes()]})
-
-    partial = rows.mapInArrow(pieces, schema)
-    if rows.rdd.getNumPartitions() * size > COLLECT_VALUES.of(rows.sparkSession):
-        partial = partial.groupBy("start").applyInArrow(add, schema)
-    total = np.zeros(size)
-    for start, numbers in partial.collect():
-        total[start : start + _PIECE] += np.frombuffer(numbers)
-    return total
+        # Adding in sorted order keeps the rounding independent of the order of arrival.
+        piece = sum(map(np.frombuffer, sorted(same_piece["numbers"].to_pylist())))
+        return pa.table({"start": same_piece["start"][:1], "numbers": [piece.tobytes()]})
+
+    pieces = rows.mapInArrow(as_pieces, _PIECE_SCHEMA)
+    if rows.rdd.getNumPartitions() * ends[-1] > COLLECT_VALUES.of(rows.sparkSession):
+        pieces = pieces.groupBy("start").applyInArrow(add, _PIECE_SCHEMA)
+    total = np.zeros(ends[-1])
+    for start, piece in pieces.collect():
+        total[start : start + _PIECE] += np.frombuffer(piece)
+    return list(map(np.reshape, np.split(total, ends[:-1]), shapes))

@@ -1,7 +1,7 @@
-"""Fits many small logistic regressions in the same few passes over the training rows.
+"""Logistic regression by Newton's method, for any number of models in the same passes over the rows.
 
-Feature selection needs one fit per candidate feature. Run one by one, each would cost dozens of
-Spark jobs; here a single job takes a Newton step for all of them.
+With under a hundred features the second derivatives are cheap, and a fit takes about ten passes
+where MLlib's L-BFGS takes about a hundred. Feature selection fits all of its candidates at once.
 """
 
 from __future__ import annotations
@@ -12,68 +12,60 @@ import numpy as np
 import pyarrow as pa
 
 from wardline.functions.arrays import to_matrix
-from wardline.functions.columns import double
 from wardline.models.exchange import sum_over_partitions
 from wardline.models.metrics import Confusion, tally
-from wardline.models.tabular import FittedModel, TabularSettings, TrainingRows
+from wardline.operators.sampling import Classes
 from wardline.operators.vectors import FeatureVectors
 from wardline.schema import LABEL
 
 _MOST_PASSES = 100
 
-# A fit has converged when a further step promises less than this fall in loss per row.
-_TOLERANCE = 1e-9
+# A fit has converged when no derivative of its mean loss exceeds this.
+_TOLERANCE = 1e-7
 
 
-def fit_all_subspaces(training: TrainingRows) -> np.ndarray:
+def fit_logistic(table: FeatureVectors, subspaces: Sequence[Sequence[str]], classes: Classes) -> np.ndarray:
     """Per list of features, all of one length, the weights followed by the intercept.
 
-    Each minimizes the summed log loss plus half the squared weights. A step that doesn't lower the
-    loss is halved and tried again.
+    Each minimizes the summed log loss plus half the squared weights. A step that raises the loss is
+    halved and tried again. A row with a ``slot`` counts only for the list with that number.
     """
-    classes, places = training.classes, _places(training.table, training.subspaces)
+    places = _places(table, subspaces)
     n_models, size = len(places), places.shape[1] + 1
     accepted = np.zeros((n_models, size))
-    if not classes.rare:
-        accepted[:, -1] = -np.inf if classes.rare_label == 1 else np.inf
-        return accepted
+    rare_odds = np.log(classes.rare / classes.common) if classes.rare else -np.inf
+    accepted[:, -1] = rare_odds if classes.rare_label == 1 else -rare_odds
 
-    accepted[:, -1] = np.log(classes.rare / classes.common) * (1 if classes.rare_label == 1 else -1)
     penalized = np.append(np.ones(size - 1), 0)
     step, least_loss = np.zeros_like(accepted), np.full(n_models, np.inf)
-    active = np.ones(n_models, bool)
+    active = np.full(n_models, classes.rare > 0)
     for _ in range(_MOST_PASSES):
+        if not active.any():
+            break
         tried = accepted - step
-        loss, gradient, hessian = _derivatives(training, places, tried)
+        loss, gradient, hessian = _derivatives(table, places, tried)
         loss += (penalized * tried**2).sum(axis=1) / 2
         gradient += penalized * tried
         newton = np.linalg.solve(hessian + np.diag(penalized + 1e-12), gradient[:, :, None])[:, :, 0]
 
-        better = active & (loss <= least_loss)
+        better = active & (loss <= least_loss * (1 + 1e-12))
         accepted[better], least_loss[better] = tried[better], loss[better]
         step = np.where(better[:, None], newton, step / 2)
-        active &= ~(better & ((newton * gradient).sum(axis=1) / 2 < _TOLERANCE * (classes.rare + classes.common)))
-        if not active.any():
-            break
+        active &= ~(better & (np.abs(gradient).max(axis=1) < _TOLERANCE * classes.total))
     return accepted
 
 
-def evaluate_all_subspaces(
+def evaluate_logistic(
     table: FeatureVectors, subspaces: Sequence[Sequence[str]], weights: np.ndarray
 ) -> list[Confusion]:
     """The outcomes of every model on a table, from one pass."""
     places, width = _places(table, subspaces), len(table.features)
 
-    def count(part: pa.Table) -> np.ndarray:
-        return np.concatenate([tally(x @ own, y) for (x, y), own in zip(_designs(part, places, width), weights)])
-
-    counts = sum_over_partitions(table.rows, 4 * len(places), count)
-    return [Confusion(*map(int, row)) for row in counts.reshape(-1, 4)]
-
+    def count(part: pa.Table) -> list[np.ndarray]:
+        return [np.array([tally(x @ own, y) for (x, y), own in zip(_designs(part, places, width), weights)])]
 
-def as_model(settings: TabularSettings, features: Sequence[str], weights: np.ndarray) -> FittedModel:
-    terms = [f"{double(weight)} * vector[{place}]" for place, weight in enumerate(weights[:-1])]
-    return FittedModel.from_formula(settings, features, f"1 / (1 + exp(-({' + '.join([*terms, double(weights[-1])])})))")
+    (counts,) = sum_over_partitions(table.rows, [(len(places), 4)], count)
+    return list(map(Confusion.from_tally, counts))
 
 
 def _places(table: FeatureVectors, subspaces: Sequence[Sequence[str]]) -> np.ndarray:
@@ -89,18 +81,20 @@ def _designs(part: pa.Table, places: np.ndarray, width: int) -> Iterator[tuple[n
         yield np.column_stack([vectors[rows[:, None], columns], np.ones(len(rows))]), labels[rows]
 
 
-def _derivatives(training: TrainingRows, places: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+def _derivatives(table: FeatureVectors, places: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
     """Every model's summed log loss, with its gradient and its matrix of second derivatives."""
-    (n_models, size), width = weights.shape, len(training.table.features)
+    (n_models, size), width = weights.shape, len(table.features)
+    shapes = [(n_models,), (n_models, size), (n_models, size, size)]
 
-    def measure(part: pa.Table) -> np.ndarray:
-        sums = []
-        for (x, y), own in zip(_designs(part, places, width), weights):
-            margin = x @ own
+    def measure(part: pa.Table) -> list[np.ndarray]:
+        loss, gradient, hessian = map(np.zeros, shapes)
+        for model, (x, y) in enumerate(_designs(part, places, width)):
+            margin = x @ weights[model]
             softplus = np.logaddexp(0, margin)
             chance = np.exp(margin - softplus)
-            sums += [[(softplus - y * margin).sum()], (chance - y) @ x, ((x.T * (chance * (1 - chance))) @ x).ravel()]
-        return np.concatenate(sums)
+            loss[model] = (softplus - y * margin).sum()
+            gradient[model] = (chance - y) @ x
+            hessian[model] = (x.T * (chance * (1 - chance))) @ x
+        return [loss, gradient, hessian]
 
-    total = sum_over_partitions(training.table.rows, n_models * (1 + size + size * size), measure).reshape(n_models, -1)
-    return total[:, 0], total[:, 1 : 1 + size], total[:, 1 + size :].reshape(n_models, size, size)
+    return sum_over_partitions(table.rows, shapes, measure)

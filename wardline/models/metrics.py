@@ -40,6 +40,10 @@ class Confusion(NamedTuple):
     def of(cls, scores: DataFrame) -> Confusion:
         return cls(*scores.agg(*named(_OUTCOMES)).first())
 
+    @classmethod
+    def from_tally(cls, counts: np.ndarray) -> Confusion:
+        return cls(*map(int, counts))
+
     @property
     def f1(self) -> float:
         return 2 * self.tp / (2 * self.tp + self.fp + self.fn) if self.tp else 0.0

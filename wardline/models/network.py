@@ -5,12 +5,20 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 GATES = {"GRU": "rzn", "LSTM": "ifgo"}
 
 
+class CellWeights(NamedTuple):
+    """The matrices of one direction of one layer: a column per gate and unit, the bias as last row."""
+
+    from_input: np.ndarray
+    from_state: np.ndarray
+
+
 @dataclass(frozen=True)
 class Architecture:
     """The sizes of a network, which fix where each matrix lies in its one flat vector of weights."""
@@ -21,53 +29,68 @@ class Architecture:
     n_layers: int
     directions: int = 1
 
-    @property
-    def _shapes(self) -> list[tuple[int, int]]:
-        gates, outputs = len(GATES[self.cell]) * self.n_units, self.directions * self.n_units
-        widths = [self.n_inputs] * self.directions + [outputs] * self.directions * (self.n_layers - 1)
-        return [(rows + 1, gates) for width in widths for rows in (width, self.n_units)] + [(outputs + 1, 2)]
-
     @property
     def size(self) -> int:
-        return sum(map(math.prod, self._shapes))
+        return sum(map(math.prod, self._matrix_shapes()))
 
     @property
     def state_shape(self) -> tuple[int, int, int, int]:
-        """What one sequence remembers: per layer and direction, a hidden and a cell state."""
+        """What one sequence remembers: per layer and direction, a hidden state and a memory."""
         return self.n_layers, self.directions, 2, self.n_units
 
-    def unpack(self, weights: np.ndarray) -> tuple[dict[tuple[int, int], tuple[np.ndarray, np.ndarray]], np.ndarray]:
-        """Views of the input and state matrices by (layer, direction), and of the output matrix.
+    def unpack(self, weights: np.ndarray) -> tuple[dict[tuple[int, int], CellWeights], np.ndarray]:
+        """Views of the cells' matrices by (layer, direction), and of the output matrix."""
+        shapes = self._matrix_shapes()
+        parts = np.split(weights, np.cumsum([math.prod(shape) for shape in shapes[:-1]]))
+        *matrices, output = map(np.reshape, parts, shapes)
+        cells = map(CellWeights, matrices[::2], matrices[1::2])
+        return dict(zip(np.ndindex(self.n_layers, self.directions), cells)), output
 
-        The last row of every matrix is its bias.
-        """
-        ends = np.cumsum([math.prod(shape) for shape in self._shapes])
-        *cells, output = (part.reshape(shape) for part, shape in zip(np.split(weights, ends[:-1]), self._shapes))
-        return dict(zip(np.ndindex(self.n_layers, self.directions), zip(cells[::2], cells[1::2]))), output
+    def _matrix_shapes(self) -> list[tuple[int, int]]:
+        columns, n_outputs = len(GATES[self.cell]) * self.n_units, self.directions * self.n_units
+        shapes = []
+        for layer, _ in np.ndindex(self.n_layers, self.directions):
+            shapes += [((n_outputs if layer else self.n_inputs) + 1, columns), (self.n_units + 1, columns)]
+        return [*shapes, (n_outputs + 1, 2)]
 
 
 class Batch:
-    """Sequences laid out step by step, longest first, so that no step computes on padding."""
+    """Sequences laid out step by step, longest first, so that no step computes on padding.
+
+    ``steps`` are the row ranges of the steps, ``reversal`` the row order that turns every sequence
+    around, and ``last`` each given sequence's last row.
+    """
 
     def __init__(self, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
         self.order = np.argsort(-lengths, kind="stable")
         starts, lengths = starts[self.order], lengths[self.order]
-        running = np.searchsorted(-lengths, -np.arange(lengths[0]))
-        edges = np.concatenate([[0], np.cumsum(running)])
-        step = np.arange(lengths[0]).repeat(running)
+        still_running = np.searchsorted(-lengths, -np.arange(lengths[0]))
+        edges = np.concatenate([[0], np.cumsum(still_running)])
+        step = np.arange(lengths[0]).repeat(still_running)
         sequence = np.arange(edges[-1]) - edges[step]
-        self.steps = list(map(slice, edges[:-1].tolist(), edges[1:].tolist()))
+
         self.inputs = rows[starts[sequence] + step]
-        # Both directions run first to last, the second over the rows of each sequence reversed.
-        self.reading = (slice(None), edges[lengths[sequence] - 1 - step] + sequence)
-        self.last = np.empty_like(self.order)
-        self.last[self.order] = edges[lengths - 1] + np.arange(len(lengths))
+        self.steps = list(map(slice, edges[:-1].tolist(), edges[1:].tolist()))
+        self.reversal = edges[lengths[sequence] - 1 - step] + sequence
+        self.last = self.reversal[np.argsort(self.order)]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
+def _affine(x: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return x @ matrix[:-1] + matrix[-1]
+
+
+def _set_affine_gradient(gradient: np.ndarray, x: np.ndarray, d_result: np.ndarray) -> None:
+    gradient[:-1], gradient[-1] = x.T @ d_result, d_result.sum(axis=0)
+
+
+# A cell takes one step. It returns the new hidden state and memory, and a function that turns their
+# gradients into those of its own four arguments.
+
+
 def _gru(from_input: np.ndarray, from_state: np.ndarray, hidden: np.ndarray, memory: np.ndarray):
     units = hidden.shape[1]
     gates = _sigmoid(from_input[:, :-units] + from_state[:, :-units])
@@ -79,68 +102,69 @@ def _gru(from_input: np.ndarray, from_state: np.ndarray, hidden: np.ndarray, mem
         d_open = d_hidden * (1 - keep)
         d_new = d_open * (1 - new * new)
         d_recalled = d_new * reset
-        d_gates = (d_recalled * recalled * (1 - reset), d_open * kept)
-        return np.concatenate((*d_gates, d_new), 1), np.concatenate((*d_gates, d_recalled), 1), d_hidden * keep, d_memory
+        d_reset, d_keep = d_recalled * recalled * (1 - reset), d_open * kept
+        d_from_input = np.concatenate((d_reset, d_keep, d_new), axis=1)
+        d_from_state = np.concatenate((d_reset, d_keep, d_recalled), axis=1)
+        return d_from_input, d_from_state, d_hidden * keep, d_memory
 
     return new + kept, memory, backward
 
 
 def _lstm(from_input: np.ndarray, from_state: np.ndarray, hidden: np.ndarray, memory: np.ndarray):
-    units = hidden.shape[1]
-    total = from_input + from_state
-    gates = _sigmoid(total)
-    write, keep, show = gates[:, :units], gates[:, units : 2 * units], gates[:, -units:]
-    new = np.tanh(total[:, 2 * units : -units])
-    next_memory = keep * memory + write * new
-    squashed = np.tanh(next_memory)
+    by_gate = (from_input + from_state).reshape(len(hidden), 4, -1).transpose(1, 0, 2)
+    write, keep, show = _sigmoid(by_gate[[0, 1, 3]])
+    new = np.tanh(by_gate[2])
+    kept, written = keep * memory, write * new
+    squashed = np.tanh(kept + written)
+    shown = show * squashed
 
     def backward(d_hidden: np.ndarray, d_memory: np.ndarray):
-        d_memory = d_memory + d_hidden * show * (1 - squashed * squashed)
-        slopes = gates * (1 - gates)
-        slopes[:, 2 * units : -units] = 1 - new * new
-        d_total = slopes * np.concatenate((d_memory * new, d_memory * memory, d_memory * write, d_hidden * squashed), 1)
-        return d_total, d_total, 0, d_memory * keep
+        d_memory = d_memory + d_hidden * (show - shown * squashed)
+        d_write, d_keep = d_memory * written * (1 - write), d_memory * kept * (1 - keep)
+        d_new, d_show = d_memory * (write - written * new), d_hidden * shown * (1 - show)
+        d_gates = np.concatenate((d_write, d_keep, d_new, d_show), axis=1)
+        return d_gates, d_gates, 0, d_memory * keep
 
-    return show * squashed, next_memory, backward
+    return shown, kept + written, backward
 
 
 _CELLS = {"GRU": _gru, "LSTM": _lstm}
 
 
-def _affine(x: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    return x @ matrix[:-1] + matrix[-1]
-
-
-def _set_affine_gradient(gradient: np.ndarray, x: np.ndarray, d_result: np.ndarray) -> None:
-    gradient[:-1], gradient[-1] = x.T @ d_result, d_result.sum(axis=0)
-
-
-def _scan(cell: Callable, matrices: tuple, x: np.ndarray, steps: list[slice], state: np.ndarray, tape: list | None):
-    """Run one direction of one layer. ``state`` is advanced in place to each sequence's end."""
-    from_input = _affine(x, matrices[0])
-    outputs = np.empty((len(x), state.shape[-1]), x.dtype)
-    for step in steps:
-        n = step.stop - step.start
-        hidden, memory = state[:, :n].copy()
-        state[0, :n], state[1, :n], backward = cell(from_input[step], _affine(hidden, matrices[1]), hidden, memory)
-        outputs[step] = state[0, :n]
-        if tape is not None:
-            tape.append((hidden, backward))
-    return outputs
-
-
-def _scan_back(matrices: tuple, gradients: tuple, x: np.ndarray, steps: list[slice], tape: list, d_outputs: np.ndarray):
-    """Backpropagate through one ``_scan``: fill its gradients and return that of its input."""
-    d_input, d_state = np.empty((2, len(x), matrices[0].shape[1]), x.dtype)
-    d_hidden, d_memory = np.zeros((2, *tape[0][0].shape), x.dtype)
-    to_hidden = matrices[1][:-1].T
-    for step, (hidden, backward) in zip(reversed(steps), reversed(tape)):
-        n = len(hidden)
-        d_input[step], d_state[step], direct, d_memory[:n] = backward(d_hidden[:n] + d_outputs[step], d_memory[:n])
-        d_hidden[:n] = direct + d_state[step] @ to_hidden
-    _set_affine_gradient(gradients[0], x, d_input)
-    _set_affine_gradient(gradients[1], np.concatenate([hidden for hidden, _ in tape]), d_state)
-    return d_input @ matrices[0][:-1].T
+class _Scan:
+    """One direction of one layer, run over rows that are laid out in ``steps``."""
+
+    def __init__(self, cell: Callable, weights: CellWeights, x: np.ndarray, steps: list[slice]) -> None:
+        self.cell, self.weights, self.x, self.steps = cell, weights, x, steps
+        self.tape: list[tuple[np.ndarray, Callable]] = []
+
+    def forward(self, state: np.ndarray, record: bool) -> np.ndarray:
+        """The hidden state after every row. ``state`` is advanced in place to each sequence's end."""
+        from_input = _affine(self.x, self.weights.from_input)
+        outputs = np.empty((len(self.x), state.shape[-1]), self.x.dtype)
+        for step in self.steps:
+            n = step.stop - step.start
+            hidden, memory = state[:, :n].copy()
+            from_state = _affine(hidden, self.weights.from_state)
+            state[0, :n], state[1, :n], backward = self.cell(from_input[step], from_state, hidden, memory)
+            outputs[step] = state[0, :n]
+            if record:
+                self.tape.append((hidden, backward))
+        return outputs
+
+    def backward(self, d_outputs: np.ndarray, gradients: CellWeights) -> np.ndarray:
+        """Fill the gradients of the weights, and return that of the rows."""
+        d_from_input, d_from_state = np.empty((2, len(self.x), gradients.from_input.shape[1]), self.x.dtype)
+        d_hidden, d_memory = np.zeros((2, self.steps[0].stop, d_outputs.shape[1]), self.x.dtype)
+        to_hidden = np.ascontiguousarray(self.weights.from_state[:-1].T)
+        for step, (hidden, backward) in zip(reversed(self.steps), reversed(self.tape)):
+            n = len(hidden)
+            arriving = d_hidden[:n] + d_outputs[step]
+            d_from_input[step], d_from_state[step], direct, d_memory[:n] = backward(arriving, d_memory[:n])
+            d_hidden[:n] = direct + d_from_state[step] @ to_hidden
+        _set_affine_gradient(gradients.from_input, self.x, d_from_input)
+        _set_affine_gradient(gradients.from_state, np.concatenate([hidden for hidden, _ in self.tape]), d_from_state)
+        return d_from_input @ self.weights.from_input[:-1].T
 
 
 class Pass:
@@ -160,36 +184,48 @@ class Pass:
         random: np.random.Generator | None = None,
     ) -> None:
         self.shape, self.weights, self.batch = shape, weights, batch
-        self.leaving, self._tapes, self._masks = np.empty_like(entering), {}, []
-        cells, output = shape.unpack(weights)
+        self.leaving = entering.astype(weights.dtype)
+        self._scans, self._masks = {}, []
+        self._cells, self._output = shape.unpack(weights)
+
         x = batch.inputs
         for layer in range(shape.n_layers):
-            outputs = []
-            for direction, reading in enumerate(batch.reading[: shape.directions]):
-                state = entering[batch.order, layer, direction].transpose(1, 0, 2).astype(x.dtype, order="C")
-                read, tape = x[reading], [] if random else None
-                outputs.append(_scan(_CELLS[shape.cell], cells[layer, direction], read, batch.steps, state, tape)[reading])
-                self.leaving[batch.order, layer, direction] = state.transpose(1, 0, 2)
-                if random:
-                    self._tapes[layer, direction] = (read, batch.steps, tape)
-            x = np.hstack(outputs)
-            if random:
-                self._masks.append((random.random(x.shape) >= dropout).astype(x.dtype) / (1 - dropout or 1))
+            x = np.hstack([self._scan(layer, side, x, random is not None) for side in range(shape.directions)])
+            if random is not None:
+                survives = random.random(x.shape, dtype=np.float32) >= dropout
+                self._masks.append(survives.astype(x.dtype) / (1 - dropout or 1))
                 x *= self._masks[-1]
         self._top = x[batch.last]
-        self.margin = np.diff(_affine(self._top, output))[:, 0]
+        self.margin = np.diff(_affine(self._top, self._output))[:, 0]
+
+    def _scan(self, layer: int, direction: int, x: np.ndarray, record: bool) -> np.ndarray:
+        """Direction 1 reads the sequences turned around. In the top layer only its first step is used."""
+        batch = self.batch
+        steps = batch.steps[:1] if direction and layer == self.shape.n_layers - 1 else batch.steps
+        rows = batch.reversal[: steps[-1].stop] if direction else slice(None)
+        scan = _Scan(_CELLS[self.shape.cell], self._cells[layer, direction], x[rows], steps)
+
+        state = np.ascontiguousarray(self.leaving[batch.order, layer, direction].swapaxes(0, 1))
+        outputs = np.zeros((len(x), self.shape.n_units), x.dtype)
+        outputs[rows] = scan.forward(state, record)
+        self.leaving[batch.order, layer, direction] = state.swapaxes(0, 1)
+        if record:
+            self._scans[layer, direction] = scan, rows
+        return outputs
 
     def gradient(self, labels: np.ndarray) -> np.ndarray:
         """The gradient of the batch's mean cross-entropy with respect to the weights."""
-        shape, batch, gradient = self.shape, self.batch, np.empty_like(self.weights)
-        (cells, output), (d_cells, d_output) = shape.unpack(self.weights), shape.unpack(gradient)
+        gradient = np.empty_like(self.weights)
+        d_cells, d_output = self.shape.unpack(gradient)
         d_logits = np.outer((_sigmoid(self.margin) - labels) / len(labels), [-1, 1]).astype(gradient.dtype)
         _set_affine_gradient(d_output, self._top, d_logits)
+
         d_x = np.zeros_like(self._masks[-1])
-        d_x[batch.last] = d_logits @ output[:-1].T
-        for layer in reversed(range(shape.n_layers)):
-            parts, d_x = np.hsplit(d_x * self._masks[layer], shape.directions), 0
-            for direction, (part, reading) in enumerate(zip(parts, batch.reading)):
-                at = layer, direction
-                d_x = d_x + _scan_back(cells[at], d_cells[at], *self._tapes[at], part[reading])[reading]
+        d_x[self.batch.last] = d_logits @ self._output[:-1].T
+        for layer in reversed(range(self.shape.n_layers)):
+            by_direction = np.hsplit(d_x * self._masks[layer], self.shape.directions)
+            d_x = np.zeros_like(d_x if layer else self.batch.inputs)
+            for direction, d_outputs in enumerate(by_direction):
+                scan, rows = self._scans[layer, direction]
+                d_x[rows] += scan.backward(d_outputs[rows], d_cells[layer, direction])
         return gradient

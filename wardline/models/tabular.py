@@ -1,34 +1,35 @@
-"""Classifiers on the feature table, fitted by MLlib on rebalanced training patients."""
+"""Classifiers on the feature table, fitted on rebalanced training patients."""
 
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Literal
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import double
+from wardline.models.logistic import fit_logistic
 from wardline.models.metrics import with_predicted_class
 from wardline.models.trees import BOOSTED, FOREST
 from wardline.operators.sampling import Classes, interpolate_minority, thin_majority
 from wardline.operators.vectors import FeatureVectors
 from wardline.schema import DEFAULT_LOOKBACK, DEFAULT_WINDOW, LABEL
+from wardline.settings import task_count
 from wardline.sources import filesystem
 from wardline.sources.workspace import materialize
 
 LOGISTIC = "logistic"
 MODEL_KINDS = (BOOSTED, FOREST, LOGISTIC)
 
-# A fit runs hundreds of short jobs, so tasks smaller than this cost more to start than to run.
-_ROWS_PER_TASK = 16_384
+# A fit runs hundreds of short jobs, so a task needs enough rows to be worth starting.
+_ROWS_PER_TASK = (1_500, 200_000)
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,9 @@ class TrainingRows:
     classes: Classes
 
     @classmethod
-    def rebalance(cls, train: FeatureVectors, subspaces: Sequence[Sequence[str]], settings: TabularSettings) -> TrainingRows:
+    def rebalance(
+        cls, train: FeatureVectors, subspaces: Sequence[Sequence[str]], settings: TabularSettings
+    ) -> TrainingRows:
         """Add synthetic patients of the rarer class, then thin out the commoner one."""
         classes = Classes.of(train.rows)
         if not classes.common:
@@ -73,13 +76,15 @@ class TrainingRows:
             synthetic = interpolate_minority(train, classes, n_new, subspaces, seed=settings.seed)
             rows = rows.unionByName(synthetic.rows.selectExpr("sample_no AS id", LABEL, "vector", "slot"))
 
-        partitions = max(2, math.ceil((classes.rare + wanted.common + n_new * len(subspaces)) / _ROWS_PER_TASK))
+        n_rows = classes.rare + wanted.common + n_new * len(subspaces)
+        partitions = task_count(rows.sparkSession, n_rows, *_ROWS_PER_TASK)
         ordered = rows.repartition(partitions, "id").sortWithinPartitions("slot", "id").drop("id")
         table = FeatureVectors(ordered, train.features).without_nulls().map(materialize)
         return cls(table, tuple(map(tuple, subspaces)), wanted)
 
     def of_slot(self, slot: int) -> FeatureVectors:
-        return self.table.map(lambda rows: rows.where(f"slot IS NULL OR slot = {slot}")).only(self.subspaces[slot])
+        table = self.table.map(lambda rows: rows.where(f"slot IS NULL OR slot = {slot}").drop("slot"))
+        return table.only(self.subspaces[slot])
 
 
 @dataclass(frozen=True)
@@ -96,8 +101,18 @@ class FittedModel:
         features, classes = training.subspaces[slot], training.classes
         if not classes.rare:
             return cls.from_formula(settings, features, double(1 - classes.rare_label))
-        rows = training.of_slot(slot).rows.select(LABEL, array_to_vector("vector").alias("features"))
-        return cls(settings, features, PipelineModel([_estimator(settings, classes.rare + classes.common).fit(rows)]))
+        table = training.of_slot(slot)
+        if settings.kind == LOGISTIC:
+            return cls.from_weights(settings, features, fit_logistic(table, [features], classes)[0])
+        rows = table.rows.select(LABEL, array_to_vector("vector").alias("features"))
+        return cls(settings, features, PipelineModel([_tree_learner(settings, classes.total).fit(rows)]))
+
+    @classmethod
+    def from_weights(cls, settings: TabularSettings, features: Sequence[str], weights: Sequence[float]) -> FittedModel:
+        """A logistic model, given a weight per feature followed by the intercept."""
+        terms = [f"{double(weight)} * get(vector, {place})" for place, weight in enumerate(weights[:-1])]
+        margin = " + ".join([*terms, double(weights[-1])])
+        return cls.from_formula(settings, features, f"1 / (1 + exp(-({margin})))")
 
     @classmethod
     def from_formula(cls, settings: TabularSettings, features: Sequence[str], probability: str) -> FittedModel:
@@ -133,14 +148,11 @@ class FittedModel:
         return cls(TabularSettings(**facts["settings"]), tuple(facts["features"]), PipelineModel.load(f"{path}/stages"))
 
 
-def _estimator(settings: TabularSettings, n_rows: int) -> Estimator:
+def _tree_learner(settings: TabularSettings, n_rows: int) -> Estimator:
     if settings.kind == BOOSTED:
         return GBTClassifier(maxIter=settings.n_trees, maxDepth=6, stepSize=0.3, seed=settings.seed)
-    if settings.kind == FOREST:
-        # Leaves grow with the table, which keeps a forest of this depth small enough to ship to tasks.
-        leaf_rows = 1 + n_rows // 100_000
-        return RandomForestClassifier(
-            numTrees=settings.n_trees, maxDepth=30, minInstancesPerNode=leaf_rows, cacheNodeIds=True, seed=settings.seed
-        )
-    # MLlib minimizes the mean loss, so this equals summed loss plus half the squared weights.
-    return LogisticRegression(regParam=1 / n_rows, standardization=False, maxIter=500)
+    # Leaves grow with the table, which keeps a forest of this depth small enough to ship to tasks.
+    leaf_rows = 1 + n_rows // 100_000
+    return RandomForestClassifier(
+        numTrees=settings.n_trees, maxDepth=30, minInstancesPerNode=leaf_rows, cacheNodeIds=True, seed=settings.seed
+    )

@@ -101,7 +101,8 @@ def _sum_leaves(nodes: dict[str, np.ndarray], inputs: np.ndarray) -> np.ndarray:
 def score_with_each(table: FeatureVectors, *models: SavedTrees) -> DataFrame:
     """Each row once per ``model_name``, with ``probability`` and ``predicted``, from one pass."""
     entries = [
-        F.struct(F.lit(model.name).alias("model_name"), model.probability(table).alias("probability")) for model in models
+        F.struct(F.lit(model.name).alias("model_name"), model.probability(table).alias("probability"))
+        for model in models
     ]
     scored = table.rows.withColumn("_scores", F.array(*entries)).select("*", F.inline_outer("_scores"))
     return with_predicted_class(scored.drop("vector", "_scores"))
@@ -122,8 +123,8 @@ def explain_trees(model_features: DataFrame, tree_nodes: DataFrame) -> DataFrame
     )
     importance = F.zeroifnull(F.try_divide("score", F.sum("score").over(Window.partitionBy("model_name"))))
     weighed = model_features.join(scores, ["model_name", "feature_pos"], "left").withColumn("importance", importance)
-    ranked = rank_features(weighed.drop("score"), "importance", "importance_rank", ties="feature_pos", by=["model_name"])
-    return mark_shared_features(ranked)
+    ranked = rank_features(weighed, "importance", "importance_rank", ties="feature_pos", by=["model_name"])
+    return mark_shared_features(ranked.drop("score"))
 
 
 def mark_shared_features(listed: DataFrame) -> DataFrame:

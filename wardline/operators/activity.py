@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.columns import long_values, named, quoted
+from wardline.functions.columns import aggregate_each, long_values, named, quoted
 from wardline.operators.stays import Stays
 from wardline.schema import DEFAULT_WINDOW, FEED, PanelSpec
 
@@ -21,9 +22,19 @@ def rate_name(column: str) -> str:
 
 
 def with_rolling_counts(stays: Stays, columns: Sequence[str], window: int = DEFAULT_WINDOW) -> Stays:
-    """Count each column's values in every row and the ``window`` rows before it."""
-    counts = {count_name(column, window): ("sum", stays.observed(column)) for column in columns}
-    return stays.with_trailing(counts, window).with_columns({name: f"int({quoted(name)})" for name in counts})
+    """Count each column's values in every row and the ``window`` rows before it.
+
+    Spark sums a sliding frame afresh for every row. The counts are small, so many of them are packed
+    into the bits of one integer, and one sum serves them all.
+    """
+    bits = (window + 1).bit_length()
+    sums, counts = {}, {}
+    for number, packed in enumerate(batched(columns, 63 // bits)):
+        name, shifts = f"_packed_{number}", dict(zip(packed, range(0, 63, bits)))
+        sums[name] = ("sum", " | ".join(f"shiftleft({stays.observed(column)}, {shifts[column]})" for column in packed))
+        for column in packed:
+            counts[count_name(column, window)] = f"int(shiftright({name}, {shifts[column]}) & {2**bits - 1})"
+    return stays.with_trailing(sums, window).with_columns(counts).drop(*sums)
 
 
 def with_running_rates(stays: Stays, columns: Sequence[str]) -> Stays:
@@ -41,11 +52,9 @@ def observation_counts(rows: DataFrame, columns: Sequence[str], spec: PanelSpec
 
 def last_observed(rows: DataFrame, columns: Sequence[str], spec: PanelSpec = FEED) -> DataFrame:
     """Per stay and ``measure`` that has a value, the last one as ``last_seen``, with its hour."""
-    return (
-        long_values(rows, columns, keep=[spec.key, *spec.order])
-        .groupBy(spec.key, F.col("feature").alias("measure"))
-        .agg(F.max_by("value", F.struct(*spec.order)).alias("last_seen"), F.max(spec.time).alias(spec.time))
-    )
+    latest = f"max(struct({', '.join(spec.order)}, {{c}} AS last_seen)) FILTER (WHERE {{c}} IS NOT NULL)"
+    found = aggregate_each(rows, columns, {"latest": latest}, by=[spec.key]).where("latest IS NOT NULL")
+    return found.selectExpr(spec.key, "feature AS measure", "latest.last_seen", f"latest.{spec.time}")
 
 
 def patients_measured_by_day(rows: DataFrame, columns: Sequence[str], spec: PanelSpec = FEED) -> DataFrame:

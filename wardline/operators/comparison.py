@@ -36,6 +36,7 @@ def compare_means(
         moments[f"n{label}"] = f"count({value})"
         moments[f"mean{label}"] = f"avg({value})"
         moments[f"error{label}"] = f"try_divide({variance(value)}, count({value}))"
+    error_spread = "try_divide(pow(error1, 2), n1 - 1) + try_divide(pow(error0, 2), n0 - 1)"
 
     return (
         for_every_feature(long_values(rows, columns, keep=[LABEL]), columns)
@@ -48,7 +49,7 @@ def compare_means(
             "mean1",
             "mean0",
             "try_divide(mean1 - mean0, sqrt(error1 + error0)) AS t",
-            "try_divide(pow(error1 + error0, 2), try_divide(pow(error1, 2), n1 - 1) + try_divide(pow(error0, 2), n0 - 1)) AS df",
+            f"try_divide(pow(error1 + error0, 2), {error_spread}) AS df",
             f"{alternative} AS alternative",
         )
         .withColumn("p", F.expr(student_p_value("t", "df", "alternative")))

@@ -107,5 +107,6 @@ def class_densities(
     return (
         grids.selectExpr("*", f"explode(sequence(0, {points - 1})) AS point_no")
         .join(sums, [*_GROUP, "point_no"], "left")
-        .selectExpr(*_GROUP, "point_no", "start + point_no * step AS x", f"if({density} >= 1e-12, {density}, 0) AS density")
+        .selectExpr(*_GROUP, "point_no", "start + point_no * step AS x", f"{density} AS density")
+        .withColumn("density", F.expr("if(density >= 1e-12, density, 0)"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from wardline.functions.clinical import RISK_FLAG, WARD_INDICATORS, risk_points
 from wardline.functions.columns import named, quoted, vector_of, with_columns
 from wardline.operators.activity import count_name, rate_name, with_rolling_counts
-from wardline.operators.panel import last_hours
+from wardline.operators.panel import cut_and_align, last_hours
 from wardline.operators.quantiles import narrow_to_quantiles
 from wardline.operators.stays import Stays
 from wardline.schema import (
@@ -59,8 +59,12 @@ _SUMMARIES = {
     "hospadmtime": ("mean",),
     "ph": ("std", "median"),
 }
+_FLAGS = {"sofa": RISK_FLAG, **WARD_INDICATORS}
+_READINGS = tuple(name for name in _SUMMARIES if name not in _FLAGS)
 
-_STATISTICS = {"mean": "avg({c})", "min": "min({c})", "max": "max({c})", "median": "median({c})", "std": "stddev_samp({c})"}
+_STATISTICS = {
+    "mean": "avg({c})", "min": "min({c})", "max": "max({c})", "median": "median({c})", "std": "stddev_samp({c})"
+}
 _LONG_STAY_STATISTICS = {
     **_STATISTICS,
     "median": "median({ranked})",
@@ -114,36 +118,43 @@ def summarize_stays(
 
 
 def stay_features(
-    panel: Stays, window: int = DEFAULT_WINDOW, lookback: int = DEFAULT_LOOKBACK, keep: Sequence[str] = ()
+    stays: Stays, window: int = DEFAULT_WINDOW, lookback: int = DEFAULT_LOOKBACK, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The feature table: key, the per-stay columns in ``keep``, label and the 81 features.
 
-    Lab counts and rates see the whole panel. Everything else sees the rows from ``lookback`` hours
-    before the anchor that have a gender, and a stay without such rows gets no features.
+    Stays are cut at their onset. Lab counts and rates see the whole panel. Everything else sees the
+    rows from ``lookback`` hours before the anchor that have a gender, and a stay without such rows
+    gets no features.
     """
-    hourly = with_rolling_counts(_with_lab_totals(panel), WINDOW_LABS, window)
+    hourly = with_rolling_counts(_with_lab_totals(_narrow_panel(stays)), WINDOW_LABS, window)
     return _summarize(last_hours(hourly, lookback), window, keep)
 
 
-def features_for_lookbacks(panel: Stays, lookbacks: Sequence[int], window: int = DEFAULT_WINDOW) -> DataFrame:
-    """The feature table once for each ``lookback``, from a single shuffle of the panel."""
-    hourly = with_rolling_counts(_with_lab_totals(panel), WINDOW_LABS, window)
-    return _summarize(_once_for_each(hourly, "lookback", lookbacks).where(f"{OFFSET} >= -lookback"), window, ["lookback"])
+def features_for_lookbacks(stays: Stays, lookbacks: Sequence[int], window: int = DEFAULT_WINDOW) -> DataFrame:
+    """The feature table once for each ``lookback``, from a single shuffle of the rows."""
+    hourly = with_rolling_counts(_with_lab_totals(_narrow_panel(stays)), WINDOW_LABS, window)
+    recent = _once_for_each(hourly, "lookback", lookbacks).where(f"{OFFSET} >= -lookback")
+    return _summarize(recent, window, ["lookback"])
 
 
 def features_ahead_of_anchor(
-    panel: Stays, leads: Sequence[int], window: int = DEFAULT_WINDOW, lookback: int = DEFAULT_LOOKBACK
+    stays: Stays, leads: Sequence[int], window: int = DEFAULT_WINDOW, lookback: int = DEFAULT_LOOKBACK
 ) -> DataFrame:
     """The feature table as it stood ``lead_hours`` before the anchor, with the final label.
 
     Rolling counts only look back, so they are computed once and serve every lead.
     """
-    hourly = _once_for_each(with_rolling_counts(panel, WINDOW_LABS, window), "lead_hours", leads)
+    hourly = _once_for_each(with_rolling_counts(_narrow_panel(stays), WINDOW_LABS, window), "lead_hours", leads)
     earlier = _with_lab_totals(hourly.where(f"{OFFSET} <= -lead_hours"), by=["lead_hours"])
-    realigned = earlier.with_columns({ANCHOR: "_last_hour", OFFSET: f"{panel.spec.time} - _last_hour"})
+    realigned = earlier.with_columns({ANCHOR: "_last_hour", OFFSET: f"{stays.spec.time} - _last_hour"})
     return _summarize(last_hours(realigned, lookback), window, ["lead_hours"])
 
 
+def _narrow_panel(stays: Stays) -> Stays:
+    """The panel with its readings in one array, which each window copies at once, not field by field."""
+    return cut_and_align(stays.with_columns({"_readings": vector_of(_READINGS), **_FLAGS}).drop(*_READINGS))
+
+
 def _once_for_each(stays: Stays, name: str, values: Sequence[int]) -> Stays:
     listed = ", ".join(str(int(value)) for value in dict.fromkeys(values))
     return stays.with_columns({name: f"explode(array({listed}))"})
@@ -152,14 +163,20 @@ def _once_for_each(stays: Stays, name: str, values: Sequence[int]) -> Stays:
 def _with_lab_totals(panel: Stays, by: Sequence[str] = ()) -> Stays:
     """Put each stay's totals on its rows, so that the wide aggregate need see only the recent ones."""
     counts = {f"_n_{lab}": ("sum", panel.observed(lab)) for lab in LABS}
-    return panel.with_totals({"_last_hour": ("max", panel.spec.time), **counts}, by)
+    totals = panel.with_totals({"_last_hour": ("max", panel.spec.time), **counts}, by)
+    return totals.with_columns({"_lab_counts": f"array({', '.join(counts)})"}).drop(*counts)
 
 
 def _summarize(recent: Stays, window: int, by: Sequence[str]) -> DataFrame:
-    flagged = recent.where("gender IS NOT NULL").with_columns({"sofa": RISK_FLAG, **WARD_INDICATORS})
-    rates = {rate_name(lab): f"try_divide(max(_n_{lab}), max(_last_hour))" for lab in LABS}
-    table = summarize_stays(flagged, summaries(window), [*by, LABEL, ANCHOR], {"gender": "max(gender)", **rates})
-    return table.selectExpr(recent.spec.key, *by, LABEL, *map(quoted, feature_names(window)))
+    readings = {name: f"get(_readings, {place})" for place, name in enumerate(_READINGS)}
+    table = summarize_stays(
+        recent.where("gender IS NOT NULL").with_columns(readings),
+        summaries(window),
+        by=[*by, LABEL, ANCHOR, "_last_hour"],
+        others={"gender": "max(gender)", "_lab_counts": "first(_lab_counts)"},
+    )
+    rates = {rate: f"try_divide(get(_lab_counts, {place}), _last_hour)" for place, rate in enumerate(RATES)}
+    return with_columns(table, rates).selectExpr(recent.spec.key, *by, LABEL, *map(quoted, feature_names(window)))
 
 
 def nest_features(table: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:

@@ -41,7 +41,8 @@ def fill_empty_columns(stays: Stays, means: Means) -> Stays:
     """Like ``fill_with_means``, but only in those of up to 63 columns that a stay has no value of."""
     known = [name for name, mean in means.items() if mean is not None]
     gaps = {name: f"(_seen & {1 << bit}L) = 0" for bit, name in enumerate(known)}
-    return stays.with_totals({"_seen": ("bit_or", presence_mask(known))}).with_columns(_filled(gaps, means)).drop("_seen")
+    marked = stays.with_totals({"_seen": ("bit_or", presence_mask(known))})
+    return marked.with_columns(_filled(gaps, means)).drop("_seen")
 
 
 def _filled(gaps: Mapping[str, str], means: Means) -> dict[str, str]:
@@ -87,7 +88,8 @@ class NearestImputer:
     def fill(self, table: FeatureVectors, key: str = "id") -> FeatureVectors:
         """Fill a table that is cheap to reread. A row that shares no feature with any donor gets means."""
         table = table.only(self.donors.features)
-        fills = self.gap_fills(table, key).groupBy(key).agg(F.expr("map_from_entries(collect_list((slot, filled))) AS _fills"))
+        by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "filled")))
+        fills = self.gap_fills(table, key).groupBy(key).agg(by_slot.alias("_fills"))
         means = f"array({', '.join(map(double, self.means.values()))})"
         vector = F.expr(f"transform(vector, (value, slot) -> coalesce(value, _fills[slot], {means}[slot]))")
         return table.map(lambda rows: rows.join(fills, key, "left").withColumn("vector", vector).drop("_fills"))

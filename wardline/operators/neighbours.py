@@ -1,43 +1,38 @@
 """A nearest-neighbour join for vectors with missing values.
 
 No pair of rows ever becomes a Spark row: tasks compare blocks and return only their best donors.
-Donors that pass a size check are broadcast. Otherwise they are partitioned into cells of feature
-space, and a query travels first to its nearest cell, which gives it a search radius, and then to
-the cells within that radius.
+Donors that pass a size check are broadcast; any more are partitioned by ``cell_search``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from wardline.functions.arrays import to_lists, to_matrix
-from wardline.functions.cells import CellTree, least_distances
+from wardline.functions.arrays import to_matrix
 from wardline.functions.columns import schema_with
 from wardline.functions.draws import uniform
-from wardline.functions.nearest import DonorBlock, Matches, open_radius
+from wardline.functions.nearest import MATCH_FIELDS, DonorBlock, open_radius
+from wardline.operators.cell_search import search_by_cells
 from wardline.operators.vectors import FeatureVectors
-from wardline.settings import BROADCAST_VALUES, SEARCH_BLOCK_ROWS, shuffle_partitions
-from wardline.sources.workspace import materialize
+from wardline.settings import BROADCAST_VALUES, task_count
 
-# Cells are laid out from a sample of this many donors, which bounds the number of cells.
-_LAYOUT_SAMPLE = 65_536
-_LEAST_SAMPLES_PER_CELL = 16
+_QUERIES_PER_TASK = (50, 20_000)
 
+# An approximate search is tuned by searching about this many queries at each of these reaches.
 _TRIAL_QUERIES = 256
 _TRIAL_REACHES = (0.1, 0.15, 0.25, 0.5, 1.0)
 
 
 @dataclass(frozen=True)
 class NeighbourSearch:
-    """Finds the ``k`` nearest of ``donors``, rows with a unique bigint ``id`` that are cheap to reread.
+    """Finds the ``k`` nearest of ``donors``, which have a unique bigint ``id``.
 
     The distance is the mean squared difference over the features that both rows have, and ties go
     to the lower id. With ``per_gap``, every missing feature of a query is a slot of its own and is
@@ -45,6 +40,7 @@ class NeighbourSearch:
 
     Results have a row ``(key, slot, neighbours)`` for each slot with a donor, where ``neighbours``
     lists ``(distance, donor, value)`` nearest first and ``value`` is the donor's for the gap.
+    Donors and queries are read more than once, so they should be stored or materialized.
     """
 
     donors: FeatureVectors
@@ -53,53 +49,54 @@ class NeighbourSearch:
 
     def find(self, queries: FeatureVectors, key: str, recall: float | None = None) -> DataFrame:
         """Search exactly or, given ``recall``, only as widely as that share of true neighbours needs."""
-        asked = queries.only(self.donors.features).rows.select(F.col(key).alias("key"), "vector")
+        asked = self._as_asked(queries, key)
         reach = 1.0 if recall is None else self._reach_for(asked, recall)
-        return self._run(asked.withColumn("reach", F.lit(reach)), [self.donors.features]).withColumnRenamed("key", key)
+        found = self._search(asked.withColumn("reach", F.lit(reach)), [self.donors.features])
+        return found.withColumnRenamed("key", key)
 
     def find_in_subspaces(self, queries: FeatureVectors, key: str, subspaces: Sequence[Sequence[str]]) -> DataFrame:
         """An exact search in each of several lists of features; ``slot`` is the number of the list."""
         if self.per_gap:
             raise ValueError("a search by gaps uses all features")
-        asked = queries.only(self.donors.features).rows.select(F.col(key).alias("key"), "vector")
-        return self._run(asked.withColumn("reach", F.lit(1.0)), subspaces).withColumnRenamed("key", key)
+        found = self._search(self._as_asked(queries, key).withColumn("reach", F.lit(1.0)), subspaces)
+        return found.withColumnRenamed("key", key)
+
+    def _as_asked(self, queries: FeatureVectors, key: str) -> DataFrame:
+        return queries.only(self.donors.features).rows.select(F.col(key).alias("key"), "vector")
 
     def _reach_for(self, asked: DataFrame, recall: float) -> float:
-        """The shortest reach that achieves the recall on a few random queries, searched at each reach."""
+        """The shortest reach at which some random queries find that share of their true neighbours."""
         trials = (
-            asked.orderBy(uniform(0, "recall", "key"))
-            .limit(_TRIAL_QUERIES)
+            asked.where(uniform(0, "recall", "key") * asked.count() < _TRIAL_QUERIES)
             .withColumn("reach", F.explode(F.lit(list(_TRIAL_REACHES))))
             .withColumn("key", F.struct(F.col("key").alias("query"), "reach"))
         )
-        farthest = "max(if(key.reach = 1, element_at(neighbours, -1).distance, NULL)) OVER (PARTITION BY key.query, slot)"
+        exact_radius = F.max(F.expr("if(key.reach = 1, array_max(neighbours.distance), NULL)"))
         achieved = (
-            self._run(trials, [self.donors.features])
-            .selectExpr("key.reach", "neighbours", f"{farthest} AS farthest")
-            .groupBy("reach")
-            .agg(F.expr("sum(size(filter(neighbours, found -> found.distance <= farthest))) / sum(size(neighbours))"))
+            self._search(trials, [self.donors.features])
+            .withColumn("radius", exact_radius.over(Window.partitionBy("key.query", "slot")))
+            .withColumn("true_ones", F.expr("filter(neighbours, found -> found.distance <= radius)"))
+            .groupBy("key.reach")
+            .agg(F.sum(F.size("true_ones")) / F.sum(F.size("neighbours")))
             .collect()
         )
         return min((reach for reach, share in achieved if share >= recall), default=1.0)
 
-    def _run(self, asked: DataFrame, subspaces: Sequence[Sequence[str]]) -> DataFrame:
+    def _search(self, asked: DataFrame, subspaces: Sequence[Sequence[str]]) -> DataFrame:
         spark = asked.sparkSession
-        asked = asked.repartition(shuffle_partitions(spark), "key")
-        n_donors = self.donors.rows.count()
-        if n_donors * len(self.donors.features) <= BROADCAST_VALUES.of(spark):
-            return self._by_broadcast(asked, subspaces)
-        queries = FeatureVectors(asked, self.donors.features)
-        found = [
-            self._by_cells(queries.only(names), self.donors.only(names), n_donors).withColumn("slot", F.col("slot") + number)
-            for number, names in enumerate(subspaces)
-        ]
-        return reduce(DataFrame.union, found)
-
-    def _by_broadcast(self, asked: DataFrame, subspaces: Sequence[Sequence[str]]) -> DataFrame:
-        k, per_gap, width = self.k, self.per_gap, len(self.donors.features)
+        asked = asked.repartition(task_count(spark, asked.count(), *_QUERIES_PER_TASK), "key")
+        if self._n_donors * len(self.donors.features) <= BROADCAST_VALUES.of(spark):
+            return self._search_by_broadcast(asked, subspaces)
+
+        queries, results = FeatureVectors(asked, self.donors.features), []
+        for number, names in enumerate(subspaces):
+            found = search_by_cells(queries.only(names).rows, self.donors.only(names), self.k, self.per_gap)
+            results.append(found.withColumn("slot", F.col("slot") + number))
+        return reduce(DataFrame.union, results)
+
+    def _search_by_broadcast(self, asked: DataFrame, subspaces: Sequence[Sequence[str]]) -> DataFrame:
+        k, per_gap, width, shared = self.k, self.per_gap, len(self.donors.features), self._shared_donors
         places = [[self.donors.features.index(name) for name in names] for names in subspaces]
-        table = self.donors.rows.select("id", "vector").toArrow()
-        shared = asked.sparkSession.sparkContext.broadcast((table["id"].to_numpy(), to_matrix(table["vector"], width)))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, points = shared.value
@@ -108,147 +105,19 @@ class NeighbourSearch:
                 for number, columns in enumerate(places):
                     block, queries = DonorBlock(ids, points[:, columns], k, per_gap), vectors[:, columns]
                     matches = block.search(queries, open_radius(queries, per_gap), batch["reach"].to_numpy())
-                    yield _as_rows(batch["key"], block, matches, first_slot=number)
-
-        return asked.mapInArrow(search, _result_schema(asked))
-
-    def _by_cells(self, queries: FeatureVectors, donors: FeatureVectors, n_donors: int) -> DataFrame:
-        spark = queries.rows.sparkSession
-        k, per_gap, width = self.k, self.per_gap, len(donors.features)
-        blocks, layout = _partition_donors(donors, n_donors, k)
-        shared = spark.sparkContext.broadcast(vars(layout))
-
-        @F.arrow_udf("bigint")
-        def first_stop(vectors: pa.Array) -> pa.Array:
-            return pa.array(_Layout(**shared.value).nearest_block(to_matrix(vectors, width)))
-
-        def search(visitors: pa.Table, residents: pa.Table, radius: np.ndarray) -> tuple[DonorBlock, Matches]:
-            block = DonorBlock(residents["id"].to_numpy(), to_matrix(residents["vector"], width), k, per_gap)
-            return block, block.search(to_matrix(visitors["vector"], width), radius, visitors["reach"].to_numpy())
-
-        def plan_visits(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            vectors = to_matrix(visitors["vector"], width)
-            cells = _Layout(**shared.value)
-            wanted = np.where(cells.offered if per_gap else True, open_radius(vectors, per_gap), -1)
-            radius = search(visitors, residents, wanted)[1].radius
-            limit = radius.max(axis=1) * visitors["reach"].to_numpy()
-            stops = cells.blocks_within(vectors, limit, always=visitors["block"].to_numpy())
-            return visitors.select(["key", "vector", "reach"]).append_column("radius", to_lists(radius)).append_column("stops", stops)
-
-        def visit(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            block, matches = search(visitors, residents, to_matrix(visitors["radius"], width if per_gap else 1))
-            return pa.Table.from_batches([_as_rows(visitors["key"].combine_chunks(), block, matches)])
-
-        starting = materialize(queries.rows.select("key", "vector", "reach", first_stop("vector").alias("block")))
-        plan_schema = schema_with(starting.drop("block"), "radius array<double>, stops array<bigint>")
-        plans = materialize(_meet(starting, blocks, plan_visits, plan_schema))
-        found = _meet(plans.withColumn("block", F.explode("stops")).drop("stops"), blocks, visit, _result_schema(starting))
-        best = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k)
-        return found.groupBy("key", "slot").agg(best.alias("neighbours"))
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """Per cell of donors its extremes, size and range of blocks; per feature whether anyone has it."""
-
-    low: np.ndarray
-    high: np.ndarray
-    sizes: np.ndarray
-    first_block: np.ndarray
-    n_blocks: np.ndarray
-    offered: np.ndarray
-
-    def nearest_block(self, queries: np.ndarray) -> np.ndarray:
-        """A block of the nearest cell that is large enough to give a tight radius."""
-        least, blocks = np.full(len(queries), np.inf), np.zeros(len(queries), np.int64)
-        for cell in np.flatnonzero(self.sizes >= self.sizes.mean() / 2):
-            distances = least_distances(queries, self.low[cell], self.high[cell])
-            blocks[distances < least] = self.first_block[cell]
-            least = np.minimum(least, distances)
-        return blocks
-
-    def blocks_within(self, queries: np.ndarray, limit: np.ndarray, always: np.ndarray) -> pa.Array:
-        """Per query, the blocks of every cell that may hold a donor within its limit."""
-        stops = [[] for _ in queries]
-        for low, high, first, count in zip(self.low, self.high, self.first_block, self.n_blocks):
-            for query in np.flatnonzero((least_distances(queries, low, high) <= limit) | (always == first)):
-                stops[query].extend(range(first, first + count))
-        return pa.array(stops, pa.list_(pa.int64()))
+                    yield block.as_rows(batch["key"], matches, first_slot=number)
 
+        return asked.mapInArrow(search, schema_with(asked.select("key"), MATCH_FIELDS))
 
-def _partition_donors(donors: FeatureVectors, n_donors: int, k: int) -> tuple[DataFrame, _Layout]:
-    """Put each donor in a cell, and divide cells that are too full for one task into blocks."""
-    width, block_rows = len(donors.features), SEARCH_BLOCK_ROWS.of(donors.rows.sparkSession)
-    fraction = min(1.0, _LAYOUT_SAMPLE / n_donors)
-    sample = to_matrix(donors.rows.sample(fraction, seed=0).select("vector").toArrow()["vector"], width)
-    tree = CellTree.fit(sample, max(_LEAST_SAMPLES_PER_CELL, int(block_rows * fraction)))
+    @cached_property
+    def _n_donors(self) -> int:
+        return self.donors.rows.count()
 
-    @F.arrow_udf("int")
-    def locate(vectors: pa.Array) -> pa.Array:
-        return pa.array(tree.locate(to_matrix(vectors, width)))
-
-    # Ties go to the lower id, so of identical donors only the first k can ever be chosen.
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    useful = donors.rows.select("id", "vector", copy_no.alias("copy_no")).where(f"copy_no <= {k}")
-    placed = materialize(useful.select("id", "vector", locate("vector").alias("cell")))
-
-    def per_feature(statistic: str) -> Column:
-        return F.expr(f"array({', '.join(statistic.format(v=f'vector[{place}]') for place in range(width))})")
-
-    cells = (
-        placed.groupBy("cell")
-        .agg(
-            F.count("*").alias("size"),
-            per_feature("if(count({v}) = count(*), min({v}), NULL)").alias("low"),
-            per_feature("max({v})").alias("high"),
-        )
-        .toArrow()
-    )
-    sizes, high = cells["size"].to_numpy(), to_matrix(cells["high"], width)
-    n_blocks = -(-sizes // block_rows)
-    first_block = np.cumsum(n_blocks) - n_blocks
-    layout = _Layout(to_matrix(cells["low"], width), high, sizes, first_block, n_blocks, ~np.isnan(high).all(axis=0))
-
-    ranges = placed.sparkSession.createDataFrame(pa.table({"cell": cells["cell"], "first": first_block, "n": n_blocks}))
-    blocks = placed.join(F.broadcast(ranges), "cell").selectExpr("id", "vector", "first + pmod(xxhash64(id), n) AS block")
-    return blocks, layout
-
-
-def _meet(visitors: DataFrame, blocks: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType) -> DataFrame:
-    """Bring queries to the block they name. A block in great demand is copied, and its queries shared out."""
-    spark = visitors.sparkSession
-    demand = materialize(visitors.groupBy("block").agg(F.ceil(F.count("*") / SEARCH_BLOCK_ROWS.of(spark)).alias("shares")))
-    visitors = visitors.join(demand, "block").withColumn("share", F.expr("pmod(xxhash64(key), shares)"))
-    blocks = blocks.join(demand, "block").withColumn("share", F.expr("explode(sequence(0L, shares - 1))"))
-    # Both sides may stem from one table; naming their columns anew lets Spark tell them apart.
-    left, right = (
-        side.toDF(*side.columns).repartition(shuffle_partitions(spark), "block", "share").groupBy("block", "share")
-        for side in (visitors, blocks)
-    )
-    return left.cogroup(right).applyInArrow(compare, schema)
-
-
-def _result_schema(asked: DataFrame) -> StructType:
-    return schema_with(asked.select("key"), "slot int, neighbours array<struct<distance: double, donor: bigint, value: double>>")
-
-
-def _as_rows(keys: pa.Array, block: DonorBlock, matches: Matches, first_slot: int = 0) -> pa.RecordBatch:
-    found = np.isfinite(matches.distances)
-    query, slot = np.nonzero(found[:, :, 0])
-    counts = found[query, slot].sum(axis=1)
-    rows = matches.rows[found]
-    neighbours = pa.StructArray.from_arrays(
-        [matches.distances[found], block.ids[rows], block.points[rows, slot.repeat(counts)]],
-        names=["distance", "donor", "value"],
-    )
-    offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-    return pa.record_batch(
-        {
-            "key": keys.take(query),
-            "slot": pa.array(slot + first_slot, pa.int32()),
-            "neighbours": pa.ListArray.from_arrays(offsets, neighbours),
-        }
-    )
+    @cached_property
+    def _shared_donors(self) -> Broadcast:
+        table = self.donors.rows.select("id", "vector").toArrow()
+        points = to_matrix(table["vector"], len(self.donors.features))
+        return self.donors.rows.sparkSession.sparkContext.broadcast((table["id"].to_numpy(), points))
 
 
 def nearest_peers(
@@ -256,8 +125,8 @@ def nearest_peers(
 ) -> DataFrame:
     """Each row's ``k`` nearest other rows: ``(id, slot, neighbour_rank, neighbour_id, distance)``.
 
-    The vectors are imputed and the distance is Euclidean. With ``subspaces``, the search is
-    repeated in each list of features, and ``slot`` is the number of the list.
+    The vectors are imputed and the distance is Euclidean. With ``subspaces``, an exact search is
+    made in each list of features, and ``slot`` is the number of the list.
     """
     patients = patients.without_nulls()
     search = NeighbourSearch(patients, k + 1)

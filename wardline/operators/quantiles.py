@@ -44,9 +44,11 @@ def narrow_to_quantiles(
         value, edge = quoted(name), f"_edges_{place}"
         sketches[edge] = f"if(count({value}) >= {2 * accuracy}, percentile_approx({value}, {wanted}, {accuracy}), NULL)"
         brackets = " ".join(
-            f"WHEN {value} <= {edge}[{low + 1}] THEN greatest({value}, {edge}[{low}])" for low in range(0, len(edges), 2)
+            f"WHEN {value} <= {edge}[{low + 1}] THEN greatest({value}, {edge}[{low}])"
+            for low in range(0, len(edges), 2)
         )
-        stand_ins[name] = f"CASE WHEN {edge} IS NULL OR {value} IS NULL THEN {value} {brackets} ELSE element_at({edge}, -1) END"
+        unchanged = f"WHEN {edge} IS NULL OR {value} IS NULL THEN {value}"
+        stand_ins[name] = f"CASE {unchanged} {brackets} ELSE element_at({edge}, -1) END"
 
     found = rows.groupBy(*by).agg(*named(sketches))
     return with_columns(rows.join(F.broadcast(found), list(by)), stand_ins).drop(*sketches)

@@ -36,6 +36,10 @@ class Classes:
         negatives, positives = patients.selectExpr(f"count_if({LABEL} = 0)", f"count_if({LABEL} = 1)").first()
         return cls(0, negatives, positives) if negatives < positives else cls(1, positives, negatives)
 
+    @property
+    def total(self) -> int:
+        return self.rare + self.common
+
     @property
     def is_rare(self) -> Column:
         return F.col(LABEL) == self.rare_label
@@ -80,7 +84,8 @@ def draw_copies(patients: DataFrame, over_rate: float | None, under_rate: float
         .groupBy(F.lit(classes.rare_label).alias(LABEL), pick(classes.rare, seed, "copy", "id").alias("position"))
         .agg(F.count("*").alias("extra"))
     )
-    copies = F.when(classes.is_rare, 1 + F.zeroifnull("extra")).otherwise((F.col("position") < wanted.common).cast("int"))
+    is_kept = F.col("position") < wanted.common
+    copies = F.when(classes.is_rare, 1 + F.zeroifnull("extra")).otherwise(is_kept.cast("int"))
     numbered = _number_within_class(patients, seed).join(extras, [LABEL, "position"], "left")
     return numbered.select(*patients.columns, copies.cast("int").alias("copies"))
 

@@ -16,6 +16,7 @@ from wardline.operators.panel import last_hours
 from wardline.operators.ranking import number_in_order
 from wardline.operators.stays import SLICE, Stays
 from wardline.schema import ANCHOR, DEFAULT_LOOKBACK, LABS, OFFSET, WINDOW_LABS
+from wardline.settings import CHUNK_STEPS
 from wardline.sources.workspace import materialize
 
 INPUT_VITALS = ("hr", "map_bp", "o2sat", "resp", "sbp")
@@ -23,7 +24,9 @@ INPUTS_WITH_GAPS = ("gender", *INPUT_VITALS)
 NETWORK_INPUTS = (ANCHOR, *INPUTS_WITH_GAPS, "iculos", *RATES, OFFSET)
 
 
-def hourly_inputs(panel: Stays, lookback: int = DEFAULT_LOOKBACK, window: int | None = None, rates: bool = True) -> Stays:
+def hourly_inputs(
+    panel: Stays, lookback: int = DEFAULT_LOOKBACK, window: int | None = None, rates: bool = True
+) -> Stays:
     """The last hours of each stay, with lab rates and, given a ``window``, rolling lab counts.
 
     Counts and rates are taken before the earlier hours are dropped, so they see the whole panel.
@@ -52,17 +55,21 @@ def regressed_inputs(hourly: Stays, means: Means, keep: Sequence[str] = ()) -> D
 
 
 def to_chunks(hourly: Stays, keep: Sequence[str] = (), columns: Sequence[str] = NETWORK_INPUTS) -> Stays:
-    """Gather rows in order as ``inputs``, with ``n_steps``: per short stay, and per slice of a long one.
+    """Gather rows in order as ``inputs``, with ``n_steps``: a short stay whole, a long one in chunks.
 
-    The columns in ``keep`` are constant within a stay.
+    The chunks become the long stay's slices. The columns in ``keep`` are constant within a stay.
     """
-    key = hourly.spec.key
-    step = f"struct({', '.join(hourly.spec.order)}, {vector_of(columns)} AS step)"
+    key, order = hourly.spec.key, hourly.spec.order
+    step = f"struct({', '.join(order)}, {vector_of(columns)} AS step)"
     gathered = named({"n_steps": "int(count(*))", "inputs": f"sort_array(collect_list({step})).step"})
-    return hourly.map(
-        lambda rows: rows.groupBy(key, *keep).agg(*gathered),
-        lambda rows: rows.groupBy(key, SLICE, *keep).agg(*gathered),
-    )
+
+    def in_chunks(rows: DataFrame) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(key, SLICE).orderBy(*order)) - 1
+        numbered = rows.withColumn("_chunk", F.floor(position / CHUNK_STEPS.of(rows.sparkSession)))
+        chunks = numbered.groupBy(key, SLICE, "_chunk", *keep).agg(*gathered)
+        return chunks.withColumn(SLICE, F.expr(f"shiftleft(bigint({SLICE}), 32) + _chunk")).drop("_chunk")
+
+    return hourly.map(lambda rows: rows.groupBy(key, *keep).agg(*gathered), in_chunks)
 
 
 def materialize_chunks(chunks: Stays) -> Stays:
@@ -81,7 +88,7 @@ def whole_sequences(chunks: Stays) -> DataFrame:
         per_stay = rows.drop(SLICE, "n_steps", "inputs").columns
         return rows.groupBy(*per_stay).agg(*named({"n_steps": "int(sum(n_steps))", "inputs": inputs}))
 
-    return chunks.map(lambda rows: rows, joined).rows()
+    return chunks.map_long(joined).rows()
 
 
 def pad_in_batches(sequences: DataFrame, batch_size: int = 64, key: str = "id") -> DataFrame:

@@ -1,7 +1,12 @@
-"""Finds the stays that are too long for one task and cuts them into consecutive slices."""
+"""Finds the stays that are too long for one task and cuts them into consecutive slices.
+
+Samples decide only where the work is divided. Any choice of long stays and cuts gives the same results.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,14 +16,13 @@ from pyspark.sql.types import ArrayType
 from wardline.schema import PanelSpec
 from wardline.settings import GROUP_ROWS
 
-# Slices grow with the table so that there are never more cuts than this. It bounds the number of
-# long stays and of slices, and so the size of every table that is broadcast about them.
-MAX_CUTS = 65_536
-
-_SAMPLES_PER_SLICE = 32
+# Only this many of the longest stays are sliced, and slices grow with the table so that there are
+# about this many cuts at most. That bounds every table that is broadcast about long stays.
+MAX_SLICES = 65_536
 
 # Slices are smaller than the limit for a whole stay, so that hashing spreads them evenly.
 _SLICES_PER_LIMIT = 4
+_SAMPLES_PER_SLICE = 32
 
 
 @dataclass(frozen=True)
@@ -34,46 +38,50 @@ class Slicing:
 
 
 def find_slicing(rows: DataFrame, spec: PanelSpec) -> Slicing | None:
-    """Choose cut points from a sample of the key and order columns; None if no stay needs any.
-
-    The sample only decides where work is divided. Any choice of cuts gives the same results.
-    """
+    """Scan the key column for long stays, and their order columns for cuts; None if no stay is long."""
     limit = GROUP_ROWS.of(rows.sparkSession)
-    places = rows.select(spec.key, *spec.order)
-    table_rows = places.count()
-    if table_rows <= limit:
+    lengths = _long_stays(rows.select(spec.key), limit)
+    if not lengths:
         return None
 
-    slice_rows = max(limit // _SLICES_PER_LIMIT, table_rows // MAX_CUTS + 1)
+    is_long = F.col(spec.key).isin(list(lengths))
+    places = rows.where(is_long).select(spec.key, *spec.order)
+    slice_rows = max(limit // _SLICES_PER_LIMIT, math.ceil(sum(lengths.values()) / MAX_SLICES))
+    cuts = _cuts_as_json(places, spec, slice_rows)
+    points = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(places.schema)))
+    return Slicing(is_long, _count_below(points, len(cuts), places.columns), max(lengths.values()))
+
+
+def _long_stays(keys: DataFrame, limit: int) -> dict[object, int]:
+    """The estimated number of rows of each stay that seems to have more than ``limit``."""
+    fraction = min(1.0, _SAMPLES_PER_SLICE * _SLICES_PER_LIMIT / limit)
+    sampled = keys.sample(fraction, seed=0).groupBy(*keys.columns).count()
+    longest = sampled.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(MAX_SLICES)
+    return {key: round(count / fraction) for key, count in longest.collect()}
+
+
+def _cuts_as_json(places: DataFrame, spec: PanelSpec, slice_rows: int) -> list[str]:
+    """Rows that lie about ``slice_rows`` apart within their stay."""
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    stay = Window.partitionBy(spec.key)
-    place = F.struct(*places.columns)
-    cuts = (
-        places.sample(stride / slice_rows, seed=0)
-        .select(
-            spec.key,
-            F.to_json(place).alias("place"),
-            F.row_number().over(stay.orderBy(*spec.order)).alias("position"),
-            F.count("*").over(stay).alias("sampled"),
-        )
-        .where(f"sampled > {stride * _SLICES_PER_LIMIT} AND position % {stride} = 0")
-        .collect()
-    )
-    if not cuts:
-        return None
+    position = F.row_number().over(Window.partitionBy(spec.key).orderBy(*spec.order))
+    sampled = places.sample(stride / slice_rows, seed=0)
+    numbered = sampled.select(F.to_json(F.struct("*")).alias("place"), position.alias("position"))
+    return [cut.place for cut in numbered.where(F.col("position") % stride == 0).collect()]
+
+
+def _count_below(points: Column, size: int, columns: Sequence[str]) -> Column:
+    """Binary search: how many structs of a sorted array come before the row's own values."""
+
+    def comes_before(point: Column, names: Sequence[str]) -> Column:
+        # Outside generated code, Spark compares fields one by one far faster than whole structs.
+        name, *later = names
+        less = point[name] < F.col(name)
+        return less | ((point[name] == F.col(name)) & comes_before(point, later)) if later else less
+
+    def advance(found: Column, step: Column) -> Column:
+        probe = F.array(F.try_element_at(points, found + step))
+        return F.when(F.exists(probe, lambda point: comes_before(point, columns)), found + step).otherwise(found)
 
-    as_json = F.lit(f"[{','.join(cut.place for cut in cuts)}]")
-    points = F.sort_array(F.from_json(as_json, ArrayType(places.schema)))
-    long_keys = sorted({cut[spec.key] for cut in cuts})
-    most_rows = max(cut.sampled for cut in cuts) * slice_rows // stride
-    return Slicing(F.col(spec.key).isin(long_keys), _count_below(points, len(cuts), place), most_rows)
-
-
-def _count_below(points: Column, size: int, value: Column) -> Column:
-    """Binary search: how many elements of a sorted array are less than the value."""
-    steps = F.lit([1 << power for power in reversed(range(size.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: F.when(F.try_element_at(points, found + step) < value, found + step).otherwise(found),
-    )
+    steps = F.lit([1 << power for power in reversed(range(size.bit_length() or 1))])
+    # Were the result nullable, a join on it would add a null check that repeats the search for all rows.
+    return F.coalesce(F.aggregate(steps, F.lit(0), advance), F.lit(0))

@@ -36,7 +36,7 @@ class Stays:
     aggregates reuse that partitioning. ``long`` stays, such as the placeholder that pools
     unidentified patients, are never brought together: their windows run slice by slice, and what
     a slice must know about the others comes from tables with one entry per stay or slice, which
-    ``slicing.MAX_CUTS`` bounds. ``long`` is None if there is no such stay.
+    ``slicing.MAX_SLICES`` bounds. ``long`` is None if there is no such stay.
     """
 
     spec: PanelSpec
@@ -73,6 +73,9 @@ class Stays:
         long = None if self.long is None else (long_step or step)(self.long)
         return replace(self, short=step(self.short), long=long)
 
+    def map_long(self, step: Step) -> Stays:
+        return self.map(lambda rows: rows, step)
+
     def where(self, condition: str) -> Stays:
         return self.map(lambda rows: rows.where(condition))
 
@@ -80,7 +83,8 @@ class Stays:
         return self.map(lambda rows: with_columns(rows, expressions))
 
     def select(self, *names: str) -> Stays:
-        return self.map(lambda rows: rows.select(*map(quoted, names)), lambda rows: rows.select(SLICE, *map(quoted, names)))
+        columns = list(map(quoted, names))
+        return self.map(lambda rows: rows.selectExpr(*columns), lambda rows: rows.selectExpr(SLICE, *columns))
 
     def drop(self, *names: str) -> Stays:
         return self.map(lambda rows: rows.drop(*names))
@@ -120,8 +124,8 @@ class Stays:
 
         def run_by_slice(rows: DataFrame) -> DataFrame:
             before = f"PARTITION BY {key} ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-            carried = [f"{fold}({quoted(name)}) OVER ({before}) AS {earlier[name]}" for name, (fold, _) in folds.items()]
-            carry = rows.groupBy(key, SLICE).agg(*named(calls)).selectExpr(key, SLICE, *carried)
+            carried = {earlier[name]: f"{fold}({quoted(name)}) OVER ({before})" for name, (fold, _) in folds.items()}
+            carry = rows.groupBy(key, SLICE).agg(*named(calls)).select(key, SLICE, *named(carried))
             combined = {name: _COMBINE[fold].format(quoted(name), earlier[name]) for name, (fold, _) in folds.items()}
             within = self._windowed(rows, calls, frame, [SLICE])
             return with_columns(within.join(F.broadcast(carry), [key, SLICE]), combined).drop(*earlier.values())
@@ -161,7 +165,8 @@ class Stays:
 
     def _windowed(self, rows: DataFrame, calls: Mapping[str, str], frame: str, by: Sequence[str] = ()) -> DataFrame:
         """Windows are ordered even where the frame is everything, so that one sort serves them all."""
-        over = f"PARTITION BY {', '.join([self.spec.key, *by])} ORDER BY {', '.join(self.spec.order)} ROWS BETWEEN {frame}"
+        groups, order = ", ".join([self.spec.key, *by]), ", ".join(self.spec.order)
+        over = f"PARTITION BY {groups} ORDER BY {order} ROWS BETWEEN {frame}"
         return rows.selectExpr("*", *(f"{call} OVER ({over}) AS {quoted(name)}" for name, call in calls.items()))
 
 

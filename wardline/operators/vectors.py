@@ -28,7 +28,7 @@ class FeatureVectors:
 
     def pick(self, names: Sequence[str]) -> Column:
         """The named features as an array, with null for a name that is no feature."""
-        elements = [f"vector[{self.features.index(name)}]" if name in self.features else "NULL" for name in names]
+        elements = [f"get(vector, {self.features.index(name)})" if name in self.features else "NULL" for name in names]
         return F.expr(f"CAST(array({', '.join(elements)}) AS array<double>)")
 
     def only(self, names: Sequence[str]) -> FeatureVectors:
@@ -44,5 +44,5 @@ class FeatureVectors:
 
     def flat(self) -> DataFrame:
         """The table with one double column per feature."""
-        columns = {name: f"vector[{place}]" for place, name in enumerate(self.features)}
+        columns = {name: f"get(vector, {place})" for place, name in enumerate(self.features)}
         return with_columns(self.rows, columns).drop("vector")

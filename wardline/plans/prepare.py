@@ -17,7 +17,14 @@ from wardline.operators.stays import Stays
 from wardline.schema import ANCHOR, DEFAULT_LOOKBACK, FILES, LABEL, OFFSET, PANEL
 from wardline.session import run_together
 from wardline.sources.exports import read_csv, write_csv
-from wardline.sources.patient_files import bad_lines, file_verdicts, good_records, parse_files, read_folder, rejected_files
+from wardline.sources.patient_files import (
+    bad_lines,
+    file_verdicts,
+    good_records,
+    parse_files,
+    read_folder,
+    rejected_files,
+)
 from wardline.sources.stored import replace_table
 from wardline.sources.tables import small_table
 from wardline.sources.workspace import materialize
@@ -35,7 +42,9 @@ def network_inputs(
     return complete_inputs(hourly, means).join(sets, "left")
 
 
-def write_sequence_tables(hours: DataFrame, sets: DataFrame, output: str, lookback: int = DEFAULT_LOOKBACK) -> DataFrame:
+def write_sequence_tables(
+    hours: DataFrame, sets: DataFrame, output: str, lookback: int = DEFAULT_LOOKBACK
+) -> DataFrame:
     """Write the training ``means`` and the ``sequences`` of each dataset as CSV, and return the latter."""
     means = fit_means(hours, sets, INPUTS_WITH_GAPS)
     inputs = network_inputs(hours, sets, means, lookback)
@@ -80,7 +89,8 @@ def quarantine(parsed: DataFrame, output: str) -> DataFrame:
     """Set aside ``rejected_files`` and ``bad_lines``, and return the verdict on every file."""
     verdicts = file_verdicts(parsed)
     tables = {"rejected_files": rejected_files(verdicts), "bad_lines": bad_lines(parsed)}
-    run_together(parsed.sparkSession, [partial(rows.write.parquet, f"{output}/{name}") for name, rows in tables.items()])
+    writes = [partial(rows.write.parquet, f"{output}/{name}") for name, rows in tables.items()]
+    run_together(parsed.sparkSession, writes)
     return verdicts
 
 
@@ -97,7 +107,9 @@ def labelled_panel(parsed: DataFrame) -> Stays:
     return cut_and_align(Stays.bounded(good_records(parsed.where("labelled")), FILES))
 
 
-def prepare_from_files(spark: SparkSession, folder: str, output: str, fraction: float = 0.8, seed: int = 0) -> DataFrame:
+def prepare_from_files(
+    spark: SparkSession, folder: str, output: str, fraction: float = 0.8, seed: int = 0
+) -> DataFrame:
     """Turn the subfolders ``train`` and ``test`` into CSV ``panels``, ``means`` and ``sequences``.
 
     The train folder is split by whole files. Returns one row per file, with its dataset and the
@@ -110,7 +122,8 @@ def prepare_from_files(spark: SparkSession, folder: str, output: str, fraction:
     sizes = {"panel_rows": "count(*)", "sequence_rows": f"count_if({OFFSET} >= {-DEFAULT_LOOKBACK})"}
     stays = materialize(panel.aggregate(sizes, by=["id", LABEL, ANCHOR]))
     held_out = stays.where(f"{subfolder} = 'test'").withColumn("dataset", F.lit("test"))
-    stays = materialize(split_at_random(stays.where(f"{subfolder} = 'train'"), "file_path", fraction, seed).union(held_out))
+    split = split_at_random(stays.where(f"{subfolder} = 'train'"), "file_path", fraction, seed)
+    stays = materialize(split.unionByName(held_out))
 
     sets = stays.select("file_path", "dataset")
     means = dict(write_training_means(panel, sets, f"{output}/means").select("feature", "mean").collect())

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators.features import stay_features
-from wardline.operators.panel import cut_and_align
 from wardline.operators.stays import Stays
 from wardline.schema import LABEL
 from wardline.sources.stored import Commits, KeyedTable
@@ -27,18 +26,18 @@ class FeatureStore:
         One who no longer gets features is stored without a label, which hides the earlier row.
         Applying a delivery again, also after a stop half way, leaves the same table.
         """
-        if number in self._commits.folders():
+        if self._commits.folder(number):
             return
         if (earlier is None) != (number == 1):
             raise ValueError("every delivery but the first needs the earlier rows")
         if earlier is None:
-            changes = stay_features(cut_and_align(Stays.of(delivery))).withColumn("change", F.lit("inserted"))
+            changes = stay_features(Stays.of(delivery)).withColumn("change", F.lit("inserted"))
         else:
             touched = materialize(delivery.select("id").distinct())
             histories = Stays.of(earlier.unionByName(delivery)).join(touched, "left_semi")
             stored = self.read().select("id", F.lit("updated").alias("change"))
             changes = (
-                touched.join(stay_features(cut_and_align(histories)), "id", "left")
+                touched.join(stay_features(histories), "id", "left")
                 .join(stored, "id", "left")
                 .withColumn("change", F.coalesce("change", F.lit("inserted")))
             )

@@ -33,15 +33,15 @@ class CohortReport:
         self.hours = hours
 
     @cached_property
-    def panel(self) -> Stays:
-        return cut_and_align(Stays.of(self.hours))
+    def stays(self) -> Stays:
+        return Stays.of(self.hours)
 
     @cached_property
     def features(self) -> DataFrame:
-        return materialize(stay_features(self.panel))
+        return materialize(stay_features(self.stays))
 
     def panel_completeness(self) -> DataFrame:
-        return completeness_by_class(last_hours(self.panel).rows(), PANEL)
+        return completeness_by_class(last_hours(cut_and_align(self.stays)).rows(), PANEL)
 
     def feature_completeness(self) -> DataFrame:
         return completeness_by_class(self.features, self.features.columns)
@@ -57,13 +57,14 @@ class CohortReport:
         return describe_columns(counts, counts.columns)
 
     def rolling_count_distribution(self) -> DataFrame:
-        counts = with_rolling_counts(self.panel, LABS).rows(LABEL, *map(count_name, LABS)).toDF(LABEL, *LABS)
-        shares = class_distribution(counts, LABS)
+        counts = with_rolling_counts(cut_and_align(self.stays), LABS).rows(LABEL, *map(count_name, LABS))
+        shares = class_distribution(counts.toDF(LABEL, *LABS), LABS)
         return shares.selectExpr("feature AS lab", LABEL, "int(value) AS window_count", "n AS n_rows", "share")
 
     def binned_rate_distribution(self) -> DataFrame:
         rates = select_features(self.features, contains=count_name("")).columns
-        shares = class_distribution(with_columns(self.features, {name: rate_bin(quoted(name)) for name in rates}), rates)
+        binned = with_columns(self.features, {name: rate_bin(quoted(name)) for name in rates})
+        shares = class_distribution(binned, rates)
         return shares.withColumnsRenamed({"value": "bin", "n": "n_patients"})
 
     def feature_histograms(self) -> DataFrame:

@@ -14,7 +14,6 @@ from wardline.models.trees import BOOSTED, FOREST
 from wardline.operators.cohorts import assigned_to
 from wardline.operators.features import feature_names, stay_features
 from wardline.operators.impute import NearestImputer
-from wardline.operators.panel import cut_and_align
 from wardline.operators.ranking import rank_features
 from wardline.operators.sampling import Classes
 from wardline.operators.stays import Stays
@@ -49,7 +48,7 @@ class Patients:
         """
         stays = Stays.of(hours)
         stays = stays.join(sets, "left") if datasets is None else stays.join(assigned_to(sets, *datasets))
-        features = stay_features(cut_and_align(stays), window, lookback, keep=["dataset"])
+        features = stay_features(stays, window, lookback, keep=["dataset"])
         table = FeatureVectors.of(features, feature_names(window)).map(materialize)
         if imputer_path:
             return cls(table, NearestImputer.load(hours.sparkSession, imputer_path))
@@ -95,7 +94,9 @@ def train_and_evaluate(
     return scores
 
 
-def rank_by_fitted_importance(hours: DataFrame, sets: DataFrame, settings: TabularSettings = TabularSettings()) -> DataFrame:
+def rank_by_fitted_importance(
+    hours: DataFrame, sets: DataFrame, settings: TabularSettings = TabularSettings()
+) -> DataFrame:
     """Fit both tree models on the same rebalanced training patients and rank all features for each."""
     spark = hours.sparkSession
     patients = Patients.of(hours, sets, settings.window, settings.lookback, datasets=["train"])

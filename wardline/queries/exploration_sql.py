@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from wardline.operators.features import FEATURES, RATES
 from wardline.operators.sequences import INPUT_VITALS, NETWORK_INPUTS
 from wardline.queries.features_sql import LAB_COUNTS
-from wardline.queries.sequences_sql import INPUT_TABLES
 from wardline.queries.inputs_sql import ACTIVITY_TABLES, FEATURE_TABLES, PANEL_TABLES, statement, unpivoted
+from wardline.queries.sequences_sql import INPUT_TABLES
 from wardline.schema import LABS, PANEL
 
 _QUARTILES = "quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3"
@@ -142,7 +142,8 @@ VITAL_CORRELATION_MATRIX = statement(
 
 
 def _sizes(**tables: str) -> str:
-    return " UNION ALL ".join(f"SELECT '{name}' AS table_name, count(*) AS n_rows FROM ({sql})" for name, sql in tables.items())
+    counts = [f"SELECT '{name}' AS table_name, count(*) AS n_rows FROM ({sql})" for name, sql in tables.items()]
+    return " UNION ALL ".join(counts)
 
 
 COHORT_REPORT = _sizes(
@@ -166,6 +167,7 @@ _TEMPORAL_SIZES = _sizes(
 TEMPORAL_REPORT = statement(
     *INPUT_TABLES,
     _STUDIED,
-    f"""SELECT *, (SELECT count(*) FROM studied) AS input_rows, (SELECT count(DISTINCT id) FROM studied) AS input_patients
+    f"""SELECT *, (SELECT count(*) FROM studied) AS input_rows,
+        (SELECT count(DISTINCT id) FROM studied) AS input_patients
     FROM ({_TEMPORAL_SIZES})""",
 )

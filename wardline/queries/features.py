@@ -23,7 +23,7 @@ from wardline.operators.features import (
     stay_maxima,
 )
 from wardline.operators.panel import truncate_at_onset
-from wardline.queries.inputs import load_panel, load_sets
+from wardline.queries.inputs import load_panel, load_sets, load_stays
 from wardline.schema import LABS, MEASURES
 from wardline.sources.tables import read_hours
 
@@ -32,12 +32,12 @@ COMPARED_LOOKBACKS = (5, 10, 24)
 
 def patient_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient in 81 features: the hours up to onset or discharge, and how often labs were taken."""
-    return nest_features(stay_features(load_panel(spark, data_dir)))
+    return nest_features(stay_features(load_stays(spark, data_dir)))
 
 
 def features_by_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient features for lookbacks of 5, 10 and 24 hours, to compare that setting."""
-    table = nest_features(features_for_lookbacks(load_panel(spark, data_dir), COMPARED_LOOKBACKS))
+    table = nest_features(features_for_lookbacks(load_stays(spark, data_dir), COMPARED_LOOKBACKS))
     return table.selectExpr("lookback", "* EXCEPT (lookback)")
 
 

@@ -21,7 +21,8 @@ FEATURES_BY_LOOKBACK = statement(
     *ACTIVITY_TABLES,
     *(features_of("activity", f"features_{hours}", lookback=str(hours)) for hours in COMPARED_LOOKBACKS),
     " UNION ALL ".join(
-        f"SELECT {hours} AS lookback, id, label, {NESTED_FEATURES} FROM features_{hours}" for hours in COMPARED_LOOKBACKS
+        f"SELECT {hours} AS lookback, id, label, {NESTED_FEATURES} FROM features_{hours}"
+        for hours in COMPARED_LOOKBACKS
     ),
 )
 
@@ -30,7 +31,8 @@ ROLLING_LAB_COUNTS = statement(*ACTIVITY_TABLES, f"SELECT row_id, id, iculos, {_
 
 RUNNING_LAB_RATES = statement(*ACTIVITY_TABLES, f"SELECT row_id, id, iculos, {RATE_COLUMNS} FROM activity")
 
-LAB_COUNTS = f"lab_counts AS (SELECT id, count(*) AS n_rows, {each('count({c}) AS n_{c}', LABS)} FROM panel GROUP BY id)"
+LAB_COUNTS = f"""lab_counts AS (
+    SELECT id, count(*) AS n_rows, {each("count({c}) AS n_{c}", LABS)} FROM panel GROUP BY id)"""
 LAB_COUNTS_PER_PATIENT = statement(*PANEL_TABLES, LAB_COUNTS, "SELECT * FROM lab_counts")
 
 LAST_OBSERVED_VALUES = statement(

@@ -46,7 +46,8 @@ FILE_TABLES = (
 
 FILE_FEATURE_TABLES = (
     *FILE_TABLES,
-    panel_of("(SELECT * REPLACE (coalesce(sepsislabel, 0) AS sepsislabel) FROM records)", "file_panel", "file_path", "line_no"),
+    "relabelled AS (SELECT * REPLACE (coalesce(sepsislabel, 0) AS sepsislabel) FROM records)",
+    panel_of("relabelled", "file_panel", "file_path", "line_no"),
     activity_of("file_panel", "file_activity", "file_path", "line_no"),
     features_of("file_activity", "file_features", "file_path"),
 )
@@ -66,6 +67,7 @@ VALIDATE_PATIENT_FILES = statement(
 UNION_HOUR_SOURCES = statement(
     HOURS,
     *FILE_TABLES,
-    f"""SELECT 'feed' AS origin, row_id, NULL::VARCHAR AS file_path, NULL::INT AS line_no, id, {RECORD_COLUMNS} FROM hours
+    f"""SELECT 'feed' AS origin, row_id, NULL::VARCHAR AS file_path, NULL::INT AS line_no, id, {RECORD_COLUMNS}
+    FROM hours
     UNION ALL SELECT 'file', NULL, file_path, line_no, id, {RECORD_COLUMNS} FROM records""",
 )

@@ -2,7 +2,6 @@
 
 from wardline.queries.files_sql import FILE_FEATURE_TABLES
 from wardline.queries.incremental import REFRESH_CUTOFF
-from wardline.queries.scoring_sql import tree_scores_of
 from wardline.queries.inputs_sql import (
     FEATURE_TABLES,
     HOURS,
@@ -15,6 +14,7 @@ from wardline.queries.inputs_sql import (
     panel_of,
     statement,
 )
+from wardline.queries.scoring_sql import tree_scores_of
 
 STREAM_UPSERT_HOURS = statement(
     HOURS,
@@ -24,7 +24,8 @@ STREAM_UPSERT_HOURS = statement(
 
 STREAM_ONSET_STATE = statement(
     *PANEL_TABLES,
-    """SELECT id, label, max_iculos, max(row_id) FILTER (sepsislabel = 1) AS onset_row_id, n_rows, count(*) AS panel_rows
+    """SELECT id, label, max_iculos, max(row_id) FILTER (sepsislabel = 1) AS onset_row_id, n_rows,
+        count(*) AS panel_rows
     FROM panel JOIN (SELECT id, count(*) AS n_rows FROM hours GROUP BY id) USING (id) GROUP BY ALL""",
 )
 

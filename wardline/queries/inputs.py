@@ -20,7 +20,7 @@ def load_panel(spark: SparkSession, data_dir: str) -> Stays:
 
 
 def load_vectors(spark: SparkSession, data_dir: str) -> FeatureVectors:
-    return FeatureVectors.of(stay_features(load_panel(spark, data_dir)), FEATURES)
+    return FeatureVectors.of(stay_features(load_stays(spark, data_dir)), FEATURES)
 
 
 def load_sets(spark: SparkSession, data_dir: str) -> DataFrame:

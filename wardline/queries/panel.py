@@ -33,7 +33,8 @@ def cut_strictly_at_onset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_to_last_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every panel row with its patient's last recorded hour, and its distance from that hour."""
-    return count_back_from_end(load_panel(spark, data_dir)).rows("row_id", "id", "iculos", "last_iculos", "hours_to_last")
+    aligned = count_back_from_end(load_panel(spark, data_dir))
+    return aligned.rows("row_id", "id", "iculos", "last_iculos", "hours_to_last")
 
 
 def lookback_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,8 @@ def lookback_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 def listed_patient_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history of every listed patient, once per entry, for all lists but the exclusions."""
     entries = read_table(spark, data_dir, "patient_lists").where("list_name != 'excluded'")
-    return listed_histories(load_stays(spark, data_dir), entries).select("list_name", "copy_no", "row_id", "id", *RECORD)
+    histories = listed_histories(load_stays(spark, data_dir), entries)
+    return histories.select("list_name", "copy_no", "row_id", "id", *RECORD)
 
 
 def drop_excluded_patients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.models.sequence_training import SequenceSettings
 from wardline.models.tabular import TabularSettings
+from wardline.models.training_state import SequenceSettings
 from wardline.operators.cohorts import assigned_to
 from wardline.operators.features import nest_features, stay_maxima
 from wardline.operators.neighbours import nearest_peers

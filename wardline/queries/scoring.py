@@ -17,7 +17,7 @@ from wardline.operators.panel import cut_and_align
 from wardline.operators.sequences import INPUTS_WITH_GAPS, complete_inputs, hourly_inputs, materialize_chunks, to_chunks
 from wardline.operators.stays import Stays
 from wardline.operators.vectors import FeatureVectors
-from wardline.queries.inputs import hours_and_sets, load_panel, load_sets, load_stays, load_vectors, tree_tables
+from wardline.queries.inputs import hours_and_sets, load_sets, load_stays, load_vectors, tree_tables
 from wardline.schema import ANCHOR, LABEL
 from wardline.sources.exports import write_predictions
 from wardline.sources.tables import read_table
@@ -34,9 +34,9 @@ def _saved_network(spark: SparkSession, data_dir: str, name: str) -> Network:
     return Network.load(read_table(spark, data_dir, "rnn_weights"), name)
 
 
-def _sequences(spark: SparkSession, data_dir: str, panel: Stays) -> Stays:
+def _sequences(spark: SparkSession, data_dir: str, stays: Stays) -> Stays:
     means = fit_means(*hours_and_sets(spark, data_dir), INPUTS_WITH_GAPS)
-    return to_chunks(complete_inputs(hourly_inputs(panel), means), [LABEL])
+    return to_chunks(complete_inputs(hourly_inputs(cut_and_align(stays)), means), [LABEL])
 
 
 def model_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,24 +59,24 @@ def score_saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_at_earlier_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """How early the boosted trees warn: scores from what was known 0, 3 and 6 hours before the anchor."""
-    features = FeatureVectors.of(features_ahead_of_anchor(load_panel(spark, data_dir), LEAD_HOURS), FEATURES)
+    features = FeatureVectors.of(features_ahead_of_anchor(load_stays(spark, data_dir), LEAD_HOURS), FEATURES)
     features = features.map(lambda rows: rows.withColumn(ANCHOR, features.pick([ANCHOR])[0].cast("int")))
     return SavedTrees.load(*tree_tables(spark, data_dir)).score(features)
 
 
 def score_sequences_gru(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient's hourly sequence scored by the saved three-layer GRU."""
-    return _saved_network(spark, data_dir, "gru").score(_sequences(spark, data_dir, load_panel(spark, data_dir)))
+    return _saved_network(spark, data_dir, "gru").score(_sequences(spark, data_dir, load_stays(spark, data_dir)))
 
 
 def score_sequences_bilstm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient's hourly sequence scored by the saved two-way LSTM."""
-    return _saved_network(spark, data_dir, "bilstm").score(_sequences(spark, data_dir, load_panel(spark, data_dir)))
+    return _saved_network(spark, data_dir, "bilstm").score(_sequences(spark, data_dir, load_stays(spark, data_dir)))
 
 
 def risk_flag_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pressure-or-breathing flag judged as a classifier: the baseline that the models must beat."""
-    flags = stay_features(load_panel(spark, data_dir)).selectExpr("id", LABEL, "sofa__max AS predicted")
+    flags = stay_features(load_stays(spark, data_dir)).selectExpr("id", LABEL, "sofa__max AS predicted")
     assigned = flags.join(load_sets(spark, data_dir), "id", "left").withColumn("dataset", F.expr(DATASET_OR_NONE))
     return classification_metrics(assigned, ["dataset"])
 
@@ -84,10 +84,10 @@ def risk_flag_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four saved models compared on the validation and test patients."""
     held_out = assigned_to(load_sets(spark, data_dir), "val", "test")
-    panel = cut_and_align(load_stays(spark, data_dir).join(held_out, "left_semi"))
-    sequences = materialize_chunks(_sequences(spark, data_dir, panel))
+    stays = load_stays(spark, data_dir).join(held_out, "left_semi")
+    sequences = materialize_chunks(_sequences(spark, data_dir, stays))
     scores = [
-        score_with_each(FeatureVectors.of(stay_features(panel), FEATURES), *_saved_trees(spark, data_dir)),
+        score_with_each(FeatureVectors.of(stay_features(stays), FEATURES), *_saved_trees(spark, data_dir)),
         *(
             _saved_network(spark, data_dir, name).score(sequences).drop("n_steps").withColumn("model_name", F.lit(name))
             for name in ("gru", "bilstm")

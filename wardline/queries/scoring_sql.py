@@ -1,7 +1,6 @@
 """The queries of ``scoring`` that need no recurrent network, in DuckDB's SQL."""
 
 from wardline.operators.features import FEATURES
-from wardline.queries.scoring import LEAD_HOURS
 from wardline.queries.inputs_sql import (
     DATASET_OR_NONE,
     FEATURE_TABLES,
@@ -11,6 +10,7 @@ from wardline.queries.inputs_sql import (
     statement,
     unpivoted,
 )
+from wardline.queries.scoring import LEAD_HOURS
 
 
 def tree_scores_of(source: str, key: str = "id") -> tuple[str, ...]:
@@ -38,8 +38,11 @@ def tree_scores_of(source: str, key: str = "id") -> tuple[str, ...]:
 
 MODEL_INPUT_VECTORS = statement(
     *FEATURE_TABLES,
-    "wanted AS (SELECT id, label, unnest((SELECT list(model_features) FROM model_features), recursive := true) FROM features)",
-    f"""SELECT id, model_name, label, list(value ORDER BY feature_pos) AS inputs, (count(*) - count(value))::INT AS n_missing
+    """wanted AS (
+        SELECT id, label, unnest((SELECT list(model_features) FROM model_features), recursive := true)
+        FROM features)""",
+    f"""SELECT id, model_name, label, list(value ORDER BY feature_pos) AS inputs,
+        (count(*) - count(value))::INT AS n_missing
     FROM wanted LEFT JOIN {unpivoted("features", FEATURES, "id")} USING (id, feature) GROUP BY id, model_name, label""",
 )
 
@@ -50,7 +53,8 @@ EXPLAIN_SAVED_MODELS = statement(
     """scored AS (
         SELECT model_name, feature_pos, feature,
             coalesce(CASE model_name WHEN 'boosted' THEN avg(gain) ELSE sum(share) END, 0) AS score
-        FROM model_features LEFT JOIN splits USING (model_name, feature_pos) GROUP BY model_name, feature_pos, feature)""",
+        FROM model_features LEFT JOIN splits USING (model_name, feature_pos)
+        GROUP BY model_name, feature_pos, feature)""",
     """SELECT model_name, feature_pos, feature,
         coalesce(score / nullif(sum(score) OVER (PARTITION BY model_name), 0), 0) AS importance,
         (row_number() OVER (PARTITION BY model_name ORDER BY score DESC, feature_pos))::INT AS importance_rank,

@@ -21,7 +21,8 @@ def prepare_sequence_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_features_with_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly inputs with rolling lab counts added and missing values left as they are."""
     hourly = hourly_inputs(load_panel(spark, data_dir), window=DEFAULT_WINDOW)
-    return hourly.rows("row_id", "id", ANCHOR, *INPUTS_WITH_GAPS, "iculos", *map(count_name, WINDOW_LABS), *RATES, OFFSET, LABEL)
+    activity = (*map(count_name, WINDOW_LABS), *RATES)
+    return hourly.rows("row_id", "id", ANCHOR, *INPUTS_WITH_GAPS, "iculos", *activity, OFFSET, LABEL)
 
 
 def patient_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,17 @@
 
 from wardline.operators.features import RATES
 from wardline.operators.sequences import INPUTS_WITH_GAPS, NETWORK_INPUTS
-from wardline.queries.inputs_sql import ACTIVITY_TABLES, IS_TRAINING_PATIENT, RATE_COLUMNS, WINDOW_COUNTS, each, statement
+from wardline.queries.inputs_sql import (
+    ACTIVITY_TABLES,
+    IS_TRAINING_PATIENT,
+    RATE_COLUMNS,
+    WINDOW_COUNTS,
+    each,
+    statement,
+)
 
-_FILLED = each(f"coalesce({{c}}, (SELECT avg({{c}}) FROM panel WHERE {IS_TRAINING_PATIENT}), 0) AS {{c}}", INPUTS_WITH_GAPS)
+_MEAN = f"(SELECT avg({{c}}) FROM panel WHERE {IS_TRAINING_PATIENT})"
+_FILLED = each(f"coalesce({{c}}, {_MEAN}, 0) AS {{c}}", INPUTS_WITH_GAPS)
 
 INPUT_TABLES = (
     *ACTIVITY_TABLES,

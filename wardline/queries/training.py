@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.models.sequence_training import SequenceSettings
 from wardline.models.tabular import LOGISTIC, FittedModel, TabularSettings
+from wardline.models.training_state import SequenceSettings
 from wardline.models.trees import BOOSTED, FOREST
 from wardline.operators.impute import NearestImputer
 from wardline.plans.recurrent import propose_settings, train_and_score, train_network, training_sequences, tune_network

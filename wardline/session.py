@@ -11,12 +11,19 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # One job over these wide tables generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Stays reach their aggregates sorted by the windows before, and needn't be sorted again.
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Whatever isn't given here is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("wardline").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("wardline").config(map={**_SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -1,7 +1,8 @@
-"""Size limits at which operators change strategy. Each is a Spark setting; none changes a result."""
+"""Size limits at which operators change strategy. Each is a Spark setting."""
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,9 @@ class Limit:
 # The most rows of one stay or group that a single task is given.
 GROUP_ROWS = Limit("spark.wardline.groupRows", 65_536)
 
+# The number of steps in which the sequence of a longer stay is handed to a network.
+CHUNK_STEPS = Limit("spark.wardline.chunkSteps", 2_048)
+
 # The most values of one group that an exact median or quartile counts without narrowing them first.
 COUNTED_VALUES = Limit("spark.wardline.countedValues", 500_000)
 
@@ -40,3 +44,8 @@ COLLECT_VALUES = Limit("spark.wardline.collectValues", 8_000_000)
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's partition count, for steps that are heavier than their bytes let Spark guess."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(spark: SparkSession, rows: int, least_rows: int, most_rows: int) -> int:
+    """One task per core, but fewer if each would be too small to pay off and more if it wouldn't fit."""
+    return max(2, min(spark.sparkContext.defaultParallelism, rows // least_rows), math.ceil(rows / most_rows))

@@ -8,6 +8,7 @@ is deleted, so readers are never disturbed. A table has one writer at a time.
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -15,45 +16,57 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.sources import filesystem
 
+_MARKER = ".done"
+
 
 @dataclass(frozen=True)
 class Commits:
-    """The numbered, write-once folders below ``path``."""
+    """The write-once folders below ``path``, numbered from 1 without gaps."""
 
     spark: SparkSession
     path: str
 
-    def folders(self) -> dict[int, str]:
-        names = filesystem.list_names(self.spark, f"{self.path}/_commits")
-        return {int(name.partition("-")[0]): f"{self.path}/{name}" for name in names}
+    def folder(self, number: int) -> str | None:
+        """The folder that was committed under this number, if there is one."""
+        attempts = f"{self.path}/{number:08d}"
+        markers = [name for name in filesystem.list_names(self.spark, attempts) if name.endswith(_MARKER)]
+        return f"{attempts}/{markers[0].removesuffix(_MARKER)}" if markers else None
+
+    def count(self) -> int:
+        """The number of commits, found by bisection, since a long-running stream has too many to list."""
+        beyond = 1
+        while self.folder(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda number: self.folder(number) is None)
 
     def latest(self) -> int:
-        folders = self.folders()
-        if not folders:
+        if not (count := self.count()):
             raise FileNotFoundError(f"nothing has been stored at {self.path}")
-        return max(folders)
+        return count
 
     def commit(self, number: int, write: Callable[[str], object]) -> None:
         """Let ``write`` fill a new folder, unless this number has been committed before."""
-        if number in self.folders():
+        if self.folder(number):
             return
-        name = f"{number:08d}-{uuid.uuid4().hex[:12]}"
-        write(f"{self.path}/{name}")
-        filesystem.write_bytes(self.spark, f"{self.path}/_commits/{name}", b"")
+        if number != 1 and not self.folder(number - 1):
+            raise ValueError(f"batch {number} can't be stored before batch {number - 1}")
+        folder = f"{self.path}/{number:08d}/{uuid.uuid4().hex[:12]}"
+        write(folder)
+        filesystem.write_bytes(self.spark, folder + _MARKER, b"")
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Store rows as the newest version of a table, and return them as they are read back."""
     commits = Commits(rows.sparkSession, path)
-    number = max(commits.folders(), default=0) + 1
+    number = commits.count() + 1
     commits.commit(number, rows.write.parquet)
-    return rows.sparkSession.read.schema(rows.schema).parquet(commits.folders()[number])
+    return rows.sparkSession.read.schema(rows.schema).parquet(commits.folder(number))
 
 
 def read_replaced(spark: SparkSession, path: str) -> DataFrame:
     """The newest version of a table stored by ``replace_table``."""
     commits = Commits(spark, path)
-    return spark.read.parquet(commits.folders()[commits.latest()])
+    return spark.read.parquet(commits.folder(commits.latest()))
 
 
 @dataclass(frozen=True)
@@ -71,20 +84,20 @@ class KeyedTable:
     merge: Callable[[DataFrame], DataFrame]
 
     def upsert(self, number: int, changes: DataFrame) -> None:
-        """Apply batch ``number``, counted from 1 without gaps. Applying it again does nothing."""
-        folders = self.commits.folders()
-        if number != 1 and number - 1 not in folders:
-            raise ValueError(f"batch {number} can't be applied before batch {number - 1}")
-        absorbed = [folders[earlier] for earlier in _covering(number - 1) if earlier not in _covering(number)]
-        if absorbed:
-            changes = changes.unionByName(self.commits.spark.read.schema(changes.schema).parquet(*absorbed))
-        self.commits.commit(number, self.merge(changes).write.parquet)
+        """Apply batch ``number``. Applying it again does nothing."""
+
+        def write(folder: str) -> None:
+            rows = changes
+            if absorbed := set(_covering(number - 1)) - set(_covering(number)):
+                folders = map(self.commits.folder, sorted(absorbed))
+                rows = rows.unionByName(self.commits.spark.read.schema(rows.schema).parquet(*folders))
+            self.merge(rows).write.parquet(folder)
+
+        self.commits.commit(number, write)
 
     def live_folders(self) -> list[str]:
-        """The folders that make up the current table. The others may be cleared away."""
-        covering = _covering(self.commits.latest())
-        folders = self.commits.folders()
-        return [folders[number] for number in covering]
+        """The folders that make up the current table. Other folders, but no markers, may be cleared away."""
+        return [self.commits.folder(number) for number in _covering(self.commits.latest())]
 
     def read(self) -> DataFrame:
         folders = self.live_folders()

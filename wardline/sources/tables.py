@@ -45,7 +45,8 @@ def read_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A one-partition table of results that are as large as a model or its history, not as the data."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)).coalesce(1)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+    return spark.createDataFrame(table).coalesce(1)
 
 
 def watched_path(spark: SparkSession, path: str) -> str:

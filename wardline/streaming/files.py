@@ -41,8 +41,7 @@ def read_ingested(
 ) -> DataFrame:
     """One of the tables that ``start_ingest`` has written so far."""
     commits = Commits(spark, path)
-    commits.latest()
-    return spark.read.parquet(*(f"{folder}/{table}" for folder in commits.folders().values()))
+    return spark.read.parquet(*(f"{commits.folder(number)}/{table}" for number in range(1, commits.latest() + 1)))
 
 
 def newest_predictions(model: SavedTrees) -> LiveTable:
@@ -53,7 +52,10 @@ def newest_predictions(model: SavedTrees) -> LiveTable:
         return model.score(file_features(files)).selectExpr("id", *prediction, "1L AS n_files")
 
     def keep_newest(scores: DataFrame) -> DataFrame:
-        merged = scores.groupBy("id").agg(F.max(F.struct(*prediction)).alias("newest"), F.sum("n_files").alias("n_files"))
-        return merged.select("id", "newest.*", "n_files")
+        newest = F.max(F.struct(*prediction)).alias("newest")
+        return scores.groupBy("id").agg(newest, F.sum("n_files").alias("n_files")).select("id", "newest.*", "n_files")
 
-    return LiveTable(score, keep_newest, lambda rows: rows.select("id", "file_path", "n_files", "probability", "predicted"))
+    def show(scores: DataFrame) -> DataFrame:
+        return scores.select("id", "file_path", "n_files", "probability", "predicted")
+
+    return LiveTable(score, keep_newest, show)

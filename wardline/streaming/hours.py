@@ -39,7 +39,9 @@ def _as_onset_state(hours: DataFrame) -> DataFrame:
 
 
 def _merge_onset_state(states: DataFrame) -> DataFrame:
-    merged = {"onset": "min(onset)", "last_hour": "max(last_hour)", "n_rows": "sum(n_rows)", "clear_rows": "sum(clear_rows)"}
+    merged = {
+        "onset": "min(onset)", "last_hour": "max(last_hour)", "n_rows": "sum(n_rows)", "clear_rows": "sum(clear_rows)"
+    }
     return states.groupBy("id").agg(*named(merged))
 
 
@@ -81,7 +83,9 @@ def _merge_lab_state(states: DataFrame) -> DataFrame:
 
 
 def _show_lab_state(states: DataFrame) -> DataFrame:
-    counts = {count_name(lab): f"size(filter(recent, row -> row.taken[{place}]))" for place, lab in enumerate(WINDOW_LABS)}
+    counts = {
+        count_name(lab): f"size(filter(recent, row -> row.taken[{place}]))" for place, lab in enumerate(WINDOW_LABS)
+    }
     rates = {rate_name(lab): f"try_divide({lab}, recent[0].iculos)" for lab in LABS}
     return states.select("id", *named({"last_iculos": "recent[0].iculos", **counts, **rates}))
 
@@ -93,7 +97,10 @@ LAB_ACTIVITY = LiveTable(_as_lab_state, _merge_lab_state, _show_lab_state)
 def _as_flag_counts(hours: DataFrame) -> DataFrame:
     """Flagged rows are counted per patient, which keeps the distinct count exact; the rest together."""
     return hours.selectExpr(
-        "CAST(received_at AS date) AS day", f"{WARD_NAME} AS unit", f"if({RISK_FLAG} = 1, id, NULL) AS flagged_id", "1L AS n"
+        "CAST(received_at AS date) AS day",
+        f"{WARD_NAME} AS unit",
+        f"if({RISK_FLAG} = 1, id, NULL) AS flagged_id",
+        "1L AS n",
     )
 
 
@@ -102,7 +109,9 @@ def _merge_flag_counts(counts: DataFrame) -> DataFrame:
 
 
 def _show_flag_counts(counts: DataFrame) -> DataFrame:
-    totals = {"n_rows": "sum(n)", "flagged_rows": "sum(if(flagged_id IS NULL, 0, n))", "flagged_patients": "count(flagged_id)"}
+    totals = {
+        "n_rows": "sum(n)", "flagged_rows": "sum(if(flagged_id IS NULL, 0, n))", "flagged_patients": "count(flagged_id)"
+    }
     return counts.groupBy("day", "unit").agg(*named(totals))
 
 

@@ -18,7 +18,9 @@ from wardline.sources.stored import Commits, KeyedTable
 Step = Callable[[DataFrame], DataFrame]
 
 
-def start_batches(stream: DataFrame, path: str, apply: Callable[[int, DataFrame], None], every: str | None) -> StreamingQuery:
+def start_batches(
+    stream: DataFrame, path: str, apply: Callable[[int, DataFrame], None], every: str | None
+) -> StreamingQuery:
     """Call ``apply`` with each batch and its number from 1; after a stop, with the unfinished one again.
 
     The query looks for input ``every`` so often, such as '1 minute', or stops once it has caught up.
