@@ -52,6 +52,12 @@ def test_features(stays):
     ]
 
 
+def test_a_long_stay_keeps_its_features_if_it_is_unassigned(spark, low_limits):
+    rows = hours_frame(spark, [{"id": 1, "iculos": 3, "hr": beat} for beat in range(301)])
+    table = stay_features(Stays.of(rows.selectExpr("*", "string(NULL) AS dataset")), keep=["dataset"])
+    assert table.select("id", "dataset", "hr__median", "sbp__median").collect() == [(1, None, 150, None)]
+
+
 def test_window_and_lookback_are_options(stays):
     table = stay_features(stays, window=2, lookback=1)
     assert tuple(table.columns[2:]) == feature_names(2)

@@ -17,7 +17,7 @@ from wardline.queries.imputation import impute_iterative_per_patient
 from wardline.queries.inputs import hours_and_sets
 from wardline.schema import PanelSpec
 
-SERIES = PanelSpec("id", ("t",), "event")
+SERIES = PanelSpec("id", ("t",))
 
 
 def test_means_fill_all_gaps_or_only_empty_columns(spark):
@@ -68,7 +68,7 @@ def test_stacked_ridge_equals_the_textbook_form(shape):
     x = random.normal(size=(4, *shape)) + 50
     y = x[:, :, 0] * 3 - x[:, :, 1] + random.normal(size=x.shape[:2])
     known = np.broadcast_to(np.arange(shape[0]) >= 3, y.shape)
-    predicted = predict_by_ridge(x, y, np.ones(y.shape), known)
+    predicted, _ = predict_by_ridge(x, y, np.ones(y.shape), known)
     for table in range(4):
         expected = textbook_ridge(x[table, 3:], y[table, 3:], x[table, :3])
         np.testing.assert_allclose(predicted[table, :3], expected, atol=0.01)

@@ -30,6 +30,7 @@ SIZE_DEPENDENT = [
     "cut_strictly_at_onset",
     "describe_lab_counts",
     "drop_excluded_patients",
+    "feature_box_stats",
     "features_by_lookback",
     "impute_empty_columns",
     "listed_patient_histories",

@@ -72,7 +72,7 @@ def test_states_cross_slices_in_a_network_that_forgets_slowly(spark, low_limits,
         from_input[-1, :6] = [-5, -5, -5, 9, 9, 9]
     steps = random.normal(size=(400, 2))
     rows = spark.createDataFrame(pd.DataFrame({"id": 1, "t": np.arange(400), "a": steps[:, 0], "b": steps[:, 1]}))
-    chunks = to_chunks(Stays.of(rows, PanelSpec("id", ("t",), "event")), columns=["a", "b"])
+    chunks = to_chunks(Stays.of(rows, PanelSpec("id", ("t",))), columns=["a", "b"])
     whole = Pass(shape, weights, Batch(steps, np.array([0]), np.array([400])), np.zeros((1, *shape.state_shape)))
     scored = Network(shape, weights).score(chunks).first()
     assert scored.probability == pytest.approx(sigmoid(whole.margin[0]), rel=1e-12)

@@ -9,7 +9,7 @@ from wardline.operators.slicing import Slicing, find_slicing
 from wardline.operators.stays import SLICE, Stays
 from wardline.schema import PanelSpec
 
-READINGS = PanelSpec("device", ("tick", "serial"), "fault")
+READINGS = PanelSpec("device", ("tick", "serial"))
 
 
 @pytest.fixture(scope="module")

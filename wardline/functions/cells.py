@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,11 +60,15 @@ def _widest_split(points: np.ndarray) -> tuple[int, float] | None:
     return feature, float(min(np.median(values), values[values < values.max()].max()))
 
 
-def least_distances(queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Per query, a lower bound on its mean squared difference from any point of one cell.
+def least_distances(queries: np.ndarray, boxes: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+    """For one cell after another, a lower bound on each query's mean squared difference from its points.
 
-    ``low`` and ``high`` are the cell's extremes, NaN for a feature that some of its points lack.
+    A box holds a cell's least and greatest values; the least is NaN for a feature that some point lacks.
     """
-    gaps = np.fmax(np.maximum(low - queries, queries - high), 0)
-    observed = np.maximum((~np.isnan(queries)).sum(axis=1), 1)
-    return np.einsum("ij,ij->i", gaps, gaps) / observed * (1 - 1e-12)
+    by_feature = np.ascontiguousarray(queries.T)
+    weight = (1 - 1e-12) / np.maximum((~np.isnan(queries)).sum(axis=1), 1)
+    for low, high in boxes:
+        known = ~np.isnan(low)
+        values = by_feature[known]
+        gaps = np.fmax(np.maximum(low[known, None] - values, values - high[known, None]), 0, out=values)
+        yield np.einsum("ij,ij->j", gaps, gaps) * weight

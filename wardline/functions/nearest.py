@@ -16,6 +16,7 @@ MATCH_FIELDS = "slot int, neighbours array<struct<distance: double, donor: bigin
 
 _CELL_ROWS = 768
 _QUERIES_PER_TILE = 512
+_PAIRS_IN_CACHE = 512
 
 # Bounds on the relative and the absolute error of the single-precision sums in ``_Screen``.
 _ROUNDING_PER_FEATURE, _UNDERFLOW = 1e-6, 1e-30
@@ -63,11 +64,12 @@ class DonorBlock:
         With a reach of 1, no skipped cell can hold a better donor and the search is exact.
         """
         matches, served = Matches(radius, self.k), self.qualifies.any(axis=0)
+        queries = np.ascontiguousarray(queries)
         home = self.tree.locate(queries)
         for cell, rows in self.cells.items():
             self._compare(queries, np.flatnonzero(home == cell), rows, matches)
-        for cell, rows in self.cells.items():
-            least = least_distances(queries, self.points[rows].min(axis=0), self.points[rows].max(axis=0))
+        boxes = [(self.points[rows].min(axis=0), self.points[rows].max(axis=0)) for rows in self.cells.values()]
+        for (cell, rows), least in zip(self.cells.items(), least_distances(queries, boxes)):
             within = least <= reach * matches.radius.max(axis=1, where=served, initial=-1)
             self._compare(queries, np.flatnonzero(within & (home != cell)), rows, matches)
         return matches
@@ -90,15 +92,17 @@ class DonorBlock:
         slots = np.flatnonzero(self.qualifies[rows].any(axis=0) & (matches.radius[visitors] >= 0).any(axis=0))
         if not len(slots):
             return
-        points, qualifies = self.points[rows], self.qualifies[rows][:, slots]
+        points, qualifies = self.points[rows], self.qualifies[rows].take(slots, axis=1)
         screen = _Screen(points)
         for start in range(0, len(visitors), _QUERIES_PER_TILE):
             tile = visitors[start : start + _QUERIES_PER_TILE]
-            asking, radius = queries[tile], matches.radius[tile][:, slots]
+            asking, radius = queries[tile], matches.radius[tile].take(slots, axis=1)
             _bound_open_slots(radius, asking, screen, qualifies, self.k)
             query, donor = screen.pairs_within(asking, radius.max(axis=1))
-            distance = _mean_squares(asking[query], points[donor])
-            pair, slot = np.divmod(np.flatnonzero(qualifies[donor] & (distance[:, None] <= radius[query])), len(slots))
+            distance = _exact_distances(asking, query, points, donor)
+            # Rounding is monotone, so comparing in single precision loses no candidate.
+            within = distance.astype(np.float32)[:, None] <= radius.astype(np.float32).take(query, axis=0)
+            pair, slot = np.divmod(np.flatnonzero(within & qualifies.take(donor, axis=0)), len(slots))
             matches.add(tile[query[pair]], slots[slot], rows[donor[pair]], distance[pair])
 
 
@@ -113,9 +117,8 @@ class _Screen:
         self._has = ~np.isnan(points)
         self._centre = np.nansum(points, axis=0) / np.maximum(self._has.sum(axis=0), 1)
         y = np.where(self._has, points - self._centre, 0)
-        self._terms = np.hstack([self._has, y * y, y]).T
         self._rounding = _ROUNDING_PER_FEATURE * points.shape[1]
-        self._is_moderate = _is_moderate(y)
+        self._terms = np.hstack([self._has, y * y, y], dtype=_precision_for(y)).T
 
     def pairs_within(self, queries: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The (query, point) pairs that may be no farther apart than the query's radius."""
@@ -131,14 +134,14 @@ class _Screen:
     def _sums(self, queries: np.ndarray, scale: float, less: np.ndarray | float = 0.0) -> np.ndarray:
         has = ~np.isnan(queries)
         x = np.where(has, queries - self._centre, 0)
-        precision = np.float32 if self._is_moderate and _is_moderate(x) else np.float64
-        less = np.minimum(less, np.finfo(precision).max / 1e4)
-        return np.matmul(np.hstack([scale * x * x - less * has, scale * has, -2 * x]), self._terms, dtype=precision)
+        precision = np.promote_types(self._terms.dtype, _precision_for(x))
+        less = np.where(less < 1e33, less, np.finfo(precision).max / 1e4)
+        return np.hstack([scale * x * x - less * has, scale * has, -2 * x], dtype=precision) @ self._terms
 
 
-def _is_moderate(values: np.ndarray) -> bool:
-    """Whether single precision can hold the squares of the values."""
-    return np.abs(values).max(initial=0) < 1e15
+def _precision_for(values: np.ndarray) -> type:
+    """Single precision, unless it can't hold the squares of the values."""
+    return np.float32 if np.abs(values).max(initial=0) < 1e15 else np.float64
 
 
 def open_radius(queries: np.ndarray, per_gap: bool) -> np.ndarray:
@@ -159,6 +162,8 @@ def _bound_open_slots(radius: np.ndarray, queries: np.ndarray, screen: _Screen,
     """Give slots that have no radius yet that of their ``k``-th nearest donor in this cell."""
     unbounded = np.isinf(radius) & (qualifies.sum(axis=0) >= k)
     rows = np.flatnonzero(unbounded.any(axis=1))
+    if not len(rows):
+        return
     distances = screen.greatest_distances(queries[rows])
     for slot in np.flatnonzero(unbounded.any(axis=0)):
         asking = unbounded[rows, slot]
@@ -166,9 +171,15 @@ def _bound_open_slots(radius: np.ndarray, queries: np.ndarray, screen: _Screen,
         radius[rows[asking], slot] = kth
 
 
-def _mean_squares(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The exact distances of paired rows; NaN where no feature is shared. Overwrites ``left``."""
-    squares = np.square(np.subtract(left, right, out=left), out=left)
-    shared = np.count_nonzero(squares == squares, axis=1)
-    with np.errstate(invalid="ignore"):
-        return np.fmax(squares, 0, out=squares).sum(axis=1) / shared
+def _exact_distances(queries: np.ndarray, query: np.ndarray, points: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """The distances of the listed pairs; NaN where no feature is shared."""
+    distances = np.empty(len(query))
+    for start in range(0, len(query), _PAIRS_IN_CACHE):
+        some = slice(start, start + _PAIRS_IN_CACHE)
+        differences = queries.take(query[some], axis=0)
+        differences -= points.take(point[some], axis=0)
+        squares = np.square(differences, out=differences)
+        shared = (squares == squares).sum(axis=1, dtype=np.int16)
+        with np.errstate(invalid="ignore"):
+            distances[some] = np.fmax(squares, 0, out=squares).sum(axis=1) / shared
+    return distances

@@ -28,6 +28,9 @@ from wardline.sources.workspace import materialize
 _LAYOUT_SAMPLE = 65_536
 _LEAST_SAMPLES_PER_CELL = 16
 
+# A query takes several times a donor's memory, since it keeps the best donors of all its slots.
+_DONORS_PER_VISITOR = 4
+
 
 @dataclass(frozen=True)
 class _Layout:
@@ -47,17 +50,19 @@ class _Layout:
     def nearest_block(self, queries: np.ndarray) -> np.ndarray:
         """Per query, a block of the nearest cell that is large enough to give a tight radius."""
         least, blocks = np.full(len(queries), np.inf), np.zeros(len(queries), np.int64)
-        for cell in np.flatnonzero(self.sizes >= self.sizes.mean() / 2):
-            distances = least_distances(queries, self.low[cell], self.high[cell])
-            blocks[distances < least] = self.first_block[cell]
+        large = self.sizes >= self.sizes.mean() / 2
+        boxes = zip(self.low[large], self.high[large])
+        for first, distances in zip(self.first_block[large], least_distances(queries, boxes)):
+            blocks[distances < least] = first
             least = np.minimum(least, distances)
         return blocks
 
     def blocks_within(self, queries: np.ndarray, limit: np.ndarray, visited: np.ndarray) -> pa.Array:
         """Per query, the blocks of the cell it has visited and of all that may hold a donor within its limit."""
         stops = [[] for _ in queries]
-        for low, high, first, count in zip(self.low, self.high, self.first_block, self.n_blocks):
-            for query in np.flatnonzero((least_distances(queries, low, high) <= limit) | (visited == first)):
+        boxes = zip(self.low, self.high)
+        for first, count, distances in zip(self.first_block, self.n_blocks, least_distances(queries, boxes)):
+            for query in np.flatnonzero((distances <= limit) | (visited == first)):
                 stops[query].extend(range(first, first + count))
         return pa.array(stops, pa.list_(pa.int64()))
 
@@ -140,7 +145,7 @@ def _meet(
 ) -> DataFrame:
     """Bring queries to the block they name. A block in great demand is copied, and its queries shared out."""
     spark = visitors.sparkSession
-    shares = F.ceil(F.count("*") / SEARCH_BLOCK_ROWS.of(spark))
+    shares = F.ceil(F.count("*") * _DONORS_PER_VISITOR / SEARCH_BLOCK_ROWS.of(spark))
     demand = materialize(visitors.groupBy("block").agg(shares.alias("shares")))
 
     def by_share(side: DataFrame, share: str) -> GroupedData:

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 
 from wardline.functions.clinical import RISK_FLAG, WARD_INDICATORS, risk_points
 from wardline.functions.columns import named, quoted, vector_of, with_columns
+from wardline.functions.statistics import variance
 from wardline.operators.activity import count_name, rate_name, with_rolling_counts
 from wardline.operators.panel import cut_and_align, last_hours
-from wardline.operators.quantiles import narrow_to_quantiles
+from wardline.operators.quantiles import aggregate_with_quantiles
 from wardline.operators.stays import Stays
 from wardline.schema import (
     ANCHOR,
@@ -62,15 +63,9 @@ _SUMMARIES = {
 _FLAGS = {"sofa": RISK_FLAG, **WARD_INDICATORS}
 _READINGS = tuple(name for name in _SUMMARIES if name not in _FLAGS)
 
-_STATISTICS = {
-    "mean": "avg({c})", "min": "min({c})", "max": "max({c})", "median": "median({c})", "std": "stddev_samp({c})"
-}
-_LONG_STAY_STATISTICS = {
-    **_STATISTICS,
-    "median": "median({ranked})",
-    # Merging partial variances can leave rounding noise where all values are equal.
-    "std": "stddev_samp({c}) * if(min({c}) = max({c}), 0, 1)",
-}
+_FORMULAS = {"mean": "avg({c})", "min": "min({c})", "max": "max({c})", "std": "stddev_samp({c})"}
+# A long stay's variance is merged from parts, which could leave rounding noise where all values are equal.
+_MERGED_FORMULAS = {**_FORMULAS, "std": f"sqrt({variance('{c}')})"}
 
 RATES = tuple(map(rate_name, LABS))
 
@@ -99,22 +94,21 @@ def summarize_stays(
     A statistic is mean, min, max, the exact median or the sample std, and skips nulls. ``by`` may
     take only a few values within a stay.
     """
-    groups = [stays.spec.key, *by]
-
-    def summarize(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
-        aggregates = {
-            f"{column}__{name}": formulas[name].format(c=quoted(column), ranked=quoted(f"_ranked_{column}"))
-            for column, names in statistics.items()
-            for name in names
+    wanted = {f"{column}__{name}": (column, name) for column, names in statistics.items() for name in names}
+    medians = {column: {result: 0.5} for result, (column, name) in wanted.items() if name == "median"}
+
+    def summarize(rows: DataFrame, formulas: Mapping[str, str], most_rows: int) -> DataFrame:
+        plain = {
+            result: formulas[name].format(c=quoted(column))
+            for result, (column, name) in wanted.items()
+            if name != "median"
         }
-        return rows.groupBy(*groups).agg(*named({**aggregates, **(others or {})}))
-
-    def summarize_long(rows: DataFrame) -> DataFrame:
-        ranked = {f"_ranked_{column}": quoted(column) for column, names in statistics.items() if "median" in names}
-        rows = narrow_to_quantiles(with_columns(rows, ranked), groups, list(ranked), [0.5], stays.slicing.most_rows)
-        return summarize(rows, _LONG_STAY_STATISTICS)
+        return aggregate_with_quantiles(rows, [stays.spec.key, *by], {**plain, **(others or {})}, medians, most_rows)
 
-    return stays.map(lambda rows: summarize(rows, _STATISTICS), summarize_long).rows()
+    return stays.map(
+        lambda rows: summarize(rows, _FORMULAS, most_rows=0),
+        lambda rows: summarize(rows, _MERGED_FORMULAS, stays.slicing.most_rows),
+    ).rows()
 
 
 def stay_features(

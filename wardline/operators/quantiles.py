@@ -1,63 +1,62 @@
-"""Exact quantiles of groups that are too large to hold or sort in one task.
-
-Spark's exact ``percentile`` keeps a count for every distinct value of a group. To bound that, a
-first pass uses a sketch to find a narrow bracket around each wanted rank, and every value outside
-the brackets is moved onto a bracket's edge. The move keeps the order of the values and leaves the
-wanted ones alone, so the quantiles are unchanged, while of ``n`` distinct values only a small
-multiple of ``sqrt(n)`` remain (two-pass selection; Munro and Paterson, 1980).
-"""
+"""Exact quantiles, also of groups that are too large to hold or sort in one task."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.columns import double, named, quoted, with_columns
+from wardline.functions.columns import double, long_values, named, quoted, text
+from wardline.operators.stays import Stays
+from wardline.schema import PanelSpec
 from wardline.settings import COUNTED_VALUES
+from wardline.sources.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+# ``{column: {name: probability}}``
+Quantiles = Mapping[str, Mapping[str, float]]
+
 
-def narrow_to_quantiles(
-    rows: DataFrame, by: Sequence[str], columns: Sequence[str], probabilities: Sequence[float], most_rows: int
+def aggregate_with_quantiles(
+    rows: DataFrame, by: Sequence[str], aggregates: Mapping[str, str], quantiles: Quantiles, most_rows: int
 ) -> DataFrame:
-    """Replace columns by stand-ins with few distinct values and the same quantiles in each group.
+    """Per group, the aggregates and the exact, linearly interpolated quantiles of non-null values.
 
-    One row per group is broadcast, so the caller must know the groups to be few. ``most_rows`` is
-    about the size of the largest group. It sets the accuracy of the sketch, and if a group of that
-    size can simply be counted in memory, the rows are returned as they are.
+    Spark's own ``percentile`` holds all distinct values of a group in one task. It is used only if
+    ``most_rows``, the size of the largest group, allows that.
     """
-    if not columns or most_rows <= COUNTED_VALUES.of(rows.sparkSession):
-        return rows
-    accuracy = max(math.isqrt(most_rows), 2)
-    # The sketch may be off by n / accuracy ranks. From 2 * accuracy values on, the other two thirds
-    # of the margin are four ranks or more, enough for both values that a quantile lies between.
-    margin = 3 / accuracy
-    edges = [min(max(p + side, 0), 1) for p in sorted(probabilities) for side in (-margin, margin)]
-    wanted = f"array({', '.join(map(double, edges))})"
-
-    sketches, stand_ins = {}, {}
-    for place, name in enumerate(columns):
-        value, edge = quoted(name), f"_edges_{place}"
-        sketches[edge] = f"if(count({value}) >= {2 * accuracy}, percentile_approx({value}, {wanted}, {accuracy}), NULL)"
-        brackets = " ".join(
-            f"WHEN {value} <= {edge}[{low + 1}] THEN greatest({value}, {edge}[{low}])"
-            for low in range(0, len(edges), 2)
-        )
-        unchanged = f"WHEN {edge} IS NULL OR {value} IS NULL THEN {value}"
-        stand_ins[name] = f"CASE {unchanged} {brackets} ELSE element_at({edge}, -1) END"
-
-    found = rows.groupBy(*by).agg(*named(sketches))
-    return with_columns(rows.join(F.broadcast(found), list(by)), stand_ins).drop(*sketches)
-
-
-def with_quartiles(values: DataFrame, by: Sequence[str], statistics: Mapping[str, str], most_rows: int) -> DataFrame:
-    """Per group, the given aggregates and the exact, linearly interpolated quartiles of ``value``."""
-    values = values.withColumn("_ranked", F.col("value"))
-    values = narrow_to_quantiles(values, by, ["_ranked"], list(QUARTILES.values()), most_rows)
-    all_three = f"percentile(_ranked, array({', '.join(map(double, QUARTILES.values()))}))"
-    quartiles = {name: f"{all_three}[{place}]" for place, name in enumerate(QUARTILES)}
-    return values.groupBy(*by).agg(*named({**statistics, **quartiles}))
+    if not quantiles or most_rows <= COUNTED_VALUES.of(rows.sparkSession):
+        return rows.groupBy(*by).agg(*named({**aggregates, **_percentiles(quantiles)}))
+
+    values = long_values(rows.withColumn("_group", F.struct(*by)), list(quantiles), keep=["_group"])
+    # As text, a group is a single join key even where some of its columns are null.
+    counts = values.groupBy(*values.columns).count().withColumn("_group", F.to_json("_group"))
+    summary = rows.groupBy(*by).agg(F.to_json(F.struct(*by)).alias("_group"), *named(aggregates))
+    return summary.join(_from_value_counts(counts, quantiles), "_group", "left").drop("_group")
+
+
+def _percentiles(quantiles: Quantiles) -> dict[str, str]:
+    """One call per column, so that its quantiles share one buffer."""
+    expressions = {}
+    for column, wanted in quantiles.items():
+        call = f"percentile({quoted(column)}, array({', '.join(map(double, wanted.values()))}))"
+        expressions |= {name: f"get({call}, {place})" for place, name in enumerate(wanted)}
+    return expressions
+
+
+def _from_value_counts(counts: DataFrame, quantiles: Quantiles) -> DataFrame:
+    """Rank the distinct values by a running total, which is sliced over many tasks like a long stay."""
+    series = materialize(counts.withColumn("series", F.concat("_group", "feature")))
+    in_order = Stays.of(series, PanelSpec("series", ("value",)))
+    ranked = in_order.with_running({"through": ("sum", "count")}).with_totals({"n": ("sum", "count")})
+
+    expressions = {}
+    for column, wanted in quantiles.items():
+        own = f"feature = {text(column)}"
+        for name, probability in wanted.items():
+            rank = f"{double(probability)} * (n - 1)"
+            low, high = (f"min(value) FILTER (WHERE {own} AND through > {side}({rank}))" for side in ("floor", "ceil"))
+            expressions[name] = f"{low} + ({high} - {low}) * max({rank} - floor({rank})) FILTER (WHERE {own})"
+    return ranked.rows().groupBy("_group").agg(*named(expressions))

@@ -53,13 +53,13 @@ class PanelSpec:
     """The roles that columns play in a table of per-entity time series.
 
     ``key`` names the stay. ``order`` sorts its rows: the time column first, then tie-breakers
-    that make the order total. None of these is null. ``event`` is the 0/1 outcome of a row.
-    ``sparse`` lists up to 63 rarely filled columns whose presence is counted.
+    that make the order total. None of these is null. ``event`` is the 0/1 outcome of a row, needed
+    only to cut at an onset. ``sparse`` lists up to 63 rarely filled columns whose presence is counted.
     """
 
     key: str
     order: tuple[str, ...]
-    event: str
+    event: str | None = None
     sparse: tuple[str, ...] = ()
 
     @property

@@ -28,13 +28,13 @@ GROUP_ROWS = Limit("spark.wardline.groupRows", 65_536)
 # The number of steps in which the sequence of a longer stay is handed to a network.
 CHUNK_STEPS = Limit("spark.wardline.chunkSteps", 2_048)
 
-# The most values of one group that an exact median or quartile counts without narrowing them first.
-COUNTED_VALUES = Limit("spark.wardline.countedValues", 500_000)
+# The most values of one group whose exact median or quartiles are found in a single task.
+COUNTED_VALUES = Limit("spark.wardline.countedValues", 250_000)
 
 # The most donor values (rows times features, 8 bytes each) that a neighbour search broadcasts.
 BROADCAST_VALUES = Limit("spark.wardline.broadcastValues", 8_000_000)
 
-# Beyond that, the number of donors, and of queries, that meet in one task.
+# Beyond that, the number of donors that one task holds.
 SEARCH_BLOCK_ROWS = Limit("spark.wardline.searchBlockRows", 32_768)
 
 # The most numbers that training collects from its tasks without summing them on the cluster first.
