@@ -7,7 +7,7 @@ import pytest
 from tests.made_up import hours_frame
 from wardline.functions.clinical import WARD_INDICATORS, rate_bin
 from wardline.functions.columns import select_features
-from wardline.operators.features import FEATURES, feature_names, risk_scores, stay_features
+from wardline.operators.features import FEATURES, feature_names, join_blocks, risk_scores, stay_features
 from wardline.operators.panel import cut_and_align
 from wardline.operators.sequences import hourly_inputs
 from wardline.operators.stays import Stays
@@ -98,6 +98,14 @@ def test_columns_are_picked_by_list_by_part_and_by_exclusion(spark):
     assert select_features(table, exclude=["id", "freq_a"]).columns == ["5w_a", "freq_b"]
 
 
+def test_feature_blocks_are_joined_by_row(stays):
+    hours, kept = stays.rows("row_id", "hr"), cut_and_align(stays).rows("row_id", "time_bm")
+    assert join_blocks("row_id", hours, kept).count() == 21
+    assert join_blocks("row_id", hours, kept, how="left").count() == 23
+    with pytest.raises(ValueError, match="hr"):
+        join_blocks("row_id", hours, hours)
+
+
 @pytest.mark.parametrize("query", [patient_features, rolling_lab_counts])
 def test_ordinary_stays_are_shuffled_and_sorted_once_and_stay_in_the_jvm(spark, awkward_dir, query):
     plan = plan_of(query(spark, awkward_dir))

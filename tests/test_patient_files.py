@@ -1,4 +1,4 @@
-"""Parsing, judging and preparing patient files. All texts, damaged ones too, are made up for the tests."""
+"""Parsing, checking and preparing patient files. All texts, damaged ones too, are made up for the tests."""
 
 from pathlib import Path
 
@@ -8,7 +8,8 @@ import pytest
 from tests.comparing import assert_same_rows, read_csv_folder
 from tests.made_up import awkward_files, files_frame, write_files
 from wardline.operators.sequences import NETWORK_INPUTS
-from wardline.plans.prepare import prepare_from_files, validate_files
+from wardline.plans.loading import import_from_files, prepare_from_files, validate_files
+from wardline.queries.inputs import load_panel
 from wardline.schema import PANEL
 from wardline.sources.patient_files import file_verdicts, good_records, parse_files, read_folder
 
@@ -82,3 +83,11 @@ def test_prepared_tables_match_what_is_reported(spark, awkward_dir, tmp_path):
         assert sorted(sequences.hr) == pytest.approx(sorted(panel[panel.time_bm >= -10].hr.fillna(means["hr"])))
         if dataset == "train":
             pd.testing.assert_series_equal(means[list(PANEL)], panel.mean(), check_names=False)
+
+
+def test_imported_files_give_the_stays_and_the_split_of_prepared_ones(spark, awkward_dir, tmp_path):
+    bundle, imported = f"{awkward_dir}/patient_files.parquet", str(tmp_path / "imported")
+    stays = import_from_files(spark, bundle, imported)
+    sizes = load_panel(spark, imported).aggregate({"panel_rows": "count(*)"}, by=["label", "max_iculos"])
+    found = stays.join(sizes, "id").drop("id").withColumnRenamed("patient_id", "id")
+    assert_same_rows(found, prepare_from_files(spark, bundle, str(tmp_path / "prepared")).select(found.columns))

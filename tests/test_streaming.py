@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import awkward_files, files_frame, hours_frame, write_files
 from wardline.models.trees import SavedTrees
-from wardline.plans.prepare import labelled_panel
+from wardline.plans.loading import labelled_panel
 from wardline.plans.refresh import FeatureStore
 from wardline.queries import incremental_sql
 from wardline.queries.inputs import tree_tables

@@ -15,7 +15,7 @@ from wardline.models.training_state import SequenceSettings
 from wardline.models.trees import BOOSTED, FOREST, SavedTrees
 from wardline.operators.impute import NearestImputer, fit_means
 from wardline.operators.sequences import INPUTS_WITH_GAPS
-from wardline.plans import prepare, recurrent, reports, scoring, selection, tabular
+from wardline.plans import loading, recurrent, reports, scoring, selection, tabular
 from wardline.queries import ready_made
 from wardline.queries.inputs import hours_and_sets, tree_tables
 from wardline.session import build_session
@@ -42,12 +42,17 @@ _LIVE_TABLES = {
 
 def validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check every patient file and quarantine what can't be loaded."""
-    return prepare.validate_files(read_folder(spark, args.folder), args.output).groupBy("status").count()
+    return loading.validate_files(read_folder(spark, args.folder), args.output).groupBy("status").count()
 
 
 def prepare_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn the subfolders train and test into panels, means and sequence tables."""
-    return prepare.prepare_from_files(spark, args.folder, args.output, seed=args.seed).groupBy("dataset").count()
+    return loading.prepare_from_files(spark, args.folder, args.output, seed=args.seed).groupBy("dataset").count()
+
+
+def import_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Turn the subfolders train and test into a data folder for the reports and for training."""
+    return loading.import_from_files(spark, args.folder, args.output, seed=args.seed).groupBy("dataset").count()
 
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -115,6 +120,12 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     files.start_ingest(stream_folder(spark, args.folder), args.output, args.every).awaitTermination()
 
 
+def score_arrivals(spark: SparkSession, args: Namespace) -> None:
+    """Keep each patient's newest prediction by the saved boosted trees as files arrive."""
+    predictions = files.newest_predictions(SavedTrees.load(*tree_tables(spark, args.data)))
+    predictions.start(stream_folder(spark, args.folder), args.output, args.every).awaitTermination()
+
+
 def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Show the result of a ready-made query, or write it as Parquet."""
     result = ready_made()[args.name](spark, args.data)
@@ -141,7 +152,8 @@ def _parser() -> ArgumentParser:
         return command
 
     add(validate, "folder", "output")
-    add(prepare_files, "folder", "output").add_argument("--seed", type=int, default=0)
+    for splitting in (prepare_files, import_files):
+        add(splitting, "folder", "output").add_argument("--seed", type=int, default=0)
     add(report, "data", "output").add_argument("--hourly", action="store_true")
 
     command = add(train, "data", "output", settings=TabularSettings)
@@ -168,7 +180,7 @@ def _parser() -> ArgumentParser:
 
     command = add(follow, "feed", "output")
     command.add_argument("--table", choices=_LIVE_TABLES, required=True)
-    for streaming in (command, add(ingest, "folder", "output")):
+    for streaming in (command, add(ingest, "folder", "output"), add(score_arrivals, "data", "folder", "output")):
         streaming.add_argument("--every", help="such as '1 minute'; default: stop once caught up")
 
     command = add(query, "data")

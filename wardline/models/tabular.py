@@ -150,7 +150,10 @@ class FittedModel:
 
 def _tree_learner(settings: TabularSettings, n_rows: int) -> Estimator:
     if settings.kind == BOOSTED:
-        return GBTClassifier(maxIter=settings.n_trees, maxDepth=6, stepSize=0.3, seed=settings.seed)
+        # MLlib doesn't shrink small leaves, so without a least size the first trees memorize single patients.
+        return GBTClassifier(
+            maxIter=settings.n_trees, maxDepth=6, stepSize=0.3, minInstancesPerNode=4, seed=settings.seed
+        )
     # Leaves grow with the table, which keeps a forest of this depth small enough to ship to tasks.
     leaf_rows = 1 + n_rows // 100_000
     return RandomForestClassifier(

@@ -12,7 +12,7 @@ from wardline.schema import FEED, RECORD
 
 # Latest hour first, and within an hour the latest arrival first. In this order a row is late
 # exactly if some row before it arrived earlier.
-_BACKWARDS = replace(FEED, order=("hours_back", "micros_back", "row_id"), sparse=())
+_BACKWARDS = replace(FEED, order=("hours_back", "arrival_back", "row_id"), sparse=())
 
 
 def audit_hours(hours: DataFrame) -> DataFrame:
@@ -29,12 +29,12 @@ def audit_hours(hours: DataFrame) -> DataFrame:
         "sepsislabel",
         "gender",
         "-bigint(iculos) AS hours_back",
-        "timestampdiff(MICROSECOND, received_at, TIMESTAMP_NTZ '1970-01-01 00:00:00') AS micros_back",
+        "TIMESTAMP_NTZ '1970-01-01 00:00:00' - received_at AS arrival_back",
         f"xxhash64({record}) AS fingerprint",
     )
     per_hour = (
         Stays.of(narrow, _BACKWARDS)
-        .with_running({"earliest_so_far": ("max", "micros_back")})
+        .with_running({"earliest_so_far": ("max", "arrival_back")})
         .map(_summarize_hours)
     )
     return per_hour.aggregate(
@@ -56,7 +56,7 @@ def _summarize_hours(rows: DataFrame) -> DataFrame:
     findings = {
         "n_rows": "count(*)",
         "conflicting": "min(fingerprint) != max(fingerprint)",
-        "late_rows": "count_if(earliest_so_far > micros_back)",
+        "late_rows": "count_if(earliest_so_far > arrival_back)",
         "any_clear": "bool_or(sepsislabel = 0)",
         "any_septic": "bool_or(sepsislabel = 1)",
         "genders": "collect_set(gender)",

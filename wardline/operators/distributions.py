@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import double, long_values, named
-from wardline.operators.quantiles import QUARTILES, aggregate_with_quantiles
+from wardline.operators.quantiles import QUARTILES, quartiles_of_columns
 from wardline.schema import LABEL
 from wardline.settings import shuffle_partitions
 from wardline.sources.workspace import materialize
@@ -33,7 +33,7 @@ def class_histograms(rows: DataFrame, columns: Sequence[str], most_bins: int = 5
     extent = {"n": "count(*)", "lowest": "min(value)", "span": "max(value) - min(value)"}
     wanted = f"if(q3 - q1 < {_TOLERANCE}, floor(sqrt(n)), ceil(span * pow(n, 1D / 3) / (2 * (q3 - q1)) - {_TOLERANCE}))"
     layout = materialize(
-        aggregate_with_quantiles(values, _GROUP, extent, {"value": QUARTILES}, rows.count())
+        quartiles_of_columns(rows, columns, extent, by=[LABEL])
         .selectExpr("*", f"if(span < {_TOLERANCE}, 1, int(greatest(1, least({wanted}, {most_bins})))) AS bins")
         .selectExpr(*_GROUP, "n", "lowest", "bins", f"if(span < {_TOLERANCE}, 0, span / bins) AS width")
     )
@@ -56,7 +56,7 @@ def class_histograms(rows: DataFrame, columns: Sequence[str], most_bins: int = 5
 def class_box_stats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact quartiles, whiskers that reach up to 1.5 interquartile ranges, and the outliers beyond."""
     values = long_values(rows, columns, keep=[LABEL])
-    boxes = aggregate_with_quantiles(values, _GROUP, {}, {"value": QUARTILES}, rows.count())
+    boxes = quartiles_of_columns(rows, columns, {}, by=[LABEL])
     inside = f"greatest(q1 - value, value - q3) <= 1.5D * (q3 - q1) + {_TOLERANCE}"
     statistics = {
         "n": "count(*)",

@@ -97,17 +97,18 @@ def summarize_stays(
     wanted = {f"{column}__{name}": (column, name) for column, names in statistics.items() for name in names}
     medians = {column: {result: 0.5} for result, (column, name) in wanted.items() if name == "median"}
 
-    def summarize(rows: DataFrame, formulas: Mapping[str, str], most_rows: int) -> DataFrame:
+    def summarize(rows: DataFrame, formulas: Mapping[str, str], n_values: int) -> DataFrame:
         plain = {
             result: formulas[name].format(c=quoted(column))
             for result, (column, name) in wanted.items()
             if name != "median"
         }
-        return aggregate_with_quantiles(rows, [stays.spec.key, *by], {**plain, **(others or {})}, medians, most_rows)
+        return aggregate_with_quantiles(rows, [stays.spec.key, *by], {**plain, **(others or {})}, medians, n_values)
 
+    # Short stays fit in a task by definition, so only the values of long ones count towards the limit.
     return stays.map(
-        lambda rows: summarize(rows, _FORMULAS, most_rows=0),
-        lambda rows: summarize(rows, _MERGED_FORMULAS, stays.slicing.most_rows),
+        lambda rows: summarize(rows, _FORMULAS, n_values=0),
+        lambda rows: summarize(rows, _MERGED_FORMULAS, stays.slicing.n_rows * len(medians)),
     ).rows()
 
 
@@ -176,10 +177,10 @@ def _summarize(recent: Stays, window: int, by: Sequence[str]) -> DataFrame:
 def nest_features(table: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
     """A compact form of the feature table: a struct per source column and one ``freq`` array."""
     features = set(feature_names(window))
-    structs = [
-        f"struct({', '.join(f'{quoted(f'{column}__{name}')} AS {name}' for name in names)}) AS {quoted(column)}"
-        for column, names in summaries(window).items()
-    ]
+    structs = []
+    for column, names in summaries(window).items():
+        fields = ", ".join(quoted(f"{column}__{name}") + f" AS {name}" for name in names)
+        structs.append(f"struct({fields}) AS {quoted(column)}")
     others = [quoted(name) for name in table.columns if name not in features]
     return table.selectExpr(*others, ANCHOR, "gender", *structs, f"{vector_of(RATES)} AS freq")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import aggregate_each, long_values, named
-from wardline.operators.quantiles import QUARTILES, aggregate_with_quantiles
+from wardline.operators.quantiles import QUARTILES, quartiles_of_columns
 from wardline.operators.ranking import rank_features
 from wardline.schema import LABEL
 
@@ -54,8 +54,7 @@ def describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         "lowest": "min(value)",
         "highest": "max(value)",
     }
-    values = long_values(rows, columns)
-    summary = aggregate_with_quantiles(values, ["feature"], statistics, {"value": QUARTILES}, rows.count())
+    summary = quartiles_of_columns(rows, columns, statistics)
     return summary.select("feature", "n", "mean", "std", "lowest", *QUARTILES, "highest")
 
 

@@ -20,14 +20,14 @@ Quantiles = Mapping[str, Mapping[str, float]]
 
 
 def aggregate_with_quantiles(
-    rows: DataFrame, by: Sequence[str], aggregates: Mapping[str, str], quantiles: Quantiles, most_rows: int
+    rows: DataFrame, by: Sequence[str], aggregates: Mapping[str, str], quantiles: Quantiles, n_values: int
 ) -> DataFrame:
     """Per group, the aggregates and the exact, linearly interpolated quantiles of non-null values.
 
-    Spark's own ``percentile`` holds all distinct values of a group in one task. It is used only if
-    ``most_rows``, the size of the largest group, allows that.
+    Spark's own ``percentile`` holds all distinct values of a task's groups in memory. It is used
+    only if ``n_values``, the most that a task could then be left with, allows that.
     """
-    if not quantiles or most_rows <= COUNTED_VALUES.of(rows.sparkSession):
+    if not quantiles or n_values <= COUNTED_VALUES.of(rows.sparkSession):
         return rows.groupBy(*by).agg(*named({**aggregates, **_percentiles(quantiles)}))
 
     values = long_values(rows.withColumn("_group", F.struct(*by)), list(quantiles), keep=["_group"])
@@ -37,6 +37,14 @@ def aggregate_with_quantiles(
     return summary.join(_from_value_counts(counts, quantiles), "_group", "left").drop("_group")
 
 
+def quartiles_of_columns(
+    rows: DataFrame, columns: Sequence[str], aggregates: Mapping[str, str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Per ``feature`` and value of ``by``, aggregates of its non-null ``value`` and its exact quartiles."""
+    values, n_values = long_values(rows, columns, keep=by), rows.count() * len(columns)
+    return aggregate_with_quantiles(values, ["feature", *by], aggregates, {"value": QUARTILES}, n_values)
+
+
 def _percentiles(quantiles: Quantiles) -> dict[str, str]:
     """One call per column, so that its quantiles share one buffer."""
     expressions = {}

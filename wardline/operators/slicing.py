@@ -29,12 +29,12 @@ _SAMPLES_PER_SLICE = 32
 class Slicing:
     """``is_long`` marks the rows of long stays and ``slice_no`` never falls along such a stay.
 
-    ``most_rows`` is an estimate of the length of the longest one.
+    ``n_rows`` is an estimate of their number.
     """
 
     is_long: Column
     slice_no: Column
-    most_rows: int
+    n_rows: int
 
 
 def find_slicing(rows: DataFrame, spec: PanelSpec) -> Slicing | None:
@@ -46,10 +46,11 @@ def find_slicing(rows: DataFrame, spec: PanelSpec) -> Slicing | None:
 
     is_long = F.col(spec.key).isin(list(lengths))
     places = rows.where(is_long).select(spec.key, *spec.order)
-    slice_rows = max(limit // _SLICES_PER_LIMIT, math.ceil(sum(lengths.values()) / MAX_SLICES))
+    n_rows = sum(lengths.values())
+    slice_rows = max(limit // _SLICES_PER_LIMIT, math.ceil(n_rows / MAX_SLICES))
     cuts = _cuts_as_json(places, spec, slice_rows)
     points = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(places.schema)))
-    return Slicing(is_long, _count_below(points, len(cuts), places.columns), max(lengths.values()))
+    return Slicing(is_long, _count_below(points, len(cuts), places.columns), n_rows)
 
 
 def _long_stays(keys: DataFrame, limit: int) -> dict[object, int]:

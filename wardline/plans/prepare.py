@@ -1,9 +1,7 @@
-"""Jobs that turn hourly rows or patient files into the tables that training starts from."""
+"""Jobs that turn hourly rows into the tables that training starts from."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,17 +12,8 @@ from wardline.operators.profile import column_means
 from wardline.operators.sampling import split_at_random
 from wardline.operators.sequences import INPUTS_WITH_GAPS, NETWORK_INPUTS, complete_inputs, hourly_inputs
 from wardline.operators.stays import Stays
-from wardline.schema import ANCHOR, DEFAULT_LOOKBACK, FILES, LABEL, OFFSET, PANEL
-from wardline.session import run_together
+from wardline.schema import DEFAULT_LOOKBACK, LABEL, PANEL
 from wardline.sources.exports import read_csv, write_csv
-from wardline.sources.patient_files import (
-    bad_lines,
-    file_verdicts,
-    good_records,
-    parse_files,
-    read_folder,
-    rejected_files,
-)
 from wardline.sources.stored import replace_table
 from wardline.sources.tables import small_table
 from wardline.sources.workspace import materialize
@@ -83,54 +72,3 @@ def split_and_store(hours: DataFrame, path: str, fraction: float = 0.8, seed: in
     split = materialize(split_at_random(patients, "id", fraction, seed))
     Stays.of(hours).join(split.select("id", "dataset")).rows().write.partitionBy("dataset").parquet(path)
     return split.select("id", "dataset", "n_rows")
-
-
-def quarantine(parsed: DataFrame, output: str) -> DataFrame:
-    """Set aside ``rejected_files`` and ``bad_lines``, and return the verdict on every file."""
-    verdicts = file_verdicts(parsed)
-    tables = {"rejected_files": rejected_files(verdicts), "bad_lines": bad_lines(parsed)}
-    writes = [partial(rows.write.parquet, f"{output}/{name}") for name, rows in tables.items()]
-    run_together(parsed.sparkSession, writes)
-    return verdicts
-
-
-def validate_files(files: DataFrame, output: str) -> DataFrame:
-    """Parse a delivery once and quarantine what can't be loaded. Only bad lines keep their text."""
-    findings = parse_files(files).selectExpr(
-        "file_path", "id", "rejection", "labelled", "line_no", "good", "if(good OR line_no = 1, NULL, line) AS line"
-    )
-    return quarantine(materialize(findings), output)
-
-
-def labelled_panel(parsed: DataFrame) -> Stays:
-    """The panel of every labelled file, each of which is one stay."""
-    return cut_and_align(Stays.bounded(good_records(parsed.where("labelled")), FILES))
-
-
-def prepare_from_files(
-    spark: SparkSession, folder: str, output: str, fraction: float = 0.8, seed: int = 0
-) -> DataFrame:
-    """Turn the subfolders ``train`` and ``test`` into CSV ``panels``, ``means`` and ``sequences``.
-
-    The train folder is split by whole files. Returns one row per file, with its dataset and the
-    number of rows that were written for it.
-    """
-    subfolder = "substring_index(file_path, '/', 1)"
-    files = read_folder(spark, folder).where(f"{subfolder} IN ('train', 'test')")
-    panel = labelled_panel(parse_files(files)).map(materialize)
-
-    sizes = {"panel_rows": "count(*)", "sequence_rows": f"count_if({OFFSET} >= {-DEFAULT_LOOKBACK})"}
-    stays = materialize(panel.aggregate(sizes, by=["id", LABEL, ANCHOR]))
-    held_out = stays.where(f"{subfolder} = 'test'").withColumn("dataset", F.lit("test"))
-    split = split_at_random(stays.where(f"{subfolder} = 'train'"), "file_path", fraction, seed)
-    stays = materialize(split.unionByName(held_out))
-
-    sets = stays.select("file_path", "dataset")
-    means = dict(write_training_means(panel, sets, f"{output}/means").select("feature", "mean").collect())
-    panel = panel.join(sets)
-    tables = {
-        "panels": panel.rows(*PANEL, "dataset"),
-        "sequences": complete_inputs(hourly_inputs(panel), means).rows(*NETWORK_INPUTS, LABEL, "id", "dataset"),
-    }
-    run_together(spark, [partial(write_csv, rows, f"{output}/{name}", ["dataset"]) for name, rows in tables.items()])
-    return stays.select("file_path", "id", "dataset", LABEL, ANCHOR, *sizes)

@@ -103,6 +103,6 @@ def rank_by_fitted_importance(
     training = TrainingRows.rebalance(patients.filled("train"), [patients.table.features], settings)
     fits = [partial(FittedModel.fit, training, replace(settings, kind=kind)) for kind in (BOOSTED, FOREST)]
     shares = {model.settings.kind: model.importances() for model in run_together(spark, fits)}
-    rows = [(kind, name, shares[kind].get(name, 0.0)) for kind in shares for name in patients.table.features]
+    rows = [(kind, name, share) for kind in shares for name, share in shares[kind].items()]
     table = small_table(spark, rows, "model_name string, feature string, importance double")
     return rank_features(table, "importance", "importance_rank", by=["model_name"])

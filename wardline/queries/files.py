@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.operators.panel import union_sources
-from wardline.plans.prepare import validate_files
+from wardline.plans.loading import validate_files
 from wardline.schema import RECORD
 from wardline.sources.patient_files import good_records, parse_files
 from wardline.sources.tables import read_hours, read_table

@@ -8,6 +8,7 @@ from wardline.models.tabular import LOGISTIC, FittedModel, TabularSettings
 from wardline.models.training_state import SequenceSettings
 from wardline.models.trees import BOOSTED, FOREST
 from wardline.operators.impute import NearestImputer
+from wardline.plans.loading import import_from_files
 from wardline.plans.recurrent import propose_settings, train_and_score, train_network, training_sequences, tune_network
 from wardline.plans.scoring import score_folder_with_features
 from wardline.plans.selection import forward_select
@@ -37,6 +38,14 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train(spark, data_dir, LOGISTIC)
 
 
+def train_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled patient file scored by a logistic model that is trained on the files alone."""
+    imported = new_folder(spark, "imported")
+    stays = import_from_files(spark, table_path(data_dir, "patient_files"), imported)
+    scores = _train(spark, imported, LOGISTIC).join(stays.drop("dataset"), "id")
+    return scores.selectExpr("file_path", "patient_id AS id", "dataset", "label", "probability", "predicted")
+
+
 def score_files_with_new_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient files scored by a logistic model that is trained, saved with its imputer and loaded again."""
     output = new_folder(spark, LOGISTIC)

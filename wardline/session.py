@@ -16,8 +16,6 @@ _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # One job over these wide tables generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Stays reach their aggregates sorted by the windows before, and needn't be sorted again.
-    "spark.sql.execution.replaceHashWithSortAgg": "true",
 }
 
 

@@ -28,8 +28,8 @@ GROUP_ROWS = Limit("spark.wardline.groupRows", 65_536)
 # The number of steps in which the sequence of a longer stay is handed to a network.
 CHUNK_STEPS = Limit("spark.wardline.chunkSteps", 2_048)
 
-# The most values of one group whose exact median or quartiles are found in a single task.
-COUNTED_VALUES = Limit("spark.wardline.countedValues", 250_000)
+# The most values, over all groups, whose exact medians or quartiles are found in a task's memory.
+COUNTED_VALUES = Limit("spark.wardline.countedValues", 10_000_000)
 
 # The most donor values (rows times features, 8 bytes each) that a neighbour search broadcasts.
 BROADCAST_VALUES = Limit("spark.wardline.broadcastValues", 8_000_000)

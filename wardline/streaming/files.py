@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardline.models.trees import SavedTrees
-from wardline.plans.prepare import labelled_panel, quarantine
+from wardline.plans.loading import labelled_panel, quarantine
 from wardline.plans.scoring import file_features
 from wardline.sources.patient_files import parse_files
 from wardline.sources.stored import Commits
