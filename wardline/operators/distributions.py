@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wardline.functions.columns import double, long_values, named
 from wardline.operators.quantiles import QUARTILES, quartiles_of_columns
 from wardline.schema import LABEL
-from wardline.settings import shuffle_partitions
+from wardline.settings import task_count
 from wardline.sources.workspace import materialize
 
 _GROUP = ["feature", LABEL]
@@ -26,6 +26,8 @@ _TOLERANCE = double(1e-9)
 # This many bandwidths away, a normal kernel has fallen to 1e-31 of its peak.
 _KERNEL_REACH = 12
 
+_VALUES_PER_TASK = (5_000, 5_000_000)
+
 
 def class_histograms(rows: DataFrame, columns: Sequence[str], most_bins: int = 50) -> DataFrame:
     """Equal-width bins by the Freedman-Diaconis rule, empty ones included."""
@@ -92,7 +94,7 @@ def class_densities(
         .groupBy(*_GROUP, F.expr(bin_no).alias("bin_no"))
         .agg(F.count("*").alias("weight"), F.avg("value").alias("centre"))
         # Few bytes but much work: left alone, Spark would give all centres to a few tasks.
-        .repartition(shuffle_partitions(rows.sparkSession))
+        .repartition(task_count(rows.sparkSession, rows.count() * len(columns), *_VALUES_PER_TASK))
     )
     first = f"int(greatest(0, floor((centre - {_KERNEL_REACH} * h - start) / step)))"
     last = f"int(least({points - 1}, ceil((centre + {_KERNEL_REACH} * h - start) / step)))"

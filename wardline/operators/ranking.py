@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.draws import uniform
-from wardline.settings import shuffle_partitions
+from wardline.settings import task_count
 from wardline.sources.workspace import materialize
 
-_RANDOM_BUCKETS = 16_384
+_BUCKETS = 16_384
+_ROWS_PER_RANGE = (1_000, 20_000_000)
 
 
 def number_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``position``, from 0, in the given order, and ``group_size``, the number of rows."""
-    ranges = shuffle_partitions(rows.sparkSession)
+    ranges = min(_BUCKETS, task_count(rows.sparkSession, rows.count(), *_ROWS_PER_RANGE))
     # Range boundaries are sampled, so the bucket numbers are stored before they are used twice.
     bucketed = materialize(rows.repartitionByRange(ranges, *order).withColumn("_bucket", F.spark_partition_id()))
     return _number_by_bucket(bucketed, order, within=())
@@ -29,14 +30,14 @@ def number_at_random(rows: DataFrame, key: str, seed: int, purpose: str, within:
     ``group_size`` counts the rows with that value.
     """
     drawn = rows.withColumn("_draw", uniform(seed, purpose, key))
-    bucketed = drawn.withColumn("_bucket", F.floor(F.col("_draw") * _RANDOM_BUCKETS))
+    bucketed = drawn.withColumn("_bucket", F.floor(F.col("_draw") * _BUCKETS))
     return _number_by_bucket(bucketed, ["_draw", key], within).drop("_draw")
 
 
 def _number_by_bucket(rows: DataFrame, order: Sequence[str], within: Sequence[str]) -> DataFrame:
     """Number rows inside ordered buckets and add the sizes of the buckets before them.
 
-    The number of buckets doesn't depend on the data, which bounds the broadcast table of sizes.
+    There are at most ``_BUCKETS`` per group, which bounds the broadcast table of sizes.
     """
     bucket = [*within, "_bucket"]
     group = Window.partitionBy(*within)
