@@ -1,5 +1,7 @@
 """CSV exports and stored tables."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
@@ -9,7 +11,7 @@ from wardline.plans.prepare import store_in_order
 from wardline.queries.inputs import load_stays
 from wardline.sources.exports import read_csv, write_csv
 from wardline.sources.stored import Commits, KeyedTable, read_replaced, replace_table
-from wardline.sources.workspace import new_folder
+from wardline.sources.workspace import materialize, new_folder
 
 
 def test_csv_keeps_nulls_large_ids_and_every_bit(spark, tmp_path):
@@ -68,3 +70,11 @@ def test_stored_stays_are_ordered_within_each_file(spark, awkward_dir, tmp_path,
 def test_work_folders_lie_in_the_shared_folder(spark):
     first, second = new_folder(spark, "job"), new_folder(spark, "job")
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_materialized_rows_live_in_the_shared_folder_and_not_on_executors(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("rdd-*"))
+    rows = materialize(spark.range(100).select(F.rand()))
+    assert len(set(shared.rglob("rdd-*")) - before) == 1
+    assert "ReliableCheckpointRDD" in rows.rdd.toDebugString().decode()

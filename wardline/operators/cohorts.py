@@ -35,6 +35,11 @@ def assigned_to(sets: DataFrame, *datasets: str) -> DataFrame:
     return sets.where(F.col("dataset").isin(*datasets))
 
 
+def with_dataset(stays: Stays, sets: DataFrame, only: Sequence[str] | None = None) -> Stays:
+    """Add each stay's ``dataset``, null if it has none, or keep ``only`` the stays of some datasets."""
+    return stays.join(sets, "left") if only is None else stays.join(assigned_to(sets, *only))
+
+
 def without_listed(patients: DataFrame, entries: DataFrame) -> DataFrame:
     """The patients that no list entry names. Null and repeated entries are harmless."""
     return patients.join(entries.select("id").dropna().distinct(), "id", "left_anti")

@@ -121,15 +121,13 @@ def stay_features(
     rows from ``lookback`` hours before the anchor that have a gender, and a stay without such rows
     gets no features.
     """
-    hourly = with_rolling_counts(_with_lab_totals(_narrow_panel(stays)), WINDOW_LABS, window)
-    return _summarize(last_hours(hourly, lookback), window, keep)
+    return _summarize(_recent_rows(stays, window, lookback), window, keep)
 
 
 def features_for_lookbacks(stays: Stays, lookbacks: Sequence[int], window: int = DEFAULT_WINDOW) -> DataFrame:
     """The feature table once for each ``lookback``, from a single shuffle of the rows."""
-    hourly = with_rolling_counts(_with_lab_totals(_narrow_panel(stays)), WINDOW_LABS, window)
-    recent = _once_for_each(hourly, "lookback", lookbacks).where(f"{OFFSET} >= -lookback")
-    return _summarize(recent, window, ["lookback"])
+    recent = _once_for_each(_recent_rows(stays, window, max(lookbacks)), "lookback", lookbacks)
+    return _summarize(recent.where(f"{OFFSET} >= -lookback"), window, ["lookback"])
 
 
 def features_ahead_of_anchor(
@@ -150,6 +148,12 @@ def _narrow_panel(stays: Stays) -> Stays:
     return cut_and_align(stays.with_columns({"_readings": vector_of(_READINGS), **_FLAGS}).drop(*_READINGS))
 
 
+def _recent_rows(stays: Stays, window: int, lookback: int) -> Stays:
+    """The lookback with its lab counts. Earlier rows are only counted, so they travel without readings."""
+    panel = _narrow_panel(stays).with_columns({"_readings": f"if({OFFSET} >= {-lookback}, _readings, NULL)"})
+    return last_hours(with_rolling_counts(_with_lab_totals(panel), WINDOW_LABS, window), lookback)
+
+
 def _once_for_each(stays: Stays, name: str, values: Sequence[int]) -> Stays:
     listed = ", ".join(str(int(value)) for value in dict.fromkeys(values))
     return stays.with_columns({name: f"explode(array({listed}))"})

@@ -110,9 +110,10 @@ class Stays:
     def with_totals(self, folds: Folds, by: Sequence[str] = ()) -> Stays:
         """Give every row aggregates over its whole stay, apart for the few values of ``by``."""
         groups, calls = [self.spec.key, *by], _calls(folds)
+        # Every row has a match; a left join lets Spark drop it wherever the totals aren't used.
         return self.map(
             lambda rows: self._windowed(rows, calls, "UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING", by),
-            lambda rows: rows.join(F.broadcast(rows.groupBy(*groups).agg(*named(calls))), groups),
+            lambda rows: rows.join(F.broadcast(rows.groupBy(*groups).agg(*named(calls))), groups, "left"),
         )
 
     def with_running(self, folds: Folds) -> Stays:

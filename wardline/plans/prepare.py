@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.operators.cohorts import DATASET_OR_NONE, assigned_to
+from wardline.operators.cohorts import DATASET_OR_NONE, assigned_to, with_dataset
 from wardline.operators.impute import Means, fit_means
 from wardline.operators.panel import cut_and_align, number_steps
 from wardline.operators.profile import column_means
@@ -20,15 +22,19 @@ from wardline.sources.workspace import materialize
 
 
 def network_inputs(
-    hours: DataFrame, sets: DataFrame, means: Means | None = None, lookback: int = DEFAULT_LOOKBACK
+    hours: DataFrame,
+    sets: DataFrame,
+    means: Means | None = None,
+    lookback: int = DEFAULT_LOOKBACK,
+    datasets: Sequence[str] | None = None,
 ) -> Stays:
-    """Every patient's last hours as the 35 network inputs, with their ``dataset``.
+    """The last hours as the 35 network inputs, with ``dataset``, of all patients or those in ``datasets``.
 
     Gaps are filled with ``means``, by default those of the training patients.
     """
     means = fit_means(hours, sets, INPUTS_WITH_GAPS) if means is None else means
-    hourly = hourly_inputs(cut_and_align(Stays.of(hours)), lookback)
-    return complete_inputs(hourly, means).join(sets, "left")
+    panel = cut_and_align(with_dataset(Stays.of(hours), sets, datasets))
+    return complete_inputs(hourly_inputs(panel, lookback), means)
 
 
 def write_sequence_tables(
@@ -56,7 +62,7 @@ def means_table(spark: SparkSession, means: Means) -> DataFrame:
 
 def export_panel(panel: Stays, sets: DataFrame, columns: list[str], path: str) -> DataFrame:
     """Write the panel as one CSV folder per dataset, and return it as it is read back."""
-    table = panel.join(sets, "left").with_columns({"dataset": DATASET_OR_NONE}).rows(*columns, "dataset")
+    table = with_dataset(panel, sets).with_columns({"dataset": DATASET_OR_NONE}).rows(*columns, "dataset")
     write_csv(table, path, ["dataset"])
     return read_csv(table.sparkSession, path, table.schema)
 

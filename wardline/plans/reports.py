@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from wardline.functions.clinical import rate_bin
 from wardline.functions.columns import quoted, select_features, with_columns
 from wardline.operators.activity import count_name, observation_counts, with_rolling_counts
-from wardline.operators.cohorts import assigned_to
 from wardline.operators.comparison import compare_means, correlation_matrix, label_correlations, mean_trajectories
 from wardline.operators.distributions import class_densities, class_histograms
 from wardline.operators.features import FEATURES, RATES, stay_features, stay_maxima
@@ -106,7 +105,7 @@ class TemporalReport:
     @classmethod
     def of(cls, hours: DataFrame, sets: DataFrame) -> TemporalReport:
         """The report on the training and validation patients together."""
-        inputs = network_inputs(hours, sets).map(lambda rows: assigned_to(rows, "train", "val"))
+        inputs = network_inputs(hours, sets, datasets=["train", "val"])
         return cls(inputs.rows("id", LABEL, *NETWORK_INPUTS))
 
     def class_trajectories(self) -> DataFrame:
