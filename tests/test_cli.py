@@ -1,11 +1,17 @@
 """Whole jobs through the command line: train, save, and score a folder of made-up patient files."""
 
+from collections import Counter
+
 import pytest
 
-from tests.comparing import read_csv_folder
+from tests.comparing import assert_same_rows, read_csv_folder
 from tests.made_up import awkward_files, write_files
 from wardline.cli import main
+from wardline.models.trees import SavedTrees
+from wardline.queries.inputs import tree_tables
 from wardline.sources.stored import read_replaced
+from wardline.streaming.files import newest_predictions, read_ingested
+from wardline.streaming.hours import ONSET_STATE
 
 # One prediction per file with a good line. Two files belong to patient 1.
 SCORED_IDS = [1, *range(1, 16), 20, 21, 23, 24]
@@ -51,3 +57,26 @@ def test_a_report_can_be_run_again(spark, awkward_dir, tmp_path, capsys):
 def test_a_query_can_be_written(spark, awkward_dir, tmp_path):
     main(["query", awkward_dir, "category_counts", f"--output={tmp_path}/counts"])
     assert spark.read.parquet(f"{tmp_path}/counts").count() == 4
+
+
+def test_import_files_then_follow_them_as_a_feed(spark, folder, tmp_path):
+    main(["import-files", folder, f"{tmp_path}/data"])
+    main(["follow", f"{tmp_path}/data/icu_hours.parquet", f"{tmp_path}/onsets", "--table=onset-state"])
+    imported = spark.read.parquet(f"{tmp_path}/data/patient_sets.parquet")
+    septic = ONSET_STATE.read(spark, f"{tmp_path}/onsets").where("label = 1").join(imported, "id")
+    assert sorted(row.patient_id for row in septic.collect()) == [4, 8, 12, 20, 21]
+
+
+def test_ingesting_and_validating_set_aside_the_same_lines(spark, folder, tmp_path):
+    main(["validate", folder, f"{tmp_path}/checked"])
+    main(["ingest", folder, f"{tmp_path}/loaded"])
+    set_aside = spark.read.parquet(f"{tmp_path}/checked/bad_lines")
+    damaged = ["3.5||70|1", "4||fast|1", "5||1e999|1", "2|2", "3|", "|0", "4|1|"]
+    assert sorted(row.line for row in set_aside.collect()) == sorted(damaged)
+    assert_same_rows(read_ingested(spark, f"{tmp_path}/loaded", "bad_lines"), set_aside)
+
+
+def test_arriving_files_are_scored(spark, awkward_dir, folder, tmp_path):
+    main(["score-arrivals", awkward_dir, folder, str(tmp_path)])
+    table = newest_predictions(SavedTrees.load(*tree_tables(spark, awkward_dir))).read(spark, str(tmp_path))
+    assert dict(table.select("id", "n_files").collect()) == Counter(SCORED_IDS)
