@@ -90,15 +90,13 @@ def _repeated_fragments(texts: DataFrame, min_bytes: int) -> DataFrame:
 
 def _spread_common_anchors(fragments: DataFrame, min_bytes: int) -> DataFrame:
     """Split the fragments of an anchor that is too common for a task, and route each suffix by all its first bytes."""
-    counts = fragments.where(F.col("text").isNotNull()).groupBy("anchor").count()
-    common = store(counts.where(F.col("count") > GROUP_ROWS.of(fragments.sparkSession)))
+    unsettled = fragments.where(F.col("text").isNotNull())
+    common = store(unsettled.groupBy("anchor").count().where(F.col("count") > GROUP_ROWS.of(fragments.sparkSession)))
     if common.isEmpty():
         return fragments
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(batch["text"].is_null())
-            batch = batch.filter(batch["text"].is_valid())
             data, bounds = flat_bytes(batch["text"])
             counts = np.diff(bounds) - min_bytes + 1
             rows, offsets = run_numbers(counts), ranges(0, counts)
@@ -106,8 +104,9 @@ def _spread_common_anchors(fragments: DataFrame, min_bytes: int) -> DataFrame:
             sizes = np.full(len(rows), min_bytes)
             yield _fragment_rows(anchors, doc_ids, starts + offsets, sizes, data[ranges(bounds[rows] + offsets, sizes)])
 
-    pieces = fragments.join(common, "anchor", "left_semi").mapInArrow(split, _FRAGMENTS)
-    return store(fragments.join(common, "anchor", "left_anti").union(pieces.withColumn("anchor", F.xxhash64("text"))))
+    pieces = store(unsettled.join(common, "anchor", "left_semi").mapInArrow(split, _FRAGMENTS))
+    others = fragments.where(F.isnull("text")).union(unsettled.join(common, "anchor", "left_anti"))
+    return others.union(pieces.withColumn("anchor", F.xxhash64("text")))
 
 
 def _anchor_choices(min_bytes: int) -> int:
