@@ -5,7 +5,8 @@ their first ``min_bytes`` matter, and those share their *anchor*: the least hash
 strings within these bytes. Neighbouring suffixes mostly have the same anchor, and travel together
 as one *fragment* of text. So the work is:
 
-1. Find the anchors that occur more than once. The others can't be part of a repeat.
+1. Find the anchors that occur more than once. The others can't be part of a repeat. Whole copies of
+   an earlier text are set aside first: they are one previous factor, and offer no new match.
 2. Deal the fragments of those anchors out, and sort their suffixes anchor by anchor.
 3. Remove each suffix's longest previous factor, if it is long enough.
 
@@ -62,16 +63,28 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     if min_bytes < 16:
         raise ValueError("min_bytes must be at least 16")
     texts = text_bytes(docs)
-    wanted = texts.join(store(_repeated_fragments(texts, min_bytes)), "doc_id")
+    whole = store(texts.select("doc_id", F.length("text").alias("stop"), F.unhex(F.sha2("text", 256)).alias("digest")))
+    copies, n_bytes = _later_copies(whole.where(F.col("stop") >= min_bytes)), whole.agg(F.sum("stop")).first()[0] or 0
+
+    repeated = _repeated_fragments(texts.join(copies, "doc_id", "left_anti"), n_bytes, min_bytes)
+    wanted = texts.join(store(repeated), "doc_id")
     fragments = store(wanted.mapInArrow(lambda batches: _cut_fragments(batches, min_bytes), _FRAGMENTS))
     fragments = _spread_common_anchors(fragments, min_bytes)
 
     unsettled = fragments.where(F.col("text").isNotNull())
     matched = map_groups(unsettled, "anchor", lambda batch: _matched_spans(batch, min_bytes), _SPANS, 2_048)
-    return cut_spans(texts, matched.union(fragments.where(F.isnull("text")).select("doc_id", "start", "stop")))
+    settled = fragments.where(F.isnull("text")).select("doc_id", "start", "stop")
+    return cut_spans(texts, matched.union(settled).union(copies))
+
+
+def _later_copies(whole: DataFrame) -> DataFrame:
+    firsts = whole.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    # Storing the counts lets adaptive execution split the join of a huge group.
+    later = whole.join(store(firsts.where("copies > 1")), "digest").where("doc_id > first")
+    return store(later.select("doc_id", F.lit(0).alias("start"), "stop"))
 
 
-def _repeated_fragments(texts: DataFrame, min_bytes: int) -> DataFrame:
+def _repeated_fragments(texts: DataFrame, n_bytes: int, min_bytes: int) -> DataFrame:
     """For each document, the numbers of its fragments whose anchor may occur elsewhere."""
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
@@ -82,7 +95,6 @@ def _repeated_fragments(texts: DataFrame, min_bytes: int) -> DataFrame:
     def listed(doc_ids: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch({"doc_id": doc_ids, "number": numbers})
 
-    n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     n_fragments = 2 * n_bytes // (_anchor_choices(min_bytes) + 1)
     repeated = repeated_keys(texts, entries, n_fragments, listed, "doc_id long, number int")
     return repeated.groupBy("doc_id").agg(F.sort_array(F.collect_list("number")).alias("numbers"))
