@@ -27,13 +27,13 @@ def repeated_keys(
     report: Callable[[np.ndarray, np.ndarray], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
-    """Call ``report(owners, places)`` with the entries whose key occurs more than once, some at a time.
+    """Call ``report(owners, places)`` with the entries whose key has several owners, some at a time.
 
     ``entries`` turns a task's rows into arrays of well-mixed 64-bit keys, their owners and their
     places in those; ``n_keys`` estimates their number. They are shuffled as arrays, a row per bucket.
-    A bucket keeps 31 bits of a key, so about one single key in 10,000 is reported too, and no
-    repeated one is missed. Copies within a batch are settled at once and spread over all buckets,
-    so a very common key overloads none.
+    A bucket keeps 31 bits of a key, so about one other key in 10,000 is reported too, and none is
+    missed. A key with several owners within a batch is settled at once, and all but one of its
+    entries are spread over the buckets, so a very common key overloads none.
     """
     n_buckets = 1 + n_keys // BUCKET_KEYS.of(rows.sparkSession)
 
@@ -42,23 +42,25 @@ def repeated_keys(
 
     def search(bucket: pa.RecordBatch) -> pa.RecordBatch:
         keys, owners, places = (flat_values(bucket[name])[0] for name in ("keys", "owners", "places"))
-        repeated = _repeats(keys >> 1)[0] | (keys & 1 == 1)
+        repeated = _repeats(keys >> 1, owners)[0] | (keys & 1 == 1)
         return report(owners[repeated], places[repeated])
 
     return map_groups(rows.mapInArrow(deal, _PACKED), "bucket", search, schema, batch_rows=1)
 
 
-def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mark all copies of a key that has several, and all of them but one."""
+def _repeats(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mark all entries of a key that has several owners, and all of them but one."""
     order = np.argsort(keys)
-    again = ~starts_run(keys[order])
+    first = starts_run(keys[order])
+    runs, has_several = np.cumsum(first) - 1, np.zeros(len(keys), bool)
+    has_several[runs[starts_run(owners[order]) & ~first]] = True
     repeated, surplus = np.empty((2, len(keys)), bool)
-    repeated[order], surplus[order] = again | np.roll(again, -1), again
+    repeated[order], surplus[order] = has_several[runs], has_several[runs] & ~first
     return repeated, surplus
 
 
 def _pack(keys: np.ndarray, owners: np.ndarray, places: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    repeated, surplus = _repeats(keys)
+    repeated, surplus = _repeats(keys, owners)
     buckets = np.where(surplus, np.arange(len(keys)), (keys >> 32).astype(np.int64)) % n_buckets
     # The lowest bit says that the key is already known to repeat.
     marked = (keys.astype(np.int32) & -2) | repeated
