@@ -53,7 +53,14 @@ def test_the_greatest_text_stands_for_an_id(spark):
 
 @pytest.mark.parametrize(
     "operator",
-    [apply_quality_rules, mark_near_copies, remove_repeated_paragraphs, remove_repeated_strings, _stored_tokens, plan_mix],
+    [
+        apply_quality_rules,
+        mark_near_copies,
+        remove_repeated_paragraphs,
+        remove_repeated_strings,
+        _stored_tokens,
+        plan_mix,
+    ],
 )
 def test_operators_by_id(spark, operator):
     tidy = operator(spark.createDataFrame(_ONE_EACH, _SCHEMA).coalesce(1))

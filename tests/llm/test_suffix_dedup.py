@@ -74,4 +74,5 @@ def test_previous_factors_are_the_longest(fragments):
 
     found = longest_previous_factors(data, np.array(list(map(len, texts))), np.array(positions), 3)
 
-    assert found.tolist() == [longest(text[at:], position) for text, position in fragments for at in range(len(text) - 2)]
+    expected = [longest(text[at:], position) for text, position in fragments for at in range(len(text) - 2)]
+    assert found.tolist() == expected

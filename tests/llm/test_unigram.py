@@ -106,4 +106,4 @@ def test_the_trie_finds_every_occurrence(strings, data):
     matches = DoubleArray.of(entries).matches(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
 
     found = sorted(pair for starts, values in matches for pair in zip(starts, values))
-    assert found == [(at, entries[string]) for at in range(len(data)) for string in entries if data.startswith(string, at)]
+    assert found == [(at, entries[one]) for at in range(len(data)) for one in entries if data.startswith(one, at)]

@@ -30,7 +30,8 @@ def mark_exact_copies(docs: DataFrame) -> DataFrame:
     single = digests.where(~suspected).withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
 
     # A large group is spread over salts. Only its totals per salt meet in one task.
-    salted = digests.where(suspected).withColumn("salt", F.pmod(F.hash("doc_id"), shuffle_partitions(docs.sparkSession)))
+    salt = F.pmod(F.hash("doc_id"), shuffle_partitions(docs.sparkSession))
+    salted = digests.where(suspected).withColumn("salt", salt)
     group = Window.partitionBy("digest")
     totals = (
         salted.groupBy("digest", "salt")

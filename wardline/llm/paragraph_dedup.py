@@ -79,7 +79,7 @@ def remove_repeated_paragraphs(
     found = texts.mapInArrow(lambda batches: map(members_of, small_batches(batches)), _MEMBERS)
     members = store(found.withColumn("item", F.monotonically_increasing_id()))
     places = members.select("item", "doc_id", "start", "stop")
-    classes = similarity_classes(members, _colliding, lambda items: _texts_at(places.join(items, "item"), texts), similarity)
+    classes = similarity_classes(members, _colliding, lambda items: _texts_of(items, places, texts), similarity)
     cut = cut_spans(texts, _later_members(places, classes))
     return cut.withColumn("clean_text", F.col("kept").cast("string")).drop("kept")
 
@@ -132,9 +132,9 @@ def _colliding(members: DataFrame) -> DataFrame:
     return entries.join(store(buckets.where("size > 1")), "band").select("group", "item")
 
 
-def _texts_at(places: DataFrame, texts: DataFrame) -> DataFrame:
+def _texts_of(items: DataFrame, places: DataFrame, texts: DataFrame) -> DataFrame:
     text = F.substring("text", F.col("start") + 1, F.col("stop") - F.col("start"))
-    return texts.join(store(places), "doc_id").select("item", text.cast("string").alias("text"))
+    return texts.join(store(places.join(items, "item")), "doc_id").select("item", text.cast("string").alias("text"))
 
 
 def _later_members(places: DataFrame, classes: DataFrame) -> DataFrame:

@@ -112,8 +112,8 @@ def _repeated_words(words: Column) -> Column:
 def _repeated(entries: Column, key: Callable[[Column], Column]) -> Column:
     """The entries that share their key with another. The key must lead their sort order."""
 
-    def beside_their_like(ordered: Column) -> Column:
-        return F.filter(ordered, lambda one, at: key(one).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))))
+    def beside_their_like(ranked: Column) -> Column:
+        return F.filter(ranked, lambda one, at: key(one).isin(key(F.get(ranked, at - 1)), key(F.get(ranked, at + 1))))
 
     return bind(F.sort_array(entries), beside_their_like)
 

@@ -107,7 +107,8 @@ def write_token_store(
         batches = small_batches(batches, _BATCH_BYTES)
         if (first := next(batches, None)) is not None:
             shard = first["task"][0].as_py() << 32 | secrets.randbits(32)
-            yield from _write_shard(path, shard, chain([first], batches), TextEncoder(definition.value), end_id, id_type)
+            encoder = TextEncoder(definition.value)
+            yield from _write_shard(path, shard, chain([first], batches), encoder, end_id, id_type)
 
     texts = text_bytes(docs)
     n_documents = texts.count()
@@ -120,7 +121,7 @@ def write_token_store(
     # Shard numbers rise with the ids. This window sees one row per shard.
     before = F.sum("size").over(Window.orderBy("shard")) - F.col("size")
     sizes = contents.groupBy("shard").agg(F.sum("n_tokens").alias("size")).select("shard", before.alias("before"))
-    slots = contents.join(sizes, "shard").withColumns({"start": F.col("before") + F.col("offset"), "part": _part(parts)})
+    slots = contents.join(sizes, "shard").withColumns({"start": F.expr("before + offset"), "part": _part(parts)})
     files = slots.groupBy("part").applyInArrow(lambda rows: _write_index(path, rows), "part long, file string")
     layout = {"parts": F.lit(parts), "shards": F.lit(shards), "id_type": F.lit(id_type.str)}
     store(files.withColumns(layout), f"{path}/manifest")

@@ -127,7 +127,8 @@ class UnigramModel:
 
     def _best_paths(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         sizes = np.diff(flat_bytes(self.pieces)[1])
-        ids = np.concatenate([self._viterbi(*flat_bytes(words[rows]), sizes) for rows in by_size(words, _LATTICE_BYTES)])
+        lattices = (flat_bytes(words[rows]) for rows in by_size(words, _LATTICE_BYTES))
+        ids = np.concatenate([self._viterbi(data, bounds, sizes) for data, bounds in lattices])
         return ids, np.searchsorted(bounds_of(sizes[ids]), flat_bytes(words)[1])
 
     def _viterbi(self, data: np.ndarray, bounds: np.ndarray, sizes: np.ndarray) -> np.ndarray:
