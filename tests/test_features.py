@@ -9,9 +9,10 @@ from wardline.functions.clinical import WARD_INDICATORS, rate_bin
 from wardline.functions.columns import select_features
 from wardline.operators.features import FEATURES, feature_names, join_blocks, risk_scores, stay_features
 from wardline.operators.panel import cut_and_align
-from wardline.operators.sequences import hourly_inputs
+from wardline.operators.sequences import InputChoice, hourly_inputs
 from wardline.operators.stays import Stays
 from wardline.queries.features import patient_features, rolling_lab_counts, summed_risk_score
+from wardline.schema import LABS, WINDOW_LABS
 
 COLUMNS = ("id", "iculos", "hr", "sbp", "resp", "lactate", "sepsislabel")
 ROWS = [
@@ -77,7 +78,8 @@ def test_risk_score_adds_the_worst_hour_and_the_medians(stays):
 @pytest.mark.parametrize("window", [None, 3])
 @pytest.mark.parametrize("rates", [False, True])
 def test_hourly_inputs_take_every_combination_of_options(stays, window, rates):
-    columns = hourly_inputs(cut_and_align(stays), window=window, rates=rates).rows().columns
+    choice = InputChoice(counted=WINDOW_LABS if window else (), rated=LABS if rates else (), window=window)
+    columns = hourly_inputs(cut_and_align(stays), choice).rows().columns
     assert ("3w_sum_ph" in columns, "freq_ph" in columns) == (window is not None, rates)
 
 

@@ -10,7 +10,7 @@ from wardline.functions.ridge import predict_by_ridge
 from wardline.operators.impute import NearestImputer, fill_empty_columns, fill_with_means, fit_means
 from wardline.operators.iterative import fill_iteratively
 from wardline.operators.panel import cut_and_align
-from wardline.operators.sequences import INPUTS_WITH_GAPS, hourly_inputs, regressed_inputs
+from wardline.operators.sequences import INPUTS_WITH_GAPS, InputChoice, filled_inputs
 from wardline.operators.stays import Stays
 from wardline.operators.vectors import FeatureVectors
 from wardline.queries.imputation import impute_iterative_per_patient
@@ -105,6 +105,6 @@ def test_regression_beats_the_training_mean_on_hidden_values(spark, data_root):
     means = fit_means(hours, sets, INPUTS_WITH_GAPS)
     is_hidden = F.pmod(F.xxhash64("row_id"), 10) == 0
     masked = hours.withColumns({"truth": F.when(is_hidden, F.col("hr")), "hr": F.when(~is_hidden, F.col("hr"))})
-    filled = regressed_inputs(hourly_inputs(cut_and_align(Stays.of(masked))), means, keep=["truth"])
+    filled = filled_inputs(cut_and_align(Stays.of(masked)), means, InputChoice(filling="regression"), keep=["truth"])
     hidden = filled.select("hr", "truth").dropna().toPandas()
     assert ((hidden.hr - hidden.truth) ** 2).mean() < ((means["hr"] - hidden.truth) ** 2).mean() / 2

@@ -7,10 +7,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from wardline.functions.arrays import to_lists
+from wardline.functions.arrays import to_lists, to_matrix
 from wardline.functions.nearest import DonorBlock, open_radius
+from wardline.operators.features import FEATURES
 from wardline.operators.neighbours import NeighbourSearch, nearest_peers
 from wardline.operators.vectors import FeatureVectors
+from wardline.plans.tabular import Patients
+from wardline.queries.imputation import approx_nearest_imputation
+from wardline.queries.inputs import hours_and_sets
+from wardline.queries.sampling import approx_minority_neighbours, minority_neighbours
 
 
 def brute_force(queries: np.ndarray, donors: np.ndarray, k: int, per_gap: bool) -> dict[tuple[int, int], list[int]]:
@@ -28,7 +33,7 @@ def brute_force(queries: np.ndarray, donors: np.ndarray, k: int, per_gap: bool)
 
 def search_in_one_block(queries: np.ndarray, donors: np.ndarray, k: int, per_gap: bool) -> dict:
     block = DonorBlock(np.arange(len(donors)), donors, k, per_gap)
-    matches = block.search(queries, open_radius(queries, per_gap))
+    matches = block.search(queries, open_radius(queries, np.ones(queries.shape[1], bool) if per_gap else None))
     found = np.isfinite(matches.distances)
     return {at: block.ids[matches.rows[at][found[at]]].tolist() for at in zip(*np.nonzero(found[:, :, 0]))}
 
@@ -100,3 +105,30 @@ def test_approximate_search_reaches_its_recall(spark, request, n_donors, limits)
     exact = brute_force(queries, donors, 5, per_gap=False)
     assert all(len(set(found[at])) == 5 for at in exact)
     assert 0.9 <= np.mean([len(set(found[at]) & set(exact[at])) / 5 for at in exact]) < 1
+
+
+def test_only_wanted_gaps_are_searched_but_all_features_count(spark, any_limits):
+    queries, donors = awkward_points(60, 4), awkward_points(400, 5)
+    search = NeighbourSearch(as_vectors(spark, donors), 3, per_gap=True)
+    found = donors_by_slot(search.find(as_vectors(spark, queries), "id", wanted=["x2", "x4"]))
+    assert found == {at: ids for at, ids in brute_force(queries, donors, 3, per_gap=True).items() if at[1] in (2, 4)}
+
+
+def test_approximate_fills_reach_their_recall_per_gap(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    patients = Patients.of(*hours_and_sets(spark, data_dir)).table.rows.orderBy("id").toArrow()
+    ids, points = patients["id"].to_numpy(), to_matrix(patients["vector"], len(FEATURES))
+    is_donor, asked = patients["dataset"].to_numpy() == "train", np.arange(0, len(ids), 20)
+    exact = brute_force(points[asked], points[is_donor], 3, per_gap=True)
+
+    fills = approx_nearest_imputation(spark, data_dir).toPandas().set_index(["id", "feature"]).donor_ids
+    assert len(fills) == np.isnan(points).sum()
+    hits = [np.isin(fills[ids[asked[row]], FEATURES[slot]], ids[is_donor][best]) for (row, slot), best in exact.items()]
+    assert np.mean(hits) >= 0.9
+
+
+def test_approximate_minority_neighbours_reach_their_recall(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    exact, found = (query(spark, data_dir).toPandas() for query in (minority_neighbours, approx_minority_neighbours))
+    assert len(found) == len(exact) and not found.duplicated(["id", "neighbour_id"]).any()
+    assert (found.distance <= found.id.map(exact.groupby("id").distance.max()) + 1e-9).mean() >= 0.9

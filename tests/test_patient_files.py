@@ -66,6 +66,17 @@ def test_a_folder_may_mix_loose_files_and_bundles(spark, tmp_path):
     assert_same_rows(records, good_records(parse_files(files_frame(spark, bodies))))
 
 
+def test_empty_files_and_hidden_names_get_a_verdict_but_bookkeeping_does_not(spark, tmp_path):
+    body = "ICULOS\n1"
+    statuses = {"patient_1.psv": "ok", "patient_2.psv": "bad_header", "_3.psv": "ok", ".p_4.psv": "ok", "a/b/_5": "ok"}
+    write_files(tmp_path, {path: body if status == "ok" else "" for path, status in statuses.items()})
+    write_files(tmp_path, {"_SUCCESS": "", "a/.x.crc": body, "_temporary/p_6.psv": body, "a/p_7.psv._COPYING_": ""})
+    verdicts = file_verdicts(parse_files(read_folder(spark, str(tmp_path))))
+    assert sorted(verdicts.select("file_path", "status", "good_lines").collect()) == sorted(
+        (path, status, int(status == "ok")) for path, status in statuses.items()
+    )
+
+
 def test_prepared_tables_match_what_is_reported(spark, awkward_dir, tmp_path):
     stays = prepare_from_files(spark, f"{awkward_dir}/patient_files.parquet", str(tmp_path)).toPandas()
     from_train = stays[stays.file_path.str.startswith("train/")]

@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
 from tests.comparing import roc_auc, run_sql
 from tests.made_up import POOLED_ID
@@ -13,10 +14,17 @@ from wardline.models.metrics import Confusion
 from wardline.models.network import Architecture, Batch, Pass
 from wardline.models.recurrent import Network
 from wardline.models.sequence_training import draw_training_copies
-from wardline.models.training_state import SequenceSettings
-from wardline.operators.sequences import to_chunks
+from wardline.models.training_state import Progress, SequenceSettings
+from wardline.operators.sequences import materialize_chunks, to_chunks
 from wardline.operators.stays import Stays
-from wardline.plans.recurrent import MODEL_NAME, propose_settings, train_network, training_sequences, tune_network
+from wardline.plans.recurrent import (
+    MODEL_NAME,
+    propose_settings,
+    train_and_val,
+    train_network,
+    training_sequences,
+    tune_network,
+)
 from wardline.queries.inputs import hours_and_sets
 from wardline.queries.scoring import saved_model_metrics, score_sequences_bilstm, score_sequences_gru
 from wardline.queries.scoring_sql import SCORE_SAVED_TREES
@@ -91,10 +99,10 @@ def test_gradient_equals_finite_differences(cell, directions):
         return Pass(shape, at, batch, entering, dropout=0.3, random=np.random.default_rng(1))
 
     def loss(at: np.ndarray) -> float:
-        return np.logaddexp(0, run(at).margin * (1 - 2 * labels)).mean()
+        return np.logaddexp(0, run(at).margin * (1 - 2 * labels)).sum()
 
     differences = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-6 for nudge in np.eye(shape.size) * 1e-6]
-    np.testing.assert_allclose(run(weights).gradient(labels), differences, atol=1e-8)
+    np.testing.assert_allclose(run(weights).backward(labels)[0], differences, atol=1e-8)
 
 
 @pytest.mark.parametrize(
@@ -107,9 +115,10 @@ def test_impossible_settings_are_refused(wrong):
 
 def test_a_restart_changes_nothing(spark, sequences, tmp_path):
     settings = replace(SMALL, patience=2, max_epochs=12)
-    straight = train_network(sequences, str(tmp_path / "straight"), settings)
-    assert len(train_network(sequences, str(tmp_path / "stopped"), settings, stop_after=2).history) == 2
-    resumed = train_network(sequences, str(tmp_path / "stopped"), settings)
+    datasets = train_and_val(sequences)
+    straight = train_network(*datasets, str(tmp_path / "straight"), settings)
+    assert len(train_network(*datasets, str(tmp_path / "stopped"), settings, stop_after=2).history) == 2
+    resumed = train_network(*datasets, str(tmp_path / "stopped"), settings)
     assert resumed.history == straight.history
     assert len(list((tmp_path / "stopped" / "state").rglob("state.npz"))) == len(resumed.history)
 
@@ -129,22 +138,62 @@ def test_a_restart_changes_nothing(spark, sequences, tmp_path):
 def test_training_takes_stays_of_many_chunks(spark, awkward_dir, tmp_path, low_limits):
     chunks = training_sequences(*hours_and_sets(spark, awkward_dir))
     assert chunks.long.count() > 5
-    history = train_network(chunks, str(tmp_path), replace(SMALL, sampling="over", max_epochs=2, eval_rate=2)).history
+    (train, val), settings = train_and_val(chunks), replace(SMALL, sampling="over", max_epochs=2, eval_rate=2)
+    history = train_network(train, val, str(tmp_path), settings).history
     assert history[1].train_loss < history[0].train_loss
     assert [epoch.val_f1 is None for epoch in history] == [True, False]
-    drawn = draw_training_copies(chunks, replace(SMALL, sampling="over")).toPandas().set_index("id").copies
+    drawn = draw_training_copies(train, settings).toPandas().set_index("id").copies
     assert drawn[POOLED_ID] > 0 and {epoch.n_train for epoch in history} == {drawn.sum()}
 
 
+@pytest.mark.parametrize(("cell", "n_layers", "two_way"), [("GRU", 2, False), ("LSTM", 2, True), ("GRU", 3, True)])
+def test_a_sliced_stay_trains_like_a_whole_one(spark, tmp_path, monkeypatch, low_limits, cell, n_layers, two_way):
+    """The gates start nearly shut, so that the first of 150 steps still matters for the loss and its gradient."""
+    start = Progress.start
+
+    def remembering(settings, scaling):
+        progress = start(settings, scaling)
+        for from_input, _ in progress.shape.unpack(progress.optimizer[0])[0].values():
+            from_input[-1, :6] = [-3, -3, -3, 5, 5, 5]
+        return progress
+
+    monkeypatch.setattr(Progress, "start", remembering)
+    ids = np.repeat(np.arange(8), [150, 3, 5, 1, 130, 2, 7, 4])
+    steps = pd.DataFrame(np.random.default_rng(0).normal(size=(len(ids), 2)), columns=["a", "b"])
+    rows = spark.createDataFrame(steps.assign(id=ids, t=steps.index, label=(ids < 2) * 1))
+    spec = PanelSpec("id", ("t",))
+    settings = SequenceSettings(cell, n_layers, 3, two_way, 0, 3, over_rate=1, max_epochs=2, n_shards=2)
+
+    def trained(stays, name):
+        chunks = materialize_chunks(to_chunks(stays, ["label"], ["a", "b"]))
+        return chunks, train_network(chunks, chunks, str(tmp_path / name), settings)
+
+    (chunks, sliced), (_, whole) = trained(Stays.of(rows, spec), "sliced"), trained(Stays.bounded(rows, spec), "whole")
+    assert chunks.long.count() >= 28
+    np.testing.assert_allclose(sliced.history, whole.history, rtol=1e-5)
+    np.testing.assert_allclose(sliced.optimizer[1], whole.optimizer[1], rtol=1e-3, atol=1e-7)
+
+
+def test_the_cluster_does_not_change_the_history(spark, awkward_dir, tmp_path, monkeypatch):
+    histories = []
+    for cores in (2, 16):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        hours, sets = hours_and_sets(spark, awkward_dir)
+        sequences = training_sequences(hours, sets).map(lambda rows: rows.repartition(cores))
+        progress = train_network(*train_and_val(sequences), str(tmp_path / str(cores)), replace(SMALL, max_epochs=2))
+        histories.append(progress.history)
+    np.testing.assert_allclose(*histories, rtol=1e-6)
+
+
 def test_default_network_learns_from_the_supplied_tables(spark, data_root, tmp_path):
     chunks = training_sequences(*hours_and_sets(spark, str(data_root / "sf0.01")))
-    network = train_network(chunks, str(tmp_path), SequenceSettings(max_epochs=12)).network
+    network = train_network(*train_and_val(chunks), str(tmp_path), SequenceSettings(max_epochs=12)).network
     val = network.score(chunks).where("dataset = 'val'").toPandas()
     assert roc_auc(val.label.to_numpy(), val.probability.to_numpy()) >= 0.65
 
 
 def test_tuning_marks_the_best_trial_and_keeps_each_one(spark, sequences, tmp_path):
-    trials = propose_settings(3, SequenceSettings(max_epochs=2), most_weights=20_000)
+    trials = [trial for trial in propose_settings(40, SequenceSettings(max_epochs=2)) if trial.n_units == 32][:3]
     assert len(set(trials)) == 3
     results = tune_network(sequences, str(tmp_path), trials).toPandas().set_index("trial_no").sort_index()
     assert results.index[results.best].tolist() == [results.val_f1.idxmax()]
@@ -152,3 +201,8 @@ def test_tuning_marks_the_best_trial_and_keeps_each_one(spark, sequences, tmp_pa
         network = Network.load(read_replaced(spark, str(tmp_path / f"trial-{number}" / "weights")), MODEL_NAME)
         assert (network.shape.cell, network.shape.n_layers) == (settings.cell, settings.n_layers)
         assert read_replaced(spark, str(tmp_path / f"trial-{number}" / "history")).count() == 2
+
+
+def test_every_architecture_can_be_proposed():
+    trials = propose_settings(1_000, SequenceSettings())
+    assert len({(trial.cell, trial.n_layers, trial.n_units) for trial in trials}) == 50

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from wardline.operators.slicing import Slicing, find_slicing
 from wardline.operators.stays import SLICE, Stays
+from wardline.queries.features import patient_features
+from wardline.queries.sequences import sequence_features_with_windows
 from wardline.schema import PanelSpec
+from wardline.sources.workspace import write_and_read
 
 READINGS = PanelSpec("device", ("tick", "serial"))
 
@@ -64,3 +67,18 @@ def test_joins_keep_the_rows_of_a_plain_join(spark, readings, low_limits, how):
     owners = spark.createDataFrame([("busy", 1), ("a", 2), ("unknown", 3), (None, 4)], "device string, owner int")
     joined = Stays.of(rows, READINGS).join(owners, how).rows()
     assert sorted(joined.collect()) == sorted(rows.join(owners, "device", how).collect())
+
+
+@pytest.mark.parametrize("query", [patient_features, sequence_features_with_windows])
+def test_long_stays_are_read_from_the_feed_once(spark, awkward_dir, low_limits, monkeypatch, query):
+    stored = []
+
+    def recording(rows):
+        stored.append(rows)
+        return write_and_read(rows)
+
+    monkeypatch.setattr("wardline.operators.stays.write_and_read", recording)
+    result = query(spark, awkward_dir)
+    leaves = [rows._jdf.queryExecution().sparkPlan().collectLeaves() for rows in (result, *stored)]
+    paths = [str(found.apply(at).relation().location().rootPaths()) for found in leaves for at in range(found.size())]
+    assert len(stored) == 1 and sum("icu_hours" in path for path in paths) == 2

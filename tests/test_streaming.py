@@ -9,13 +9,16 @@ from pyspark.errors import StreamingQueryException
 from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import awkward_files, files_frame, hours_frame, write_files
 from wardline.models.trees import SavedTrees
+from wardline.operators.features import nest_features
 from wardline.plans.loading import labelled_panel
 from wardline.plans.refresh import FeatureStore
 from wardline.queries import incremental_sql
+from wardline.queries.features_sql import PATIENT_FEATURES
 from wardline.queries.inputs import tree_tables
 from wardline.sources.patient_files import bad_lines, parse_files, stream_folder
 from wardline.sources.stored import Commits
 from wardline.sources.tables import stream_hours
+from wardline.streaming.features import read_features, start_features
 from wardline.streaming.files import newest_predictions, read_ingested, start_ingest
 from wardline.streaming.hours import CURRENT_HOURS, DAILY_RISK_FLAGS, LAB_ACTIVITY, ONSET_STATE
 
@@ -62,7 +65,8 @@ def test_a_crashed_batch_counts_once(spark, awkward_dir, tmp_path, monkeypatch,
 
 
 def test_files_are_ingested_once_and_damaged_ones_quarantined(spark, tmp_path):
-    bodies = {path: body for path, body in awkward_files().items() if body and "/_" not in path}
+    bodies = {path: body for path, body in awkward_files().items() if body is not None}
+    bodies["test/.p_32.psv"] = bodies["train/patient_1.psv"]
     folder, table = tmp_path / "drop", str(tmp_path / "table")
     for subfolder in ("test", "train"):
         write_files(folder, {path: body for path, body in bodies.items() if path.startswith(subfolder)})
@@ -72,7 +76,25 @@ def test_files_are_ingested_once_and_damaged_ones_quarantined(spark, tmp_path):
     assert_same_rows(read_ingested(spark, table), labelled_panel(parsed).rows())
     assert_same_rows(read_ingested(spark, table, "bad_lines"), bad_lines(parsed))
     statuses = sorted(row.status for row in read_ingested(spark, table, "rejected_files").collect())
-    assert statuses == ["bad_header", "bad_header", "bad_name", "no_rows"]
+    assert statuses == ["bad_header", "bad_header", "bad_header", "bad_name", "no_rows"]
+
+
+def test_an_empty_file_that_arrives_alone_is_quarantined(spark, tmp_path):
+    folder, table = tmp_path / "drop", str(tmp_path / "table")
+    for arrivals in ({"patient_2.psv": ""}, {}, {"_3.psv": "HR"}):
+        write_files(folder, arrivals)
+        start_ingest(stream_folder(spark, str(folder)), table).awaitTermination()
+    rejected = sorted(read_ingested(spark, table, "rejected_files").collect())
+    assert rejected == [("_3.psv", "bad_header"), ("patient_2.psv", "bad_header")]
+
+
+def test_streamed_features_equal_the_batch_result_after_every_restart(spark, awkward_dir, tmp_path):
+    feed, table = tmp_path / "icu_hours.parquet", str(tmp_path / "table")
+    for parts in ([2], [0, 1]):
+        for part in parts:
+            deliver(f"{awkward_dir}/icu_hours.parquet", feed, part)
+        start_features(stream_hours(spark, str(feed), files_per_batch=1), table).awaitTermination()
+        assert_same_rows(nest_features(read_features(spark, table)), run_sql(PATIENT_FEATURES, str(tmp_path)))
 
 
 def test_an_older_file_that_comes_later_does_not_replace_a_prediction(spark, awkward_dir, tmp_path):

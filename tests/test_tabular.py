@@ -1,8 +1,12 @@
 """Metrics, fitting, saving and selecting on the feature table."""
 
+from dataclasses import replace
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -11,10 +15,13 @@ from tests.comparing import assert_same_rows, read_csv_folder, roc_auc
 from wardline.models.logistic import evaluate_logistic, fit_logistic
 from wardline.models.metrics import Confusion, classification_metrics
 from wardline.models.tabular import MODEL_KINDS, FittedModel, TabularSettings, TrainingRows
+from wardline.operators.sampling import Classes
 from wardline.operators.vectors import FeatureVectors
-from wardline.plans.selection import forward_select
-from wardline.plans.tabular import rank_by_fitted_importance, train_and_evaluate
+from wardline.plans.selection import forward_select, selected_features
+from wardline.plans.tabular import filled_patients, fit_and_evaluate, rank_by_fitted_importance, train_and_evaluate
 from wardline.queries.inputs import hours_and_sets
+from wardline.session import run_together
+from wardline.sources.stored import read_replaced
 
 NAMES = ("noise", "signal", "flat", "large")
 LOGISTIC = TabularSettings("logistic")
@@ -115,5 +122,51 @@ def test_selection_picks_the_planted_feature_first(spark, awkward_dir, tmp_path,
 
     best = chosen.val_f1.idxmax()
     assert tries[tries.best].round_no.tolist() == [best]
-    assert spark.read.parquet(str(tmp_path / "best_list")).first().features == chosen.feature.loc[:best].tolist()
-    assert FittedModel.load(spark, str(tmp_path / "models" / str(best))).features[0] == "hr__median"
+    best_list = read_replaced(spark, str(tmp_path / "best_list")).first()
+    assert best_list.features == chosen.feature.loc[:best].tolist() == selected_features(spark, str(tmp_path), best)
+    assert FittedModel.load(spark, best_list.model).features == tuple(best_list.features)
+    with pytest.raises(ValueError, match="no list"):
+        selected_features(spark, str(tmp_path), 3)
+
+
+def test_a_stopped_selection_goes_on_from_its_last_step(spark, awkward_dir, tmp_path):
+    inputs, candidates = hours_and_sets(spark, awkward_dir), ["age__mean", "hr__max", "sbp__min"]
+    straight = forward_select(*inputs, str(tmp_path / "straight"), LOGISTIC, candidates)
+    forward_select(*inputs, str(tmp_path / "stopped"), LOGISTIC, candidates, max_features=1)
+    assert_same_rows(forward_select(*inputs, str(tmp_path / "stopped"), LOGISTIC, candidates), straight)
+    assert straight.count() == 6 and len(list((tmp_path / "stopped").rglob("step.json"))) == 3
+    with pytest.raises(ValueError, match="other settings"):
+        forward_select(*inputs, str(tmp_path / "stopped"), LOGISTIC, candidates[:2])
+
+
+def test_a_forest_has_the_same_settings_at_any_size_and_sees_a_bounded_sample(training):
+    def grown(n_rows: int, max_forest_rows: int):
+        claimed = replace(training, classes=Classes(1, n_rows // 3, n_rows - n_rows // 3))
+        settings = TabularSettings("forest", n_trees=3, max_forest_rows=max_forest_rows)
+        return FittedModel.fit(claimed, settings).stages.stages[0]
+
+    small, large, sampled = grown(1_000, 1_000), grown(10_000_000, 1_000_000), grown(480, 48)
+    assert small.explainParams() == large.explainParams()
+    assert sampled.totalNumNodes < small.totalNumNodes / 2
+
+
+def test_the_cluster_does_not_change_a_forest(spark, monkeypatch):
+    scores, settings = [], TabularSettings("forest", n_trees=5)
+    for cores in (2, 16):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        train = planted(spark, 0).map(lambda rows: rows.repartition(cores))
+        model = FittedModel.fit(TrainingRows.rebalance(train, [NAMES], settings), settings)
+        scores.append(model.score(planted(spark, 1)))
+    assert_same_rows(*scores)
+
+
+def test_default_models_rank_held_out_patients_and_rely_on_lactate(spark, data_root, tmp_path):
+    filled = filled_patients(*hours_and_sets(spark, str(data_root / "sf0.1")), str(tmp_path))
+    fit = partial(fit_and_evaluate, filled, save_model=True)
+    jobs = [partial(fit, str(tmp_path / kind), TabularSettings(kind)) for kind in MODEL_KINDS]
+    for kind, scores in zip(MODEL_KINDS, run_together(spark, jobs)):
+        held_out = scores.where("dataset != 'train'").toArrow()
+        assert roc_auc(held_out["label"].to_numpy(), held_out["probability"].to_numpy()) >= 0.78, kind
+        if kind != "logistic":
+            shares = FittedModel.load(spark, str(tmp_path / kind / "model")).importances()
+            assert {"freq_lactate", "5w_sum_lactate__mean"} & set(sorted(shares, key=shares.get)[-10:]), kind

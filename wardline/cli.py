@@ -9,19 +9,19 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.models.recurrent import Network
 from wardline.models.tabular import FittedModel, TabularSettings
 from wardline.models.training_state import SequenceSettings
-from wardline.models.trees import BOOSTED, FOREST, SavedTrees
-from wardline.operators.impute import NearestImputer, fit_means
-from wardline.operators.sequences import INPUTS_WITH_GAPS
-from wardline.plans import loading, recurrent, reports, scoring, selection, tabular
+from wardline.models.trees import SavedTrees
+from wardline.operators.impute import NearestImputer
+from wardline.operators.sequences import InputChoice
+from wardline.plans import loading, prepared, recurrent, reports, scoring, selection, tabular
+from wardline.plans.bundle import ModelBundle
 from wardline.queries import ready_made
 from wardline.queries.inputs import hours_and_sets, tree_tables
 from wardline.session import build_session
 from wardline.sources.patient_files import read_folder, stream_folder
 from wardline.sources.tables import read_hours, read_table, stream_hours
-from wardline.streaming import files, hours
+from wardline.streaming import features, files, hours
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 Settings = TypeVar("Settings", TabularSettings, SequenceSettings)
@@ -30,13 +30,16 @@ _PATHS = {
     "data": "folder of input tables",
     "folder": "drop folder of patient files",
     "feed": "folder in which Parquet files of hourly rows arrive",
+    "prepared": "folder written by prepare-files",
+    "bundle": "folder of saved models with their imputer and means",
     "output": "folder for the results",
 }
 _LIVE_TABLES = {
-    "current-hours": hours.CURRENT_HOURS,
-    "onset-state": hours.ONSET_STATE,
-    "lab-activity": hours.LAB_ACTIVITY,
-    "daily-risk-flags": hours.DAILY_RISK_FLAGS,
+    "current-hours": hours.CURRENT_HOURS.start,
+    "onset-state": hours.ONSET_STATE.start,
+    "lab-activity": hours.LAB_ACTIVITY.start,
+    "daily-risk-flags": hours.DAILY_RISK_FLAGS.start,
+    "features": features.start_features,
 }
 
 
@@ -64,12 +67,21 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit and evaluate boosted trees, a random forest or a logistic regression."""
-    options = (_settings(TabularSettings, args), args.features, args.imputer, args.save_model)
+    names = args.features
+    if args.selection:
+        names = selection.selected_features(spark, args.selection[0], int(args.selection[1]))
+    options = (_settings(TabularSettings, args), names, args.imputer, args.save_model)
     return tabular.train_and_evaluate(*hours_and_sets(spark, args.data), args.output, *options)
 
 
+def train_prepared(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fit and evaluate a tabular model on the prepared panels."""
+    panels = prepared.table_paths(args.prepared, "panels")
+    return prepared.train_on_panels(spark, panels, args.output, _settings(TabularSettings, args), args.imputer)
+
+
 def select(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Add features one at a time by validation F1."""
+    """Add features one at a time by validation F1, or go on with the selection in the output folder."""
     options = (_settings(TabularSettings, args), args.candidates, args.max_features)
     return selection.forward_select(*hours_and_sets(spark, args.data), args.output, *options).where("chosen")
 
@@ -79,23 +91,35 @@ def train_network(spark: SparkSession, args: Namespace) -> DataFrame:
     return recurrent.train_and_score(*hours_and_sets(spark, args.data), args.output, _settings(SequenceSettings, args))
 
 
+def train_network_on_inputs(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store sequence tables with the chosen inputs and filling, and train a recurrent classifier on them."""
+    choice = InputChoice(args.plain, args.counted, args.rated, args.window, args.lookback, args.filling, args.clip)
+    settings = _settings(SequenceSettings, args)
+    return recurrent.train_on_inputs(*hours_and_sets(spark, args.data), args.output, choice, settings)
+
+
+def train_network_prepared(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train and evaluate a recurrent classifier on the prepared sequence tables."""
+    tables = (prepared.table_paths(args.prepared, "sequences"), f"{args.prepared}/means")
+    return prepared.train_on_sequences(spark, *tables, args.output, _settings(SequenceSettings, args))
+
+
 def tune_network(spark: SparkSession, args: Namespace) -> DataFrame:
     """Search the recurrent classifier's settings at random."""
     base = SequenceSettings(max_epochs=args.max_epochs, seed=args.seed)
-    trials = recurrent.propose_settings(args.trials, base, args.most_weights)
+    trials = recurrent.propose_settings(args.trials, base)
     return recurrent.tune_network(recurrent.training_sequences(*hours_and_sets(spark, args.data)), args.output, trials)
 
 
+def save_bundle(spark: SparkSession, args: Namespace) -> None:
+    """Save the models among the input tables together with a freshly fitted imputer and means."""
+    models = (*tree_tables(spark, args.data), read_table(spark, args.data, "rnn_weights"))
+    ModelBundle.save(args.bundle, *hours_and_sets(spark, args.data), *models)
+
+
 def score_saved(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Score patient files with a tree model or a network that is saved among the input tables."""
-    training = hours_and_sets(spark, args.data)
-    if args.name in (BOOSTED, FOREST):
-        model = SavedTrees.load(*tree_tables(spark, args.data), args.name)
-        imputer = tabular.Patients.of(*training, datasets=["train"]).imputer
-        return scoring.score_folder_with_features(spark, args.folder, args.output, model, imputer)
-    network = Network.load(read_table(spark, args.data, "rnn_weights"), args.name)
-    means = fit_means(*training, INPUTS_WITH_GAPS)
-    return scoring.score_folder_with_network(spark, args.folder, args.output, network, means)
+    """Score patient files with the models of a bundle, without the hourly feed."""
+    return ModelBundle.load(spark, args.bundle).score_folder(args.folder, args.output, args.names)
 
 
 def score_fitted(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -112,7 +136,7 @@ def score_network(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the hourly feed."""
-    _LIVE_TABLES[args.table].start(stream_hours(spark, args.feed), args.output, args.every).awaitTermination()
+    _LIVE_TABLES[args.table](stream_hours(spark, args.feed), args.output, args.every).awaitTermination()
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -157,22 +181,33 @@ def _parser() -> ArgumentParser:
     add(report, "data", "output").add_argument("--hourly", action="store_true")
 
     command = add(train, "data", "output", settings=TabularSettings)
-    command.add_argument("--features", nargs="+", help="default: all")
-    command.add_argument("--imputer", help="use this saved imputer instead of fitting one")
+    listed = command.add_mutually_exclusive_group()
+    listed.add_argument("--features", nargs="+", help="default: all")
+    listed.add_argument("--selection", nargs=2, metavar=("FOLDER", "N"), help="the first N features that select chose")
     command.add_argument("--save-model", action="store_true")
+    for fitting in (command, add(train_prepared, "prepared", "output", settings=TabularSettings)):
+        fitting.add_argument("--imputer", help="use this saved imputer instead of fitting one")
 
     command = add(select, "data", "output", settings=TabularSettings)
     command.add_argument("--candidates", nargs="+", help="default: all features")
     command.add_argument("--max-features", type=int, help="default: go on until no candidate is left")
 
     add(train_network, "data", "output", settings=SequenceSettings)
+    add(train_network_prepared, "prepared", "output", settings=SequenceSettings)
+    command = add(train_network_on_inputs, "data", "output", settings=SequenceSettings)
+    for name, meaning in {"plain": "panel columns", "counted": "labs to count", "rated": "labs to rate"}.items():
+        command.add_argument(f"--{name}", nargs="*", default=getattr(InputChoice, name), help=meaning)
+    command.add_argument("--window", type=int, default=InputChoice.window)
+    command.add_argument("--filling", choices=["mean", "regression"], default=InputChoice.filling)
+    command.add_argument("--no-clip", dest="clip", action="store_false", help="let fills leave a stay's range")
+
     command = add(tune_network, "data", "output")
     command.add_argument("--trials", type=int, default=20)
     command.add_argument("--max-epochs", type=int, default=SequenceSettings.max_epochs)
-    command.add_argument("--most-weights", type=int, help="propose no larger network")
     command.add_argument("--seed", type=int, default=0)
 
-    add(score_saved, "data", "folder", "output").add_argument("--name", default=BOOSTED, help="default: %(default)s")
+    add(save_bundle, "data", "bundle")
+    add(score_saved, "bundle", "folder", "output").add_argument("--names", nargs="+", help="default: all models")
     command = add(score_fitted, "folder", "output")
     command.add_argument("--model", required=True)
     command.add_argument("--imputer", required=True)

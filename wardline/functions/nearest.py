@@ -59,17 +59,18 @@ class DonorBlock:
         self.cells = {cell: np.flatnonzero(located == cell) for cell in np.unique(located)}
 
     def search(self, queries: np.ndarray, radius: np.ndarray, reach: np.ndarray | float = 1.0) -> Matches:
-        """Visit each query's own cell, then every cell that lies within ``reach`` times its radius.
+        """Visit each query's own cell, then every cell within ``reach`` times the radius of a slot that it serves.
 
         With a reach of 1, no skipped cell can hold a better donor and the search is exact.
         """
-        matches, served = Matches(radius, self.k), self.qualifies.any(axis=0)
+        matches = Matches(radius, self.k)
         queries = np.ascontiguousarray(queries)
         home = self.tree.locate(queries)
         for cell, rows in self.cells.items():
             self._compare(queries, np.flatnonzero(home == cell), rows, matches)
         boxes = [(self.points[rows].min(axis=0), self.points[rows].max(axis=0)) for rows in self.cells.values()]
         for (cell, rows), least in zip(self.cells.items(), least_distances(queries, boxes)):
+            served = self.qualifies[rows].any(axis=0)
             within = least <= reach * matches.radius.max(axis=1, where=served, initial=-1)
             self._compare(queries, np.flatnonzero(within & (home != cell)), rows, matches)
         return matches
@@ -144,9 +145,12 @@ def _precision_for(values: np.ndarray) -> type:
     return np.float32 if np.abs(values).max(initial=0) < 1e15 else np.float64
 
 
-def open_radius(queries: np.ndarray, per_gap: bool) -> np.ndarray:
-    """The radius of every slot before anything is known."""
-    return np.where(np.isnan(queries), np.inf, -1) if per_gap else np.full((len(queries), 1), np.inf)
+def open_radius(queries: np.ndarray, gaps: np.ndarray | None) -> np.ndarray:
+    """The radius of every slot before anything is known.
+
+    ``gaps`` marks the features to fill where they are missing. Without it, each query has one slot.
+    """
+    return np.full((len(queries), 1), np.inf) if gaps is None else np.where(np.isnan(queries) & gaps, np.inf, -1)
 
 
 def _first_copies(ids: np.ndarray, points: np.ndarray, k: int) -> np.ndarray:

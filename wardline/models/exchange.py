@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from wardline.settings import COLLECT_VALUES
 _MOST_MODEL_ROWS = 5_000_000
 
 _PIECE = 16_384
+_PIECES_PER_BATCH = 64
 _PIECE_SCHEMA = "start bigint, numbers binary"
 
 
@@ -28,7 +30,18 @@ def collect_model(rows: DataFrame, description: str) -> pa.Table:
 def sum_over_partitions(
     rows: DataFrame, shapes: Sequence[tuple[int, ...]], measure: Callable[[pa.Table], Sequence[np.ndarray]]
 ) -> list[np.ndarray]:
-    """Add up the arrays, of the given shapes, that ``measure`` makes of each partition of a stored table.
+    """Add up the arrays, of the given shapes, that ``measure`` makes of each partition of a stored table."""
+    partitions = rows.rdd.getNumPartitions()
+    return sum_over_batches(rows, shapes, lambda batches: measure(pa.Table.from_batches(batches)), partitions)
+
+
+def sum_over_batches(
+    rows: DataFrame,
+    shapes: Sequence[tuple[int, ...]],
+    measure: Callable[[Iterator[pa.RecordBatch]], Sequence[np.ndarray]],
+    partitions: int,
+) -> list[np.ndarray]:
+    """The same, where ``measure`` takes a partition as a stream and needn't hold it.
 
     The numbers travel in pieces. If those of all partitions together are too many to collect, each
     piece is first summed on the cluster.
@@ -37,10 +50,12 @@ def sum_over_partitions(
     starts = range(0, ends[-1], _PIECE)
 
     def as_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if filled := [batch for batch in batches if len(batch)]:
-            numbers = np.concatenate(measure(pa.Table.from_batches(filled)), axis=None, dtype=np.float64)
-            pieces = [numbers[start : start + _PIECE].tobytes() for start in starts]
-            yield pa.record_batch({"start": starts, "numbers": pieces})
+        filled = filter(len, batches)
+        if (first := next(filled, None)) is not None:
+            numbers = np.concatenate(measure(chain([first], filled)), axis=None, dtype=np.float64)
+            for some in batched(starts, _PIECES_PER_BATCH):
+                pieces = [numbers[start : start + _PIECE].tobytes() for start in some]
+                yield pa.record_batch({"start": some, "numbers": pieces})
 
     def add(same_piece: pa.Table) -> pa.Table:
         # Adding in sorted order keeps the rounding independent of the order of arrival.
@@ -48,9 +63,11 @@ def sum_over_partitions(
         return pa.table({"start": same_piece["start"][:1], "numbers": [piece.tobytes()]})
 
     pieces = rows.mapInArrow(as_pieces, _PIECE_SCHEMA)
-    if rows.rdd.getNumPartitions() * ends[-1] > COLLECT_VALUES.of(rows.sparkSession):
-        pieces = pieces.groupBy("start").applyInArrow(add, _PIECE_SCHEMA)
+    if partitions * ends[-1] <= COLLECT_VALUES.of(rows.sparkSession):
+        arriving = pieces.collect()
+    else:
+        arriving = pieces.groupBy("start").applyInArrow(add, _PIECE_SCHEMA).toLocalIterator(prefetchPartitions=True)
     total = np.zeros(ends[-1])
-    for start, piece in pieces.collect():
+    for start, piece in arriving:
         total[start : start + _PIECE] += np.frombuffer(piece)
     return list(map(np.reshape, np.split(total, ends[:-1]), shapes))

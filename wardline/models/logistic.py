@@ -24,17 +24,22 @@ _MOST_PASSES = 100
 _TOLERANCE = 1e-7
 
 
-def fit_logistic(table: FeatureVectors, subspaces: Sequence[Sequence[str]], classes: Classes) -> np.ndarray:
+def fit_logistic(
+    table: FeatureVectors, subspaces: Sequence[Sequence[str]], classes: Classes, start: Sequence[float] | None = None
+) -> np.ndarray:
     """Per list of features, all of one length, the weights followed by the intercept.
 
     Each minimizes the summed log loss plus half the squared weights. A step that raises the loss is
     halved and tried again. A row with a ``slot`` counts only for the list with that number.
+    The minimum is unique, so weights to ``start`` from only save passes.
     """
     places = _places(table, subspaces)
     n_models, size = len(places), places.shape[1] + 1
     accepted = np.zeros((n_models, size))
     rare_odds = np.log(classes.rare / classes.common) if classes.rare else -np.inf
     accepted[:, -1] = rare_odds if classes.rare_label == 1 else -rare_odds
+    if start is not None:
+        accepted[:] = start
 
     penalized = np.append(np.ones(size - 1), 0)
     step, least_loss = np.zeros_like(accepted), np.full(n_models, np.inf)

@@ -38,6 +38,20 @@ class Architecture:
         """What one sequence remembers: per layer and direction, a hidden state and a memory."""
         return self.n_layers, self.directions, 2, self.n_units
 
+    @property
+    def sweeps(self) -> list[int]:
+        """The directions in which to go through a sequence's chunks until every entering state is known.
+
+        In a two-way network each layer waits for both directions of the layer below, which takes one
+        sweep per layer, in alternating directions and ending forwards.
+        """
+        return [remaining % 2 for remaining in reversed(range(self.n_layers if self.directions == 2 else 1))]
+
+    @property
+    def training_sweeps(self) -> list[int]:
+        """Those sweeps, and then their mirror image, which takes the gradients back."""
+        return [*self.sweeps, *(1 - direction for direction in reversed(self.sweeps))]
+
     def unpack(self, weights: np.ndarray) -> tuple[dict[tuple[int, int], CellWeights], np.ndarray]:
         """Views of the cells' matrices by (layer, direction), and of the output matrix."""
         shapes = self._matrix_shapes()
@@ -152,11 +166,10 @@ class _Scan:
                 self.tape.append((hidden, backward))
         return outputs
 
-    def backward(self, d_outputs: np.ndarray, gradients: CellWeights) -> np.ndarray:
-        """Fill the gradients of the weights, and return that of the rows."""
+    def backward(self, d_outputs: np.ndarray, d_state: np.ndarray, gradients: CellWeights) -> np.ndarray:
+        """Fill the gradients of the weights, and return that of the rows. ``d_state`` is taken back in place."""
         d_from_input, d_from_state = np.empty((2, len(self.x), gradients.from_input.shape[1]), self.x.dtype)
-        d_hidden, d_memory = np.zeros((2, self.steps[0].stop, d_outputs.shape[1]), self.x.dtype)
-        to_hidden = np.ascontiguousarray(self.weights.from_state[:-1].T)
+        (d_hidden, d_memory), to_hidden = d_state, self.weights.from_state[:-1].T
         for step, (hidden, backward) in zip(reversed(self.steps), reversed(self.tape)):
             n = len(hidden)
             arriving = d_hidden[:n] + d_outputs[step]
@@ -171,7 +184,7 @@ class Pass:
     """One run of a network over a batch: its ``margin`` (logit 1 less logit 0) and ``leaving`` states.
 
     Sequences start from their ``entering`` states. Given a random generator, this is a training
-    pass: it applies dropout after every layer and keeps what ``gradient`` needs.
+    pass: it applies dropout after every layer and keeps what ``backward`` needs.
     """
 
     def __init__(
@@ -213,11 +226,15 @@ class Pass:
             self._scans[layer, direction] = scan, rows
         return outputs
 
-    def gradient(self, labels: np.ndarray) -> np.ndarray:
-        """The gradient of the batch's mean cross-entropy with respect to the weights."""
-        gradient = np.empty_like(self.weights)
+    def backward(self, labels: np.ndarray | None, d_leaving: np.ndarray | float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """The gradients of the summed cross-entropy with respect to the weights and the entering states.
+
+        A chunk from within a sequence has no labels. The loss reaches it through ``d_leaving``.
+        """
+        gradient, d_state = np.empty_like(self.weights), np.full_like(self.leaving, d_leaving)
         d_cells, d_output = self.shape.unpack(gradient)
-        d_logits = np.outer((_sigmoid(self.margin) - labels) / len(labels), [-1, 1]).astype(gradient.dtype)
+        d_margin = np.zeros_like(self.margin) if labels is None else _sigmoid(self.margin) - labels
+        d_logits = np.outer(d_margin, [-1, 1]).astype(gradient.dtype)
         _set_affine_gradient(d_output, self._top, d_logits)
 
         d_x = np.zeros_like(self._masks[-1])
@@ -227,5 +244,7 @@ class Pass:
             d_x = np.zeros_like(d_x if layer else self.batch.inputs)
             for direction, d_outputs in enumerate(by_direction):
                 scan, rows = self._scans[layer, direction]
-                d_x[rows] += scan.backward(d_outputs[rows], d_cells[layer, direction])
-        return gradient
+                d_own = np.ascontiguousarray(d_state[self.batch.order, layer, direction].swapaxes(0, 1))
+                d_x[rows] += scan.backward(d_outputs[rows], d_own, d_cells[layer, direction])
+                d_state[self.batch.order, layer, direction] = d_own.swapaxes(0, 1)
+        return gradient, d_state

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Literal
 
 from pyspark.ml import Estimator, PipelineModel
@@ -15,26 +16,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import double
+from wardline.functions.draws import uniform
 from wardline.models.logistic import fit_logistic
 from wardline.models.metrics import with_predicted_class
 from wardline.models.trees import BOOSTED, FOREST
-from wardline.operators.sampling import Classes, interpolate_minority, thin_majority
+from wardline.operators.sampling import Classes, Interpolation, thin_majority
 from wardline.operators.vectors import FeatureVectors
 from wardline.schema import DEFAULT_LOOKBACK, DEFAULT_WINDOW, LABEL
-from wardline.settings import task_count
 from wardline.sources import filesystem
-from wardline.sources.workspace import materialize
+from wardline.sources.workspace import materialize, write_and_read
 
 LOGISTIC = "logistic"
 MODEL_KINDS = (BOOSTED, FOREST, LOGISTIC)
 
-# A fit runs hundreds of short jobs, so a task needs enough rows to be worth starting.
-_ROWS_PER_TASK = (1_500, 200_000)
+# A fit runs hundreds of short jobs, so a task needs enough rows to be worth starting. Tree learners
+# sample per partition, so the number of partitions follows from the rows alone, never from the cluster.
+_LEAST_TASK_ROWS, _MOST_TASK_ROWS, _USUAL_TASKS = 1_500, 200_000, 8
 
 
 @dataclass(frozen=True)
 class TabularSettings:
-    """The model to fit, the rebalancing rates, and the window and lookback of its features."""
+    """The model to fit, the rebalancing rates, and the window and lookback of its features.
+
+    A fully grown forest is as large as its training set, and has to fit in every task that scores with
+    it. It is therefore fitted on a seeded sample of about ``max_forest_rows``, or on all rows if they
+    are fewer. The other models always see all rows.
+    """
 
     kind: Literal["boosted", "forest", "logistic"] = BOOSTED
     over_rate: float = 0.5
@@ -42,11 +49,14 @@ class TabularSettings:
     window: int = DEFAULT_WINDOW
     lookback: int = DEFAULT_LOOKBACK
     n_trees: int = 100
+    max_forest_rows: int = 100_000
     seed: int = 0
 
     def __post_init__(self) -> None:
         if self.kind not in MODEL_KINDS:
             raise ValueError(f"kind must be one of {MODEL_KINDS}, not {self.kind!r}")
+        if self.max_forest_rows < 1:
+            raise ValueError("max_forest_rows must be positive")
 
 
 @dataclass(frozen=True)
@@ -66,27 +76,53 @@ class TrainingRows:
         cls, train: FeatureVectors, subspaces: Sequence[Sequence[str]], settings: TabularSettings
     ) -> TrainingRows:
         """Add synthetic patients of the rarer class, then thin out the commoner one."""
-        classes = Classes.of(train.rows)
-        if not classes.common:
-            raise ValueError("there are no training patients")
-        wanted = classes.interpolated(settings.over_rate, settings.under_rate)
-        rows = thin_majority(train.rows.select("id", LABEL, "vector"), wanted, settings.seed)
-        rows = rows.withColumn("slot", F.lit(None).cast("int"))
-        if n_new := wanted.rare - classes.rare:
-            synthetic = interpolate_minority(train, classes, n_new, subspaces, seed=settings.seed)
-            rows = rows.unionByName(synthetic.rows.selectExpr("sample_no AS id", LABEL, "vector", "slot"))
-
-        n_rows = classes.rare + wanted.common + n_new * len(subspaces)
-        partitions = task_count(rows.sparkSession, n_rows, *_ROWS_PER_TASK)
-        ordered = rows.repartition(partitions, "id").sortWithinPartitions("slot", "id").drop("id")
-        table = FeatureVectors(ordered, train.features).without_nulls().map(materialize)
-        return cls(table, tuple(map(tuple, subspaces)), wanted)
+        return Rebalancing.of(train, settings).for_lists(subspaces)
 
     def of_slot(self, slot: int) -> FeatureVectors:
         table = self.table.map(lambda rows: rows.where(f"slot IS NULL OR slot = {slot}").drop("slot"))
         return table.only(self.subspaces[slot])
 
 
+@dataclass(frozen=True)
+class Rebalancing:
+    """The part of rebalancing that is the same for every list of features: the real rows and the draws."""
+
+    real: FeatureVectors
+    interpolation: Interpolation | None
+    classes: Classes
+    n_new: int
+    seed: int
+
+    @classmethod
+    def of(cls, train: FeatureVectors, settings: TabularSettings) -> Rebalancing:
+        classes = Classes.of(train.rows)
+        if not classes.common:
+            raise ValueError("there are no training patients")
+        wanted = classes.interpolated(settings.over_rate, settings.under_rate)
+        real = train.map(lambda rows: thin_majority(rows.select("id", LABEL, "vector"), wanted, settings.seed))
+        n_new = wanted.rare - classes.rare
+        interpolation = Interpolation.draw(train, classes, n_new, seed=settings.seed) if n_new else None
+        return cls(real, interpolation, wanted, n_new, settings.seed)
+
+    def stored(self) -> Rebalancing:
+        """The same, computed once for many calls of ``for_lists``."""
+        drawn = self.interpolation
+        drawn = drawn and replace(drawn, rare=drawn.rare.map(write_and_read), draws=write_and_read(drawn.draws))
+        return replace(self, real=self.real.map(write_and_read), interpolation=drawn)
+
+    def for_lists(self, subspaces: Sequence[Sequence[str]]) -> TrainingRows:
+        rows = self.real.rows.withColumn("slot", F.lit(None).cast("int"))
+        if self.interpolation:
+            synthetic = self.interpolation.rows(subspaces).rows
+            rows = rows.unionByName(synthetic.selectExpr("sample_no AS id", LABEL, "vector", "slot"))
+
+        n_rows = self.classes.total + self.n_new * (len(subspaces) - 1)
+        ordered = rows.repartition(_partitions(n_rows), "id").sortWithinPartitions("slot", "id")
+        drawn = ordered.withColumn("draw", uniform(self.seed, "forest", "id", LABEL)).drop("id")
+        table = FeatureVectors(drawn, self.real.features).without_nulls().map(materialize)
+        return TrainingRows(table, tuple(map(tuple, subspaces)), self.classes)
+
+
 @dataclass(frozen=True)
 class FittedModel:
     """A fitted classifier with the ordered features that it expects and the settings that define them."""
@@ -104,8 +140,13 @@ class FittedModel:
         table = training.of_slot(slot)
         if settings.kind == LOGISTIC:
             return cls.from_weights(settings, features, fit_logistic(table, [features], classes)[0])
-        rows = table.rows.select(LABEL, array_to_vector("vector").alias("features"))
-        return cls(settings, features, PipelineModel([_tree_learner(settings, classes.total).fit(rows)]))
+        rows = table.rows
+        if settings.kind == FOREST:
+            sample = rows.where(F.col("draw") * classes.total < settings.max_forest_rows)
+            partitions = _partitions(min(classes.total, settings.max_forest_rows))
+            rows = materialize(sample.repartition(partitions, "draw").sortWithinPartitions("draw", "vector"))
+        examples = rows.select(LABEL, array_to_vector("vector").alias("features"))
+        return cls(settings, features, PipelineModel([_tree_learner(settings).fit(examples)]))
 
     @classmethod
     def from_weights(cls, settings: TabularSettings, features: Sequence[str], weights: Sequence[float]) -> FittedModel:
@@ -148,14 +189,11 @@ class FittedModel:
         return cls(TabularSettings(**facts["settings"]), tuple(facts["features"]), PipelineModel.load(f"{path}/stages"))
 
 
-def _tree_learner(settings: TabularSettings, n_rows: int) -> Estimator:
+def _partitions(n_rows: int) -> int:
+    return max(2, min(_USUAL_TASKS, n_rows // _LEAST_TASK_ROWS), math.ceil(n_rows / _MOST_TASK_ROWS))
+
+
+def _tree_learner(settings: TabularSettings) -> Estimator:
     if settings.kind == BOOSTED:
-        # MLlib doesn't shrink small leaves, so without a least size the first trees memorize single patients.
-        return GBTClassifier(
-            maxIter=settings.n_trees, maxDepth=6, stepSize=0.3, minInstancesPerNode=4, seed=settings.seed
-        )
-    # Leaves grow with the table, which keeps a forest of this depth small enough to ship to tasks.
-    leaf_rows = 1 + n_rows // 100_000
-    return RandomForestClassifier(
-        numTrees=settings.n_trees, maxDepth=30, minInstancesPerNode=leaf_rows, cacheNodeIds=True, seed=settings.seed
-    )
+        return GBTClassifier(maxIter=settings.n_trees, maxDepth=6, stepSize=0.3, seed=settings.seed)
+    return RandomForestClassifier(numTrees=settings.n_trees, maxDepth=30, cacheNodeIds=True, seed=settings.seed)

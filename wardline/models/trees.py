@@ -71,15 +71,19 @@ class SavedTrees:
         }
         return cls(name, feature_lists(model_features.where(own))[name], nodes)
 
-    def probability(self, table: FeatureVectors) -> Column:
-        """The chance of class 1. A missing input takes the side that its node names."""
+    def leaf_total(self, table: FeatureVectors) -> Column:
+        """The sum of the leaves that a row reaches. A missing input takes the side that its node names."""
         shared, width = table.rows.sparkSession.sparkContext.broadcast(self.nodes), len(self.features)
 
         @F.arrow_udf("double")
-        def leaf_total(vectors: pa.Array) -> pa.Array:
+        def total(vectors: pa.Array) -> pa.Array:
             return pa.array(_sum_leaves(shared.value, to_matrix(vectors, width)))
 
-        total = leaf_total(table.pick(self.features))
+        return total(table.pick(self.features))
+
+    def probability(self, table: FeatureVectors) -> Column:
+        """The chance of class 1."""
+        total = self.leaf_total(table)
         return 1 / (1 + F.exp(-total)) if self.name == BOOSTED else total / len(self.nodes["roots"])
 
     def score(self, table: FeatureVectors) -> DataFrame:
@@ -87,13 +91,17 @@ class SavedTrees:
         return with_predicted_class(table.rows.withColumn("probability", self.probability(table)).drop("vector"))
 
 
+def next_nodes(nodes: dict[str, np.ndarray], at: np.ndarray | int, values: np.ndarray) -> np.ndarray:
+    """The children to which these values of the tested inputs lead."""
+    return nodes["children"][np.where(np.isnan(values), 2, values < nodes["threshold"][at]), at]
+
+
 def _sum_leaves(nodes: dict[str, np.ndarray], inputs: np.ndarray) -> np.ndarray:
     rows, total = np.arange(len(inputs)), np.zeros(len(inputs))
     for root in nodes["roots"]:
         at = np.full(len(inputs), root)
         while not nodes["leaf"][at].all():
-            value = inputs[rows, nodes["feature"][at]]
-            at = nodes["children"][np.where(np.isnan(value), 2, value < nodes["threshold"][at]), at]
+            at = next_nodes(nodes, at, inputs[rows, nodes["feature"][at]])
         total += nodes["value"][at]
     return total
 

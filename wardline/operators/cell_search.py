@@ -1,14 +1,19 @@
 """The neighbour search for more donors than can be broadcast.
 
-Donors are partitioned into cells of feature space, and full cells into blocks. A query travels
-first to a block of its nearest cell, which gives it a search radius, and then to the blocks of all
-cells within that radius. No task holds more than one block and a bounded share of its visitors.
+Donors are partitioned into cells of feature space, and full cells into blocks. A query visits cells
+in waves, nearest first, and what one wave finds narrows its radii for the next. It goes only to cells
+that can serve one of its slots within that slot's radius, and takes only those slots along. No task
+holds more than one block and a bounded share of its visitors.
+
+Several feature spaces are searched in the same jobs. Each ``space`` has its own cells.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +25,6 @@ from wardline.functions.arrays import to_lists, to_matrix
 from wardline.functions.cells import CellTree, least_distances
 from wardline.functions.columns import schema_with
 from wardline.functions.nearest import MATCH_FIELDS, DonorBlock, open_radius
-from wardline.operators.vectors import FeatureVectors
 from wardline.settings import SEARCH_BLOCK_ROWS, shuffle_partitions
 from wardline.sources.workspace import materialize
 
@@ -31,113 +35,142 @@ _LEAST_SAMPLES_PER_CELL = 16
 # A query takes several times a donor's memory, since it keeps the best donors of all its slots.
 _DONORS_PER_VISITOR = 4
 
+# Each wave starts at the cell of this rank in a query's order of nearness.
+_WAVES = (0, 1, 8)
+_QUERIES_ROUTED_AT_ONCE = 512
+
 
 @dataclass(frozen=True)
 class _Layout:
-    """Per cell: the extremes of its donors, their number, and the range of blocks that hold them."""
+    """Per cell: its space, the extremes of its donors, their number, and the range of blocks that hold them."""
 
+    space: np.ndarray
     low: np.ndarray
     high: np.ndarray
     sizes: np.ndarray
     first_block: np.ndarray
     n_blocks: np.ndarray
 
-    @property
-    def offered(self) -> np.ndarray:
-        """Per feature, whether any donor has it."""
-        return ~np.isnan(self.high).all(axis=0)
-
-    def nearest_block(self, queries: np.ndarray) -> np.ndarray:
-        """Per query, a block of the nearest cell that is large enough to give a tight radius."""
-        least, blocks = np.full(len(queries), np.inf), np.zeros(len(queries), np.int64)
-        large = self.sizes >= self.sizes.mean() / 2
-        boxes = zip(self.low[large], self.high[large])
-        for first, distances in zip(self.first_block[large], least_distances(queries, boxes)):
-            blocks[distances < least] = first
-            least = np.minimum(least, distances)
-        return blocks
-
-    def blocks_within(self, queries: np.ndarray, limit: np.ndarray, visited: np.ndarray) -> pa.Array:
-        """Per query, the blocks of the cell it has visited and of all that may hold a donor within its limit."""
-        stops = [[] for _ in queries]
-        boxes = zip(self.low, self.high)
-        for first, count, distances in zip(self.first_block, self.n_blocks, least_distances(queries, boxes)):
-            for query in np.flatnonzero((distances <= limit) | (visited == first)):
-                stops[query].extend(range(first, first + count))
-        return pa.array(stops, pa.list_(pa.int64()))
-
-
-def search_by_cells(queries: DataFrame, donors: FeatureVectors, k: int, per_gap: bool) -> DataFrame:
-    """The result of a ``NeighbourSearch`` for rows of ``(key, vector, reach)``."""
-    width = len(donors.features)
-    blocks, layout = _partition_donors(donors, k)
+    def route(self, queries: pa.RecordBatch, ranks: slice, gaps: np.ndarray | None) -> pa.RecordBatch:
+        """A row for each block that queries of one space visit among their cells of these ranks."""
+        cells = np.flatnonzero(self.space == queries["space"][0].as_py())
+        vectors = to_matrix(queries["vector"], self.low.shape[1])
+        radius = _narrowed(open_radius(vectors, gaps), queries["radii"])
+        least = np.column_stack(list(least_distances(vectors, zip(self.low[cells], self.high[cells]))))
+
+        # The first stop is the nearest cell that is large enough to give tight radii.
+        nearness, large = least.copy(), self.sizes[cells] >= self.sizes[cells].mean() / 2
+        nearness[np.arange(len(least)), np.where(large, least, np.inf).argmin(axis=1)] = -1
+        chosen = np.argsort(nearness, axis=1, kind="stable")[:, ranks]
+        limits = queries["reach"].to_numpy()[:, None] * radius
+        query, rank = np.nonzero(np.take_along_axis(least, chosen, axis=1) <= limits.max(axis=1, keepdims=True))
+        place = chosen[query, rank]
+        is_open = least[query, place, None] <= limits[query]
+        if gaps is not None:
+            is_open &= ~np.isnan(self.high[cells[place]])
+
+        counts = self.n_blocks[cells[place]] * is_open.any(axis=1)
+        stop = np.arange(len(counts)).repeat(counts)
+        blocks = (self.first_block[cells[place]] - np.cumsum(counts) + counts)[stop] + np.arange(len(stop))
+        visits = queries.select(["key", "vector", "reach"]).take(query[stop]).append_column("block", pa.array(blocks))
+        return visits.append_column("radii", _open_slots(radius[query[stop]], is_open[stop]))
+
+
+def search_by_cells(queries: DataFrame, donors: DataFrame, width: int, k: int, gaps: np.ndarray | None) -> DataFrame:
+    """The result of a ``NeighbourSearch`` for ``(key, space, vector, reach)`` among ``(id, space, vector)``.
+
+    Vectors have ``width`` elements, and a key is unique across spaces. ``gaps`` is as in ``open_radius``.
+    """
+    blocks, layout = _partition_donors(donors, width, k)
     shared = queries.sparkSession.sparkContext.broadcast(vars(layout))
 
-    def as_block(residents: pa.Table) -> DonorBlock:
-        return DonorBlock(residents["id"].to_numpy(), to_matrix(residents["vector"], width), k, per_gap)
-
-    @F.arrow_udf("bigint")
-    def first_stop(vectors: pa.Array) -> pa.Array:
-        return pa.array(_Layout(**shared.value).nearest_block(to_matrix(vectors, width)))
-
-    def plan_route(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        cells = _Layout(**shared.value)
-        vectors, reach = to_matrix(visitors["vector"], width), visitors["reach"].to_numpy()
-        wanted = np.where(cells.offered if per_gap else True, open_radius(vectors, per_gap), -1)
-        radius = as_block(residents).search(vectors, wanted, reach).radius
-        stops = cells.blocks_within(vectors, reach * radius.max(axis=1), visitors["block"].to_numpy())
-        route = visitors.select(["key", "vector", "reach"])
-        return route.append_column("radius", to_lists(radius)).append_column("stops", stops)
+    def route(ranks: slice, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spaces = batch["space"].to_numpy()
+            for rows in (np.flatnonzero(spaces == space) for space in np.unique(spaces)):
+                for some in np.array_split(rows, 1 + len(rows) // _QUERIES_ROUTED_AT_ONCE):
+                    yield _Layout(**shared.value).route(batch.take(some), ranks, gaps)
 
     def visit(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        block, radius = as_block(residents), to_matrix(visitors["radius"], width if per_gap else 1)
+        block = DonorBlock(residents["id"].to_numpy(), to_matrix(residents["vector"], width), k, gaps is not None)
+        closed = np.full((len(visitors), 1 if gaps is None else width), -1.0)
+        radius = _narrowed(closed, visitors["radii"].combine_chunks())
         matches = block.search(to_matrix(visitors["vector"], width), radius, visitors["reach"].to_numpy())
         return pa.Table.from_batches([block.as_rows(visitors["key"].combine_chunks(), matches)])
 
-    starting = materialize(queries.select("key", "vector", "reach", first_stop("vector").alias("block")))
-    route_schema = schema_with(starting.drop("block"), "radius array<double>, stops array<bigint>")
-    routes = materialize(_meet(starting, blocks, plan_route, route_schema))
-    travelling = routes.withColumn("block", F.explode("stops")).drop("stops")
-    found = _meet(travelling, blocks, visit, schema_with(starting.select("key"), MATCH_FIELDS))
-    best = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k)
-    return found.groupBy("key", "slot").agg(best.alias("neighbours"))
+    queries = materialize(queries)
+    route_schema = schema_with(queries.select("key", "vector", "reach"), "block bigint, radii map<int, double>")
+    waiting, best = queries.withColumn("radii", F.create_map().cast("map<int, double>")), None
+    most_cells = np.bincount(layout.space).max()
+    for start, stop in pairwise([*(start for start in _WAVES if start < most_cells), most_cells]):
+        travelling = waiting.mapInArrow(partial(route, slice(start, stop)), route_schema)
+        found = _meet(travelling, blocks, visit, schema_with(queries.select("key"), MATCH_FIELDS))
+        nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k).alias("neighbours")
+        best = materialize((found if best is None else found.union(best)).groupBy("key", "slot").agg(nearest))
+
+        bounded = best.where(F.size("neighbours") == k).groupBy("key")
+        radii = F.map_from_entries(F.collect_list(F.struct("slot", F.array_max("neighbours.distance"))))
+        waiting = queries.join(bounded.agg(radii.alias("radii")), "key", "left")
+    return best
+
+
+def _narrowed(radius: np.ndarray, known: pa.MapArray) -> np.ndarray:
+    """Overwrite the radii of the slots that each row's map names."""
+    entries = known.cast(pa.list_(pa.struct([known.type.key_field, known.type.item_field])))
+    slots, radii = entries.flatten().flatten()
+    radius[entries.value_parent_indices().to_numpy(), slots.to_numpy()] = radii.to_numpy()
+    return radius
+
+
+def _open_slots(radius: np.ndarray, is_open: np.ndarray) -> pa.MapArray:
+    radii = to_lists(radius, is_open)
+    return pa.MapArray.from_arrays(radii.offsets, pa.array(np.nonzero(is_open)[1], pa.int32()), radii.values)
 
 
-def _partition_donors(donors: FeatureVectors, k: int) -> tuple[DataFrame, _Layout]:
+def _partition_donors(donors: DataFrame, width: int, k: int) -> tuple[DataFrame, _Layout]:
     """The donors with the ``block`` that each belongs to, and the layout of those blocks."""
-    spark, width = donors.rows.sparkSession, len(donors.features)
+    spark = donors.sparkSession
     block_rows = SEARCH_BLOCK_ROWS.of(spark)
-    placed = materialize(_place_in_cells(donors, k, block_rows))
+    placed = materialize(_place_in_cells(donors, width, k, block_rows))
 
     def per_feature(statistic: str) -> Column:
         return F.expr(f"array({', '.join(statistic.format(x=f'get(vector, {place})') for place in range(width))})")
 
-    low = per_feature("if(count({x}) = count(*), min({x}), NULL)").alias("low")
-    cells = placed.groupBy("cell").agg(low, per_feature("max({x})").alias("high"), F.count("*").alias("size")).toArrow()
+    extremes = {"low": per_feature("if(count({x}) = count(*), min({x}), NULL)"), "high": per_feature("max({x})")}
+    summaries = [column.alias(name) for name, column in extremes.items()]
+    cells = placed.groupBy("space", "cell").agg(F.count("*").alias("size"), *summaries).toArrow()
+    cells = cells.sort_by([("space", "ascending"), ("cell", "ascending")])
     sizes = cells["size"].to_numpy()
     n_blocks = np.ceil(sizes / block_rows).astype(np.int64)
     first_block = np.cumsum(n_blocks) - n_blocks
-    layout = _Layout(to_matrix(cells["low"], width), to_matrix(cells["high"], width), sizes, first_block, n_blocks)
+    low, high = (to_matrix(cells[name], width) for name in extremes)
+    layout = _Layout(cells["space"].to_numpy(), low, high, sizes, first_block, n_blocks)
 
-    ranges = spark.createDataFrame(pa.table({"cell": cells["cell"], "first_block": first_block, "n_blocks": n_blocks}))
-    block = "first_block + pmod(xxhash64(id), n_blocks) AS block"
-    return placed.join(F.broadcast(ranges), "cell").selectExpr("id", "vector", block), layout
+    ranges = pa.table({"space": cells["space"], "cell": cells["cell"], "start": first_block, "n_blocks": n_blocks})
+    block = "start + pmod(xxhash64(id), n_blocks) AS block"
+    located = placed.join(F.broadcast(spark.createDataFrame(ranges)), ["space", "cell"])
+    return located.selectExpr("id", "vector", block), layout
 
 
-def _place_in_cells(donors: FeatureVectors, k: int, cell_rows: int) -> DataFrame:
-    width = len(donors.features)
-    fraction = min(1.0, _LAYOUT_SAMPLE / donors.rows.count())
-    sample = to_matrix(donors.rows.sample(fraction, seed=0).select("vector").toArrow()["vector"], width)
-    tree = CellTree.fit(sample, max(_LEAST_SAMPLES_PER_CELL, int(cell_rows * fraction)))
+def _place_in_cells(donors: DataFrame, width: int, k: int, cell_rows: int) -> DataFrame:
+    fraction = min(1.0, _LAYOUT_SAMPLE / donors.count())
+    sample = donors.sample(fraction, seed=0).select("space", "vector").toArrow()
+    sampled, points = sample["space"].to_numpy(), to_matrix(sample["vector"], width)
+    samples_per_cell = max(_LEAST_SAMPLES_PER_CELL, int(cell_rows * fraction))
+    trees = {space: CellTree.fit(points[sampled == space], samples_per_cell) for space in np.unique(sampled)}
 
     @F.arrow_udf("int")
-    def locate(vectors: pa.Array) -> pa.Array:
-        return pa.array(tree.locate(to_matrix(vectors, width)))
+    def locate(spaces: pa.Array, vectors: pa.Array) -> pa.Array:
+        cells, values = np.zeros(len(spaces), np.int32), to_matrix(vectors, width)
+        for space, tree in trees.items():
+            rows = spaces.to_numpy() == space
+            cells[rows] = tree.locate(values[rows])
+        return pa.array(cells)
 
     # Ties go to the lower id, so of identical donors only the first k can ever be chosen.
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    useful = donors.rows.select("id", "vector", copy_no.alias("copy_no")).where(f"copy_no <= {k}")
-    return useful.select("id", "vector", locate("vector").alias("cell"))
+    copy_no = F.row_number().over(Window.partitionBy("space", "vector").orderBy("id"))
+    useful = donors.withColumn("copy_no", copy_no).where(f"copy_no <= {k}")
+    return useful.select("id", "space", "vector", locate("space", "vector").alias("cell"))
 
 
 def _meet(

@@ -21,6 +21,7 @@ from wardline.schema import (
     FEED,
     LABEL,
     LABS,
+    MEASURES,
     OFFSET,
     WINDOW_LABS,
     PanelSpec,
@@ -121,12 +122,21 @@ def stay_features(
     rows from ``lookback`` hours before the anchor that have a gender, and a stay without such rows
     gets no features.
     """
-    return _summarize(_recent_rows(stays, window, lookback), window, keep)
+    return _summarize(_recent_rows(_narrow_panel(stays), window, lookback), window, keep)
+
+
+def panel_features(panel: Stays, window: int = DEFAULT_WINDOW, lookback: int = DEFAULT_LOOKBACK) -> DataFrame:
+    """The feature table of a stored panel, which is not cut again. Its rows keep their offsets.
+
+    Where several stays share a key, they count as one, with their greatest label and anchor.
+    """
+    merged = _packed(panel).with_totals({"_label": ("max", LABEL), "_anchor": ("max", ANCHOR)})
+    return _summarize(_recent_rows(merged.with_columns({LABEL: "_label", ANCHOR: "_anchor"}), window, lookback), window)
 
 
 def features_for_lookbacks(stays: Stays, lookbacks: Sequence[int], window: int = DEFAULT_WINDOW) -> DataFrame:
     """The feature table once for each ``lookback``, from a single shuffle of the rows."""
-    recent = _once_for_each(_recent_rows(stays, window, max(lookbacks)), "lookback", lookbacks)
+    recent = _once_for_each(_recent_rows(_narrow_panel(stays), window, max(lookbacks)), "lookback", lookbacks)
     return _summarize(recent.where(f"{OFFSET} >= -lookback"), window, ["lookback"])
 
 
@@ -143,14 +153,19 @@ def features_ahead_of_anchor(
     return _summarize(last_hours(realigned, lookback), window, ["lead_hours"])
 
 
+def _packed(stays: Stays) -> Stays:
+    """The rows with their readings in one array, which each window copies at once, not field by field."""
+    unused = [name for name in MEASURES if name not in _READINGS]
+    return stays.with_columns({"_readings": vector_of(_READINGS), **_FLAGS}).drop(*_READINGS, *unused)
+
+
 def _narrow_panel(stays: Stays) -> Stays:
-    """The panel with its readings in one array, which each window copies at once, not field by field."""
-    return cut_and_align(stays.with_columns({"_readings": vector_of(_READINGS), **_FLAGS}).drop(*_READINGS))
+    return cut_and_align(_packed(stays))
 
 
-def _recent_rows(stays: Stays, window: int, lookback: int) -> Stays:
+def _recent_rows(panel: Stays, window: int, lookback: int) -> Stays:
     """The lookback with its lab counts. Earlier rows are only counted, so they travel without readings."""
-    panel = _narrow_panel(stays).with_columns({"_readings": f"if({OFFSET} >= {-lookback}, _readings, NULL)"})
+    panel = panel.with_columns({"_readings": f"if({OFFSET} >= {-lookback}, _readings, NULL)"})
     return last_hours(with_rolling_counts(_with_lab_totals(panel), WINDOW_LABS, window), lookback)
 
 
@@ -166,7 +181,7 @@ def _with_lab_totals(panel: Stays, by: Sequence[str] = ()) -> Stays:
     return totals.with_columns({"_lab_counts": f"array({', '.join(counts)})"}).drop(*counts)
 
 
-def _summarize(recent: Stays, window: int, by: Sequence[str]) -> DataFrame:
+def _summarize(recent: Stays, window: int, by: Sequence[str] = ()) -> DataFrame:
     readings = {name: f"get(_readings, {place})" for place, name in enumerate(_READINGS)}
     table = summarize_stays(
         recent.where("gender IS NOT NULL").with_columns(readings),

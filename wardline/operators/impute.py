@@ -74,9 +74,11 @@ class NearestImputer:
         found = dict(values.groupBy("place").avg("value").collect())
         return {name: found.get(place) for place, name in enumerate(self.donors.features)}
 
-    def gap_fills(self, table: FeatureVectors, key: str = "id", recall: float | None = None) -> DataFrame:
+    def gap_fills(
+        self, table: FeatureVectors, key: str = "id", recall: float | None = None, wanted: Sequence[str] | None = None
+    ) -> DataFrame:
         """Per row and missing ``feature``: its ``slot`` in the vector, ``donor_ids`` and ``filled``."""
-        found = NeighbourSearch(self.donors, self.k, per_gap=True).find(table, key, recall)
+        found = NeighbourSearch(self.donors, self.k, per_gap=True).find(table, key, recall, wanted)
         return found.select(
             key,
             "slot",
@@ -85,11 +87,15 @@ class NearestImputer:
             F.expr("aggregate(neighbours.value, 0D, (total, value) -> total + value) / size(neighbours) AS filled"),
         )
 
-    def fill(self, table: FeatureVectors, key: str = "id") -> FeatureVectors:
-        """Fill a table that is cheap to reread. A row that shares no feature with any donor gets means."""
+    def fill(self, table: FeatureVectors, key: str = "id", wanted: Sequence[str] | None = None) -> FeatureVectors:
+        """Fill a table that is cheap to reread. A row that shares no feature with any donor gets means.
+
+        If only some features are ``wanted``, donors are sought for just their gaps, and only they are returned.
+        """
         table = table.only(self.donors.features)
         by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "filled")))
-        fills = self.gap_fills(table, key).groupBy(key).agg(by_slot.alias("_fills"))
+        fills = self.gap_fills(table, key, wanted=wanted).groupBy(key).agg(by_slot.alias("_fills"))
         means = f"array({', '.join(map(double, self.means.values()))})"
         vector = F.expr(f"transform(vector, (value, slot) -> coalesce(value, _fills[slot], {means}[slot]))")
-        return table.map(lambda rows: rows.join(fills, key, "left").withColumn("vector", vector).drop("_fills"))
+        filled = table.map(lambda rows: rows.join(fills, key, "left").withColumn("vector", vector).drop("_fills"))
+        return filled.only([name for name in filled.features if not wanted or name in wanted])

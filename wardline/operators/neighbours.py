@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
@@ -47,33 +48,50 @@ class NeighbourSearch:
     k: int
     per_gap: bool = False
 
-    def find(self, queries: FeatureVectors, key: str, recall: float | None = None) -> DataFrame:
-        """Search exactly or, given ``recall``, only as widely as that share of true neighbours needs."""
-        asked = self._as_asked(queries, key)
-        reach = 1.0 if recall is None else self._reach_for(asked, recall)
-        found = self._search(asked.withColumn("reach", F.lit(reach)), [self.donors.features])
+    def find(
+        self, queries: FeatureVectors, key: str, recall: float | None = None, wanted: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Search exactly or, given ``recall``, only as widely as that share of true neighbours needs.
+
+        A search by gaps may be limited to the ``wanted`` features. Distances still use all of them.
+        """
+        features = self.donors.features
+        asked, gaps = self._as_asked(queries, key), np.isin(features, wanted or features) if self.per_gap else None
+        n_asked = self._n_donors if queries is self.donors else asked.count()
+        reach = 1.0 if recall is None else self._reach_for(asked, n_asked, recall, gaps)
+        found = self._search(asked.withColumn("reach", F.lit(reach)), n_asked, [features], gaps)
         return found.withColumnRenamed("key", key)
 
-    def find_in_subspaces(self, queries: FeatureVectors, key: str, subspaces: Sequence[Sequence[str]]) -> DataFrame:
-        """An exact search in each of several lists of features; ``slot`` is the number of the list."""
-        if self.per_gap:
-            raise ValueError("a search by gaps uses all features")
-        found = self._search(self._as_asked(queries, key).withColumn("reach", F.lit(1.0)), subspaces)
-        return found.withColumnRenamed("key", key)
+    def find_peers(self, recall: float | None = None, subspaces: Sequence[Sequence[str]] | None = None) -> DataFrame:
+        """Each donor's ``k - 1`` nearest others; see ``nearest_peers``."""
+        if subspaces:
+            asked = self._as_asked(self.donors, "id").withColumn("reach", F.lit(1.0))
+            found = self._search(asked, self._n_donors, subspaces, None).withColumnRenamed("key", "id")
+        else:
+            found = self.find(self.donors, "id", recall)
+        widths = F.expr(f"array({', '.join(str(len(names)) for names in subspaces or [self.donors.features])})")
+        others = f"slice(filter(neighbours, other -> other.donor != id), 1, {self.k - 1})"
+        return found.selectExpr("id", "slot", f"posexplode({others}) AS (place, other)").select(
+            "id",
+            "slot",
+            (F.col("place") + 1).alias("neighbour_rank"),
+            F.col("other.donor").alias("neighbour_id"),
+            F.sqrt(F.col("other.distance") * widths[F.col("slot")]).alias("distance"),
+        )
 
     def _as_asked(self, queries: FeatureVectors, key: str) -> DataFrame:
         return queries.only(self.donors.features).rows.select(F.col(key).alias("key"), "vector")
 
-    def _reach_for(self, asked: DataFrame, recall: float) -> float:
+    def _reach_for(self, asked: DataFrame, n_asked: int, recall: float, gaps: np.ndarray | None) -> float:
         """The shortest reach at which some random queries find that share of their true neighbours."""
         trials = (
-            asked.where(uniform(0, "recall", "key") * asked.count() < _TRIAL_QUERIES)
+            asked.where(uniform(0, "recall", "key") * n_asked < _TRIAL_QUERIES)
             .withColumn("reach", F.explode(F.lit(list(_TRIAL_REACHES))))
             .withColumn("key", F.struct(F.col("key").alias("query"), "reach"))
         )
         exact_radius = F.max(F.expr("if(key.reach = 1, array_max(neighbours.distance), NULL)"))
         achieved = (
-            self._search(trials, [self.donors.features])
+            self._search(trials, _TRIAL_QUERIES * len(_TRIAL_REACHES), [self.donors.features], gaps)
             .withColumn("radius", exact_radius.over(Window.partitionBy("key.query", "slot")))
             .withColumn("true_ones", F.expr("filter(neighbours, found -> found.distance <= radius)"))
             .groupBy("key.reach")
@@ -82,29 +100,35 @@ class NeighbourSearch:
         )
         return min((reach for reach, share in achieved if share >= recall), default=1.0)
 
-    def _search(self, asked: DataFrame, subspaces: Sequence[Sequence[str]]) -> DataFrame:
-        spark = asked.sparkSession
-        asked = asked.repartition(task_count(spark, asked.count(), *_QUERIES_PER_TASK), "key")
-        if self._n_donors * len(self.donors.features) <= BROADCAST_VALUES.of(spark):
-            return self._search_by_broadcast(asked, subspaces)
-
-        queries, results = FeatureVectors(asked, self.donors.features), []
-        for number, names in enumerate(subspaces):
-            found = search_by_cells(queries.only(names).rows, self.donors.only(names), self.k, self.per_gap)
-            results.append(found.withColumn("slot", F.col("slot") + number))
-        return reduce(DataFrame.union, results)
-
-    def _search_by_broadcast(self, asked: DataFrame, subspaces: Sequence[Sequence[str]]) -> DataFrame:
-        k, per_gap, width, shared = self.k, self.per_gap, len(self.donors.features), self._shared_donors
-        places = [[self.donors.features.index(name) for name in names] for names in subspaces]
+    def _search(
+        self, asked: DataFrame, n_asked: int, subspaces: Sequence[Sequence[str]], gaps: np.ndarray | None
+    ) -> DataFrame:
+        spark, features = asked.sparkSession, self.donors.features
+        asked = asked.repartition(task_count(spark, n_asked, *_QUERIES_PER_TASK), "key")
+        places = [[features.index(name) for name in names] for names in subspaces]
+        if self._n_donors * len(features) <= BROADCAST_VALUES.of(spark):
+            return self._search_by_broadcast(asked, places, gaps)
+
+        # Shorter lists are filled up with nulls, which add nothing to a distance.
+        width = max(map(len, places))
+        lists = ", ".join(f"array({', '.join(map(str, [*own, *[-1] * (width - len(own))]))})" for own in places)
+        in_spaces = f"posexplode(transform(array({lists}), own -> transform(own, at -> get(vector, at))))"
+        queries = asked.selectExpr("key", "reach", f"{in_spaces} AS (space, vector)")
+        donors = self.donors.rows.selectExpr("id", f"{in_spaces} AS (space, vector)")
+        found = search_by_cells(queries.withColumn("key", F.struct("key", "space")), donors, width, self.k, gaps)
+        return found.selectExpr("key.key", "slot + key.space AS slot", "neighbours")
+
+    def _search_by_broadcast(self, asked: DataFrame, places: list[list[int]], gaps: np.ndarray | None) -> DataFrame:
+        k, width, shared = self.k, len(self.donors.features), self._shared_donors
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ids, points = shared.value
-            for batch in batches:
+            # A task's queries are bounded, so it can hold them and index the donors once for each list.
+            if held := list(batches):
+                (ids, points), batch = shared.value, pa.concat_batches(held)
                 vectors = to_matrix(batch["vector"], width)
                 for number, columns in enumerate(places):
-                    block, queries = DonorBlock(ids, points[:, columns], k, per_gap), vectors[:, columns]
-                    matches = block.search(queries, open_radius(queries, per_gap), batch["reach"].to_numpy())
+                    block, queries = DonorBlock(ids, points[:, columns], k, gaps is not None), vectors[:, columns]
+                    matches = block.search(queries, open_radius(queries, gaps), batch["reach"].to_numpy())
                     yield block.as_rows(batch["key"], matches, first_slot=number)
 
         return asked.mapInArrow(search, schema_with(asked.select("key"), MATCH_FIELDS))
@@ -128,15 +152,4 @@ def nearest_peers(
     The vectors are imputed and the distance is Euclidean. With ``subspaces``, an exact search is
     made in each list of features, and ``slot`` is the number of the list.
     """
-    patients = patients.without_nulls()
-    search = NeighbourSearch(patients, k + 1)
-    found = search.find_in_subspaces(patients, "id", subspaces) if subspaces else search.find(patients, "id", recall)
-    widths = F.lit([len(names) for names in subspaces or [patients.features]])
-    others = f"slice(filter(neighbours, other -> other.donor != id), 1, {k})"
-    return found.selectExpr("id", "slot", f"posexplode({others}) AS (place, other)").select(
-        "id",
-        "slot",
-        (F.col("place") + 1).alias("neighbour_rank"),
-        F.col("other.donor").alias("neighbour_id"),
-        F.sqrt(F.col("other.distance") * widths[F.col("slot")]).alias("distance"),
-    )
+    return NeighbourSearch(patients.without_nulls(), k + 1).find_peers(recall, subspaces)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.draws import pick, uniform
-from wardline.operators.neighbours import nearest_peers
+from wardline.operators.neighbours import NeighbourSearch
 from wardline.operators.ranking import number_at_random
 from wardline.operators.vectors import FeatureVectors
 from wardline.schema import LABEL
@@ -96,6 +96,51 @@ def thin_majority(patients: DataFrame, wanted: Classes, seed: int = 0) -> DataFr
     return numbered.where(wanted.is_rare | (F.col("position") < wanted.common)).select(*patients.columns)
 
 
+@dataclass(frozen=True)
+class Interpolation:
+    """New rows of the rarer class, each between a real one and a near neighbour (SMOTE; Chawla, 2002).
+
+    ``draws`` holds each new row's real one, its neighbour's rank and the fraction of the way. Those
+    don't depend on the features in which nearness is measured.
+    """
+
+    rare: FeatureVectors
+    draws: DataFrame
+    search: NeighbourSearch
+
+    @classmethod
+    def draw(
+        cls, patients: FeatureVectors, classes: Classes, n_new: int, k: int = NEIGHBOURS, seed: int = 0
+    ) -> Interpolation:
+        rare = patients.map(lambda rows: rows.where(classes.is_rare).select("id", LABEL, "vector"))
+        draws = rare.rows.sparkSession.range(1, n_new + 1).select(
+            F.col("id").alias("sample_no"),
+            pick(classes.rare, seed, "base", "id").alias("position"),
+            (1 + pick(min(k, classes.rare - 1), seed, "neighbour", "id")).alias("neighbour_rank"),
+            uniform(seed, "fraction", "id").alias("fraction"),
+        )
+        bases = _number_within_class(rare.rows, seed).select("position", "id", LABEL, "vector")
+        return cls(rare, draws.join(bases, "position"), NeighbourSearch(rare.without_nulls(), k + 1))
+
+    def rows(self, subspaces: Sequence[Sequence[str]]) -> FeatureVectors:
+        """The new rows for each list of imputed features, marked by its number as ``slot``."""
+        neighbours = self.rare.rows.selectExpr("id AS neighbour_id", "vector AS towards")
+        rows = (
+            self.draws.join(self.search.find_peers(subspaces=subspaces), ["id", "neighbour_rank"])
+            .join(neighbours, "neighbour_id")
+            .selectExpr(
+                "slot",
+                "sample_no",
+                LABEL,
+                "id AS base_id",
+                "neighbour_id",
+                "fraction",
+                "zip_with(vector, towards, (base, other) -> base + fraction * (other - base)) AS vector",
+            )
+        )
+        return FeatureVectors(rows, self.rare.features)
+
+
 def interpolate_minority(
     patients: FeatureVectors,
     classes: Classes,
@@ -104,35 +149,8 @@ def interpolate_minority(
     k: int = NEIGHBOURS,
     seed: int = 0,
 ) -> FeatureVectors:
-    """New rows of the rarer class, each between a real one and a near neighbour (SMOTE; Chawla, 2002).
-
-    Nearness is measured in each of the ``subspaces``, lists of imputed features. Each gets
-    ``n_new`` rows, marked by its number as ``slot``, with ``sample_no`` counting from 1.
-    """
-    rare = patients.map(lambda rows: rows.where(classes.is_rare).select("id", LABEL, "vector"))
-    draws = rare.rows.sparkSession.range(1, n_new + 1).select(
-        F.col("id").alias("sample_no"),
-        pick(classes.rare, seed, "base", "id").alias("position"),
-        (1 + pick(min(k, classes.rare - 1), seed, "neighbour", "id")).alias("neighbour_rank"),
-        uniform(seed, "fraction", "id").alias("fraction"),
-    )
-    bases = _number_within_class(rare.rows, seed).select("position", "id", LABEL, "vector")
-    neighbours = rare.rows.selectExpr("id AS neighbour_id", "vector AS towards")
-    rows = (
-        draws.join(bases, "position")
-        .join(nearest_peers(rare, k, subspaces=subspaces), ["id", "neighbour_rank"])
-        .join(neighbours, "neighbour_id")
-        .selectExpr(
-            "slot",
-            "sample_no",
-            LABEL,
-            "id AS base_id",
-            "neighbour_id",
-            "fraction",
-            "zip_with(vector, towards, (base, other) -> base + fraction * (other - base)) AS vector",
-        )
-    )
-    return FeatureVectors(rows, patients.features)
+    """``n_new`` rows of an ``Interpolation`` for each of the ``subspaces``, with ``sample_no`` counting from 1."""
+    return Interpolation.draw(patients, classes, n_new, k, seed).rows(subspaces)
 
 
 def _number_within_class(patients: DataFrame, seed: int) -> DataFrame:

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import double, named, quoted, vector_of
-from wardline.operators.activity import with_rolling_counts, with_running_rates
+from wardline.operators.activity import count_name, rate_name, with_rolling_counts, with_running_rates
 from wardline.operators.features import RATES
 from wardline.operators.impute import Means, fill_empty_columns
 from wardline.operators.iterative import fill_iteratively
 from wardline.operators.panel import last_hours
 from wardline.operators.ranking import number_in_order
 from wardline.operators.stays import SLICE, Stays
-from wardline.schema import ANCHOR, DEFAULT_LOOKBACK, LABS, OFFSET, WINDOW_LABS
+from wardline.schema import ANCHOR, DEFAULT_LOOKBACK, DEFAULT_WINDOW, FEED, LABS, MEASURES, OFFSET, RECORD
 from wardline.settings import CHUNK_STEPS
 from wardline.sources.workspace import materialize
 
@@ -24,18 +26,57 @@ INPUTS_WITH_GAPS = ("gender", *INPUT_VITALS)
 NETWORK_INPUTS = (ANCHOR, *INPUTS_WITH_GAPS, "iculos", *RATES, OFFSET)
 
 
-def hourly_inputs(
-    panel: Stays, lookback: int = DEFAULT_LOOKBACK, window: int | None = None, rates: bool = True
-) -> Stays:
-    """The last hours of each stay, with lab rates and, given a ``window``, rolling lab counts.
+@dataclass(frozen=True)
+class InputChoice:
+    """Which hourly inputs a network gets, and how their gaps are filled.
 
-    Counts and rates are taken before the earlier hours are dropped, so they see the whole panel.
+    The inputs are the ``plain`` panel columns, the rolling counts of the ``counted`` labs, the rates of
+    the ``rated`` labs, and the offset from the anchor. ``clip`` keeps fills by regression within the
+    range that the stay has shown.
     """
-    if window is not None:
-        panel = with_rolling_counts(panel, WINDOW_LABS, window)
-    if rates:
-        panel = with_running_rates(panel, LABS)
-    return last_hours(panel, lookback)
+
+    plain: Sequence[str] = (ANCHOR, *INPUTS_WITH_GAPS, "iculos")
+    counted: Sequence[str] = ()
+    rated: Sequence[str] = LABS
+    window: int = DEFAULT_WINDOW
+    lookback: int = DEFAULT_LOOKBACK
+    filling: Literal["mean", "regression"] = "mean"
+    clip: bool = True
+
+    def __post_init__(self) -> None:
+        if self.filling not in ("mean", "regression"):
+            raise ValueError(f"filling must be 'mean' or 'regression', not {self.filling!r}")
+        unknown = ({*self.plain} - ({ANCHOR, *RECORD} - {FEED.event})) | ({*self.counted, *self.rated} - {*MEASURES})
+        if unknown or len(set(self.inputs)) < len(self.inputs):
+            raise ValueError(f"inputs must be distinct, and can't be made of {sorted(unknown)}")
+
+    @property
+    def counts(self) -> tuple[str, ...]:
+        return tuple(count_name(lab, self.window) for lab in self.counted)
+
+    @property
+    def rates(self) -> tuple[str, ...]:
+        return tuple(map(rate_name, self.rated))
+
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        return (*self.plain, *self.counts, *self.rates, OFFSET)
+
+    @property
+    def with_gaps(self) -> tuple[str, ...]:
+        return tuple(name for name in self.plain if name not in (ANCHOR, "iculos"))
+
+
+def hourly_inputs(panel: Stays, choice: InputChoice = InputChoice()) -> Stays:
+    """The last hours of each stay, with the chosen lab counts and rates.
+
+    Those are taken before the earlier hours are dropped, so they see the whole panel.
+    """
+    if choice.counted:
+        panel = with_rolling_counts(panel, choice.counted, choice.window)
+    if choice.rated:
+        panel = with_running_rates(panel, choice.rated)
+    return last_hours(panel, choice.lookback)
 
 
 def complete_inputs(hourly: Stays, means: Means, columns: Sequence[str] = NETWORK_INPUTS) -> Stays:
@@ -43,15 +84,22 @@ def complete_inputs(hourly: Stays, means: Means, columns: Sequence[str] = NETWOR
     return hourly.with_columns({name: f"coalesce({quoted(name)}, {double(means.get(name) or 0)})" for name in columns})
 
 
-def regressed_inputs(hourly: Stays, means: Means, keep: Sequence[str] = ()) -> DataFrame:
-    """The network inputs with gaps predicted from the stay's own rows, and ``n_filled`` per row.
+def filled_inputs(panel: Stays, means: Means, choice: InputChoice, keep: Sequence[str] = ()) -> DataFrame:
+    """The key, the columns in ``keep``, ``n_filled`` and the chosen inputs without gaps, for the last hours.
 
-    The training mean, or 0, stands in only for a column that a stay lacks throughout.
+    A regression uses the stay's own other inputs, apart from the rolling counts. The training mean,
+    or 0, then stands in only for a column that a stay lacks throughout.
     """
-    n_gaps = " + ".join(f"int({name} IS NULL)" for name in INPUTS_WITH_GAPS)
-    hourly = complete_inputs(hourly, {}, RATES).with_columns({"n_gaps": n_gaps})
-    seeded = fill_empty_columns(hourly, {name: means.get(name) or 0 for name in INPUTS_WITH_GAPS})
-    return fill_iteratively(seeded, NETWORK_INPUTS, [*keep, "n_gaps"]).withColumnRenamed("n_gaps", "n_filled")
+    n_gaps = " + ".join(f"int({name} IS NULL)" for name in choice.with_gaps) or "0"
+    hourly = complete_inputs(hourly_inputs(panel, choice), {}, [*choice.counts, *choice.rates])
+    hourly = hourly.with_columns({"n_gaps": n_gaps})
+    if choice.filling == "mean":
+        filled = complete_inputs(hourly, means, choice.inputs).rows()
+    else:
+        seeded = fill_empty_columns(hourly, {name: means.get(name) or 0 for name in choice.with_gaps})
+        regressed = [name for name in choice.inputs if name not in choice.counts]
+        filled = fill_iteratively(seeded, regressed, [*keep, "n_gaps", *choice.counts], clip=choice.clip)
+    return filled.selectExpr(panel.spec.key, *keep, "n_gaps AS n_filled", *map(quoted, choice.inputs))
 
 
 def to_chunks(hourly: Stays, keep: Sequence[str] = (), columns: Sequence[str] = NETWORK_INPUTS) -> Stays:
@@ -73,8 +121,12 @@ def to_chunks(hourly: Stays, keep: Sequence[str] = (), columns: Sequence[str] =
 
 
 def materialize_chunks(chunks: Stays) -> Stays:
-    """Store chunks for repeated use. If every long stay is down to one chunk, they count as short."""
-    chunks = chunks.map(materialize)
+    """Store chunks for repeated use."""
+    return without_single_chunks(chunks.map(materialize))
+
+
+def without_single_chunks(chunks: Stays) -> Stays:
+    """If every long stay is down to one chunk, they all count as short."""
     if chunks.long is None or not chunks.long.groupBy(chunks.spec.key).count().where("count > 1").isEmpty():
         return chunks
     return Stays(chunks.spec, chunks.rows())

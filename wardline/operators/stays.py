@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wardline.functions.columns import named, presence_mask, quoted, with_columns
 from wardline.operators.slicing import Slicing, find_slicing
 from wardline.schema import FEED, PanelSpec
+from wardline.sources.workspace import write_and_read
 
 SLICE = "_slice"
 _PRESENT = "_present"
@@ -36,13 +37,15 @@ class Stays:
     aggregates reuse that partitioning. ``long`` stays, such as the placeholder that pools
     unidentified patients, are never brought together: their windows run slice by slice, and what
     a slice must know about the others comes from tables with one entry per stay or slice, which
-    ``slicing.MAX_SLICES`` bounds. ``long`` is None if there is no such stay.
+    ``slicing.MAX_SLICES`` bounds. ``long`` is None if there is no such stay. Making those tables takes
+    further passes, so before its first window ``long`` is stored, with the columns that it has by then.
     """
 
     spec: PanelSpec
     short: DataFrame
     long: DataFrame | None = None
     slicing: Slicing | None = None
+    is_stored: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, spec: PanelSpec = FEED) -> Stays:
@@ -111,7 +114,7 @@ class Stays:
         """Give every row aggregates over its whole stay, apart for the few values of ``by``."""
         groups, calls = [self.spec.key, *by], _calls(folds)
         # Every row has a match; a left join lets Spark drop it wherever the totals aren't used.
-        return self.map(
+        return self._stored().map(
             lambda rows: self._windowed(rows, calls, "UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING", by),
             lambda rows: rows.join(F.broadcast(rows.groupBy(*groups).agg(*named(calls))), groups, "left"),
         )
@@ -131,7 +134,7 @@ class Stays:
             within = self._windowed(rows, calls, frame, [SLICE])
             return with_columns(within.join(F.broadcast(carry), [key, SLICE]), combined).drop(*earlier.values())
 
-        return self.map(lambda rows: self._windowed(rows, calls, frame), run_by_slice)
+        return self._stored().map(lambda rows: self._windowed(rows, calls, frame), run_by_slice)
 
     def with_trailing(self, folds: Folds, preceding: int) -> Stays:
         """Give every row aggregates over itself and the ``preceding`` rows of its stay before it."""
@@ -146,7 +149,10 @@ class Stays:
             extended = rows.unionByName(self._borrowed(rows, list(inputs), preceding), allowMissingColumns=True)
             return self._windowed(extended, calls, frame, [SLICE]).where("_is_own").drop("_is_own", *inputs)
 
-        return self.map(lambda rows: self._windowed(rows, _calls(folds), frame), trail_by_slice)
+        return self._stored().map(lambda rows: self._windowed(rows, _calls(folds), frame), trail_by_slice)
+
+    def _stored(self) -> Stays:
+        return self if self.is_stored else replace(self.map_long(write_and_read), is_stored=True)
 
     def _borrowed(self, rows: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
         """For each slice, copies of the ``count`` rows just before it.

@@ -20,7 +20,7 @@ from wardline.sources.patient_files import (
     bad_lines,
     file_verdicts,
     good_records,
-    parse_files,
+    parse_by_file,
     read_folder,
     rejected_files,
 )
@@ -30,7 +30,7 @@ from wardline.sources.workspace import materialize
 _SUBFOLDER = "substring_index(file_path, '/', 1)"
 
 
-def quarantine(parsed: DataFrame, output: str) -> DataFrame:
+def _quarantine(parsed: DataFrame, output: str) -> DataFrame:
     """Set aside ``rejected_files`` and ``bad_lines``, and return the verdict on every file."""
     verdicts = file_verdicts(parsed)
     tables = {"rejected_files": rejected_files(verdicts), "bad_lines": bad_lines(parsed)}
@@ -41,10 +41,10 @@ def quarantine(parsed: DataFrame, output: str) -> DataFrame:
 
 def validate_files(files: DataFrame, output: str) -> DataFrame:
     """Parse a delivery once and quarantine what can't be loaded. Only bad lines keep their text."""
-    findings = parse_files(files).selectExpr(
+    findings = parse_by_file(files).selectExpr(
         "file_path", "id", "rejection", "labelled", "line_no", "good", "if(good OR line_no = 1, NULL, line) AS line"
     )
-    return quarantine(materialize(findings), output)
+    return _quarantine(materialize(findings), output)
 
 
 def labelled_panel(parsed: DataFrame) -> Stays:
@@ -96,7 +96,7 @@ def import_from_files(
 
 
 def _parse_train_and_test(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_files(read_folder(spark, folder).where(f"{_SUBFOLDER} IN ('train', 'test')"))
+    return parse_by_file(read_folder(spark, folder).where(f"{_SUBFOLDER} IN ('train', 'test')"))
 
 
 def _assign_datasets(files: DataFrame, fraction: float, seed: int) -> DataFrame:

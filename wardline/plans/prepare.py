@@ -12,7 +12,7 @@ from wardline.operators.impute import Means, fit_means
 from wardline.operators.panel import cut_and_align, number_steps
 from wardline.operators.profile import column_means
 from wardline.operators.sampling import split_at_random
-from wardline.operators.sequences import INPUTS_WITH_GAPS, NETWORK_INPUTS, complete_inputs, hourly_inputs
+from wardline.operators.sequences import INPUTS_WITH_GAPS, NETWORK_INPUTS, InputChoice, complete_inputs, hourly_inputs
 from wardline.operators.stays import Stays
 from wardline.schema import DEFAULT_LOOKBACK, LABEL, PANEL
 from wardline.sources.exports import read_csv, write_csv
@@ -34,7 +34,7 @@ def network_inputs(
     """
     means = fit_means(hours, sets, INPUTS_WITH_GAPS) if means is None else means
     panel = cut_and_align(with_dataset(Stays.of(hours), sets, datasets))
-    return complete_inputs(hourly_inputs(panel, lookback), means)
+    return complete_inputs(hourly_inputs(panel, InputChoice(lookback=lookback)), means)
 
 
 def write_sequence_tables(

@@ -22,7 +22,7 @@ from wardline.plans.prepare import network_inputs
 from wardline.schema import DEFAULT_LOOKBACK, LABEL, LABS, OFFSET, PANEL
 from wardline.session import run_together
 from wardline.sources.stored import replace_table
-from wardline.sources.workspace import materialize
+from wardline.sources.workspace import materialize, write_and_read
 
 
 class CohortReport:
@@ -37,13 +37,19 @@ class CohortReport:
 
     @cached_property
     def features(self) -> DataFrame:
-        return materialize(stay_features(self.stays))
+        """The feature table, stored for the comparisons that read it more than once."""
+        return write_and_read(stay_features(self.stays))
+
+    def _features_for_one_pass(self) -> DataFrame:
+        """The stored table if there is one. Otherwise Spark computes just the features that are used."""
+        return self.features if "features" in vars(self) else stay_features(self.stays)
 
     def panel_completeness(self) -> DataFrame:
         return completeness_by_class(last_hours(cut_and_align(self.stays)).rows(), PANEL)
 
     def feature_completeness(self) -> DataFrame:
-        return completeness_by_class(self.features, self.features.columns)
+        features = self._features_for_one_pass()
+        return completeness_by_class(features, features.columns)
 
     def patient_demographics(self) -> DataFrame:
         return stay_maxima(truncate_at_onset(self.hours), ["gender", "age", "iculos"])
@@ -61,8 +67,9 @@ class CohortReport:
         return shares.selectExpr("feature AS lab", LABEL, "int(value) AS window_count", "n AS n_rows", "share")
 
     def binned_rate_distribution(self) -> DataFrame:
-        rates = select_features(self.features, contains=count_name("")).columns
-        binned = with_columns(self.features, {name: rate_bin(quoted(name)) for name in rates})
+        features = self._features_for_one_pass()
+        rates = select_features(features, contains=count_name("")).columns
+        binned = with_columns(features, {name: rate_bin(quoted(name)) for name in rates})
         shares = class_distribution(binned, rates)
         return shares.withColumnsRenamed({"value": "bin", "n": "n_patients"})
 
@@ -75,7 +82,8 @@ class CohortReport:
     def welch_tests(self) -> DataFrame:
         """Sepsis lowers blood pressure, so the systolic features are tested one-sided."""
         tested = [name for name in FEATURES if name != "gender"]
-        return compare_means(self.features, tested, {name: "less" for name in tested if name.startswith("sbp")})
+        one_sided = {name: "less" for name in tested if name.startswith("sbp")}
+        return compare_means(self._features_for_one_pass(), tested, one_sided)
 
     def store(self, output: str) -> DataFrame:
         """Replace all ten tables under ``output``, and return how many rows each one has."""

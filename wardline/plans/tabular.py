@@ -53,9 +53,12 @@ class Patients:
             return cls(table, NearestImputer.load(hours.sparkSession, imputer_path))
         return cls(table, NearestImputer(table.map(lambda rows: assigned_to(rows, "train"))))
 
-    def filled(self, *datasets: str) -> FeatureVectors:
-        """The patients of the given datasets, imputed and materialized."""
-        return self.imputer.fill(self.table.map(lambda rows: assigned_to(rows, *datasets))).map(materialize)
+    def filled(self, *datasets: str, wanted: Sequence[str] | None = None) -> FeatureVectors:
+        """The patients of the given datasets, imputed and materialized, with all features or the ``wanted`` ones."""
+        if unknown := set(wanted or ()) - set(self.table.features):
+            raise ValueError(f"no such features: {sorted(unknown)}")
+        patients = self.table.map(lambda rows: assigned_to(rows, *datasets))
+        return self.imputer.fill(patients, wanted=wanted).map(materialize)
 
     def filled_minority(self) -> tuple[FeatureVectors, Classes]:
         """The same for just the training patients of the rarer class, with the sizes of both classes."""
@@ -78,17 +81,34 @@ def train_and_evaluate(
     Writes ``metrics`` for validation and test, the fitted ``imputer`` unless a saved one is named
     and, on request, the ``model`` with its ordered features.
     """
+    filled = filled_patients(hours, sets, output, settings, features, imputer_path)
+    return fit_and_evaluate(filled.only(features or filled.features), output, settings, save_model).drop("inputs")
+
+
+def filled_patients(
+    hours: DataFrame,
+    sets: DataFrame,
+    output: str,
+    settings: TabularSettings = TabularSettings(),
+    wanted: Sequence[str] | None = None,
+    imputer_path: str | None = None,
+) -> FeatureVectors:
+    """Every assigned patient, imputed. Writes the fitted ``imputer`` unless a saved one is named."""
     patients = Patients.of(hours, sets, settings.window, settings.lookback, imputer_path, DATASETS)
     if not imputer_path:
         patients.imputer.save(f"{output}/imputer")
-    filled = patients.filled(*DATASETS)
+    return patients.filled(*DATASETS, wanted=wanted)
+
 
-    train = filled.only(features or filled.features).map(lambda rows: assigned_to(rows, "train"))
+def fit_and_evaluate(filled: FeatureVectors, output: str, settings: TabularSettings, save_model: bool) -> DataFrame:
+    """Rebalance and fit on the table's features alone, and return all its patients with ``inputs`` and scores."""
+    train = filled.map(lambda rows: assigned_to(rows, "train"))
     model = FittedModel.fit(TrainingRows.rebalance(train, [train.features], settings), settings)
     if save_model:
-        model.save(hours.sparkSession, f"{output}/model")
+        model.save(filled.rows.sparkSession, f"{output}/model")
 
-    scores = materialize(model.score(filled).select("id", "dataset", LABEL, "probability", "predicted"))
+    scores = model.score(filled.map(lambda rows: rows.withColumn("inputs", rows["vector"])))
+    scores = materialize(scores.select("id", "dataset", LABEL, "inputs", "probability", "predicted"))
     write_csv(classification_metrics(assigned_to(scores, "val", "test"), ["dataset"]), f"{output}/metrics")
     return scores
 

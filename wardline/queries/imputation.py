@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline.operators.features import nest_features
 from wardline.operators.impute import fill_empty_columns, fill_with_means, fit_means
 from wardline.operators.panel import last_hours, truncate_at_onset
-from wardline.operators.sequences import INPUTS_WITH_GAPS, hourly_inputs, regressed_inputs
+from wardline.operators.sequences import INPUTS_WITH_GAPS, InputChoice, filled_inputs
 from wardline.plans.prepare import write_training_means
 from wardline.plans.tabular import Patients
 from wardline.queries.inputs import hours_and_sets, load_panel, load_sets
@@ -40,7 +40,7 @@ def impute_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_iterative_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last hours, with gaps filled by repeated regression on the patient's own other inputs."""
     means = fit_means(*hours_and_sets(spark, data_dir), INPUTS_WITH_GAPS)
-    filled = regressed_inputs(hourly_inputs(load_panel(spark, data_dir)), means, keep=["row_id"])
+    filled = filled_inputs(load_panel(spark, data_dir), means, InputChoice(filling="regression"), keep=["row_id"])
     return filled.selectExpr("row_id", "id", "int(iculos) AS iculos", *INPUTS_WITH_GAPS, "n_filled")
 
 

@@ -12,6 +12,7 @@ from wardline.queries.inputs import tree_tables
 from wardline.sources.patient_files import stream_folder
 from wardline.sources.tables import read_hours, stream_hours, table_path
 from wardline.sources.workspace import new_folder
+from wardline.streaming.features import read_features, start_features
 from wardline.streaming.files import newest_predictions
 from wardline.streaming.hours import CURRENT_HOURS, DAILY_RISK_FLAGS, LAB_ACTIVITY, ONSET_STATE
 from wardline.streaming.sink import LiveTable
@@ -43,6 +44,13 @@ def stream_daily_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return _follow_hours(spark, data_dir, DAILY_RISK_FLAGS)
 
 
+def stream_patient_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every patient's 81 features, kept current while rows arrive, late and repeated ones too."""
+    table = new_folder(spark, "live")
+    start_features(stream_hours(spark, table_path(data_dir, "icu_hours")), table).awaitTermination()
+    return nest_features(read_features(spark, table))
+
+
 def stream_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest prediction for each patient, from files that are scored as they arrive."""
     predictions = newest_predictions(SavedTrees.load(*tree_tables(spark, data_dir)))

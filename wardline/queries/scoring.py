@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.models.attribution import explain_scores
 from wardline.models.metrics import classification_metrics
 from wardline.models.recurrent import Network
 from wardline.models.trees import BOOSTED, FOREST, SavedTrees, explain_trees, model_inputs, score_with_each
@@ -17,8 +18,10 @@ from wardline.operators.panel import cut_and_align
 from wardline.operators.sequences import INPUTS_WITH_GAPS, complete_inputs, hourly_inputs, materialize_chunks, to_chunks
 from wardline.operators.stays import Stays
 from wardline.operators.vectors import FeatureVectors
+from wardline.plans.tabular import Patients
 from wardline.queries.inputs import hours_and_sets, load_sets, load_stays, load_vectors, tree_tables
 from wardline.schema import ANCHOR, LABEL
+from wardline.settings import shuffle_partitions
 from wardline.sources.exports import write_predictions
 from wardline.sources.tables import read_table
 from wardline.sources.workspace import materialize, new_folder
@@ -50,6 +53,14 @@ def explain_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain_trees(*tree_tables(spark, data_dir))
 
 
+def explain_patient_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each input adds to each patient's log-odds under the saved boosted trees, against the training patients."""
+    model, patients = SavedTrees.load(*tree_tables(spark, data_dir)), Patients.of(*hours_and_sets(spark, data_dir))
+    filled = patients.imputer.fill(patients.table, wanted=model.features)
+    filled = filled.map(lambda rows: materialize(rows.repartition(shuffle_partitions(spark), "id")))
+    return explain_scores(model, filled, filled.map(lambda rows: assigned_to(rows, "train")))
+
+
 def score_saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient scored by both saved tree models, without imputation; predictions are also written."""
     scores = materialize(score_with_each(load_vectors(spark, data_dir), *_saved_trees(spark, data_dir)))

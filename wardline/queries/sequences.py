@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.operators.activity import count_name
-from wardline.operators.features import RATES
-from wardline.operators.sequences import INPUTS_WITH_GAPS, hourly_inputs, pad_in_batches, to_chunks, whole_sequences
+from wardline.operators.sequences import InputChoice, hourly_inputs, pad_in_batches, to_chunks, whole_sequences
 from wardline.plans.prepare import network_inputs, write_sequence_tables
 from wardline.queries.inputs import hours_and_sets, load_panel
-from wardline.schema import ANCHOR, DEFAULT_WINDOW, LABEL, OFFSET, WINDOW_LABS
+from wardline.schema import LABEL, WINDOW_LABS
 from wardline.sources.workspace import materialize, new_folder
 
 
@@ -20,9 +18,8 @@ def prepare_sequence_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_features_with_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly inputs with rolling lab counts added and missing values left as they are."""
-    hourly = hourly_inputs(load_panel(spark, data_dir), window=DEFAULT_WINDOW)
-    activity = (*map(count_name, WINDOW_LABS), *RATES)
-    return hourly.rows("row_id", "id", ANCHOR, *INPUTS_WITH_GAPS, "iculos", *activity, OFFSET, LABEL)
+    choice = InputChoice(counted=WINDOW_LABS)
+    return hourly_inputs(load_panel(spark, data_dir), choice).rows("row_id", "id", *choice.inputs, LABEL)
 
 
 def patient_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

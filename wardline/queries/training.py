@@ -2,20 +2,36 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.models.tabular import LOGISTIC, FittedModel, TabularSettings
 from wardline.models.training_state import SequenceSettings
-from wardline.models.trees import BOOSTED, FOREST
+from wardline.models.trees import BOOSTED, FOREST, feature_lists
+from wardline.operators.cohorts import assigned_to
 from wardline.operators.impute import NearestImputer
-from wardline.plans.loading import import_from_files
-from wardline.plans.recurrent import propose_settings, train_and_score, train_network, training_sequences, tune_network
+from wardline.operators.sequences import InputChoice
+from wardline.plans.loading import import_from_files, prepare_from_files
+from wardline.plans.prepared import table_paths, train_on_panels, train_on_sequences
+from wardline.plans.recurrent import (
+    propose_settings,
+    train_and_score,
+    train_and_val,
+    train_network,
+    train_on_inputs,
+    training_sequences,
+    tune_network,
+)
 from wardline.plans.scoring import score_folder_with_features
-from wardline.plans.selection import forward_select
-from wardline.plans.tabular import rank_by_fitted_importance, train_and_evaluate
+from wardline.plans.selection import forward_select, selected_features, store_feature_lists
+from wardline.plans.tabular import filled_patients, fit_and_evaluate, rank_by_fitted_importance, train_and_evaluate
 from wardline.queries.inputs import hours_and_sets
+from wardline.schema import WINDOW_LABS
+from wardline.session import run_together
 from wardline.sources.stored import read_replaced
-from wardline.sources.tables import table_path
+from wardline.sources.tables import read_table, table_path
 from wardline.sources.workspace import new_folder
 
 
@@ -59,10 +75,49 @@ def fitted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_by_fitted_importance(*hours_and_sets(spark, data_dir))
 
 
-def forward_select_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first three features that forward selection picks of all 81 for a logistic model, with every try."""
+def forward_select_features(
+    spark: SparkSession, data_dir: str, kind: str = LOGISTIC, max_features: int | None = None
+) -> DataFrame:
+    """Every try of a forward selection, by default for a logistic model and through all 81 features."""
     output = new_folder(spark, "selection")
-    return forward_select(*hours_and_sets(spark, data_dir), output, TabularSettings(LOGISTIC), max_features=3)
+    return forward_select(*hours_and_sets(spark, data_dir), output, TabularSettings(kind), max_features=max_features)
+
+
+def train_on_selection_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every assigned patient scored by models fitted on the first 23, or 43, features of the saved selections."""
+    output, fits = new_folder(spark, "selected"), [(BOOSTED, 23), (BOOSTED, 43), (FOREST, 23)]
+    for kind, features in feature_lists(read_table(spark, data_dir, "model_features")).items():
+        store_feature_lists(spark, features, f"{output}/{kind}")
+    lists = {(kind, size): selected_features(spark, f"{output}/{kind}", size) for kind, size in fits}
+    filled = filled_patients(*hours_and_sets(spark, data_dir), output, wanted=sum(lists.values(), []))
+
+    def fit(kind: str, size: int) -> DataFrame:
+        inputs = filled.only(lists[kind, size])
+        scores = fit_and_evaluate(inputs, f"{output}/{kind}-{size}", TabularSettings(kind), save_model=False)
+        return scores.select(F.lit(kind).alias("model_name"), F.lit(size).alias("round_no"), "*")
+
+    return reduce(DataFrame.union, run_together(spark, [partial(fit, *one) for one in fits]))
+
+
+def train_from_prepared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test patients of the files, scored by boosted trees and a GRU that see only the prepared CSV tables."""
+    prepared, output = new_folder(spark, "datasets"), new_folder(spark, "models")
+    prepare_from_files(spark, table_path(data_dir, "patient_files"), prepared)
+    panels, sequences = (table_paths(prepared, kind) for kind in ("panels", "sequences"))
+    jobs = {
+        BOOSTED: partial(train_on_panels, spark, panels, f"{output}/{BOOSTED}"),
+        "gru": partial(train_on_sequences, spark, sequences, f"{prepared}/means", f"{output}/gru"),
+    }
+    results = zip(jobs, run_together(spark, jobs.values()))
+    named = [scores.withColumn("model_name", F.lit(name)) for name, scores in results]
+    tested = assigned_to(reduce(DataFrame.union, named), "test")
+    return tested.select("model_name", "id", "label", "probability", "predicted")
+
+
+def train_on_chosen_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every assigned patient scored by a GRU that also gets rolling lab counts, and vitals filled by regression."""
+    choice = InputChoice(counted=WINDOW_LABS, filling="regression")
+    return train_on_inputs(*hours_and_sets(spark, data_dir), new_folder(spark, "network"), choice)
 
 
 def train_sequence_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,14 +127,14 @@ def train_sequence_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_sequence_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of a two-way LSTM whose training stops after two epochs and goes on from saved state."""
-    sequences, output = training_sequences(*hours_and_sets(spark, data_dir)), new_folder(spark, "network")
+    datasets, output = train_and_val(training_sequences(*hours_and_sets(spark, data_dir))), new_folder(spark, "network")
     settings = SequenceSettings("LSTM", n_layers=2, n_units=64, bidirectional=True, dropout=0.4)
-    train_network(sequences, output, settings, stop_after=2)
-    train_network(sequences, output, settings)
+    train_network(*datasets, output, settings, stop_after=2)
+    train_network(*datasets, output, settings)
     return read_replaced(spark, f"{output}/history")
 
 
 def tune_sequence_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A short random search: four networks of up to 250,000 weights, five epochs each, by validation F1."""
-    trials = propose_settings(4, SequenceSettings(max_epochs=5), most_weights=250_000)
+    """A short random search: four networks from the whole search space, five epochs each, by validation F1."""
+    trials = propose_settings(4, SequenceSettings(max_epochs=5))
     return tune_network(training_sequences(*hours_and_sets(spark, data_dir)), new_folder(spark, "tuning"), trials)

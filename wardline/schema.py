@@ -69,3 +69,4 @@ class PanelSpec:
 
 FEED = PanelSpec("id", ("iculos", "row_id"), "sepsislabel", LABS)
 FILES = PanelSpec("file_path", ("iculos", "line_no"), "sepsislabel", LABS)
+STORED_INPUTS = PanelSpec("id", ("iculos", "row_id"))

@@ -16,6 +16,10 @@ _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # One job over these wide tables generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark would start a task per file, up to 10,000, just to look up the files of a stream's batch.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # Lets a stream over a drop folder catch up in several batches, though one of its sources is in Python.
+    "spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true",
 }
 
 

@@ -40,6 +40,10 @@ SEARCH_BLOCK_ROWS = Limit("spark.wardline.searchBlockRows", 32_768)
 # The most numbers that training collects from its tasks without summing them on the cluster first.
 COLLECT_VALUES = Limit("spark.wardline.collectValues", 8_000_000)
 
+# How much older than the newest a streamed file may be. A stream remembers the names of all files within
+# this age, so lower it for a folder that gets millions of loose files, or deliver those in bundles.
+FILE_AGE_DAYS = Limit("spark.wardline.fileAgeDays", 36_500)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's partition count, for steps that are heavier than their bytes let Spark guess."""

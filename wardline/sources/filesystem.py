@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +30,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def arrow_location(path: str) -> tuple[FileSystem, str]:
+    """A ``qualified`` path as tasks, which have no Hadoop client, reach it: local, HDFS, S3, GCS or Azure."""
+    if path.startswith("file:"):
+        return LocalFileSystem(), path.removeprefix("file:")
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it doesn't exist."""
     system, location = _locate(spark, folder)

@@ -1,0 +1,94 @@
+"""The delivered files that Spark's file sources skip: empty ones, and those whose name starts with ``.`` or ``_``.
+
+They are few, and are found and read through ``pyarrow.fs``. Folders with such a name are where
+writers stage their work, so they stay hidden, as do Hadoop's markers and checksums.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterable, Iterator
+from itertools import batched
+
+import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+from wardline.sources.filesystem import arrow_location
+from wardline.sources.tables import SCHEMAS
+
+_BOOKKEEPING = re.compile(r"(^|/)([._][^/]*/|(_SUCCESS|_(common_)?metadata|\.[^/]*\.crc|[^/]*\._COPYING_)$)")
+_FILES_AT_ONCE = 256
+_ARROW_SCHEMA = pa.schema({"file_path": pa.string(), "body": pa.string(), "received_at": pa.timestamp("us", "UTC")})
+_SCHEMA = SCHEMAS["patient_files"].replace("timestamp_ntz", "timestamp")
+
+
+def read_overlooked(spark: SparkSession, folder: str) -> DataFrame:
+    """Those files below a folder with its scheme. Executors do the listing, a subfolder at a time."""
+
+    def subfolders(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = arrow_location(folder)
+        below = [info.path for info in system.get_file_info(FileSelector(root)) if not info.is_file]
+        yield pa.record_batch({"path": [root, *below]})
+
+    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = arrow_location(folder)
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            yield from _read(system, root, _find(system, root, FileSelector(path, recursive=path != root)))
+
+    paths = spark.range(1, numPartitions=1).mapInArrow(subfolders, "path string")
+    return paths.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(files, _SCHEMA)
+
+
+def stream_overlooked(spark: SparkSession, folder: str) -> DataFrame:
+    """The same files as a stream, in which each appears once."""
+    spark.dataSource.register(_OverlookedFiles)
+    return spark.readStream.format(_OverlookedFiles.name()).option("folder", folder).load()
+
+
+class _OverlookedFiles(DataSource):
+    def schema(self) -> str:
+        return _SCHEMA
+
+    def streamReader(self, schema: object) -> DataSourceStreamReader:
+        return _Arrivals(self.options["folder"])
+
+
+class _Arrivals(DataSourceStreamReader):
+    """An offset lists the overlooked files that are in the folder, so a batch is the difference of two."""
+
+    def __init__(self, folder: str) -> None:
+        self._folder = folder
+
+    def initialOffset(self) -> dict:
+        return {"paths": []}
+
+    def latestOffset(self) -> dict:
+        system, root = arrow_location(self._folder)
+        return {"paths": sorted(info.path for info in _find(system, root, FileSelector(root, recursive=True)))}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        arrived = sorted({*end["paths"]} - {*start["paths"]})
+        return [InputPartition(list(paths)) for paths in batched(arrived, _FILES_AT_ONCE)] or [InputPartition([])]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        system, root = arrow_location(self._folder)
+        return _read(system, root, system.get_file_info(partition.value))
+
+
+def _find(system: FileSystem, root: str, selector: FileSelector) -> Iterator[FileInfo]:
+    for info in system.get_file_info(selector):
+        is_skipped = info.is_file and (not info.size or info.base_name.startswith((".", "_")))
+        if is_skipped and not info.path.endswith(".parquet") and not _BOOKKEEPING.search(info.path[len(root) :]):
+            yield info
+
+
+def _read(system: FileSystem, root: str, files: Iterable[FileInfo]) -> Iterator[pa.RecordBatch]:
+    def row(info: FileInfo) -> dict:
+        with system.open_input_stream(info.path, compression=None) as stream:
+            body = stream.read().decode(errors="replace")
+        return {"file_path": info.path[len(root) + 1 :], "body": body, "received_at": info.mtime}
+
+    for some in batched(files, _FILES_AT_ONCE):
+        yield pa.RecordBatch.from_pylist(list(map(row, some)), _ARROW_SCHEMA)

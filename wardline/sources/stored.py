@@ -44,6 +44,14 @@ class Commits:
             raise FileNotFoundError(f"nothing has been stored at {self.path}")
         return count
 
+    def absorbed_by(self, number: int) -> list[str]:
+        """The earlier folders whose rows a merging table takes into this commit; see ``KeyedTable``."""
+        return [self.folder(earlier) for earlier in sorted(set(_covering(number - 1)) - set(_covering(number)))]
+
+    def live_folders(self) -> list[str]:
+        """The folders that make up such a table now. Other folders, but no markers, may be cleared away."""
+        return [self.folder(number) for number in _covering(self.latest())]
+
     def commit(self, number: int, write: Callable[[str], object]) -> None:
         """Let ``write`` fill a new folder, unless this number has been committed before."""
         if self.folder(number):
@@ -88,16 +96,14 @@ class KeyedTable:
 
         def write(folder: str) -> None:
             rows = changes
-            if absorbed := set(_covering(number - 1)) - set(_covering(number)):
-                folders = map(self.commits.folder, sorted(absorbed))
+            if folders := self.commits.absorbed_by(number):
                 rows = rows.unionByName(self.commits.spark.read.schema(rows.schema).parquet(*folders))
             self.merge(rows).write.parquet(folder)
 
         self.commits.commit(number, write)
 
     def live_folders(self) -> list[str]:
-        """The folders that make up the current table. Other folders, but no markers, may be cleared away."""
-        return [self.commits.folder(number) for number in _covering(self.commits.latest())]
+        return self.commits.live_folders()
 
     def read(self) -> DataFrame:
         folders = self.live_folders()

@@ -12,10 +12,10 @@ from pyspark.sql.types import StructType
 
 from wardline.functions.columns import nan_to_null
 from wardline.schema import RECORD_TYPES
+from wardline.settings import FILE_AGE_DAYS
 from wardline.sources import filesystem
 
 _RECORD = ", ".join(f"{name} {kind}" for name, kind in RECORD_TYPES.items())
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 SCHEMAS = {
     "icu_hours": f"row_id bigint, id bigint, {_RECORD}, received_at timestamp_ntz",
@@ -59,14 +59,8 @@ def watched_path(spark: SparkSession, path: str) -> str:
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A stream reader that, unlike Spark's default, doesn't skip files over a week older than the newest.
-
-    Spark would also start a task per file, up to 10,000, just to look up a batch's files. Unless the
-    session says otherwise, it is told to use one task per core.
-    """
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
-    return spark.readStream.option("maxFileAge", "36500d")
+    """A stream reader that, unlike Spark's default, doesn't skip files over a week older than the newest."""
+    return spark.readStream.option("maxFileAge", f"{FILE_AGE_DAYS.of(spark)}d")
 
 
 def stream_hours(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:

@@ -30,3 +30,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, where it survives the loss of executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def write_and_read(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Like ``materialize``, but as Parquet: readers skip unused columns, and the partitioning isn't kept."""
+    path = path or new_folder(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardline.models.trees import SavedTrees
-from wardline.plans.loading import labelled_panel, quarantine
-from wardline.plans.scoring import file_features
-from wardline.sources.patient_files import parse_files
+from wardline.plans.loading import labelled_panel
+from wardline.plans.scoring import file_features, file_stays
+from wardline.sources.patient_files import bad_lines, file_verdicts, parse_by_file, rejected_files
 from wardline.sources.stored import Commits
 from wardline.streaming.sink import LiveTable, start_batches
 
@@ -19,19 +20,29 @@ from wardline.streaming.sink import LiveTable, start_batches
 def start_ingest(files: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Append each labelled file's panel to a stored table, and quarantine what can't be loaded.
 
-    A batch's panel and quarantine are committed together, so each file is loaded exactly once.
+    A batch's panel and quarantine are committed together, so each file is loaded exactly once. Batches
+    are merged as in ``KeyedTable``, so that a reader lists few folders however long the stream has run.
     """
 
-    def load(batch: DataFrame, folder: str) -> None:
-        parsed = parse_files(batch).withColumn("line", F.expr("if(good, NULL, line)")).persist()
+    def load(batch: DataFrame, absorbed: list[str], folder: str) -> None:
+        spark = batch.sparkSession
+
+        def write(name: str, rows: DataFrame) -> None:
+            if absorbed:
+                rows = rows.union(spark.read.schema(rows.schema).parquet(*(f"{old}/{name}" for old in absorbed)))
+            rows.write.parquet(f"{folder}/{name}")
+
+        parsed = parse_by_file(batch).withColumn("line", F.expr("if(good, NULL, line)")).persist()
         try:
-            labelled_panel(parsed).rows().write.parquet(f"{folder}/panel")
-            quarantine(parsed, folder)
+            write("panel", labelled_panel(parsed).rows())
+            write("rejected_files", rejected_files(file_verdicts(parsed)))
+            write("bad_lines", bad_lines(parsed))
         finally:
             parsed.unpersist()
 
     def apply(number: int, batch: DataFrame) -> None:
-        Commits(batch.sparkSession, path).commit(number, lambda folder: load(batch, folder))
+        commits = Commits(batch.sparkSession, path)
+        commits.commit(number, partial(load, batch, commits.absorbed_by(number)))
 
     return start_batches(files, path, apply, every)
 
@@ -40,8 +51,7 @@ def read_ingested(
     spark: SparkSession, path: str, table: Literal["panel", "rejected_files", "bad_lines"] = "panel"
 ) -> DataFrame:
     """One of the tables that ``start_ingest`` has written so far."""
-    commits = Commits(spark, path)
-    return spark.read.parquet(*(f"{commits.folder(number)}/{table}" for number in range(1, commits.latest() + 1)))
+    return spark.read.parquet(*(f"{folder}/{table}" for folder in Commits(spark, path).live_folders()))
 
 
 def newest_predictions(model: SavedTrees) -> LiveTable:
@@ -49,7 +59,7 @@ def newest_predictions(model: SavedTrees) -> LiveTable:
     prediction = ("received_at", "file_path", "probability", "predicted")
 
     def score(files: DataFrame) -> DataFrame:
-        return model.score(file_features(files)).selectExpr("id", *prediction, "1L AS n_files")
+        return model.score(file_features(file_stays(files))).selectExpr("id", *prediction, "1L AS n_files")
 
     def keep_newest(scores: DataFrame) -> DataFrame:
         newest = F.max(F.struct(*prediction)).alias("newest")
