@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.columns import quoted
 from wardline.llm.batches import by_size, whole_groups
-from wardline.sources.workspace import new_folder
+from wardline.sources.workspace import write_and_read
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -22,14 +22,12 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     Nothing needs the shuffle files that led to it any more, so Spark is told to free them.
     """
     spark = rows.sparkSession
-    path = path or new_folder(spark, "stage")
     before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path)
+        return write_and_read(rows, path)
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
 
 
 def one_per_id(docs: DataFrame) -> DataFrame:

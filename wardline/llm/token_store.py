@@ -15,7 +15,6 @@ So retried tasks do no harm. Executors reach the files through ``pyarrow.fs``.
 
 from __future__ import annotations
 
-import re
 import secrets
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,7 +23,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -140,20 +138,14 @@ def _shard_file(shard: int) -> str:
     return f"shards/{shard >> 32:08d}-{shard & 0xFFFFFFFF:08x}.ids"
 
 
-def _resolve(path: str, name: str) -> tuple[FileSystem, str]:
-    if path.startswith("file:"):
-        return LocalFileSystem(), f"{path.removeprefix('file:')}/{name}"
-    return FileSystem.from_uri(f"{re.sub('^s3[an]:', 's3:', path)}/{name}")
-
-
 def _create(path: str, name: str) -> pa.NativeFile:
-    system, location = _resolve(path, name)
+    system, location = filesystem.arrow_location(f"{path}/{name}")
     system.create_dir(location.rpartition("/")[0])
     return system.open_output_stream(location)
 
 
 def _open(path: str, name: str) -> pa.NativeFile:
-    system, location = _resolve(path, name)
+    system, location = filesystem.arrow_location(f"{path}/{name}")
     return system.open_input_file(location)
 
 
