@@ -8,6 +8,9 @@ from contextlib import closing
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
+# Bytes cross to the JVM as text, at several times their size.
+_BYTES_PER_CALL = 1 << 20
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -49,10 +52,11 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file. An existing one is never overwritten."""
     system, location = _locate(spark, path)
     with closing(system.create(location, False)) as stream:
-        stream.write(content)
+        for start in range(0, len(content), _BYTES_PER_CALL):
+            stream.write(content[start : start + _BYTES_PER_CALL])
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:
-        return bytes(stream.readAllBytes())
+        return b"".join(iter(lambda: bytes(stream.readNBytes(_BYTES_PER_CALL)), b""))
