@@ -62,11 +62,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], returns: str, most_bytes: int = 1 << 20) -> Column:
-    """A column computed from the bytes of ``text``, with null as empty, about ``most_bytes`` at a time."""
+def per_text(compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+    """A column computed from the bytes of ``text``, with null as empty, about a megabyte at a time."""
 
     def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (compute(texts[rows]) for texts in arrays for rows in by_size(texts, most_bytes))
+        return (compute(texts[rows]) for texts in arrays for rows in by_size(texts))
 
     # Spark would copy a deterministic function into every filter on its result, and run it twice.
     return F.arrow_udf(apply, returns).asNondeterministic()(text_or_empty().cast("binary"))

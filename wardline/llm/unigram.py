@@ -93,7 +93,7 @@ class UnigramModel:
             return pa.StructArray.from_arrays(fields, list(_ENCODED))
 
         returns = ", ".join(f"{name} {kind}" for name, kind in _ENCODED.items())
-        rows = docs.withColumn("ids", per_text(encoded, returns, 4 << 20))
+        rows = docs.withColumn("ids", per_text(encoded, returns))
         return rows.withColumns({name: F.col("ids")[name] for name in _ENCODED})
 
     def decode(self, ids: Column) -> Column:
