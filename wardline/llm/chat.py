@@ -97,11 +97,13 @@ def digest_conversations(segments: DataFrame) -> DataFrame:
 
     A digest is serial, so unlike formatting this needs each conversation to fit in one row.
     """
-    text = F.col("text")
-    read = join_segments(segments).select(
+    part = F.struct("segment", "text", masked_text(F.col("text"), F.col("loss_spans")).alias("loss"))
+    whole = segments.groupBy("conv_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    text = F.array_join("parts.text", "")
+    read = whole.select(
         "conv_id",
         parse_turns(text).alias("turns"),
-        bind(text, lambda whole: masked_text(whole, F.col("loss_spans"))).alias("loss"),
+        F.array_join("parts.loss", "").alias("loss"),
         F.length(text).cast("long").alias("formatted_chars"),
     )
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
