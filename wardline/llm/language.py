@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,8 +81,8 @@ def fit_language_model(
 
     The network sees a seeded sample of at most ``max_documents``, shared about evenly among the
     languages, and at most ``windows_per_document`` evenly spaced windows of each. That is 8 MB by
-    default, whatever the size of the table. Texts without a letter teach nothing. More languages
-    than ``max_documents`` are refused.
+    default, whatever the size of the table. Copies count once, and texts without a letter teach
+    nothing. More languages than ``max_documents`` are refused.
     """
     labelled = labelled.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull())
     sizes = labelled.groupBy("lang").count().limit(max_documents + 1).collect()
@@ -93,8 +94,9 @@ def fit_language_model(
     # The draw times the size of the language is about a document's place in a random order of that language.
     size_of = F.create_map(*(F.lit(value) for row in sizes for value in row))
     placed = labelled.withColumn("place", uniform(seed, "language", "text") * size_of[F.col("lang")])
-    likely = placed.where((F.col("place") < max_documents) & F.col("text").rlike(r"\p{L}"))
-    windows = likely.select("place", "lang", _spaced_windows(windows_per_document).alias("windows"))
+    each = bisect(range(max_documents), max_documents, key=lambda most: sum(min(size, most) for _, size in sizes))
+    likely = placed.where((F.col("place") < 2 * each) & F.col("text").rlike(r"\p{L}"))
+    windows = likely.select("place", "lang", _spaced_windows(windows_per_document).alias("windows")).distinct()
     sample = windows.orderBy("place", "lang", "windows").limit(max_documents).collect()
     if not sample:
         return LanguageModel((), None)
