@@ -5,8 +5,8 @@ their first ``min_bytes`` matter, and those share their *anchor*: the least hash
 strings within these bytes. Neighbouring suffixes mostly have the same anchor, and travel together
 as one *fragment* of text. So the work is:
 
-1. Find the anchors that occur more than once. The others can't be part of a repeat. Whole copies of
-   an earlier text are set aside first: they are one previous factor, and offer no new match.
+1. Find the anchors that occur in several documents. No other can be part of a match. Whole copies
+   of an earlier text are set aside first: they are one previous factor, and offer no new match.
 2. Deal the fragments of those anchors out, and sort their suffixes anchor by anchor.
 3. Remove each suffix's longest previous factor, if it is long enough.
 
@@ -103,18 +103,27 @@ def _repeated_fragments(texts: DataFrame, n_bytes: int, min_bytes: int) -> DataF
 def _spread_common_anchors(fragments: DataFrame, min_bytes: int) -> DataFrame:
     """Split the fragments of an anchor that is too common for a task, and route each suffix by all its first bytes."""
     unsettled = fragments.where(F.col("text").isNotNull())
-    common = store(unsettled.groupBy("anchor").count().where(F.col("count") > GROUP_ROWS.of(fragments.sparkSession)))
+    counts = unsettled.groupBy("anchor").agg(F.sum(F.col("stop") - F.col("start") - min_bytes + 1).alias("suffixes"))
+    common = store(counts.where(F.col("suffixes") > GROUP_ROWS.of(fragments.sparkSession)))
     if common.isEmpty():
         return fragments
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, _BATCH_BYTES // min_bytes):
             data, bounds = flat_bytes(batch["text"])
-            counts = np.diff(bounds) - min_bytes + 1
-            rows, offsets = run_numbers(counts), ranges(0, counts)
+            suffixes = np.diff(bounds) - min_bytes + 1
+            rows, offsets = run_numbers(suffixes), ranges(0, suffixes)
             anchors, doc_ids, starts = (batch[name].to_numpy()[rows] for name in ("anchor", "doc_id", "start"))
-            sizes = np.full(len(rows), min_bytes)
-            yield _fragment_rows(anchors, doc_ids, starts + offsets, sizes, data[ranges(bounds[rows] + offsets, sizes)])
+            starts, stops = starts + offsets, starts + offsets + min_bytes
+            texts = _gather(data, bounds[rows] + offsets, np.full(len(rows), min_bytes))
+            copied = _is_later_copy(texts, doc_ids)
+            yield _fragment_rows(anchors, doc_ids, starts, stops, texts).filter(~copied)
+
+            # The settled suffixes of a fragment overlap, so one row covers them.
+            copied = np.flatnonzero(copied)
+            firsts, lasts = copied[starts_run(rows[copied])], copied[np.roll(starts_run(rows[copied]), -1)]
+            nothing = pa.nulls(len(firsts), pa.binary())
+            yield _fragment_rows(anchors[firsts], doc_ids[firsts], starts[firsts], stops[lasts], nothing)
 
     pieces = store(unsettled.join(common, "anchor", "left_semi").mapInArrow(split, _FRAGMENTS))
     others = fragments.where(F.isnull("text")).union(unsettled.join(common, "anchor", "left_anti"))
@@ -164,23 +173,27 @@ def _fragments(data: np.ndarray, bounds: np.ndarray, min_bytes: int) -> tuple[np
 
 
 def _cut_fragments(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Copies among the fragments of a batch are settled here, so a common passage is shuffled once per batch."""
     for batch in small_batches(batches, _BATCH_BYTES):
         (data, bounds), (numbers, number_bounds) = flat_bytes(batch["text"]), flat_values(batch["numbers"])
         found = _fragments(data, bounds, min_bytes)
         wanted = np.repeat(np.searchsorted(found[1], np.arange(len(batch))), np.diff(number_bounds)) + numbers
         for start in range(0, len(wanted), _FRAGMENTS_AT_ONCE):
             anchors, rows, firsts, sizes = (values[wanted[start : start + _FRAGMENTS_AT_ONCE]] for values in found)
-            doc_ids = batch["doc_id"].to_numpy()[rows]
-            yield _fragment_rows(anchors, doc_ids, firsts - bounds[rows], sizes, data[ranges(firsts, sizes)])
+            doc_ids, starts = batch["doc_id"].to_numpy()[rows], firsts - bounds[rows]
+            texts = _gather(data, firsts, sizes)
+            unsettled = texts.take(pa.array(np.arange(len(texts)), mask=_is_later_copy(texts, doc_ids)))
+            yield _fragment_rows(anchors, doc_ids, starts, starts + sizes, unsettled)
+
+
+def _gather(data: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return to_binaries(data[ranges(firsts, sizes)], bounds_of(sizes))
 
 
 def _fragment_rows(
-    anchors: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, data: np.ndarray
+    anchors: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, stops: np.ndarray, texts: pa.Array
 ) -> pa.RecordBatch:
-    """Whole copies among these fragments are settled here, so a common passage is shuffled once per batch."""
-    texts = to_binaries(data, bounds_of(sizes))
-    texts = texts.take(pa.array(np.arange(len(texts)), mask=_is_later_copy(texts, doc_ids)))
-    columns = [anchors.view(np.int64), doc_ids, starts.astype(np.int32), (starts + sizes).astype(np.int32), texts]
+    columns = [anchors.view(np.int64), doc_ids, starts.astype(np.int32), stops.astype(np.int32), texts]
     return pa.record_batch(columns, ["anchor", "doc_id", "start", "stop", "text"])
 
 
