@@ -49,6 +49,14 @@ def test_texts_without_letters_are_undetermined(spark, model):
     assert by_id(model.keep_identified(docs.where("doc_id < 6"))).keys() == {5}
 
 
+def test_capitals_change_nothing(spark, model):
+    text = prose(0, 30, _LETTERS["harsh"])
+
+    found = by_id(model.identify(documents(spark, {1: text, 2: text.upper()})))
+
+    assert found[1][2:] == found[2][2:] and found[2].lang_pred == "harsh"
+
+
 def test_the_whole_of_a_long_text_counts(spark, model):
     start, rest = prose(1, 20_000, _LETTERS["latin"]), prose(2, 180_000, _LETTERS["harsh"])
     docs = documents(spark, {1: f"{start} {rest}"})

@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 
 # 2**64 divided by the golden ratio: an odd multiplier that spreads bits well.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+# Each byte, with A to Z lower-cased.
+LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 def mix(values: np.ndarray) -> np.ndarray:

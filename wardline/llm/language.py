@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.draws import uniform
 from wardline.llm import byte_cnn
-from wardline.llm.batches import flat_bytes, ranges, run_numbers
+from wardline.llm.batches import LOWER_CASE, flat_bytes, ranges, run_numbers
 from wardline.llm.byte_cnn import PADDING, WINDOW_BYTES, ByteCnn
 from wardline.llm.staging import per_text
 
@@ -118,7 +118,7 @@ def _spaced_windows(most: int) -> Column:
 
 
 def _pad(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Lay consecutive runs of bytes out as one window each."""
+    """Lay consecutive runs of bytes out as one window each, in lower case, since capitals say little of a language."""
     windows = np.full((len(lengths), WINDOW_BYTES), PADDING, np.uint8)
-    windows[np.arange(WINDOW_BYTES) < lengths[:, None]] = data[: lengths.sum()]
+    windows[np.arange(WINDOW_BYTES) < lengths[:, None]] = LOWER_CASE[data[: lengths.sum()]]
     return windows

@@ -12,9 +12,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from wardline.llm.batches import GOLDEN, bounds_of, eight_bytes, flat_bytes, mix, ranges, starts_run, to_runs
+from wardline.llm.batches import GOLDEN, LOWER_CASE, bounds_of, eight_bytes, flat_bytes, mix, ranges, starts_run, to_runs
 
-_LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -34,7 +33,7 @@ class Words:
         joined[1:-1] = in_word[1:] & in_word[:-1]
         joined[text_bounds] = False
         starts, stops = np.flatnonzero(in_word & ~joined[:-1]), np.flatnonzero(in_word & ~joined[1:]) + 1
-        return cls(_hash_runs(_LOWER_CASE[data], starts, stops), starts, np.searchsorted(starts, text_bounds))
+        return cls(_hash_runs(LOWER_CASE[data], starts, stops), starts, np.searchsorted(starts, text_bounds))
 
     def shingles(self, width: int) -> np.ndarray:
         """The shingle that starts at each word. The caller must skip those that run over a text's end."""
