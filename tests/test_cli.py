@@ -4,10 +4,11 @@ from collections import Counter
 
 import pytest
 
-from tests.comparing import assert_same_rows, read_csv_folder
+from tests.comparing import assert_same_rows, read_csv_folder, run_sql
 from tests.made_up import awkward_files, write_files
 from wardline.cli import main
 from wardline.models.trees import SavedTrees
+from wardline.queries import exploration_sql
 from wardline.queries.inputs import tree_tables
 from wardline.sources.stored import read_replaced
 from wardline.streaming.files import newest_predictions, read_ingested
@@ -54,6 +55,14 @@ def test_a_report_can_be_run_again(spark, awkward_dir, tmp_path, capsys):
     assert read_replaced(spark, str(tmp_path / "vital_correlation_matrix")).count() == 36
 
 
+def test_the_cohort_report_stores_what_its_queries_return(spark, awkward_dir, tmp_path):
+    main(["report", awkward_dir, str(tmp_path)])
+    assert len(list(tmp_path.iterdir())) == 10
+    for name in ("category_counts", "feature_completeness", "binned_rate_distribution", "feature_histograms"):
+        expected = run_sql(getattr(exploration_sql, name.upper()), awkward_dir)
+        assert_same_rows(read_replaced(spark, str(tmp_path / name)), expected)
+
+
 def test_a_query_can_be_written(spark, awkward_dir, tmp_path):
     main(["query", awkward_dir, "category_counts", f"--output={tmp_path}/counts"])
     assert spark.read.parquet(f"{tmp_path}/counts").count() == 4
