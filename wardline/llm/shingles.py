@@ -12,7 +12,17 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from wardline.llm.batches import GOLDEN, LOWER_CASE, bounds_of, eight_bytes, flat_bytes, mix, ranges, starts_run, to_runs
+from wardline.llm.batches import (
+    GOLDEN,
+    LOWER_CASE,
+    bounds_of,
+    eight_bytes,
+    flat_bytes,
+    mix,
+    ranges,
+    starts_run,
+    to_runs,
+)
 
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
