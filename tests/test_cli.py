@@ -15,7 +15,7 @@ from wardline.streaming.files import newest_predictions, read_ingested
 from wardline.streaming.hours import ONSET_STATE
 
 # One prediction per file with a good line. Two files belong to patient 1.
-SCORED_IDS = [1, *range(1, 16), 20, 21, 23, 24]
+SCORED_IDS = [1, *range(1, 16), *range(20, 25)]
 
 
 @pytest.fixture(scope="module")
@@ -81,6 +81,8 @@ def test_ingesting_and_validating_set_aside_the_same_lines(spark, folder, tmp_pa
     main(["ingest", folder, f"{tmp_path}/loaded"])
     set_aside = spark.read.parquet(f"{tmp_path}/checked/bad_lines")
     damaged = ["3.5||70|1", "4||fast|1", "5||1e999|1", "2|2", "3|", "|0", "4|1|"]
+    second_header, *_, cut_short = awkward_files()["train/_22.psv"].split("\n")
+    damaged += [second_header, cut_short]
     assert sorted(row.line for row in set_aside.collect()) == sorted(damaged)
     assert_same_rows(read_ingested(spark, f"{tmp_path}/loaded", "bad_lines"), set_aside)
 
