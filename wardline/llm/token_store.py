@@ -39,8 +39,8 @@ _PLACE = ("shard", "offset", "start", "n_tokens")
 _SLOT = np.dtype([("fingerprint", "<u8"), *((name, "<i8") for name in _PLACE)])
 _CONTENTS = "doc_id long, shard long, offset long, n_tokens long"
 _FETCHED = "doc_id long, start long, n_tokens long, ids binary"
-_BATCH_BYTES = 4 << 20
 _IDS_AT_ONCE = 1 << 21
+_DOCUMENTS_PER_TASK = (500, 25_000)
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,9 @@ class TokenStore:
         keys = keys.select(F.col("doc_id").cast("long")).dropna().withColumn("part", _part(layout.parts))
         schema = ", ".join(f"{name} long" for name in ("doc_id", *_PLACE))
         places = keys.join(manifest.select("part", "file"), "part").groupBy("part").applyInArrow(locate, schema)
-        return places.repartition(layout.shards, "shard").sortWithinPartitions("start").mapInArrow(read, _FETCHED)
+        tasks = task_count(self.spark, keys.count(), *_DOCUMENTS_PER_TASK)
+        neighbours = places.repartition(tasks, F.expr(f"start DIV {_IDS_AT_ONCE}")).sortWithinPartitions("start")
+        return neighbours.mapInArrow(read, _FETCHED)
 
 
 def write_token_store(
@@ -102,7 +104,7 @@ def write_token_store(
     id_type = np.dtype("<u2" if greatest_id < 2**16 else "<u4")
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = small_batches(batches, _BATCH_BYTES)
+        batches = small_batches(batches)
         if (first := next(batches, None)) is not None:
             shard = first["task"][0].as_py() << 32 | secrets.randbits(32)
             encoder = TextEncoder(definition.value)
@@ -110,7 +112,8 @@ def write_token_store(
 
     texts = text_bytes(docs)
     n_documents = texts.count()
-    shards, parts = task_count(spark, n_documents, 500, shard_documents), 1 + n_documents // part_keys
+    shards = task_count(spark, n_documents, _DOCUMENTS_PER_TASK[0], shard_documents)
+    parts = 1 + n_documents // part_keys
     ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
     valid = F.make_valid_utf8(F.col("text").cast("string"))
     tasks = ordered.withColumns({"text": valid, "task": F.spark_partition_id()})
@@ -121,7 +124,7 @@ def write_token_store(
     sizes = contents.groupBy("shard").agg(F.sum("n_tokens").alias("size")).select("shard", before.alias("before"))
     slots = contents.join(sizes, "shard").withColumns({"start": F.expr("before + offset"), "part": _part(parts)})
     files = slots.groupBy("part").applyInArrow(lambda rows: _write_index(path, rows), "part long, file string")
-    layout = {"parts": F.lit(parts), "shards": F.lit(shards), "id_type": F.lit(id_type.str)}
+    layout = {"parts": F.lit(parts), "id_type": F.lit(id_type.str)}
     store(files.withColumns(layout), f"{path}/manifest")
     return TokenStore(spark, path)
 
