@@ -43,7 +43,7 @@ def test_filter_suspects_every_repeat_and_few_others(spark):
     numbers = spark.range(100_000).union(spark.range(0, 100_000, 100))
     digests = numbers.select("id", F.unhex(F.sha2(F.col("id").cast("string"), 256)).alias("digest"))
 
-    suspects = digests.where(repeat_filter(digests)(F.col("digest")))
+    suspects = digests.where(F.arrow_udf(repeat_filter(digests), "boolean")("digest"))
 
     repeated, single = suspects.selectExpr("count_if(id % 100 = 0)", "count_if(id % 100 != 0)").first()
     assert repeated == 2_000

@@ -11,8 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wardline.llm.batches import flat_bytes, starts_run
 from wardline.settings import Limit
@@ -26,8 +25,8 @@ _SLICE_WORDS = 1 << 14
 _PAIRS = "start long, once binary, twice binary"
 
 
-def repeat_filter(digests: DataFrame) -> Callable[[Column], Column]:
-    """Build the filter from a table's 32-byte ``digest`` column, and return its test for a column.
+def repeat_filter(digests: DataFrame) -> Callable[[pa.Array], pa.Array]:
+    """Build the filter from a table's 32-byte ``digest`` column, and return its test, for use in tasks.
 
     Filters are merged slice by slice on the executors. Only the merged one, of at most
     ``FILTER_WORDS``, is collected and broadcast.
@@ -47,7 +46,7 @@ def repeat_filter(digests: DataFrame) -> Callable[[Column], Column]:
         places, masks = _locate(values, n_words)
         return pa.array(shared.value[places] & masks == masks)
 
-    return F.arrow_udf(may_repeat, "boolean")
+    return may_repeat
 
 
 def _locate(digests: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,8 @@ from __future__ import annotations
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.llm.bloom import repeat_filter
@@ -26,7 +27,7 @@ def mark_exact_copies(docs: DataFrame) -> DataFrame:
     table gives an empty result.
     """
     digests = _stored_digests(docs)
-    suspected = repeat_filter(digests)(F.col("digest"))
+    suspected = F.arrow_udf(repeat_filter(digests), "boolean")("digest")
     single = digests.where(~suspected).withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
 
     # A large group is spread over salts. Only its totals per salt meet in one task.
@@ -50,23 +51,24 @@ def mark_exact_copies(docs: DataFrame) -> DataFrame:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """Exactly one row for each distinct text, with all its columns: one that ``mark_exact_copies`` keeps."""
     digests = _stored_digests(docs)
-    suspected = repeat_filter(digests)
-    keepers = digests.where(suspected(F.col("digest"))).groupBy("digest").agg(F.max("doc_id").alias("doc_id"))
+    may_repeat = repeat_filter(digests)
+    suspects = digests.where(F.arrow_udf(may_repeat, "boolean")("digest"))
+    keepers = store(suspects.groupBy("digest").agg(F.max("doc_id")).toDF("keep_digest", "keep_id"))
 
-    suspects = docs.where(suspected(_digest())).select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
-    # An id may belong to several rows, so the digest decides among those that the id lets through.
-    by_id = keepers.groupBy("doc_id").agg(F.collect_list("digest").alias("digests"))
-    matched = suspects.join(by_id, F.col("id").eqNullSafe(F.col("doc_id"))).select("row", "row.text", "digests")
-    kept = matched.withColumn("digest", _digest()).where(F.array_contains("digests", F.col("digest")))
-    return docs.where(~suspected(_digest())).union(kept.dropDuplicates(["digest"]).select("row.*"))
+    def suspected_digests(texts: pa.Array) -> pa.Array:
+        # Hashing and testing in one function takes one Python worker per task instead of two.
+        found = _digests(texts)
+        return pc.if_else(may_repeat(found), found, None)
 
+    rows = docs.select(F.struct("*").alias("row"), per_text(suspected_digests, "binary").alias("digest"))
+    is_keeper = F.expr("digest = keep_digest AND row.doc_id <=> keep_id")
+    kept = rows.where("digest IS NOT NULL").join(keepers, is_keeper, "left_semi").dropDuplicates(["digest"])
+    return rows.where("digest IS NULL").union(kept).select("row.*")
 
-def _stored_digests(docs: DataFrame) -> DataFrame:
-    return store(docs.select("doc_id", _digest().alias("digest")))
 
+def _stored_digests(docs: DataFrame) -> DataFrame:
+    return store(docs.select("doc_id", per_text(_digests, "binary").alias("digest")))
 
-def _digest() -> Column:
-    def digests(texts: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(text.lower()).digest() for text in texts.to_pylist()], pa.binary())
 
-    return per_text(digests, "binary")
+def _digests(texts: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(text.lower()).digest() for text in texts.to_pylist()], pa.binary())

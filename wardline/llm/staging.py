@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import quoted
@@ -13,6 +13,7 @@ from wardline.llm.batches import by_size, whole_groups
 from wardline.sources.workspace import write_and_read
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -51,10 +52,22 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def _text_for_python() -> Column:
+    """The bytes of ``text``, with null as empty.
+
+    Spark would hand texts over 64 MB at a time, and both the JVM and the worker hold several such
+    batches outside the heap. Unless the session has its own limit, it is given one of 8 MB.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_ARROW_BATCH_BYTES, None) is None:
+        settings.set(_ARROW_BATCH_BYTES, "8m")
+    return text_or_empty().cast("binary")
+
+
 def text_bytes(docs: DataFrame) -> DataFrame:
     """``one_per_id`` narrowed to a long ``doc_id`` and ``text`` as UTF-8 bytes, with null as empty."""
     docs = one_per_id(docs.select("doc_id", "text"))
-    return docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
+    return docs.select(F.col("doc_id").cast("long"), _text_for_python().alias("text"))
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -69,7 +82,7 @@ def per_text(compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
         return (compute(texts[rows]) for texts in arrays for rows in by_size(texts))
 
     # Spark would copy a deterministic function into every filter on its result, and run it twice.
-    return F.arrow_udf(apply, returns).asNondeterministic()(text_or_empty().cast("binary"))
+    return F.arrow_udf(apply, returns).asNondeterministic()(_text_for_python())
 
 
 def map_groups(
