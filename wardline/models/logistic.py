@@ -20,8 +20,9 @@ from wardline.schema import LABEL
 
 _MOST_PASSES = 100
 
-# A fit has converged when no derivative of its mean loss exceeds this.
-_TOLERANCE = 1e-7
+# A step that promises to lower the summed loss by less than this is the last. It is a small part of a
+# standard error long, and leaves about the square of that to go, so it needs no further pass.
+_TOLERANCE = 1e-3
 
 
 def fit_logistic(
@@ -56,7 +57,9 @@ def fit_logistic(
         better = active & (loss <= least_loss * (1 + 1e-12))
         accepted[better], least_loss[better] = tried[better], loss[better]
         step = np.where(better[:, None], newton, step / 2)
-        active &= ~(better & (np.abs(gradient).max(axis=1) < _TOLERANCE * classes.total))
+        is_last = better & ((gradient * newton).sum(axis=1) / 2 < _TOLERANCE)
+        accepted[is_last] -= newton[is_last]
+        active &= ~is_last
     return accepted
 
 
