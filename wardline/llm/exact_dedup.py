@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.llm.bloom import repeat_filter
-from wardline.llm.staging import per_text, store
+from wardline.llm.staging import growing, per_text, store
 from wardline.settings import shuffle_partitions
 
 
@@ -62,7 +62,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 
     rows = docs.select(F.struct("*").alias("row"), per_text(suspected_digests, "binary").alias("digest"))
     is_keeper = F.expr("digest = keep_digest AND row.doc_id <=> keep_id")
-    kept = rows.where("digest IS NOT NULL").join(keepers, is_keeper, "left_semi").dropDuplicates(["digest"])
+    kept = rows.where("digest IS NOT NULL").join(growing(keepers), is_keeper, "left_semi").dropDuplicates(["digest"])
     return rows.where("digest IS NULL").union(kept).select("row.*")
 
 

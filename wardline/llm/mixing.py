@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.draws import uniform
 from wardline.llm.quality import WORD
-from wardline.llm.staging import one_per_id, store, text_or_empty
+from wardline.llm.staging import growing, one_per_id, store, text_or_empty
 from wardline.llm.subset_sum import fit_budget
 from wardline.operators.ranking import number_in_order
 from wardline.settings import shuffle_partitions
@@ -69,7 +69,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The mix itself: each document, with all its columns, as often as ``plan_mix`` takes it."""
     docs = one_per_id(docs)
     taken = plan_mix(docs, recipe).where("copies > 0").select("doc_id", "copies")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(store(taken), "doc_id")
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(growing(store(taken)), "doc_id")
     return rows.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 

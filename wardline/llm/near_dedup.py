@@ -22,7 +22,7 @@ from wardline.llm.batches import GOLDEN, flat_bytes, flat_values, mix, ranges, r
 from wardline.llm.components import LINKS, relabel, spanning_links
 from wardline.llm.linking import Similarity, similarity_classes
 from wardline.llm.shingles import ShingleSets
-from wardline.llm.staging import map_groups, one_per_id, store, text_bytes
+from wardline.llm.staging import growing, map_groups, one_per_id, store, text_bytes
 from wardline.settings import Limit
 
 # The most documents in a node that is compared exhaustively instead of branching.
@@ -88,7 +88,7 @@ def mark_near_copies(
     classes = similarity_classes(
         signed.where("n_shingles > 0"),
         lambda distinct: _candidates(store(distinct.select("item", "tokens", "sketch")), forest, seed),
-        lambda items: texts.join(items, "item", "left_semi"),
+        lambda items: texts.join(growing(items), "item", "left_semi"),
         similarity,
     )
     alone = signed.select(F.col("item").alias("doc_id"), "n_shingles", F.col("item").alias("component_id"))
@@ -99,7 +99,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """The documents that ``mark_near_copies`` keeps, with all their columns."""
     copies = store(mark_near_copies(docs, similarity).where("NOT kept").select("doc_id"))
     rows = one_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    return rows.join(copies, "doc_id", "left_anti").select("row.*")
+    return rows.join(growing(copies), "doc_id", "left_anti").select("row.*")
 
 
 def _sign(batches: Iterator[pa.RecordBatch], width: int, seed: int) -> Iterator[pa.RecordBatch]:

@@ -48,6 +48,15 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     return single.unionByName(chosen.select("row.*")).select(*map(quoted, docs.columns))
 
 
+def growing(rows: DataFrame) -> DataFrame:
+    """Mark a narrow table that grows with the corpus, for its join with the texts.
+
+    It is never broadcast, so a trial on a sample has the plan and the cost per row of the full job.
+    Each task hashes its part of the table, and the texts stream past without being sorted.
+    """
+    return rows.hint("shuffle_hash")
+
+
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
