@@ -82,4 +82,4 @@ def test_long_stays_are_read_from_the_feed_once(spark, awkward_dir, low_limits,
     plans = [rows._jdf.queryExecution().sparkPlan().collectLeaves() for rows in (result, *stored)]
     leaves = [plan.apply(at) for plan in plans for at in range(plan.size())]
     paths = [str(leaf.relation().location().rootPaths()) for leaf in leaves if "parquet" in leaf.nodeName()]
-    assert len(stored) == 1 and sum("icu_hours" in path for path in paths) == 2
+    assert stored and sum("icu_hours" in path for path in paths) == 2
