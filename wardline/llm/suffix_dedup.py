@@ -39,7 +39,7 @@ from wardline.llm.batches import (
 from wardline.llm.previous_factors import longest_previous_factors
 from wardline.llm.repeated_keys import Entries, repeated_keys
 from wardline.llm.spans import cut_spans
-from wardline.llm.staging import map_groups, store, text_bytes
+from wardline.llm.staging import growing, map_groups, store, text_bytes
 from wardline.settings import GROUP_ROWS
 
 # A null text marks a fragment that is known to repeat an earlier one as a whole.
@@ -63,25 +63,34 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     if min_bytes < 16:
         raise ValueError("min_bytes must be at least 16")
     texts = text_bytes(docs)
-    whole = store(texts.select("doc_id", F.length("text").alias("stop"), F.unhex(F.sha2("text", 256)).alias("digest")))
-    copies, n_bytes = _later_copies(whole.where(F.col("stop") >= min_bytes)), whole.agg(F.sum("stop")).first()[0] or 0
+    whole = store(texts.selectExpr("doc_id", "0 AS start", "length(text) AS stop", "unhex(sha2(text, 256)) AS digest"))
+    copies = _later_copies(whole.where(F.col("stop") >= min_bytes), "digest")
+    n_bytes = whole.agg(F.sum("stop")).first()[0] or 0
 
-    repeated = _repeated_fragments(texts.join(copies, "doc_id", "left_anti"), n_bytes, min_bytes)
+    repeated = _repeated_fragments(texts.join(growing(copies), "doc_id", "left_anti"), n_bytes, min_bytes)
     wanted = texts.join(store(repeated), "doc_id")
     fragments = store(wanted.mapInArrow(lambda batches: _cut_fragments(batches, min_bytes), _FRAGMENTS))
-    fragments = _spread_common_anchors(fragments, min_bytes)
+    unsettled, spans = fragments.where(F.col("text").isNotNull()), copies.union(_settled(fragments))
 
-    unsettled = fragments.where(F.col("text").isNotNull())
+    suffixes = unsettled.groupBy("anchor").agg(F.sum(F.col("stop") - F.col("start") - min_bytes + 1).alias("count"))
+    common = store(suffixes.where(F.col("count") > GROUP_ROWS.of(docs.sparkSession)))
+    if not common.isEmpty():
+        spans = spans.union(_matched_in_parts(unsettled.join(common, "anchor", "left_semi"), min_bytes))
+        unsettled = unsettled.join(common, "anchor", "left_anti")
     matched = map_groups(unsettled, "anchor", lambda batch: _matched_spans(batch, min_bytes), _SPANS, 2_048)
-    settled = fragments.where(F.isnull("text")).select("doc_id", "start", "stop")
-    return cut_spans(texts, matched.union(settled).union(copies))
+    return cut_spans(texts, matched.union(spans))
 
 
-def _later_copies(whole: DataFrame) -> DataFrame:
-    firsts = whole.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    # Storing the counts lets adaptive execution split the join of a huge group.
-    later = whole.join(store(firsts.where("copies > 1")), "digest").where("doc_id > first")
-    return store(later.select("doc_id", F.lit(0).alias("start"), "stop"))
+def _settled(fragments: DataFrame) -> DataFrame:
+    return fragments.where(F.isnull("text")).select("doc_id", "start", "stop")
+
+
+def _later_copies(spans: DataFrame, content: str) -> DataFrame:
+    """The spans of a stored table whose content is also in a document with a smaller id."""
+    firsts = spans.groupBy(content).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    # Storing the first documents lets adaptive execution split the join of a huge group.
+    later = spans.join(store(firsts.where("first < last")), content).where("doc_id > first")
+    return store(later.select("doc_id", "start", "stop"))
 
 
 def _repeated_fragments(texts: DataFrame, n_bytes: int, min_bytes: int) -> DataFrame:
@@ -100,13 +109,12 @@ def _repeated_fragments(texts: DataFrame, n_bytes: int, min_bytes: int) -> DataF
     return repeated.groupBy("doc_id").agg(F.sort_array(F.collect_list("number")).alias("numbers"))
 
 
-def _spread_common_anchors(fragments: DataFrame, min_bytes: int) -> DataFrame:
-    """Split the fragments of an anchor that is too common for a task, and route each suffix by all its first bytes."""
-    unsettled = fragments.where(F.col("text").isNotNull())
-    counts = unsettled.groupBy("anchor").agg(F.sum(F.col("stop") - F.col("start") - min_bytes + 1).alias("suffixes"))
-    common = store(counts.where(F.col("suffixes") > GROUP_ROWS.of(fragments.sparkSession)))
-    if common.isEmpty():
-        return fragments
+def _matched_in_parts(fragments: DataFrame, min_bytes: int) -> DataFrame:
+    """The matched spans of anchors that have too many suffixes to sort in a task.
+
+    Suffixes with the same first bytes are one range of the suffix array, and all but those of its
+    earliest document have a previous factor. That minimum can be taken in parts, however large the range.
+    """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _BATCH_BYTES // min_bytes):
@@ -125,9 +133,8 @@ def _spread_common_anchors(fragments: DataFrame, min_bytes: int) -> DataFrame:
             nothing = pa.nulls(len(firsts), pa.binary())
             yield _fragment_rows(anchors[firsts], doc_ids[firsts], starts[firsts], stops[lasts], nothing)
 
-    pieces = store(unsettled.join(common, "anchor", "left_semi").mapInArrow(split, _FRAGMENTS))
-    others = fragments.where(F.isnull("text")).union(unsettled.join(common, "anchor", "left_anti"))
-    return others.union(pieces.withColumn("anchor", F.xxhash64("text")))
+    prefixes = store(fragments.mapInArrow(split, _FRAGMENTS))
+    return _later_copies(prefixes.where(F.col("text").isNotNull()), "text").union(_settled(prefixes))
 
 
 def _anchor_choices(min_bytes: int) -> int:
