@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from itertools import chain
 
 import numpy as np
@@ -17,14 +18,15 @@ from wardline.llm.word_cache import WordCache
 _WORDS_PER_CALL = 256
 # Bytes with which a white-space character may begin: ASCII controls, the space and four UTF-8 lead bytes.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(33), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 class TextEncoder:
     """Gives the ids that the library gives for each whole text, without added special tokens.
 
-    A byte-level BPE starts a token at the last white space before every word, whatever surrounds
-    it. Its texts are cut there, and the library encodes each distinct word once. Other tokenizers,
-    and texts that hold an added token, are encoded whole.
+    A byte-level BPE starts a token at the last white space before every word, and at a comma or full
+    stop after a letter, whatever surrounds them. Its texts are cut there, and the library encodes each
+    distinct word once. Other tokenizers, and texts that hold an added token, are encoded whole.
     """
 
     def __init__(self, definition: str) -> None:
@@ -50,7 +52,11 @@ class TextEncoder:
 
         data, bounds = flat_bytes(texts)
         cuts = np.zeros(len(data), bool)
-        cuts[:-1] = ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & ~_MAY_START_SPACE[data[1:]]
+        spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+        cuts[spaces], cuts[stops] = ~_MAY_START_SPACE[data[spaces + 1]], _IS_LETTER[data[stops - 1]]
+        # Unlike a space, a line end doesn't join the word after it.
+        cuts[1:] |= cuts[:-1] & (data[:-1] == ord("\n"))
         for token in self._added:
             found = pc.match_substring_regex(texts.cast(pa.string()), rf"\Q{token}\E")
             for row in np.flatnonzero(found.to_numpy(zero_copy_only=False)):
