@@ -3,10 +3,11 @@ from __future__ import annotations
 import hashlib
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, numbered, prose
-from wardline.llm.bloom import repeat_filter
+from wardline.llm.bloom import FILTER_WORDS, repeat_filter
 from wardline.llm.exact_dedup import drop_exact_copies, mark_exact_copies
 from wardline.llm.queries import exact_copies
 from wardline.llm.queries_sql import EXACT_COPIES
@@ -39,7 +40,15 @@ def test_null_and_repeated_ids(spark):
     assert sorted(map(tuple, drop_exact_copies(docs).collect()), key=str) == [(1, "a"), (2, "d"), (3, "C"), (None, "b")]
 
 
-def test_filter_suspects_every_repeat_and_few_others(spark):
+@pytest.fixture(params=[FILTER_WORDS.default, 500])
+def filter_words(request, spark):
+    """The second size gives a table of 100,000 digests a third of a bit for each."""
+    spark.conf.set(FILTER_WORDS.key, str(request.param))
+    yield
+    spark.conf.unset(FILTER_WORDS.key)
+
+
+def test_filter_suspects_every_repeat_and_few_others(spark, filter_words):
     numbers = spark.range(100_000).union(spark.range(0, 100_000, 100))
     digests = numbers.select("id", F.unhex(F.sha2(F.col("id").cast("string"), 256)).alias("digest"))
 
@@ -50,6 +59,18 @@ def test_filter_suspects_every_repeat_and_few_others(spark):
     assert single < 1_000
 
 
+def test_filter_sees_repeats_that_lie_far_apart_in_one_task(spark):
+    # A third of the rows are one number, and the last 600 rows repeat the first.
+    numbers = spark.range(600_600, numPartitions=1).selectExpr("if(id % 3 = 0, 0, id % 600000) AS number")
+    digests = numbers.select("number", F.unhex(F.sha2(F.col("number").cast("string"), 256)).alias("digest"))
+
+    suspects = digests.where(F.arrow_udf(repeat_filter(digests), "boolean")("digest"))
+
+    repeated, single = suspects.selectExpr("count_if(number < 600)", "count_if(number >= 600)").first()
+    assert repeated == 200_200 + 2 * 400
+    assert single < 400
+
+
 def test_query_matches_sql(spark, data_root):
     folder = data_root / "sf0.01"
     database = duckdb.connect()

@@ -97,6 +97,19 @@ def small_batches(batches: Iterable[pa.RecordBatch], most_bytes: int = 1 << 20)
     return (batch[rows] for batch in batches for rows in by_size(batch["text"], most_bytes))
 
 
+def large_batches(batches: Iterable[pa.RecordBatch], least_rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows with batches put together until they have ``least_rows``, or none is left."""
+    held, n_rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_rows += len(batch)
+        if n_rows >= least_rows:
+            yield pa.concat_batches(held)
+            held, n_rows = [], 0
+    if n_rows:
+        yield pa.concat_batches(held)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by ``key`` to about ``rows`` each, never parting the rows of a key."""
     rest = None

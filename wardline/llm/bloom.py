@@ -2,7 +2,12 @@
 
 Each task fills two filters, of the bits that it set at all and of those that it set twice. Merging
 two such pairs also counts as set twice whatever both have set. A repeated digest therefore has all
-its bits in the second filter, and a single one only by chance. All bits of a digest lie in one word.
+its bits in the second filter, and a single one only by chance. A digest sets one bit in each byte of
+one word.
+
+The pair grows with the table, so no task holds all of it: tasks send the words that they touched, and
+each slice is merged apart. What is broadcast is the second filter folded onto a bounded size. Its load
+follows the number of distinct repeated digests, however many single ones the table has.
 """
 
 from __future__ import annotations
@@ -12,72 +17,86 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardline.llm.batches import flat_bytes, starts_run
-from wardline.settings import Limit
+from wardline.llm.batches import flat_bytes, flat_values, large_batches, starts_run, to_runs
+from wardline.settings import Limit, shuffle_partitions
 
-# The most 64-bit words in a filter (64 MB). A fuller filter suspects more rows but never misses a repeat.
+# The most 64-bit words that are broadcast (64 MB). A fuller filter suspects more rows but never misses a repeat.
 FILTER_WORDS = Limit("spark.wardline.llm.filterWords", 1 << 23)
 
-_DIGESTS_PER_WORD = 4
-_BITS_PER_DIGEST = 5
-_SLICE_WORDS = 1 << 14
-_PAIRS = "start long, once binary, twice binary"
+_SLICE_WORDS = 1 << 22
+_DIGESTS_AT_ONCE = 1 << 19
+_TOUCHED = "slice long, offsets array<int>, once array<long>, twice array<long>"
 
 
 def repeat_filter(digests: DataFrame) -> Callable[[pa.Array], pa.Array]:
     """Build the filter from a table's 32-byte ``digest`` column, and return its test, for use in tasks.
 
-    Filters are merged slice by slice on the executors. Only the merged one, of at most
-    ``FILTER_WORDS``, is collected and broadcast.
+    Only the folded filter, of at most ``FILTER_WORDS``, is collected and broadcast. With four distinct
+    repeated digests for each of its words, it suspects about one single digest in a hundred.
     """
     spark = digests.sparkSession
-    n_words = min(1 + digests.count() // _DIGESTS_PER_WORD, FILTER_WORDS.of(spark))
-    per_task = digests.select("digest").coalesce(spark.sparkContext.defaultParallelism)
-    pairs = per_task.mapInArrow(lambda batches: _fill(batches, n_words), _PAIRS)
-    slices = pairs.groupBy("start").applyInArrow(_merge, "start long, twice binary").collect()
-
-    words = np.zeros(n_words, np.uint64)
-    for start, twice in slices:
-        words[start : start + _SLICE_WORDS] = np.frombuffer(twice, np.uint64)
+    n_words = 1 + digests.count()
+    n_folded = min(n_words, FILTER_WORDS.of(spark))
+    slice_words = min(1 + n_words // shuffle_partitions(spark), _SLICE_WORDS)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_fill(batch["digest"], n_words, slice_words) for batch in large_batches(batches, _DIGESTS_AT_ONCE))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _merge(batches, slice_words)
+
+    touched = digests.select("digest").mapInArrow(fill, _TOUCHED)
+    repeats = touched.groupBy("slice").applyInArrow(merge, "place long, twice long")
+    places, bits = repeats.groupBy(F.col("place") % n_folded).agg(F.bit_or("twice")).toArrow().columns
+
+    words = np.zeros(n_folded, np.int64)
+    words[places.to_numpy()] = bits.to_numpy()
     shared = spark.sparkContext.broadcast(words)
 
     def may_repeat(values: pa.Array) -> pa.Array:
-        places, masks = _locate(values, n_words)
-        return pa.array(shared.value[places] & masks == masks)
+        at, masks = _locate(values, n_words)
+        return pa.array(shared.value[at % n_folded] & masks == masks)
 
     return may_repeat
 
 
 def _locate(digests: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The word of each digest, and its bits in that word."""
-    numbers = flat_bytes(digests)[0].view("<u8").reshape(-1, 4)
-    bits = (numbers[:, 1:2] >> np.arange(0, 6 * _BITS_PER_DIGEST, 6, dtype=np.uint64)) & 63
-    return (numbers[:, 0] % n_words).astype(np.int64), np.bitwise_or.reduce(np.uint64(1) << bits, axis=1)
-
-
-def _fill(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
-    once, twice = np.zeros((2, n_words), np.uint64)
-    for batch in filter(len, batches):
-        places, masks = _locate(batch["digest"], n_words)
-        order = np.argsort(places)
-        starts = np.flatnonzero(starts_run(places[order]))
-        bits = np.unpackbits(masks[order].view(np.uint8)).reshape(-1, 64)
-        hits = np.add.reduceat(bits, starts, dtype=np.int32)
-        new_once, new_twice = (np.packbits(hits > times).view(np.uint64) for times in (0, 1))
-        touched = places[order[starts]]
-        twice[touched] |= new_twice | (once[touched] & new_once)
-        once[touched] |= new_once
-    for start in range(0, n_words, _SLICE_WORDS):
-        part = slice(start, start + _SLICE_WORDS)
-        yield pa.record_batch({"start": [start], "once": [once[part].tobytes()], "twice": [twice[part].tobytes()]})
-
-
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the tasks' versions of one slice, holding one of them at a time."""
-    once = twice = np.uint64(0)
+    content = flat_bytes(digests)[0].reshape(-1, 32)
+    places = content.view("<u8")[:, 0] % n_words
+    return places.astype(np.int64), (np.uint8(1) << (content[:, 8:16] & 7)).view(np.int64).ravel()
+
+
+def _combine(places: np.ndarray, once: np.ndarray, twice: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Merge the versions of each word, in order of place. Each step doubles the versions that an entry covers."""
+    order = np.argsort(places)
+    places, once, twice, gap = places[order], once[order], twice[order], 1
+    while len(same := np.flatnonzero(places[gap:] == places[:-gap])):
+        twice[same] |= twice[same + gap] | (once[same] & once[same + gap])
+        once[same] |= once[same + gap]
+        gap *= 2
+    first = starts_run(places)
+    return places[first], once[first], twice[first]
+
+
+def _fill(digests: pa.Array, n_words: int, slice_words: int) -> pa.RecordBatch:
+    """The words of both filters that these digests touch, as a row per slice."""
+    places, masks = _locate(digests, n_words)
+    places, once, twice = _combine(places, masks, np.zeros_like(masks))
+    slices, offsets = np.divmod(places, slice_words)
+    starts = np.flatnonzero(starts_run(slices))
+    runs = [to_runs(values, np.append(starts, len(places))) for values in (offsets.astype(np.int32), once, twice)]
+    return pa.record_batch([slices[starts], *runs], ["slice", "offsets", "once", "twice"])
+
+
+def _merge(batches: Iterator[pa.RecordBatch], slice_words: int) -> pa.RecordBatch:
+    """One slice of the second filter. A word with an empty byte holds no digest, and would only fill the fold."""
+    once, twice = np.zeros((2, slice_words), np.int64)
     for batch in batches:
-        for pair in zip(batch["once"], batch["twice"]):
-            new_once, new_twice = (np.frombuffer(value.as_buffer(), np.uint64) for value in pair)
-            once, twice = once | new_once, twice | new_twice | (once & new_once)
-    yield pa.record_batch({"start": batch["start"][:1], "twice": [twice.tobytes()]})
+        at, new_once, new_twice = _combine(*(flat_values(batch[name])[0] for name in ("offsets", "once", "twice")))
+        twice[at] |= new_twice | (once[at] & new_once)
+        once[at] |= new_once
+    held = np.flatnonzero(twice.view(np.uint8).reshape(-1, 8).all(axis=1))
+    return pa.record_batch({"place": batch["slice"][0].as_py() * slice_words + held, "twice": twice[held]})
