@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.made_up import ODD_TEXTS, by_id, prose, words_of
 from wardline.llm.quality import QualityLimits, apply_quality_rules
@@ -65,6 +66,28 @@ def test_a_hosts_frequent_lines_go(spark, host):
     assert by_share[8].removed_lines == [0]
 
 
+def test_unrelated_documents_change_no_verdict(spark):
+    texts = [prose("template", 60)] * 6 + [prose("rare", 60)] * 5 + [f"Home\n{prose(at, 60)}" for at in range(6)]
+    docs = spark.createDataFrame([(at, text, "host") for at, text in enumerate(texts)], _SCHEMA)
+    own_word = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    unrelated = spark.range(100, 50_100).select("id", own_word, F.lit("host"))
+
+    alone = by_id(apply_quality_rules(docs))
+    among_many = by_id(apply_quality_rules(docs.union(unrelated)).where("doc_id < 100"))
+
+    verdicts = [(alone[at].removed_lines, alone[at].kept) for at in range(len(texts))]
+    assert verdicts == [([0], False)] * 6 + [([], True)] * 5 + [([0], True)] * 6
+    assert among_many == alone
+
+
+def test_short_lines_can_be_spared(spark):
+    docs = spark.createDataFrame([(at, f"Yes.\n{prose(at, 60)}\nHome", "host") for at in range(6)], _SCHEMA)
+
+    found = by_id(apply_quality_rules(docs, limits=QualityLimits(min_line_size=4)))
+
+    assert [row.removed_lines for row in found.values()] == [[2]] * 6
+
+
 def test_query_matches_plain_python_and_runs_no_python(spark, data_root):
     folder = str(data_root / "sf0.001")
     result = document_quality(spark, folder)

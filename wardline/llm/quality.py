@@ -20,13 +20,16 @@ _SYMBOL = r"[#*$%&|<>]"
 class QualityLimits:
     """When a line is boilerplate, and when a document is rejected."""
 
-    # A line goes if it is in more of a host's documents than both of these allow.
+    # A line goes if it is in more of a host's documents than this, however many the host has.
     max_line_documents: int = 5
-    max_line_share: float = 0.001
+    # If set, lines in no more than this share of them are spared, and verdicts depend on the host's size.
+    max_line_share: float = 0.0
     # A document is depleted if less than this share of its letters and digits is left.
     min_kept_share: float = 0.5
     min_words: int = 50
     max_repeat_percent: int = 50
+    # Lines with fewer letters and numbers stay. Raising it spares chance repeats, but short boilerplate too.
+    min_line_size: int = 1
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -48,7 +51,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     profiles = store(docs.select("doc_id", host_key, text_statistics(text).alias("base"), _lines(text).alias("lines")))
 
     lines = profiles.select("doc_id", "host", F.posexplode("lines").alias("number", "line"))
-    lines = lines.select("doc_id", "host", "number", "line.*").where("size > 0")
+    lines = lines.select("doc_id", "host", "number", "line.*").where(F.col("size") >= max(limits.min_line_size, 1))
     # Both sides are stored tables, so adaptive execution can split the join of a very common line.
     removals = (
         lines.join(store(_frequent_lines(profiles, limits)), ["host", "key"])
@@ -127,9 +130,10 @@ def _lines(text: Column) -> Column:
 
 def _frequent_lines(profiles: DataFrame, limits: QualityLimits) -> DataFrame:
     once_each = profiles.select("host", F.explode(F.array_distinct("lines.key")).alias("key"))
-    common = store(once_each.groupBy("host", "key").count().where(F.col("count") > limits.max_line_documents))
-    hosts = store(profiles.groupBy("host").agg(F.count("*").alias("documents")))
-    frequent = common.join(hosts, "host").where(F.col("count") > limits.max_line_share * F.col("documents"))
+    frequent = once_each.groupBy("host", "key").count().where(F.col("count") > limits.max_line_documents)
+    if limits.max_line_share:
+        hosts = store(profiles.groupBy("host").agg((limits.max_line_share * F.count("*")).alias("spared")))
+        frequent = store(frequent).join(hosts, "host").where("count > spared")
     return frequent.select("host", "key")
 
 
