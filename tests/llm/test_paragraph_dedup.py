@@ -57,6 +57,26 @@ def test_passages_inside_other_paragraphs_are_found(spark):
         assert removed in prose(("passage", seed), 50) and removed.count(" ") >= 24
 
 
+def test_pasted_passages_go_from_end_to_end(spark):
+    """The earliest text holds only part of each passage, which must not hide the match between the other two."""
+    cleaned = [("la " * 200, "la " * 25), ("do " * 30,) * 2, (f"{'do ' * 30}{prose(0, 60)}", prose(0, 60))]
+    for length in range(24, 80):
+        passage, own = prose(("passage", length), length), prose(("own", length), length)
+        a, b, c, d, e, f, g = (prose((length, part), 40) for part in range(7))
+        pasted, twice = f"{d} {passage} {e}", f"{own} {f} {own} {g}"
+        cleaned += [
+            (f"{a} {' '.join(passage.split()[2:22])}",) * 2,
+            (f"{b} {passage} {c}",) * 2,
+            (pasted, f"{d} {e}" if length >= 25 else pasted),
+            (twice, f"{own} {f} {g}" if length >= 25 else twice),
+        ]
+    texts = numbered(text for text, _ in cleaned)
+
+    found = by_id(remove_repeated_paragraphs(documents(spark, texts)))
+
+    assert [found[doc_id].clean_text for doc_id in texts] == [clean for _, clean in cleaned]
+
+
 @pytest.mark.parametrize(("recall", "threshold"), [(0.99, 0.75), (0.999, 0.5), (0.9, 0.9), (0.99, 1.0)])
 def test_banding_reaches_the_recall(recall, threshold):
     banding = Banding.reaching(recall, threshold)

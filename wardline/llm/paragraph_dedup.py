@@ -4,9 +4,7 @@ A paragraph is a line of text. Paragraphs whose tokens agree in a whole band are
 exact Jaccard similarity confirms the links, and each connected component keeps its first member.
 
 A passage that is pasted into a longer line, or spread over short ones, makes no similar paragraph.
-So *stretches* of words also count as members, and are linked when their shingles are equal. They
-start where the words alone decide (winnowing; Schleimer, Wilkerson and Aiken, 2003), which is at
-the same places in every copy of a passage.
+Those are found word for word by ``repeated_passages``, and removed too.
 """
 
 from __future__ import annotations
@@ -19,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.batches import flat_bytes, mix, sliding_min, small_batches, to_runs
+from wardline.llm.batches import flat_bytes, mix, small_batches, to_runs
 from wardline.llm.linking import Similarity, similarity_classes
-from wardline.llm.shingles import Words, fingerprints
+from wardline.llm.passages import repeated_passages
+from wardline.llm.shingles import Words
 from wardline.llm.spans import cut_spans
 from wardline.llm.staging import store, text_bytes
 
@@ -59,11 +58,10 @@ def remove_repeated_paragraphs(
 ) -> DataFrame:
     """One row per document: ``doc_id, n_bytes, n_removed, spans`` as in ``cut_spans``, and ``clean_text``.
 
-    Paragraphs take part from ``min_words`` on, and stretches have that many words. Of a passage
-    that is repeated word for word, all but fewer than ``min_words`` at each end is removed, so one
-    of twice that length is always found. Paragraphs at the threshold are linked with a chance of
-    at least ``recall``. The first member, by id and then by position, stays. The others go with the
-    white space that follows them, unless they overlap the first.
+    Paragraphs take part from ``min_words`` on. Those at the threshold are linked with a chance of at
+    least ``recall``. Every run of ``min_words`` that is repeated word for word is found, so a pasted
+    passage goes from end to end. The first paragraph or run, by id and then by position, stays. The
+    others go with the white space that follows them, unless they overlap the first.
 
     A null text is empty. Null and repeated ids are treated as in ``one_per_id``. Other columns are
     ignored, and an empty table gives an empty result.
@@ -72,6 +70,7 @@ def remove_repeated_paragraphs(
         raise ValueError("min_words must be at least the length of a shingle")
     banding = Banding.reaching(recall, similarity.percent / 100)
     texts = text_bytes(docs)
+    passages = repeated_passages(texts, min_words)
 
     def members_of(batch: pa.RecordBatch) -> pa.RecordBatch:
         return _members(batch, similarity.shingle_words, min_words, banding, seed)
@@ -80,12 +79,12 @@ def remove_repeated_paragraphs(
     members = store(found.withColumn("item", F.monotonically_increasing_id()))
     places = members.select("item", "doc_id", "start", "stop")
     classes = similarity_classes(members, _colliding, lambda items: _texts_of(items, places, texts), similarity)
-    cut = cut_spans(texts, _later_members(places, classes))
+    cut = cut_spans(texts, _later_members(places, classes).unionByName(passages))
     return cut.withColumn("clean_text", F.col("kept").cast("string")).drop("kept")
 
 
 def _members(batch: pa.RecordBatch, width: int, min_words: int, banding: Banding, seed: int) -> pa.RecordBatch:
-    """The paragraphs of a batch, with their bands, followed by its stretches, which have none."""
+    """The paragraphs of a batch, with their bands."""
     data, bounds = flat_bytes(batch["text"])
     words = Words.of(data, bounds)
     lines = np.union1d(words.bounds, np.searchsorted(words.starts, np.flatnonzero(data == ord("\n"))))
@@ -93,39 +92,23 @@ def _members(batch: pa.RecordBatch, width: int, min_words: int, banding: Banding
     firsts, lengths = lines[:-1][long_enough], np.diff(lines)[long_enough]
     sets = words.sets(firsts, lengths, width)
     bands = banding.keys(sets.minwise_tokens(banding.bands * banding.rows, seed))
-
-    shingles = words.shingles(width)
-    stretches = _stretch_starts(shingles, words.bounds, min_words)
-    sums = np.hstack([sets.fingerprints(), fingerprints(shingles, stretches, stretches + min_words - width + 1)])
-    firsts, ends = np.append(firsts, stretches), np.append(firsts + lengths, stretches + min_words)
-    rows = np.searchsorted(words.bounds, firsts, "right") - 1
-    stops = np.minimum(np.append(words.starts, len(data))[ends], bounds[rows + 1])
+    sums = sets.fingerprints()
+    rows, starts, stops = words.spans(firsts, firsts + lengths, bounds)
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"].to_numpy()[rows],
-            "start": (words.starts[firsts] - bounds[rows]).astype(np.int32),
-            "stop": (stops - bounds[rows]).astype(np.int32),
+            "start": starts,
+            "stop": stops,
             "sum_a": sums[0],
             "sum_b": sums[1],
-            "bands": to_runs(bands.ravel(), np.minimum(np.arange(len(rows) + 1) * banding.bands, bands.size)),
+            "bands": to_runs(bands.ravel(), np.arange(len(rows) + 1) * banding.bands),
         }
     )
 
 
-def _stretch_starts(shingles: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
-    """Each text's first and last stretch, and of every ``length`` in a row the one with the least first shingle."""
-    places = np.arange(len(shingles))
-    words_left = np.repeat(bounds[1:], np.diff(bounds)) - places
-    least = sliding_min((shingles << 32) | places.view(np.uint64), length).astype(np.uint32)
-    chosen = words_left == length
-    chosen[bounds[:-1][np.diff(bounds) >= length]] = True
-    chosen[least[words_left[: len(least)] >= 2 * length - 1]] = True
-    return np.flatnonzero(chosen)
-
-
 def _colliding(members: DataFrame) -> DataFrame:
     """The paragraphs of each band value that has several, as ``group, item``."""
-    paragraphs = store(members.where(F.size("bands") > 0).select("item", "bands"))
+    paragraphs = store(members.select("item", "bands"))
     entries = paragraphs.select("item", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.min("item").alias("group"), F.count("*").alias("size"))
     # Storing the counts lets adaptive execution split the join of a huge bucket.

@@ -53,6 +53,12 @@ class Words:
             shingles = shingles * GOLDEN + padded[ahead : ahead + len(shingles)]
         return mix(shingles)
 
+    def spans(self, firsts: np.ndarray, ends: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The text of each run of words, and its bytes' start and stop there, with the white space that follows."""
+        rows = np.searchsorted(self.bounds, firsts, "right") - 1
+        stops = np.minimum(np.append(self.starts, text_bounds[-1])[ends], text_bounds[rows + 1])
+        return rows, *((places - text_bounds[rows]).astype(np.int32) for places in (self.starts[firsts], stops))
+
     def sets(self, firsts: np.ndarray, lengths: np.ndarray, width: int) -> ShingleSets:
         """The distinct shingles of runs of words. A run shorter than ``width`` is one shingle, an empty one none."""
         counts = np.where(lengths < width, np.minimum(lengths, 1), lengths - width + 1)
