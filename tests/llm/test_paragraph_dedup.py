@@ -30,7 +30,8 @@ def test_repeats_go_and_everything_else_stays(spark):
         (f"{twice}\nBetween.\n{twice}", f"{twice}\nBetween.\n"),
         (long, long),
         (long, ""),
-        *((text, text or "") for text in ODD_TEXTS * 2),
+        *((text, "" if text == "Two  WORDS\n" else text or "") for text in ODD_TEXTS),
+        *((text, "" if shingles_of(text) else text or "") for text in ODD_TEXTS),
     ]
     texts = numbered(text for text, _ in cleaned)
 
@@ -77,6 +78,31 @@ def test_pasted_passages_go_from_end_to_end(spark):
     assert [found[doc_id].clean_text for doc_id in texts] == [clean for _, clean in cleaned]
 
 
+def test_short_lines_and_short_documents_are_matched(spark):
+    def wrapped(words: list[str], width: int) -> str:
+        return "\n".join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
+
+    # One changed word in the middle leaves no 25 in a row, so only similarity can match the verses.
+    verse, note, footer = prose("verse", 48).split(), prose("note", 24), prose("footer", 8)
+    changed = [*verse[:24], "changed", *verse[25:]]
+    before, after = (wrapped(prose(side, 40).split(), 8) for side in ("before", "after"))
+    cleaned = [
+        (wrapped(verse, 6),) * 2,
+        (wrapped(changed, 9), ""),
+        (wrapped([*verse[:23], "other", *verse[24:]], 4).replace("\n", "\n\n"), ""),
+        (f"{before}\n\n{wrapped([*verse[:24], 'third', *verse[25:]], 7)}\n\n{after}", f"{before}\n\n{after}"),
+        (note, note),
+        (note, ""),
+        (footer, footer),
+        *((f"{prose(seed, 40)}\n{footer}",) * 2 for seed in range(3)),
+    ]
+    texts = numbered(text for text, _ in cleaned)
+
+    found = by_id(remove_repeated_paragraphs(documents(spark, texts)))
+
+    assert [found[doc_id].clean_text for doc_id in texts] == [clean for _, clean in cleaned]
+
+
 @pytest.mark.parametrize(("recall", "threshold"), [(0.99, 0.75), (0.999, 0.5), (0.9, 0.9), (0.99, 1.0)])
 def test_banding_reaches_the_recall(recall, threshold):
     banding = Banding.reaching(recall, threshold)

@@ -1,9 +1,10 @@
 """Removing repeated and nearly repeated paragraphs, found by MinHash banding.
 
-A paragraph is a line of text. Paragraphs whose tokens agree in a whole band are candidates, their
-exact Jaccard similarity confirms the links, and each connected component keeps its first member.
+A paragraph is a line of text, or several adjacent short ones. Paragraphs whose tokens agree in a
+whole band are candidates, their exact Jaccard similarity confirms the links, and each connected
+component keeps its first member.
 
-A passage that is pasted into a longer line, or spread over short ones, makes no similar paragraph.
+A passage that is pasted into a longer paragraph, or spread over several, makes no similar one.
 Those are found word for word by ``repeated_passages``, and removed too.
 """
 
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.batches import flat_bytes, mix, small_batches, to_runs
+from wardline.llm.batches import flat_bytes, mix, small_batches, starts_run, to_runs
 from wardline.llm.linking import Similarity, similarity_classes
 from wardline.llm.passages import repeated_passages
 from wardline.llm.shingles import Words
@@ -58,10 +59,14 @@ def remove_repeated_paragraphs(
 ) -> DataFrame:
     """One row per document: ``doc_id, n_bytes, n_removed, spans`` as in ``cut_spans``, and ``clean_text``.
 
-    Paragraphs take part from ``min_words`` on. Those at the threshold are linked with a chance of at
-    least ``recall``. Every run of ``min_words`` that is repeated word for word is found, so a pasted
-    passage goes from end to end. The first paragraph or run, by id and then by position, stays. The
-    others go with the white space that follows them, unless they overlap the first.
+    A line of ``min_words`` is a paragraph. Adjacent shorter lines are joined, up to a blank line if
+    that gives ``min_words`` and otherwise across it. What is still shorter is a paragraph only if it
+    is a whole document, so a lone heading or footer stays.
+
+    Paragraphs at the threshold are linked with a chance of at least ``recall``. Every run of
+    ``min_words`` that is repeated word for word is found, so a pasted passage goes from end to end.
+    The first paragraph or run, by id and then by position, stays. The others go with the white space
+    that follows them, unless they overlap the first.
 
     A null text is empty. Null and repeated ids are treated as in ``one_per_id``. Other columns are
     ignored, and an empty table gives an empty result.
@@ -87,9 +92,7 @@ def _members(batch: pa.RecordBatch, width: int, min_words: int, banding: Banding
     """The paragraphs of a batch, with their bands."""
     data, bounds = flat_bytes(batch["text"])
     words = Words.of(data, bounds)
-    lines = np.union1d(words.bounds, np.searchsorted(words.starts, np.flatnonzero(data == ord("\n"))))
-    long_enough = np.diff(lines) >= min_words
-    firsts, lengths = lines[:-1][long_enough], np.diff(lines)[long_enough]
+    firsts, lengths = _paragraphs(words, data, min_words)
     sets = words.sets(firsts, lengths, width)
     bands = banding.keys(sets.minwise_tokens(banding.bands * banding.rows, seed))
     sums = sets.fingerprints()
@@ -106,6 +109,18 @@ def _members(batch: pa.RecordBatch, width: int, min_words: int, banding: Banding
     )
 
 
+def _paragraphs(words: Words, data: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the number of words of each paragraph."""
+    breaks = np.searchsorted(words.starts, np.flatnonzero(data == ord("\n")))
+    cuts, blank_lines = np.union1d(words.bounds, breaks), breaks[~starts_run(breaks)]
+    for fixed in (np.append(words.bounds, blank_lines), words.bounds):
+        long_enough = np.diff(cuts) >= min_words
+        cuts = np.union1d(fixed, np.append(cuts[:-1][long_enough], cuts[1:][long_enough]))
+    ends_text = np.isin(cuts, words.bounds)
+    chosen = (np.diff(cuts) >= min_words) | (ends_text[:-1] & ends_text[1:])
+    return cuts[:-1][chosen], np.diff(cuts)[chosen]
+
+
 def _colliding(members: DataFrame) -> DataFrame:
     """The paragraphs of each band value that has several, as ``group, item``."""
     paragraphs = store(members.select("item", "bands"))
