@@ -13,7 +13,7 @@ from tests.plain_network import PlainNetwork, sigmoid
 from wardline.models.metrics import Confusion
 from wardline.models.network import Architecture, Batch, Pass
 from wardline.models.recurrent import Network
-from wardline.models.sequence_training import draw_training_copies
+from wardline.models.sequence_training import SequenceTrainer, draw_training_copies
 from wardline.models.training_state import Progress, SequenceSettings
 from wardline.operators.sequences import materialize_chunks, to_chunks
 from wardline.operators.stays import Stays
@@ -30,7 +30,8 @@ from wardline.queries.scoring import saved_model_metrics, score_sequences_bilstm
 from wardline.queries.scoring_sql import SCORE_SAVED_TREES
 from wardline.queries.sequences_sql import PATIENT_SEQUENCES
 from wardline.schema import PanelSpec
-from wardline.sources.stored import read_replaced
+from wardline.settings import COUNTED_VALUES
+from wardline.sources.stored import Commits, read_replaced
 
 SMALL = SequenceSettings(
     "LSTM", n_layers=2, n_units=6, bidirectional=True, dropout=0.1, batch_size=4, learning_rate=0.03
@@ -174,6 +175,23 @@ def test_a_sliced_stay_trains_like_a_whole_one(spark, tmp_path, monkeypatch, low
     np.testing.assert_allclose(sliced.optimizer[1], whole.optimizer[1], rtol=1e-3, atol=1e-7)
 
 
+@pytest.mark.parametrize("counted_values", [COUNTED_VALUES.default, 20])
+def test_inputs_are_scaled_by_all_training_patients(spark, tmp_path, counted_values):
+    values = np.random.default_rng(0).integers(1_000_000, size=(21_000, 3, 2)).astype(float)
+    steps = pd.DataFrame(values.reshape(-1, 2), columns=["a", "b"])
+    rows = spark.createDataFrame(steps.assign(c=7.0, id=steps.index // 3, t=steps.index, label=steps.index // 3 % 2))
+    chunks = materialize_chunks(to_chunks(Stays.bounded(rows, PanelSpec("id", ("t",))), ["label"], ["a", "b", "c"]))
+
+    spark.conf.set(COUNTED_VALUES.key, str(counted_values))
+    try:
+        scaling = SequenceTrainer(chunks, chunks, SMALL).run(Commits(spark, str(tmp_path)), stop_after=0).scaling
+    finally:
+        spark.conf.unset(COUNTED_VALUES.key)
+
+    low, middle, high = np.percentile(values[:, [0, -1]], [2.5, 50, 97.5], axis=(0, 1))
+    np.testing.assert_allclose(scaling, [[*middle, 7], [*(high - low) / 4, 1]], rtol=1e-9)
+
+
 def test_the_cluster_does_not_change_the_history(spark, awkward_dir, tmp_path, monkeypatch):
     histories = []
     for cores in (2, 16):
