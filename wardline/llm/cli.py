@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
 from wardline.llm.chat import format_conversations
+from wardline.llm.clustering import KMeans, cluster_embeddings
+from wardline.llm.embedding_dedup import drop_near_embeddings
 from wardline.llm.exact_dedup import drop_exact_copies
 from wardline.llm.language import fit_language_model
 from wardline.llm.linking import Similarity
@@ -15,6 +18,8 @@ from wardline.llm.mixing import Recipe, mix_sources
 from wardline.llm.near_dedup import drop_near_copies
 from wardline.llm.paragraph_dedup import remove_repeated_paragraphs
 from wardline.llm.quality import apply_quality_rules
+from wardline.llm.repair import repair_conversations
+from wardline.llm.repair_grammar import EditCosts
 from wardline.llm.suffix_dedup import remove_repeated_strings
 from wardline.llm.token_store import write_token_store
 from wardline.llm.unigram import UnigramModel
@@ -71,6 +76,23 @@ def format_chats(turns: DataFrame, args: Namespace) -> DataFrame:
     return format_conversations(turns, args.segment_turns)
 
 
+def repair_chats(turns: DataFrame, args: Namespace) -> DataFrame:
+    """Give every conversation alternating turns by the cheapest edits, and count its faults."""
+    return repair_conversations(turns, EditCosts(args.rerole, args.delete, args.insert, args.truncated))
+
+
+def embedding_dedup(embeddings: DataFrame, args: Namespace) -> DataFrame:
+    """Keep one vector of each group of nearly parallel ones."""
+    return drop_near_embeddings(embeddings, args.least_cosine)
+
+
+def cluster(embeddings: DataFrame, args: Namespace) -> None:
+    """Write every vector's cluster as the table assigned, and the centroids as clusters."""
+    found = cluster_embeddings(embeddings, KMeans(**{name: getattr(args, name) for name in asdict(KMeans())}))
+    found.assigned.write.parquet(f"{args.output}/assigned")
+    found.clusters.write.parquet(f"{args.output}/clusters")
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wardline.llm")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -98,6 +120,9 @@ def _parser() -> ArgumentParser:
     command.add_argument("--tokenizer", required=True, help="a JSON file of the tokenizers library")
     command.add_argument("--end-id", type=int, required=True, help="the id that ends each document")
     add(format_chats, segment_turns=256)
+    add(repair_chats, **asdict(EditCosts()))
+    add(embedding_dedup, least_cosine=0.9)
+    add(cluster, **asdict(KMeans()))
     return parser
 
 

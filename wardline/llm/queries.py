@@ -1,4 +1,4 @@
-"""Ready-made corpus queries: functions of a session and a data folder that holds ``documents.parquet``.
+"""Ready-made corpus queries: functions of a session and a data folder with ``documents`` or ``embeddings``.
 
 Tokenizer files are taken from the folder given, or else from the one named in ``TOKENIZER_DIR``.
 """
@@ -10,6 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.llm.clustering import cluster_embeddings
+from wardline.llm.embedding_dedup import mark_near_embeddings
 from wardline.llm.exact_dedup import mark_exact_copies
 from wardline.llm.language import fit_language_model
 from wardline.llm.mixing import plan_mix
@@ -31,6 +33,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "embeddings"))
+
+
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
@@ -88,3 +94,13 @@ def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     """Every document's SentencePiece ids, and whether they decode to its text."""
     model = UnigramModel.load(tokenizer_file(SENTENCEPIECE_FILE, tokenizer_dir))
     return model.encode(read_documents(spark, data_dir).select("doc_id", "text")).drop("text")
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector with its number of links at a cosine of 0.9 or more, and its component of them."""
+    return mark_near_embeddings(read_embeddings(spark, data_dir))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector with its cluster among 40, after five iterations of k-means."""
+    return cluster_embeddings(read_embeddings(spark, data_dir)).per_vector()
