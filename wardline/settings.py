@@ -28,6 +28,9 @@ GROUP_ROWS = Limit("spark.wardline.groupRows", 65_536)
 # The number of steps in which the sequence of a longer stay is handed to a network.
 CHUNK_STEPS = Limit("spark.wardline.chunkSteps", 2_048)
 
+# How often the chunks of such a stay are run side by side before it is left to one task.
+SEAM_PASSES = Limit("spark.wardline.seamPasses", 8)
+
 # The most values, over all groups, whose exact medians or quartiles are found in a task's memory.
 COUNTED_VALUES = Limit("spark.wardline.countedValues", 10_000_000)
 
@@ -37,11 +40,17 @@ BROADCAST_VALUES = Limit("spark.wardline.broadcastValues", 8_000_000)
 # Beyond that, the number of donors that one task holds.
 SEARCH_BLOCK_ROWS = Limit("spark.wardline.searchBlockRows", 32_768)
 
+# The most values (rows times features, a byte each) on which one task fits boosted trees by itself.
+BOOSTED_VALUES = Limit("spark.wardline.boostedValues", 4_000_000)
+
 # The most numbers that training collects from its tasks without summing them on the cluster first.
 COLLECT_VALUES = Limit("spark.wardline.collectValues", 8_000_000)
 
-# How much older than the newest a streamed file may be. A stream remembers the names of all files within
-# this age, so lower it for a folder that gets millions of loose files, or deliver those in bundles.
+# The most rows in one file of a stored history. A batch reads only the files that hold its patients.
+HISTORY_FILE_ROWS = Limit("spark.wardline.historyFileRows", 1_000_000)
+
+# How much older than the newest a file of the hourly feed may be. A stream remembers the names of all
+# files within this age, so lower it for a feed of millions of files.
 FILE_AGE_DAYS = Limit("spark.wardline.fileAgeDays", 36_500)
 
 
