@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from itertools import batched, chain
 
@@ -14,9 +13,10 @@ from wardline.settings import COLLECT_VALUES
 
 _MOST_MODEL_ROWS = 5_000_000
 
-_PIECE = 16_384
-_PIECES_PER_BATCH = 64
-_PIECE_SCHEMA = "start bigint, numbers binary"
+# Pieces shrink as partitions multiply, so that all versions of one fit in the task that sums them.
+_LEAST_PIECE, _MOST_PIECE, _SUMMED_AT_ONCE = 256, 65_536, 1 << 21
+_PIECES_PER_BATCH = 16
+_PIECE_SCHEMA = "piece int, numbers binary"
 
 
 def collect_model(rows: DataFrame, description: str) -> pa.Table:
@@ -40,34 +40,36 @@ def sum_over_batches(
     shapes: Sequence[tuple[int, ...]],
     measure: Callable[[Iterator[pa.RecordBatch]], Sequence[np.ndarray]],
     partitions: int,
+    dtypes: Sequence[type] | None = None,
 ) -> list[np.ndarray]:
     """The same, where ``measure`` takes a partition as a stream and needn't hold it.
 
-    The numbers travel in pieces. If those of all partitions together are too many to collect, each
-    piece is first summed on the cluster.
+    The numbers travel in pieces, as doubles or in the ``dtypes`` of their arrays. If those of all
+    ``partitions`` together are too many to collect, each piece is first summed on the cluster.
     """
-    ends = np.cumsum([math.prod(shape) for shape in shapes])
-    starts = range(0, ends[-1], _PIECE)
+    totals, dtypes = list(map(np.zeros, shapes)), dtypes or [np.float64] * len(shapes)
+    size = max(_LEAST_PIECE, min(_MOST_PIECE, _SUMMED_AT_ONCE // max(partitions, 1)))
+    pieces = [(at, slice(start, start + size)) for at, one in enumerate(totals) for start in range(0, one.size, size)]
 
     def as_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled = filter(len, batches)
         if (first := next(filled, None)) is not None:
-            numbers = np.concatenate(measure(chain([first], filled)), axis=None, dtype=np.float64)
-            for some in batched(starts, _PIECES_PER_BATCH):
-                pieces = [numbers[start : start + _PIECE].tobytes() for start in some]
-                yield pa.record_batch({"start": some, "numbers": pieces})
+            arrays = [np.asarray(array, dtype).ravel() for array, dtype in zip(measure(chain([first], filled)), dtypes)]
+            for some in batched(enumerate(pieces), _PIECES_PER_BATCH):
+                numbers = [arrays[at][part].tobytes() for _, (at, part) in some]
+                yield pa.record_batch({"piece": np.int32([number for number, _ in some]), "numbers": numbers})
 
-    def add(same_piece: pa.Table) -> pa.Table:
+    def add(versions: pa.Table) -> pa.Table:
         # Adding in sorted order keeps the rounding independent of the order of arrival.
-        piece = sum(map(np.frombuffer, sorted(same_piece["numbers"].to_pylist())))
-        return pa.table({"start": same_piece["start"][:1], "numbers": [piece.tobytes()]})
-
-    pieces = rows.mapInArrow(as_pieces, _PIECE_SCHEMA)
-    if partitions * ends[-1] <= COLLECT_VALUES.of(rows.sparkSession):
-        arriving = pieces.collect()
-    else:
-        arriving = pieces.groupBy("start").applyInArrow(add, _PIECE_SCHEMA).toLocalIterator(prefetchPartitions=True)
-    total = np.zeros(ends[-1])
-    for start, piece in arriving:
-        total[start : start + _PIECE] += np.frombuffer(piece)
-    return list(map(np.reshape, np.split(total, ends[:-1]), shapes))
+        dtype = dtypes[pieces[versions["piece"][0].as_py()][0]]
+        total = sum(np.frombuffer(one, dtype).astype(np.float64) for one in sorted(versions["numbers"].to_pylist()))
+        return pa.table({"piece": versions["piece"][:1], "numbers": [total.astype(dtype).tobytes()]})
+
+    sent, n_values = rows.mapInArrow(as_pieces, _PIECE_SCHEMA), sum(total.size for total in totals)
+    limit = COLLECT_VALUES.of(rows.sparkSession)
+    if partitions * n_values > limit:
+        sent = sent.groupBy("piece").applyInArrow(add, _PIECE_SCHEMA)
+    for number, numbers in sent.collect() if n_values <= limit else sent.toLocalIterator(prefetchPartitions=True):
+        at, part = pieces[number]
+        totals[at].reshape(-1)[part] += np.frombuffer(numbers, dtypes[at])
+    return totals

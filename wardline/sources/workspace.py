@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,3 +37,11 @@ def write_and_read(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or new_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_in_parts(rows: DataFrame, part: Column, n_parts: int) -> list[DataFrame]:
+    """Write a table once, and return its rows for each value of ``part`` from 0 on. Each reads only its own files."""
+    path, parted = new_folder(rows.sparkSession, "parts"), rows.withColumn("_part", part)
+    parted.hint("rebalance", "_part").write.partitionBy("_part").parquet(path)
+    stored = rows.sparkSession.read.schema(parted.schema).parquet(path)
+    return [stored.where(f"_part = {number}").drop("_part") for number in range(n_parts)]
