@@ -13,24 +13,19 @@ from tests.plain_network import PlainNetwork, sigmoid
 from wardline.models.metrics import Confusion
 from wardline.models.network import Architecture, Batch, Pass
 from wardline.models.recurrent import Network
+from wardline.models.seams import Seams
 from wardline.models.sequence_training import SequenceTrainer, draw_training_copies
 from wardline.models.training_state import Progress, SequenceSettings
 from wardline.operators.sequences import materialize_chunks, to_chunks
 from wardline.operators.stays import Stays
-from wardline.plans.recurrent import (
-    MODEL_NAME,
-    propose_settings,
-    train_and_val,
-    train_network,
-    training_sequences,
-    tune_network,
-)
+from wardline.plans.recurrent import MODEL_NAME, load_progress, train_and_val, train_network, training_sequences
+from wardline.plans.tuning import Halving, propose_settings, tune_network
 from wardline.queries.inputs import hours_and_sets
 from wardline.queries.scoring import saved_model_metrics, score_sequences_bilstm, score_sequences_gru
 from wardline.queries.scoring_sql import SCORE_SAVED_TREES
 from wardline.queries.sequences_sql import PATIENT_SEQUENCES
 from wardline.schema import PanelSpec
-from wardline.settings import COUNTED_VALUES
+from wardline.settings import CHUNK_STEPS, COUNTED_VALUES
 from wardline.sources.stored import Commits, read_replaced
 
 SMALL = SequenceSettings(
@@ -87,6 +82,28 @@ def test_states_cross_slices_in_a_network_that_forgets_slowly(spark, low_limits,
     assert scored.probability == pytest.approx(sigmoid(whole.margin[0]), rel=1e-12)
 
 
+@pytest.mark.parametrize(("cell", "directions"), [("GRU", 1), ("LSTM", 2)])
+def test_a_stay_that_is_forgotten_settles_and_another_is_swept(spark, low_limits, cell, directions):
+    """The last input opens the gates in stay 1, and keeps them shut in stay 2."""
+    spark.conf.set(CHUNK_STEPS.key, "50")
+    random = np.random.default_rng(0)
+    shape = Architecture(cell, 2, 3, 2, directions)
+    weights = random.normal(size=shape.size) * 0.2
+    for (layer, _), (from_input, _) in shape.unpack(weights)[0].items():
+        from_input[-1, 3:6], from_input[1, 3:6] = -3, 0 if layer else 9
+    steps = np.column_stack([random.normal(size=1_600), np.repeat([0, 1], 800)])
+    table = pd.DataFrame({"id": np.repeat([1, 2], 800), "t": np.arange(1_600), "a": steps[:, 0], "b": steps[:, 1]})
+    stays = Stays.of(spark.createDataFrame(table), PanelSpec("id", ("t",)))
+    chunks = materialize_chunks(to_chunks(stays, columns=["a", "b"]))
+
+    settled = Seams(shape, spark.sparkContext.broadcast(weights), "id").settle(chunks.long)
+    scored = sorted(Network(shape, weights).score(chunks).collect())
+
+    whole = Pass(shape, weights, Batch(steps, np.array([0, 800]), np.full(2, 800)), np.zeros((2, *shape.state_shape)))
+    assert [row.id for row in settled.collect()] == [1] and [row.n_steps for row in scored] == [800, 800]
+    assert [row.probability for row in scored] == pytest.approx(sigmoid(whole.margin), rel=1e-12)
+
+
 @pytest.mark.parametrize("cell", ["GRU", "LSTM"])
 @pytest.mark.parametrize("directions", [1, 2])
 def test_gradient_equals_finite_differences(cell, directions):
@@ -210,6 +227,53 @@ def test_default_network_learns_from_the_supplied_tables(spark, data_root, tmp_p
     assert roc_auc(val.label.to_numpy(), val.probability.to_numpy()) >= 0.65
 
 
+def test_sixty_four_shards_learn_about_as_well_as_four(spark, data_root, tmp_path):
+    train, val = train_and_val(training_sequences(*hours_and_sets(spark, str(data_root / "sf0.1"))))
+    reached = {}
+    for n_shards in (4, 64):
+        settings = SequenceSettings(n_shards=n_shards, max_epochs=16)
+        progress = train_network(train, val, str(tmp_path / str(n_shards)), settings)
+        scores = progress.latest_network.score(val).toPandas()
+        reached[n_shards] = roc_auc(scores.label.to_numpy(), scores.probability.to_numpy()), progress.kept_outcome.f1
+    assert reached[64][0] >= reached[4][0] - 0.02 and reached[64][1] >= reached[4][1] - 0.05
+
+
+def test_exchanges_grow_with_the_table_and_shrink_with_the_shards():
+    assert SequenceSettings().exchanges_for(100) == 2
+    assert [SequenceSettings(n_shards=n).exchanges_for(2**23) for n in (4, 512)] == [1_024, 8]
+
+
+def test_momentum_repeats_the_averaged_update_and_a_single_shard_is_plain_adam():
+    scaling = np.ones((2, 3))
+    for n_shards, momentum in {1: 0, 16: 0.75}.items():
+        start = Progress.start(replace(SMALL, n_shards=n_shards), scaling)
+        # Two steps with a gradient of 1 bring the first moment to 1 - 0.9².
+        moved = start.exchanged(start.optimizer + [[0.5], [0.19], [0.1]], steps=2)
+        np.testing.assert_allclose(moved.look_ahead()[0], start.optimizer[0] + 0.5 * (1 + momentum), rtol=1e-5)
+        np.testing.assert_allclose(moved.optimizer[1], 1 - 0.9 ** (2 / (1 - momentum)), rtol=1e-5)
+
+
+def test_a_promoted_trial_ends_like_an_uninterrupted_one(spark, sequences, tmp_path):
+    rates, search = (1e-7, 0.03, 1e-6, 0.01), str(tmp_path / "search")
+    trials = [replace(SMALL, learning_rate=rate, patience=3, max_epochs=9) for rate in rates]
+
+    results = tune_network(sequences, search, trials, Halving(first_epochs=1, survivors=1)).collect()
+
+    rungs = read_replaced(spark, f"{search}/rungs").toPandas()
+    for _, rung in rungs.groupby("epochs"):
+        assert rung[rung.promoted].val_f1.min() >= rung[~rung.promoted].val_f1.max()
+    (survivor,) = rungs.query("epochs == 2 and promoted").trial_no
+    straight = train_network(*train_and_val(sequences), str(tmp_path / "straight"), trials[survivor - 1])
+    ended = [load_progress(spark, f"{search}/trial-{number}") for number in range(1, 5)]
+    assert ended[survivor - 1].history == straight.history and straight.is_finished
+    np.testing.assert_array_equal(ended[survivor - 1].kept, straight.kept)
+    assert sorted(len(progress.history) for progress in ended) == [1, 1, 2, len(straight.history)]
+
+    assert tune_network(sequences, search, trials, Halving(first_epochs=1, survivors=1)).collect() == results
+    assert len(list(tmp_path.glob("search/**/state.npz"))) == 4 + len(straight.history)
+    assert [load_progress(spark, search).kept_outcome.f1] == [row.val_f1 for row in results if row.best]
+
+
 def test_tuning_marks_the_best_trial_and_keeps_each_one(spark, sequences, tmp_path):
     trials = [trial for trial in propose_settings(40, SequenceSettings(max_epochs=2)) if trial.n_units == 32][:3]
     assert len(set(trials)) == 3
@@ -224,3 +288,4 @@ def test_tuning_marks_the_best_trial_and_keeps_each_one(spark, sequences, tmp_pa
 def test_every_architecture_can_be_proposed():
     trials = propose_settings(1_000, SequenceSettings())
     assert len({(trial.cell, trial.n_layers, trial.n_units) for trial in trials}) == 50
+    assert len({trial.n_units for trial in trials[:5]}) == 5

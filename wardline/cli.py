@@ -14,7 +14,7 @@ from wardline.models.training_state import SequenceSettings
 from wardline.models.trees import SavedTrees
 from wardline.operators.impute import NearestImputer
 from wardline.operators.sequences import InputChoice
-from wardline.plans import loading, prepared, recurrent, reports, scoring, selection, tabular
+from wardline.plans import loading, prepared, recurrent, reports, scoring, selection, tabular, tuning
 from wardline.plans.bundle import ModelBundle
 from wardline.queries import ready_made
 from wardline.queries.inputs import hours_and_sets, tree_tables
@@ -24,7 +24,7 @@ from wardline.sources.tables import read_hours, read_table, stream_hours
 from wardline.streaming import features, files, hours
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
-Settings = TypeVar("Settings", TabularSettings, SequenceSettings)
+Settings = TypeVar("Settings", TabularSettings, SequenceSettings, tuning.Halving)
 
 _PATHS = {
     "data": "folder of input tables",
@@ -105,10 +105,10 @@ def train_network_prepared(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def tune_network(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Search the recurrent classifier's settings at random."""
-    base = SequenceSettings(max_epochs=args.max_epochs, seed=args.seed)
-    trials = recurrent.propose_settings(args.trials, base)
-    return recurrent.tune_network(recurrent.training_sequences(*hours_and_sets(spark, args.data)), args.output, trials)
+    """Search the recurrent classifier's settings by successive halving; run it again to go on after a stop."""
+    base = SequenceSettings(max_epochs=args.max_epochs, n_shards=args.n_shards, seed=args.seed)
+    options = (args.trials, base, _settings(tuning.Halving, args))
+    return tuning.search_settings(*hours_and_sets(spark, args.data), args.output, *options)
 
 
 def save_bundle(spark: SparkSession, args: Namespace) -> None:
@@ -201,9 +201,10 @@ def _parser() -> ArgumentParser:
     command.add_argument("--filling", choices=["mean", "regression"], default=InputChoice.filling)
     command.add_argument("--no-clip", dest="clip", action="store_false", help="let fills leave a stay's range")
 
-    command = add(tune_network, "data", "output")
+    command = add(tune_network, "data", "output", settings=tuning.Halving)
     command.add_argument("--trials", type=int, default=20)
     command.add_argument("--max-epochs", type=int, default=SequenceSettings.max_epochs)
+    command.add_argument("--n-shards", type=int, default=SequenceSettings.n_shards)
     command.add_argument("--seed", type=int, default=0)
 
     add(save_bundle, "data", "bundle")

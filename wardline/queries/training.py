@@ -15,18 +15,11 @@ from wardline.operators.impute import NearestImputer
 from wardline.operators.sequences import InputChoice
 from wardline.plans.loading import import_from_files, prepare_from_files
 from wardline.plans.prepared import table_paths, train_on_panels, train_on_sequences
-from wardline.plans.recurrent import (
-    propose_settings,
-    train_and_score,
-    train_and_val,
-    train_network,
-    train_on_inputs,
-    training_sequences,
-    tune_network,
-)
+from wardline.plans.recurrent import train_and_score, train_and_val, train_network, train_on_inputs, training_sequences
 from wardline.plans.scoring import score_folder_with_features
 from wardline.plans.selection import forward_select, selected_features, store_feature_lists
 from wardline.plans.tabular import filled_patients, fit_and_evaluate, rank_by_fitted_importance, train_and_evaluate
+from wardline.plans.tuning import search_settings
 from wardline.queries.inputs import hours_and_sets
 from wardline.schema import WINDOW_LABS
 from wardline.session import run_together
@@ -135,6 +128,5 @@ def resume_sequence_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_sequence_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A short random search: four networks from the whole search space, five epochs each, by validation F1."""
-    trials = propose_settings(4, SequenceSettings(max_epochs=5))
-    return tune_network(training_sequences(*hours_and_sets(spark, data_dir)), new_folder(spark, "tuning"), trials)
+    """Eight networks from the whole search space, halved twice by validation F1; the last two train to the end."""
+    return search_settings(*hours_and_sets(spark, data_dir), new_folder(spark, "tuning"), n_trials=8)
