@@ -10,6 +10,8 @@ from hypothesis.extra.numpy import arrays
 from wardline.functions.arrays import to_lists, to_matrix
 from wardline.functions.nearest import DonorBlock, open_radius
 from wardline.operators.features import FEATURES
+from wardline.operators.inverted_file import Probing
+from wardline.operators.neighbour_graph import NeighbourGraph
 from wardline.operators.neighbours import NeighbourSearch, nearest_peers
 from wardline.operators.vectors import FeatureVectors
 from wardline.plans.tabular import Patients
@@ -101,7 +103,7 @@ def test_approximate_search_reaches_its_recall(spark, request, n_donors, limits)
         request.getfixturevalue(limits)
     queries, donors = np.split(np.random.default_rng(4).normal(size=(500 + n_donors, 8)), [500])
     search = NeighbourSearch(as_vectors(spark, donors), 5)
-    found = donors_by_slot(search.find(as_vectors(spark, queries), "id", recall=0.95))
+    found = donors_by_slot(search.find(as_vectors(spark, queries), "id", Probing(probes=1, recall=0.95)))
     exact = brute_force(queries, donors, 5, per_gap=False)
     assert all(len(set(found[at])) == 5 for at in exact)
     assert 0.9 <= np.mean([len(set(found[at]) & set(exact[at])) / 5 for at in exact]) < 1
@@ -132,3 +134,98 @@ def test_approximate_minority_neighbours_reach_their_recall(spark, data_root):
     exact, found = (query(spark, data_dir).toPandas() for query in (minority_neighbours, approx_minority_neighbours))
     assert len(found) == len(exact) and not found.duplicated(["id", "neighbour_id"]).any()
     assert (found.distance <= found.id.map(exact.groupby("id").distance.max()) + 1e-9).mean() >= 0.9
+
+
+@pytest.mark.parametrize("per_gap", [False, True])
+def test_probing_every_list_is_an_exact_search(spark, any_limits, per_gap):
+    queries, donors = awkward_points(120, 2), awkward_points(400, 3)
+    search = NeighbourSearch(as_vectors(spark, donors), 3, per_gap)
+    found = search.find(as_vectors(spark, queries), "id", Probing(probes=400))
+    assert donors_by_slot(found) == brute_force(queries, donors, 3, per_gap)
+
+
+def test_one_probe_still_serves_every_gap_that_any_donor_can(spark):
+    queries, donors = awkward_points(150, 6), awkward_points(900, 7)
+    queries[:, 0], donors[:, 0] = np.nan_to_num(queries[:, 0]), np.arange(900)
+    donors[[5, 700], 5] = 1
+    search = NeighbourSearch(as_vectors(spark, donors), 3, per_gap=True)
+
+    found = donors_by_slot(search.find(as_vectors(spark, queries), "id", Probing(probes=1)))
+
+    assert sorted(row.id for row in search.inverted_file.blocks.collect()) == list(range(900))
+    exact = brute_force(queries, donors, 3, per_gap=True)
+    assert {at: len(set(ids)) for at, ids in found.items()} == {at: len(ids) for at, ids in exact.items()}
+    assert not any(np.isnan(donors[ids, slot]).any() for (_, slot), ids in found.items())
+
+
+def recombined(points: np.ndarray, n: int, seed: int) -> np.ndarray:
+    """Made-up patients who take the features of each measure from another real one, so that none has a near copy."""
+    random = np.random.default_rng(seed)
+    measures = np.array([name.split("__")[0].removeprefix("freq_").removeprefix("5w_sum_") for name in FEATURES])
+    made = np.empty((n, len(FEATURES)))
+    for measure in np.unique(measures):
+        made[:, measures == measure] = points[random.integers(len(points), size=n)][:, measures == measure]
+    return made
+
+
+@pytest.fixture(scope="module")
+def real_points(spark, data_root) -> np.ndarray:
+    patients = Patients.of(*hours_and_sets(spark, str(data_root / "sf0.1")), datasets=["train"])
+    return to_matrix(patients.table.rows.orderBy("id").toArrow()["vector"], len(FEATURES))
+
+
+def test_the_inverted_file_keeps_its_recall_at_ten_times_the_data_for_a_third_of_the_growth(spark, real_points):
+    pairs = []
+    for times in (1, 10):
+        donors, queries = recombined(real_points, 4_500 * times, 0), recombined(real_points, 200 * times, 1)
+        search, asking = NeighbourSearch(as_vectors(spark, donors), 3, per_gap=True), as_vectors(spark, queries)
+
+        found = donors_by_slot(search.find(asking, "id", Probing()))
+
+        exact = brute_force(queries[:200], donors, 3, per_gap=True)
+        assert np.mean([np.isin(found[at], ids) for at, ids in exact.items()]) >= 0.9
+        pairs.append(search.inverted_file.pairs(asking.rows, Probing.probes, np.ones(len(FEATURES), bool)))
+    assert pairs[1] < 35 * pairs[0]
+
+
+def true_radii(points: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
+    """The mean squared distance from some points to their ``k``-th nearest other."""
+    return np.array([np.partition(((points - points[row]) ** 2).mean(axis=1), k)[k] for row in rows])
+
+
+def test_the_graph_keeps_its_recall_with_nearly_linear_work(spark, real_points):
+    pairs = []
+    for size in (1_500, 15_000):
+        points = recombined(real_points, size, 2)
+        points = np.where(np.isnan(points), np.nanmean(points, axis=0), points)
+
+        graph = NeighbourGraph.of(as_vectors(spark, points).rows.selectExpr("0 AS space", "*"), len(FEATURES), 5)
+
+        found = graph.rows.orderBy("id").select("neighbours.donor", "neighbours.distance").toArrow()
+        donors, distances = (to_matrix(column, 5)[:400] for column in found.columns)
+        np.testing.assert_allclose(distances, ((points[donors] - points[:400, None]) ** 2).mean(axis=2))
+        assert len(found) == size and (distances <= true_radii(points, range(400), 5)[:, None] + 1e-9).mean() >= 0.9
+        pairs.append(graph.n_pairs)
+    assert pairs[1] < 20 * pairs[0]
+
+
+def test_graph_peers_in_several_spaces_with_a_third_of_the_rows_identical(spark):
+    points = np.random.default_rng(8).normal(size=(450, 4))
+    points[::3] = 0.5
+    table, spaces = as_vectors(spark, points), [[0, 1, 2, 3], [1, 3]]
+    names = [[table.features[place] for place in own] for own in spaces]
+
+    peers = nearest_peers(table, 5, names, by_graph=True).toPandas().sort_values(["slot", "id", "neighbour_rank"])
+    again = nearest_peers(table.map(lambda rows: rows.repartition(7)), 5, names, by_graph=True)
+
+    assert sorted(again.collect()) == sorted(peers.itertuples(index=False))
+    assert not peers.duplicated(["slot", "id", "neighbour_id"]).any() and (peers.id != peers.neighbour_id).all()
+    for own, distances in zip(spaces, peers.distance.to_numpy().reshape(2, 450, 5)):
+        assert (np.diff(distances) >= 0).all()
+        assert (distances**2 / len(own) <= true_radii(points[:, own], range(450), 5)[:, None] + 1e-9).mean() >= 0.9
+
+
+@pytest.mark.parametrize("size", [0, 1, 3])
+def test_a_tiny_graph_is_complete(spark, size):
+    table = as_vectors(spark, np.eye(3)).map(lambda rows: rows.limit(size))
+    assert nearest_peers(table, 5, by_graph=True).count() == size * (size - 1)

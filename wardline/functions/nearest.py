@@ -48,20 +48,25 @@ class Matches:
 
 
 class DonorBlock:
-    """Donors in order of id and grouped into cells. Of identical ones, only ``k`` can ever be chosen."""
+    """Donors in order of id, in the given ``cells`` or in those of a k-d tree.
 
-    def __init__(self, ids: np.ndarray, points: np.ndarray, k: int, per_gap: bool) -> None:
+    Of identical donors, only ``k`` can ever be chosen.
+    """
+
+    def __init__(
+        self, ids: np.ndarray, points: np.ndarray, k: int, per_gap: bool, cells: np.ndarray | None = None
+    ) -> None:
         rows = _first_copies(ids, points, k)
         self.ids, self.points, self.k = ids[rows], points[rows], k
         self.qualifies = ~np.isnan(self.points) if per_gap else np.ones((len(rows), 1), bool)
-        self.tree = CellTree.fit(self.points, _CELL_ROWS)
-        located = self.tree.locate(self.points)
+        self.tree = CellTree.fit(self.points, _CELL_ROWS) if cells is None else None
+        located = self.tree.locate(self.points) if cells is None else cells[rows]
         self.cells = {cell: np.flatnonzero(located == cell) for cell in np.unique(located)}
 
-    def search(self, queries: np.ndarray, radius: np.ndarray, reach: np.ndarray | float = 1.0) -> Matches:
-        """Visit each query's own cell, then every cell within ``reach`` times the radius of a slot that it serves.
+    def search(self, queries: np.ndarray, radius: np.ndarray) -> Matches:
+        """Visit each query's own cell of the tree, then every cell within the radius of a slot that it serves.
 
-        With a reach of 1, no skipped cell can hold a better donor and the search is exact.
+        No skipped cell can hold a better donor, so the search is exact.
         """
         matches = Matches(radius, self.k)
         queries = np.ascontiguousarray(queries)
@@ -71,10 +76,19 @@ class DonorBlock:
         boxes = [(self.points[rows].min(axis=0), self.points[rows].max(axis=0)) for rows in self.cells.values()]
         for (cell, rows), least in zip(self.cells.items(), least_distances(queries, boxes)):
             served = self.qualifies[rows].any(axis=0)
-            within = least <= reach * matches.radius.max(axis=1, where=served, initial=-1)
+            within = least <= matches.radius.max(axis=1, where=served, initial=-1)
             self._compare(queries, np.flatnonzero(within & (home != cell)), rows, matches)
         return matches
 
+    def probe(self, queries: np.ndarray, radius: np.ndarray, visitor: np.ndarray, cell: np.ndarray) -> Matches:
+        """Visit just the listed cells. Each query's are listed together, and its first sets the radii for the rest."""
+        matches = Matches(radius, self.k)
+        is_first = np.diff(visitor, prepend=-1) != 0
+        for turn in (is_first, ~is_first):
+            for number, rows in self.cells.items():
+                self._compare(queries, visitor[turn & (cell == number)], rows, matches)
+        return matches
+
     def as_rows(self, keys: pa.Array, matches: Matches, first_slot: int = 0) -> pa.RecordBatch:
         """A row of ``key`` and the ``MATCH_FIELDS`` for every query and slot that has a donor."""
         found = np.isfinite(matches.distances)
@@ -100,7 +114,7 @@ class DonorBlock:
             asking, radius = queries[tile], matches.radius[tile].take(slots, axis=1)
             _bound_open_slots(radius, asking, screen, qualifies, self.k)
             query, donor = screen.pairs_within(asking, radius.max(axis=1))
-            distance = _exact_distances(asking, query, points, donor)
+            distance = exact_distances(asking, query, points, donor)
             # Rounding is monotone, so comparing in single precision loses no candidate.
             within = distance.astype(np.float32)[:, None] <= radius.astype(np.float32).take(query, axis=0)
             pair, slot = np.divmod(np.flatnonzero(within & qualifies.take(donor, axis=0)), len(slots))
@@ -175,7 +189,7 @@ def _bound_open_slots(radius: np.ndarray, queries: np.ndarray, screen: _Screen,
         radius[rows[asking], slot] = kth
 
 
-def _exact_distances(queries: np.ndarray, query: np.ndarray, points: np.ndarray, point: np.ndarray) -> np.ndarray:
+def exact_distances(queries: np.ndarray, query: np.ndarray, points: np.ndarray, point: np.ndarray) -> np.ndarray:
     """The distances of the listed pairs; NaN where no feature is shared."""
     distances = np.empty(len(query))
     for start in range(0, len(query), _PAIRS_IN_CACHE):

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.arrays import to_matrix
-from wardline.models.exchange import collect_model
 from wardline.models.metrics import with_predicted_class
 from wardline.operators.ranking import rank_features
+from wardline.operators.sums import collect_model
 from wardline.operators.vectors import FeatureVectors
 
 # A boosted model sums log-odds over its trees; a forest averages class shares.

@@ -1,40 +1,37 @@
-"""The neighbour search for more donors than can be broadcast.
+"""The exact neighbour search for more donors than can be broadcast.
 
 Donors are partitioned into cells of feature space, and full cells into blocks. A query visits cells
 in waves, nearest first, and what one wave finds narrows its radii for the next. It goes only to cells
-that can serve one of its slots within that slot's radius, and takes only those slots along. No task
-holds more than one block and a bounded share of its visitors.
+that can serve one of its slots within that slot's radius, and takes only those slots along; see
+``block_search``.
 
 Several feature spaces are searched in the same jobs. Each ``space`` has its own cells.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from wardline.functions.arrays import to_lists, to_matrix
+from wardline.functions.arrays import to_matrix
 from wardline.functions.cells import CellTree, least_distances
 from wardline.functions.columns import schema_with
-from wardline.functions.nearest import MATCH_FIELDS, DonorBlock, open_radius
-from wardline.settings import SEARCH_BLOCK_ROWS, shuffle_partitions
+from wardline.functions.nearest import DonorBlock, open_radius
+from wardline.operators.block_search import first_copies, narrowed, open_slots, search_in_waves
+from wardline.settings import SEARCH_BLOCK_ROWS
 from wardline.sources.workspace import materialize
 
 # Cells are laid out from a sample of this many donors, which bounds the number of cells.
 _LAYOUT_SAMPLE = 65_536
 _LEAST_SAMPLES_PER_CELL = 16
 
-# A query takes several times a donor's memory, since it keeps the best donors of all its slots.
-_DONORS_PER_VISITOR = 4
-
 # Each wave starts at the cell of this rank in a query's order of nearness.
 _WAVES = (0, 1, 8)
 _QUERIES_ROUTED_AT_ONCE = 512
@@ -55,29 +52,28 @@ class _Layout:
         """A row for each block that queries of one space visit among their cells of these ranks."""
         cells = np.flatnonzero(self.space == queries["space"][0].as_py())
         vectors = to_matrix(queries["vector"], self.low.shape[1])
-        radius = _narrowed(open_radius(vectors, gaps), queries["radii"])
+        radius = narrowed(open_radius(vectors, gaps), queries["radii"])
         least = np.column_stack(list(least_distances(vectors, zip(self.low[cells], self.high[cells]))))
 
         # The first stop is the nearest cell that is large enough to give tight radii.
         nearness, large = least.copy(), self.sizes[cells] >= self.sizes[cells].mean() / 2
         nearness[np.arange(len(least)), np.where(large, least, np.inf).argmin(axis=1)] = -1
         chosen = np.argsort(nearness, axis=1, kind="stable")[:, ranks]
-        limits = queries["reach"].to_numpy()[:, None] * radius
-        query, rank = np.nonzero(np.take_along_axis(least, chosen, axis=1) <= limits.max(axis=1, keepdims=True))
+        query, rank = np.nonzero(np.take_along_axis(least, chosen, axis=1) <= radius.max(axis=1, keepdims=True))
         place = chosen[query, rank]
-        is_open = least[query, place, None] <= limits[query]
+        is_open = least[query, place, None] <= radius[query]
         if gaps is not None:
             is_open &= ~np.isnan(self.high[cells[place]])
 
         counts = self.n_blocks[cells[place]] * is_open.any(axis=1)
         stop = np.arange(len(counts)).repeat(counts)
         blocks = (self.first_block[cells[place]] - np.cumsum(counts) + counts)[stop] + np.arange(len(stop))
-        visits = queries.select(["key", "vector", "reach"]).take(query[stop]).append_column("block", pa.array(blocks))
-        return visits.append_column("radii", _open_slots(radius[query[stop]], is_open[stop]))
+        visits = queries.select(["key", "vector"]).take(query[stop]).append_column("block", pa.array(blocks))
+        return visits.append_column("radii", open_slots(radius[query[stop]], is_open[stop]))
 
 
 def search_by_cells(queries: DataFrame, donors: DataFrame, width: int, k: int, gaps: np.ndarray | None) -> DataFrame:
-    """The result of a ``NeighbourSearch`` for ``(key, space, vector, reach)`` among ``(id, space, vector)``.
+    """The result of a ``NeighbourSearch`` for ``(key, space, vector)`` among ``(id, space, vector)``.
 
     Vectors have ``width`` elements, and a key is unique across spaces. ``gaps`` is as in ``open_radius``.
     """
@@ -94,37 +90,19 @@ def search_by_cells(queries: DataFrame, donors: DataFrame, width: int, k: int, g
     def visit(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         block = DonorBlock(residents["id"].to_numpy(), to_matrix(residents["vector"], width), k, gaps is not None)
         closed = np.full((len(visitors), 1 if gaps is None else width), -1.0)
-        radius = _narrowed(closed, visitors["radii"].combine_chunks())
-        matches = block.search(to_matrix(visitors["vector"], width), radius, visitors["reach"].to_numpy())
+        radius = narrowed(closed, visitors["radii"].combine_chunks())
+        matches = block.search(to_matrix(visitors["vector"], width), radius)
         return pa.Table.from_batches([block.as_rows(visitors["key"].combine_chunks(), matches)])
 
-    queries = materialize(queries)
-    route_schema = schema_with(queries.select("key", "vector", "reach"), "block bigint, radii map<int, double>")
-    waiting, best = queries.withColumn("radii", F.create_map().cast("map<int, double>")), None
-    most_cells = np.bincount(layout.space).max()
-    for start, stop in pairwise([*(start for start in _WAVES if start < most_cells), most_cells]):
-        travelling = waiting.mapInArrow(partial(route, slice(start, stop)), route_schema)
-        found = _meet(travelling, blocks, visit, schema_with(queries.select("key"), MATCH_FIELDS))
-        nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k).alias("neighbours")
-        best = materialize((found if best is None else found.union(best)).groupBy("key", "slot").agg(nearest))
-
-        bounded = best.where(F.size("neighbours") == k).groupBy("key")
-        radii = F.map_from_entries(F.collect_list(F.struct("slot", F.array_max("neighbours.distance"))))
-        waiting = queries.join(bounded.agg(radii.alias("radii")), "key", "left")
-    return best
-
-
-def _narrowed(radius: np.ndarray, known: pa.MapArray) -> np.ndarray:
-    """Overwrite the radii of the slots that each row's map names."""
-    entries = known.cast(pa.list_(pa.struct([known.type.key_field, known.type.item_field])))
-    slots, radii = entries.flatten().flatten()
-    radius[entries.value_parent_indices().to_numpy(), slots.to_numpy()] = radii.to_numpy()
-    return radius
+    schema = schema_with(queries.select("key", "vector"), "block bigint, radii map<int, double>")
 
+    def wave(ranks: slice, waiting: DataFrame) -> DataFrame:
+        return waiting.mapInArrow(partial(route, ranks), schema)
 
-def _open_slots(radius: np.ndarray, is_open: np.ndarray) -> pa.MapArray:
-    radii = to_lists(radius, is_open)
-    return pa.MapArray.from_arrays(radii.offsets, pa.array(np.nonzero(is_open)[1], pa.int32()), radii.values)
+    most_cells = np.bincount(layout.space).max()
+    cuts = [*(start for start in _WAVES if start < most_cells), most_cells]
+    waves = [partial(wave, slice(*ends)) for ends in pairwise(cuts)]
+    return search_in_waves(materialize(queries), blocks, waves, visit, k)
 
 
 def _partition_donors(donors: DataFrame, width: int, k: int) -> tuple[DataFrame, _Layout]:
@@ -167,25 +145,4 @@ def _place_in_cells(donors: DataFrame, width: int, k: int, cell_rows: int) -> Da
             cells[rows] = tree.locate(values[rows])
         return pa.array(cells)
 
-    # Ties go to the lower id, so of identical donors only the first k can ever be chosen.
-    copy_no = F.row_number().over(Window.partitionBy("space", "vector").orderBy("id"))
-    useful = donors.withColumn("copy_no", copy_no).where(f"copy_no <= {k}")
-    return useful.select("id", "space", "vector", locate("space", "vector").alias("cell"))
-
-
-def _meet(
-    visitors: DataFrame, blocks: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
-) -> DataFrame:
-    """Bring queries to the block they name. A block in great demand is copied, and its queries shared out."""
-    spark = visitors.sparkSession
-    shares = F.ceil(F.count("*") * _DONORS_PER_VISITOR / SEARCH_BLOCK_ROWS.of(spark))
-    demand = materialize(visitors.groupBy("block").agg(shares.alias("shares")))
-
-    def by_share(side: DataFrame, share: str) -> GroupedData:
-        side = side.join(demand, "block").withColumn("share", F.expr(share))
-        # Both sides may stem from one table; naming their columns anew lets Spark tell them apart.
-        renamed = side.toDF(*side.columns)
-        return renamed.repartition(shuffle_partitions(spark), "block", "share").groupBy("block", "share")
-
-    groups = by_share(visitors, "pmod(xxhash64(key), shares)")
-    return groups.cogroup(by_share(blocks, "explode(sequence(0L, shares - 1))")).applyInArrow(compare, schema)
+    return first_copies(donors, k, ["space"]).select("id", "space", "vector", locate("space", "vector").alias("cell"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.columns import double, named, presence_mask, quoted, with_columns
 from wardline.operators.cohorts import assigned_to
+from wardline.operators.inverted_file import Probing
 from wardline.operators.neighbours import NeighbourSearch
 from wardline.operators.panel import truncate_at_onset
 from wardline.operators.stays import Stays
@@ -54,11 +55,17 @@ def _filled(gaps: Mapping[str, str], means: Means) -> dict[str, str]:
 class NearestImputer:
     """Fills each missing feature with its mean over the ``k`` most similar donors that have it.
 
-    The fitted imputer is simply its table of donors, which have a unique ``id``.
+    The fitted imputer is simply its table of donors, which have a unique ``id``. The search for them is
+    exact, unless ``probing`` asks for an inverted file, which is built when it is first needed.
     """
 
     donors: FeatureVectors
     k: int = 3
+    probing: Probing | None = None
+
+    def probed(self, probes: int, recall: float | None = None) -> NearestImputer:
+        """The same donors, searched in this many lists, or exactly if that is 0."""
+        return replace(self, probing=Probing(probes, recall) if probes else None)
 
     def save(self, path: str) -> None:
         self.donors.map(lambda rows: rows.select("id", "vector")).flat().write.parquet(path)
@@ -74,11 +81,13 @@ class NearestImputer:
         found = dict(values.groupBy("place").avg("value").collect())
         return {name: found.get(place) for place, name in enumerate(self.donors.features)}
 
-    def gap_fills(
-        self, table: FeatureVectors, key: str = "id", recall: float | None = None, wanted: Sequence[str] | None = None
-    ) -> DataFrame:
+    @cached_property
+    def search(self) -> NeighbourSearch:
+        return NeighbourSearch(self.donors, self.k, per_gap=True)
+
+    def gap_fills(self, table: FeatureVectors, key: str = "id", wanted: Sequence[str] | None = None) -> DataFrame:
         """Per row and missing ``feature``: its ``slot`` in the vector, ``donor_ids`` and ``filled``."""
-        found = NeighbourSearch(self.donors, self.k, per_gap=True).find(table, key, recall, wanted)
+        found = self.search.find(table, key, self.probing, wanted)
         return found.select(
             key,
             "slot",

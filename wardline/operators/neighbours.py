@@ -1,7 +1,9 @@
 """A nearest-neighbour join for vectors with missing values.
 
 No pair of rows ever becomes a Spark row: tasks compare blocks and return only their best donors.
-Donors that pass a size check are broadcast; any more are partitioned by ``cell_search``.
+Donors that pass a size check are broadcast; any more are partitioned by ``cell_search``. Both are exact,
+and their work grows almost with the square of the table. The approximate ``inverted_file`` and
+``neighbour_graph`` grow far more slowly, and are used only on request, never because of a table's size.
 """
 
 from __future__ import annotations
@@ -13,23 +15,21 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.arrays import to_matrix
 from wardline.functions.columns import schema_with
-from wardline.functions.draws import uniform
 from wardline.functions.nearest import MATCH_FIELDS, DonorBlock, open_radius
 from wardline.operators.cell_search import search_by_cells
+from wardline.operators.inverted_file import InvertedFile, Probing
+from wardline.operators.neighbour_graph import NeighbourGraph
 from wardline.operators.vectors import FeatureVectors
 from wardline.settings import BROADCAST_VALUES, task_count
+from wardline.sources.workspace import materialize
 
 _QUERIES_PER_TASK = (50, 20_000)
 
-# An approximate search is tuned by searching about this many queries at each of these reaches.
-_TRIAL_QUERIES = 256
-_TRIAL_REACHES = (0.1, 0.15, 0.25, 0.5, 1.0)
-
 
 @dataclass(frozen=True)
 class NeighbourSearch:
@@ -49,27 +49,30 @@ class NeighbourSearch:
     per_gap: bool = False
 
     def find(
-        self, queries: FeatureVectors, key: str, recall: float | None = None, wanted: Sequence[str] | None = None
+        self, queries: FeatureVectors, key: str, probing: Probing | None = None, wanted: Sequence[str] | None = None
     ) -> DataFrame:
-        """Search exactly or, given ``recall``, only as widely as that share of true neighbours needs.
+        """Search exactly or, given ``probing``, only the nearest lists of an ``InvertedFile``.
 
         A search by gaps may be limited to the ``wanted`` features. Distances still use all of them.
         """
         features = self.donors.features
         asked, gaps = self._as_asked(queries, key), np.isin(features, wanted or features) if self.per_gap else None
-        n_asked = self._n_donors if queries is self.donors else asked.count()
-        reach = 1.0 if recall is None else self._reach_for(asked, n_asked, recall, gaps)
-        found = self._search(asked.withColumn("reach", F.lit(reach)), n_asked, [features], gaps)
+        if probing and self._n_donors:
+            found = self.inverted_file.search(materialize(asked), probing, gaps)
+        else:
+            found = self._search(asked, [features], gaps)
         return found.withColumnRenamed("key", key)
 
-    def find_peers(self, recall: float | None = None, subspaces: Sequence[Sequence[str]] | None = None) -> DataFrame:
+    def find_peers(self, subspaces: Sequence[Sequence[str]] | None = None, by_graph: bool = False) -> DataFrame:
         """Each donor's ``k - 1`` nearest others; see ``nearest_peers``."""
-        if subspaces:
-            asked = self._as_asked(self.donors, "id").withColumn("reach", F.lit(1.0))
-            found = self._search(asked, self._n_donors, subspaces, None).withColumnRenamed("key", "id")
+        subspaces = subspaces or [self.donors.features]
+        if by_graph:
+            points = self.donors.rows.selectExpr("id", self._in_spaces(subspaces))
+            graph = NeighbourGraph.of(points, max(map(len, subspaces)), self.k - 1)
+            found = graph.rows.withColumnRenamed("space", "slot")
         else:
-            found = self.find(self.donors, "id", recall)
-        widths = F.expr(f"array({', '.join(str(len(names)) for names in subspaces or [self.donors.features])})")
+            found = self._search(self._as_asked(self.donors, "id"), subspaces, None).withColumnRenamed("key", "id")
+        widths = F.expr(f"array({', '.join(str(len(names)) for names in subspaces)})")
         others = f"slice(filter(neighbours, other -> other.donor != id), 1, {self.k - 1})"
         return found.selectExpr("id", "slot", f"posexplode({others}) AS (place, other)").select(
             "id",
@@ -79,43 +82,31 @@ class NeighbourSearch:
             F.sqrt(F.col("other.distance") * widths[F.col("slot")]).alias("distance"),
         )
 
-    def _as_asked(self, queries: FeatureVectors, key: str) -> DataFrame:
-        return queries.only(self.donors.features).rows.select(F.col(key).alias("key"), "vector")
-
-    def _reach_for(self, asked: DataFrame, n_asked: int, recall: float, gaps: np.ndarray | None) -> float:
-        """The shortest reach at which some random queries find that share of their true neighbours."""
-        trials = (
-            asked.where(uniform(0, "recall", "key") * n_asked < _TRIAL_QUERIES)
-            .withColumn("reach", F.explode(F.lit(list(_TRIAL_REACHES))))
-            .withColumn("key", F.struct(F.col("key").alias("query"), "reach"))
-        )
-        exact_radius = F.max(F.expr("if(key.reach = 1, array_max(neighbours.distance), NULL)"))
-        achieved = (
-            self._search(trials, _TRIAL_QUERIES * len(_TRIAL_REACHES), [self.donors.features], gaps)
-            .withColumn("radius", exact_radius.over(Window.partitionBy("key.query", "slot")))
-            .withColumn("true_ones", F.expr("filter(neighbours, found -> found.distance <= radius)"))
-            .groupBy("key.reach")
-            .agg(F.sum(F.size("true_ones")) / F.sum(F.size("neighbours")))
-            .collect()
-        )
-        return min((reach for reach, share in achieved if share >= recall), default=1.0)
+    @cached_property
+    def inverted_file(self) -> InvertedFile:
+        return InvertedFile.build(self.donors.rows, len(self.donors.features), self.k)
 
-    def _search(
-        self, asked: DataFrame, n_asked: int, subspaces: Sequence[Sequence[str]], gaps: np.ndarray | None
-    ) -> DataFrame:
-        spark, features = asked.sparkSession, self.donors.features
-        asked = asked.repartition(task_count(spark, n_asked, *_QUERIES_PER_TASK), "key")
-        places = [[features.index(name) for name in names] for names in subspaces]
-        if self._n_donors * len(features) <= BROADCAST_VALUES.of(spark):
-            return self._search_by_broadcast(asked, places, gaps)
-
-        # Shorter lists are filled up with nulls, which add nothing to a distance.
-        width = max(map(len, places))
-        lists = ", ".join(f"array({', '.join(map(str, [*own, *[-1] * (width - len(own))]))})" for own in places)
-        in_spaces = f"posexplode(transform(array({lists}), own -> transform(own, at -> get(vector, at))))"
-        queries = asked.selectExpr("key", "reach", f"{in_spaces} AS (space, vector)")
-        donors = self.donors.rows.selectExpr("id", f"{in_spaces} AS (space, vector)")
-        found = search_by_cells(queries.withColumn("key", F.struct("key", "space")), donors, width, self.k, gaps)
+    def _as_asked(self, queries: FeatureVectors, key: str) -> DataFrame:
+        asked = queries.only(self.donors.features).rows.select(F.col(key).alias("key"), "vector")
+        n_asked = self._n_donors if queries is self.donors else asked.count()
+        return asked.repartition(task_count(asked.sparkSession, n_asked, *_QUERIES_PER_TASK), "key")
+
+    def _places(self, subspaces: Sequence[Sequence[str]]) -> list[list[int]]:
+        return [[self.donors.features.index(name) for name in names] for names in subspaces]
+
+    def _in_spaces(self, subspaces: Sequence[Sequence[str]]) -> str:
+        """SQL for a ``vector`` per ``space``. Shorter lists end in nulls, which add nothing to a distance."""
+        width = max(map(len, subspaces))
+        padded = ([*own, *[-1] * (width - len(own))] for own in self._places(subspaces))
+        lists = ", ".join(f"array({', '.join(map(str, own))})" for own in padded)
+        return f"posexplode(transform(array({lists}), own -> transform(own, at -> get(vector, at)))) AS (space, vector)"
+
+    def _search(self, asked: DataFrame, subspaces: Sequence[Sequence[str]], gaps: np.ndarray | None) -> DataFrame:
+        if self._n_donors * len(self.donors.features) <= BROADCAST_VALUES.of(asked.sparkSession):
+            return self._search_by_broadcast(asked, self._places(subspaces), gaps)
+        queries = asked.selectExpr("key", self._in_spaces(subspaces)).withColumn("key", F.struct("key", "space"))
+        donors = self.donors.rows.selectExpr("id", self._in_spaces(subspaces))
+        found = search_by_cells(queries, donors, max(map(len, subspaces)), self.k, gaps)
         return found.selectExpr("key.key", "slot + key.space AS slot", "neighbours")
 
     def _search_by_broadcast(self, asked: DataFrame, places: list[list[int]], gaps: np.ndarray | None) -> DataFrame:
@@ -128,7 +119,7 @@ class NeighbourSearch:
                 vectors = to_matrix(batch["vector"], width)
                 for number, columns in enumerate(places):
                     block, queries = DonorBlock(ids, points[:, columns], k, gaps is not None), vectors[:, columns]
-                    matches = block.search(queries, open_radius(queries, gaps), batch["reach"].to_numpy())
+                    matches = block.search(queries, open_radius(queries, gaps))
                     yield block.as_rows(batch["key"], matches, first_slot=number)
 
         return asked.mapInArrow(search, schema_with(asked.select("key"), MATCH_FIELDS))
@@ -145,11 +136,11 @@ class NeighbourSearch:
 
 
 def nearest_peers(
-    patients: FeatureVectors, k: int, recall: float | None = None, subspaces: Sequence[Sequence[str]] | None = None
+    patients: FeatureVectors, k: int, subspaces: Sequence[Sequence[str]] | None = None, by_graph: bool = False
 ) -> DataFrame:
     """Each row's ``k`` nearest other rows: ``(id, slot, neighbour_rank, neighbour_id, distance)``.
 
-    The vectors are imputed and the distance is Euclidean. With ``subspaces``, an exact search is
-    made in each list of features, and ``slot`` is the number of the list.
+    The vectors are imputed and the distance is Euclidean. With ``subspaces``, a search is made in each
+    list of features, and ``slot`` is the number of the list. It is exact, or goes by a ``NeighbourGraph``.
     """
-    return NeighbourSearch(patients.without_nulls(), k + 1).find_peers(recall, subspaces)
+    return NeighbourSearch(patients.without_nulls(), k + 1).find_peers(subspaces, by_graph)

@@ -101,12 +101,14 @@ class Interpolation:
     """New rows of the rarer class, each between a real one and a near neighbour (SMOTE; Chawla, 2002).
 
     ``draws`` holds each new row's real one, its neighbour's rank and the fraction of the way. Those
-    don't depend on the features in which nearness is measured.
+    don't depend on the features in which nearness is measured. The neighbours are exact, or come
+    ``by_graph`` from a ``NeighbourGraph``.
     """
 
     rare: FeatureVectors
     draws: DataFrame
     search: NeighbourSearch
+    by_graph: bool = False
 
     @classmethod
     def draw(
@@ -126,7 +128,7 @@ class Interpolation:
         """The new rows for each list of imputed features, marked by its number as ``slot``."""
         neighbours = self.rare.rows.selectExpr("id AS neighbour_id", "vector AS towards")
         rows = (
-            self.draws.join(self.search.find_peers(subspaces=subspaces), ["id", "neighbour_rank"])
+            self.draws.join(self.search.find_peers(subspaces, self.by_graph), ["id", "neighbour_rank"])
             .join(neighbours, "neighbour_id")
             .selectExpr(
                 "slot",

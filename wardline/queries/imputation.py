@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.operators.features import nest_features
 from wardline.operators.impute import fill_empty_columns, fill_with_means, fit_means
+from wardline.operators.inverted_file import Probing
 from wardline.operators.panel import last_hours, truncate_at_onset
 from wardline.operators.sequences import INPUTS_WITH_GAPS, InputChoice, filled_inputs
 from wardline.plans.prepare import write_training_means
@@ -14,7 +15,7 @@ from wardline.queries.inputs import hours_and_sets, load_panel, load_sets
 from wardline.schema import MEASURES
 from wardline.sources.workspace import new_folder
 
-# The share of true neighbours that approximate searches are tuned to find.
+# The approximate search takes more than its usual probes if a sample finds less than this share of true neighbours.
 TARGET_RECALL = 0.95
 
 _FILLED_ROW = ("row_id", "id", "iculos", *MEASURES, "n_filled")
@@ -52,7 +53,7 @@ def impute_nearest_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_nearest_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every gap in the features, nearly the nearest donors and their mean, from a narrower search."""
+    """For every gap in the features, nearly the nearest donors and their mean, from an inverted file."""
     patients = Patients.of(*hours_and_sets(spark, data_dir))
-    fills = patients.imputer.gap_fills(patients.table, recall=TARGET_RECALL)
+    fills = patients.imputer.probed(Probing.probes, TARGET_RECALL).gap_fills(patients.table)
     return fills.selectExpr("id", "feature", "size(donor_ids) AS n_donors", "donor_ids", "filled")

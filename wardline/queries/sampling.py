@@ -13,7 +13,6 @@ from wardline.operators.sampling import NEIGHBOURS, draw_copies, interpolate_min
 from wardline.plans.prepare import split_and_store
 from wardline.plans.recurrent import store_rebalanced
 from wardline.plans.tabular import Patients
-from wardline.queries.imputation import TARGET_RECALL
 from wardline.queries.inputs import hours_and_sets
 from wardline.schema import LABEL
 from wardline.sources.tables import read_hours
@@ -25,9 +24,9 @@ def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(stay_maxima(hours).join(assigned_to(sets, "train"), "id", "left_semi"))
 
 
-def _minority_peers(spark: SparkSession, data_dir: str, recall: float | None) -> DataFrame:
+def _minority_peers(spark: SparkSession, data_dir: str, by_graph: bool) -> DataFrame:
     minority, _ = Patients.of(*hours_and_sets(spark, data_dir), datasets=["train"]).filled_minority()
-    return nearest_peers(minority, NEIGHBOURS, recall).drop("slot")
+    return nearest_peers(minority, NEIGHBOURS, by_graph=by_graph).drop("slot")
 
 
 def split_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,12 +52,12 @@ def rebalance_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each training patient of the rarer class, the five nearest others of that class."""
-    return _minority_peers(spark, data_dir, recall=None)
+    return _minority_peers(spark, data_dir, by_graph=False)
 
 
 def approx_minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each training patient of the rarer class, nearly the five nearest, from a narrower search."""
-    return _minority_peers(spark, data_dir, TARGET_RECALL)
+    """For each training patient of the rarer class, nearly the five nearest, from a neighbour graph."""
+    return _minority_peers(spark, data_dir, by_graph=True)
 
 
 def synthesize_minority(spark: SparkSession, data_dir: str) -> DataFrame:
