@@ -20,6 +20,7 @@ _LOW_LIMITS = {
     settings.COUNTED_VALUES: 20,
     settings.BROADCAST_VALUES: 10,
     settings.SEARCH_BLOCK_ROWS: 24,
+    settings.BOOSTED_VALUES: 1,
     settings.COLLECT_VALUES: 1,
 }
 

@@ -8,8 +8,10 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Literal
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +19,17 @@ from pyspark.sql import functions as F
 
 from wardline.functions.columns import double
 from wardline.functions.draws import uniform
+from wardline.functions.histograms import Boosting, Ensemble
+from wardline.models.boosting import Booster
 from wardline.models.logistic import fit_logistic
 from wardline.models.metrics import with_predicted_class
-from wardline.models.trees import BOOSTED, FOREST
+from wardline.models.trees import BOOSTED, FOREST, SavedTrees, node_table
 from wardline.operators.sampling import Classes, Interpolation, thin_majority
+from wardline.operators.sums import collect_model
 from wardline.operators.vectors import FeatureVectors
 from wardline.schema import DEFAULT_LOOKBACK, DEFAULT_WINDOW, LABEL
 from wardline.sources import filesystem
-from wardline.sources.workspace import materialize, write_and_read
+from wardline.sources.workspace import materialize, new_folder, write_and_read
 
 LOGISTIC = "logistic"
 MODEL_KINDS = (BOOSTED, FOREST, LOGISTIC)
@@ -33,6 +38,9 @@ MODEL_KINDS = (BOOSTED, FOREST, LOGISTIC)
 # sample per partition, so the number of partitions follows from the rows alone, never from the cluster.
 _LEAST_TASK_ROWS, _MOST_TASK_ROWS, _USUAL_TASKS = 1_500, 200_000, 8
 
+# Log-odds so large that their probability rounds to exactly 0 or 1.
+_CERTAIN_LOG_ODDS = 750
+
 
 @dataclass(frozen=True)
 class TabularSettings:
@@ -41,6 +49,10 @@ class TabularSettings:
     A fully grown forest is as large as its training set, and has to fit in every task that scores with
     it. It is therefore fitted on a seeded sample of about ``max_forest_rows``, or on all rows if they
     are fewer. The other models always see all rows.
+
+    The searches behind imputing and rebalancing are exact, which takes nearly quadratic work. For a large
+    table, set ``probes`` to impute from that many lists of an inverted file (48 is usual), and ``by_graph``
+    to take the rarer class's neighbours from a neighbour graph.
     """
 
     kind: Literal["boosted", "forest", "logistic"] = BOOSTED
@@ -50,6 +62,8 @@ class TabularSettings:
     lookback: int = DEFAULT_LOOKBACK
     n_trees: int = 100
     max_forest_rows: int = 100_000
+    probes: int = 0
+    by_graph: bool = False
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -58,6 +72,10 @@ class TabularSettings:
         if self.max_forest_rows < 1:
             raise ValueError("max_forest_rows must be positive")
 
+    @property
+    def boosting(self) -> Boosting:
+        return Boosting(self.n_trees)
+
 
 @dataclass(frozen=True)
 class TrainingRows:
@@ -78,6 +96,10 @@ class TrainingRows:
         """Add synthetic patients of the rarer class, then thin out the commoner one."""
         return Rebalancing.of(train, settings).for_lists(subspaces)
 
+    @property
+    def real(self) -> FeatureVectors:
+        return self.table.map(lambda rows: rows.where("slot IS NULL").drop("slot"))
+
     def of_slot(self, slot: int) -> FeatureVectors:
         table = self.table.map(lambda rows: rows.where(f"slot IS NULL OR slot = {slot}").drop("slot"))
         return table.only(self.subspaces[slot])
@@ -101,8 +123,8 @@ class Rebalancing:
         wanted = classes.interpolated(settings.over_rate, settings.under_rate)
         real = train.map(lambda rows: thin_majority(rows.select("id", LABEL, "vector"), wanted, settings.seed))
         n_new = wanted.rare - classes.rare
-        interpolation = Interpolation.draw(train, classes, n_new, seed=settings.seed) if n_new else None
-        return cls(real, interpolation, wanted, n_new, settings.seed)
+        drawn = Interpolation.draw(train, classes, n_new, seed=settings.seed) if n_new else None
+        return cls(real, drawn and replace(drawn, by_graph=settings.by_graph), wanted, n_new, settings.seed)
 
     def stored(self) -> Rebalancing:
         """The same, computed once for many calls of ``for_lists``."""
@@ -125,28 +147,41 @@ class Rebalancing:
 
 @dataclass(frozen=True)
 class FittedModel:
-    """A fitted classifier with the ordered features that it expects and the settings that define them."""
+    """A fitted classifier with the ordered features that it expects and the settings that define them.
+
+    Boosted trees are a table of ``nodes``, and the other kinds ``stages`` of MLlib.
+    """
 
     settings: TabularSettings
     features: tuple[str, ...]
-    stages: PipelineModel
+    stages: PipelineModel | None = None
+    nodes: pa.Table | None = None
 
     @classmethod
     def fit(cls, training: TrainingRows, settings: TabularSettings, slot: int = 0) -> FittedModel:
         """Fit on one list of features. If only one class occurs, everyone is given that class."""
         features, classes = training.subspaces[slot], training.classes
         if not classes.rare:
-            return cls.from_formula(settings, features, double(1 - classes.rare_label))
+            return cls._certain_of(1 - classes.rare_label, settings, features)
         table = training.of_slot(slot)
         if settings.kind == LOGISTIC:
             return cls.from_weights(settings, features, fit_logistic(table, [features], classes)[0])
-        rows = table.rows
-        if settings.kind == FOREST:
-            sample = rows.where(F.col("draw") * classes.total < settings.max_forest_rows)
-            partitions = _partitions(min(classes.total, settings.max_forest_rows))
-            rows = materialize(sample.repartition(partitions, "draw").sortWithinPartitions("draw", "vector"))
+        if settings.kind == BOOSTED:
+            booster = Booster.for_rows(training.real.only(features), settings.boosting)
+            (ensemble,) = booster.fit(table, [features], classes.total)
+            return cls.from_ensemble(settings, features, booster, ensemble)
+        sample = table.rows.where(F.col("draw") * classes.total < settings.max_forest_rows)
+        partitions = _partitions(min(classes.total, settings.max_forest_rows))
+        rows = materialize(sample.repartition(partitions, "draw").sortWithinPartitions("draw", "vector"))
         examples = rows.select(LABEL, array_to_vector("vector").alias("features"))
-        return cls(settings, features, PipelineModel([_tree_learner(settings).fit(examples)]))
+        learner = RandomForestClassifier(numTrees=settings.n_trees, maxDepth=30, cacheNodeIds=True, seed=settings.seed)
+        return cls(settings, features, PipelineModel([learner.fit(examples)]))
+
+    @classmethod
+    def from_ensemble(
+        cls, settings: TabularSettings, features: Sequence[str], booster: Booster, ensemble: Ensemble
+    ) -> FittedModel:
+        return cls(settings, tuple(features), nodes=booster.nodes_of(ensemble, features))
 
     @classmethod
     def from_weights(cls, settings: TabularSettings, features: Sequence[str], weights: Sequence[float]) -> FittedModel:
@@ -161,39 +196,77 @@ class FittedModel:
         formula = SQLTransformer(statement=f"SELECT *, {probability} AS probability FROM __THIS__")
         return cls(settings, tuple(features), PipelineModel([formula]))
 
+    @classmethod
+    def _certain_of(cls, label: int, settings: TabularSettings, features: tuple[str, ...]) -> FittedModel:
+        if settings.kind == LOGISTIC:
+            return cls.from_formula(settings, features, double(label))
+        value = label if settings.kind == FOREST else _CERTAIN_LOG_ODDS * (2 * label - 1)
+        leaf = dict.fromkeys(["tree_no", "node_no", "threshold", "left_no", "right_no", "gain"], np.zeros(1))
+        leaf |= {"feature_pos": np.array([-1]), "leaf_value": np.array([value])}
+        return cls(settings, features, nodes=node_table(**leaf))
+
     def score(self, table: FeatureVectors) -> DataFrame:
         """The other columns of an imputed table, with ``probability`` and ``predicted``."""
-        rows = table.only(self.features).without_nulls().rows
-        scored = self.stages.transform(rows.withColumn("features", array_to_vector("vector")))
+        inputs = table.only(self.features).without_nulls()
+        if self.stages is None:
+            return SavedTrees.of(self.settings.kind, self.features, self.nodes).score(inputs)
+        scored = self.stages.transform(inputs.rows.withColumn("features", array_to_vector("vector")))
         if dict(scored.dtypes)["probability"] != "double":
             scored = scored.withColumn("probability", vector_to_array("probability")[1])
-        return with_predicted_class(scored.select(*rows.drop("vector").columns, "probability"))
+        return with_predicted_class(scored.select(*inputs.rows.drop("vector").columns, "probability"))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the gain of a tree model's splits; all 0 if nothing was split."""
-        if self.settings.kind == LOGISTIC:
-            raise ValueError("only tree models have split importances")
-        model = self.stages.stages[-1]
-        if isinstance(model, SQLTransformer):
-            return dict.fromkeys(self.features, 0.0)
-        return dict(zip(self.features, model.featureImportances.toArray().tolist()))
+        self._require_trees()
+        if self.stages is not None:
+            return dict(zip(self.features, self.stages.stages[-1].featureImportances.toArray().tolist()))
+        gains = np.bincount(np.maximum(self.nodes["feature_pos"], 0), self.nodes["gain"], len(self.features))
+        return dict(zip(self.features, (gains / (gains.sum() or 1)).tolist()))
+
+    def to_nodes(self, spark: SparkSession) -> pa.Table:
+        """A tree model as a ``node_table`` that gives the same probabilities."""
+        self._require_trees()
+        return self.nodes if self.stages is None else _forest_nodes(spark, self.stages.stages[-1])
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.stages.save(f"{path}/stages")
+        if self.stages is None:
+            spark.createDataFrame(self.nodes).coalesce(1).write.parquet(f"{path}/nodes")
+        else:
+            self.stages.save(f"{path}/stages")
         facts = {"settings": asdict(self.settings), "features": self.features}
         filesystem.write_bytes(spark, f"{path}/model.json", json.dumps(facts).encode())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FittedModel:
         facts = json.loads(filesystem.read_bytes(spark, f"{path}/model.json"))
-        return cls(TabularSettings(**facts["settings"]), tuple(facts["features"]), PipelineModel.load(f"{path}/stages"))
+        settings, features = TabularSettings(**facts["settings"]), tuple(facts["features"])
+        if filesystem.exists(spark, f"{path}/nodes"):
+            return cls(settings, features, nodes=collect_model(spark.read.parquet(f"{path}/nodes"), "the saved trees"))
+        return cls(settings, features, PipelineModel.load(f"{path}/stages"))
+
+    def _require_trees(self) -> None:
+        if self.settings.kind == LOGISTIC:
+            raise ValueError("only tree models have splits")
 
 
 def _partitions(n_rows: int) -> int:
     return max(2, min(_USUAL_TASKS, n_rows // _LEAST_TASK_ROWS), math.ceil(n_rows / _MOST_TASK_ROWS))
 
 
-def _tree_learner(settings: TabularSettings) -> Estimator:
-    if settings.kind == BOOSTED:
-        return GBTClassifier(maxIter=settings.n_trees, maxDepth=6, stepSize=0.3, seed=settings.seed)
-    return RandomForestClassifier(numTrees=settings.n_trees, maxDepth=30, cacheNodeIds=True, seed=settings.seed)
+def _forest_nodes(spark: SparkSession, forest: RandomForestClassificationModel) -> pa.Table:
+    """Read the nodes from the forest as MLlib saves it. There a value equal to the threshold goes left too."""
+    forest.save(path := new_folder(spark, "forest"))
+    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    nodes = saved.selectExpr(
+        "treeID AS tree_no",
+        "id AS node_no",
+        "split.featureIndex AS feature_pos",
+        "zeroifnull(get(split.leftCategoriesOrThreshold, 0)) AS threshold",
+        "leftChild AS left_no",
+        "rightChild AS right_no",
+        "zeroifnull(try_divide(get(impurityStats, 1), get(impurityStats, 0) + get(impurityStats, 1))) AS leaf_value",
+        "gain * aggregate(impurityStats, 0D, (total, weight) -> total + weight) AS gain",
+    )
+    table = collect_model(nodes, "the forest")
+    columns = {name: table[name].to_numpy() for name in table.column_names}
+    return node_table(**columns | {"threshold": np.nextafter(columns["threshold"], np.inf)})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,13 +13,26 @@ from pyspark.sql import functions as F
 from wardline.functions.arrays import to_matrix
 from wardline.models.metrics import with_predicted_class
 from wardline.operators.ranking import rank_features
-from wardline.operators.sums import collect_model
+from wardline.operators.sums import collect_model, sum_over_batches
 from wardline.operators.vectors import FeatureVectors
+from wardline.sources.tables import SCHEMAS, arrow_schema
 
 # A boosted model sums log-odds over its trees; a forest averages class shares.
 BOOSTED, FOREST = "boosted", "forest"
 
 
+def node_table(**columns: np.ndarray) -> pa.Table:
+    """One fitted model in the form of ``tree_nodes``, from its columns but for the name and ``missing_left``.
+
+    What a node doesn't use is blanked. Fitted models read a missing value as 0, so it goes where 0 does.
+    """
+    leaf, schema = columns["feature_pos"] < 0, arrow_schema(SCHEMAS["tree_nodes"]).remove(0)
+    for name, blank in {"threshold": 0, "left_no": -1, "right_no": -1, "gain": 0}.items():
+        columns[name] = np.where(leaf, blank, columns[name])
+    columns |= {"leaf_value": np.where(leaf, columns["leaf_value"], 0), "missing_left": columns["threshold"] > 0}
+    return pa.table(columns).select(schema.names).cast(schema)
+
+
 def feature_lists(model_features: DataFrame) -> dict[str, tuple[str, ...]]:
     """The ordered inputs of every model."""
     lists: dict[str, tuple[str, ...]] = {}
@@ -52,6 +66,10 @@ class SavedTrees:
             raise ValueError(f"a saved tree model is {BOOSTED!r} or {FOREST!r}, not {name!r}")
         own = F.col("model_name") == name
         table = collect_model(tree_nodes.where(own).drop("model_name"), f"tree model {name!r}")
+        return cls.of(name, feature_lists(model_features.where(own))[name], table)
+
+    @classmethod
+    def of(cls, name: str, features: tuple[str, ...], table: pa.Table) -> SavedTrees:
         table = table.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
         column = {field: table[field].to_numpy() for field in table.column_names}
 
@@ -62,6 +80,8 @@ class SavedTrees:
             for side in ("left_no", "right_no")
         )
         nodes = {
+            "tree_no": column["tree_no"],
+            "node_no": column["node_no"],
             "roots": np.flatnonzero(column["node_no"] == 0),
             "leaf": leaf,
             "feature": np.maximum(column["feature_pos"], 0),
@@ -69,7 +89,7 @@ class SavedTrees:
             "children": np.stack([right, left, np.where(column["missing_left"], left, right)]),
             "value": column["leaf_value"],
         }
-        return cls(name, feature_lists(model_features.where(own))[name], nodes)
+        return cls(name, features, nodes)
 
     def leaf_total(self, table: FeatureVectors) -> Column:
         """The sum of the leaves that a row reaches. A missing input takes the side that its node names."""
@@ -90,6 +110,26 @@ class SavedTrees:
         """The table's other columns, with ``probability`` and ``predicted``."""
         return with_predicted_class(table.rows.withColumn("probability", self.probability(table)).drop("vector"))
 
+    def visits(self, table: FeatureVectors) -> np.ndarray:
+        """For each node, how many of the table's rows reach it."""
+        shared, width = table.rows.sparkSession.sparkContext.broadcast(self.nodes), len(self.features)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+            nodes, reached = shared.value, 0
+            for batch in batches:
+                inputs = to_matrix(batch["inputs"], width)
+                rows, at = np.tile(np.arange(len(inputs)), len(nodes["roots"])), nodes["roots"].repeat(len(inputs))
+                while len(at):
+                    reached += np.bincount(at, minlength=len(nodes["leaf"]))
+                    rows, at = rows[~nodes["leaf"][at]], at[~nodes["leaf"][at]]
+                    at = next_nodes(nodes, at, inputs[rows, nodes["feature"][at]])
+            return [reached]
+
+        inputs = table.rows.select(table.pick(self.features).alias("inputs"))
+        (reached,) = sum_over_batches(inputs, [self.nodes["leaf"].shape], count, inputs.rdd.getNumPartitions())
+        shared.destroy()
+        return reached.astype(np.int64)
+
 
 def next_nodes(nodes: dict[str, np.ndarray], at: np.ndarray | int, values: np.ndarray) -> np.ndarray:
     """The children to which these values of the tested inputs lead."""

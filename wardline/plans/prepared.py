@@ -55,6 +55,7 @@ def train_on_panels(
     imputer = NearestImputer.load(spark, imputer_path) if imputer_path else NearestImputer(train)
     if not imputer_path:
         imputer.save(f"{output}/imputer")
+    imputer = imputer.probed(settings.probes)
     training = TrainingRows.rebalance(imputer.fill(train).map(materialize), [train.features], settings)
     model = FittedModel.fit(training, settings)
     model.save(spark, f"{output}/model")

@@ -53,6 +53,25 @@ class Patients:
             return cls(table, NearestImputer.load(hours.sparkSession, imputer_path))
         return cls(table, NearestImputer(table.map(lambda rows: assigned_to(rows, "train"))))
 
+    @classmethod
+    def for_fitting(
+        cls,
+        hours: DataFrame,
+        sets: DataFrame,
+        settings: TabularSettings,
+        datasets: Sequence[str] | None = DATASETS,
+        imputer_path: str | None = None,
+    ) -> Patients:
+        """The same with the window, the lookback and the kind of search that a model's settings name."""
+        patients = cls.of(hours, sets, settings.window, settings.lookback, imputer_path, datasets)
+        return replace(patients, imputer=patients.imputer.probed(settings.probes))
+
+    def fit_trees(self, settings: TabularSettings) -> list[FittedModel]:
+        """Boosted trees and a forest, fitted side by side on the same rebalanced training patients."""
+        training = TrainingRows.rebalance(self.filled("train"), [self.table.features], settings)
+        fits = [partial(FittedModel.fit, training, replace(settings, kind=kind)) for kind in (BOOSTED, FOREST)]
+        return run_together(self.table.rows.sparkSession, fits)
+
     def filled(self, *datasets: str, wanted: Sequence[str] | None = None) -> FeatureVectors:
         """The patients of the given datasets, imputed and materialized, with all features or the ``wanted`` ones."""
         if unknown := set(wanted or ()) - set(self.table.features):
@@ -94,7 +113,7 @@ def filled_patients(
     imputer_path: str | None = None,
 ) -> FeatureVectors:
     """Every assigned patient, imputed. Writes the fitted ``imputer`` unless a saved one is named."""
-    patients = Patients.of(hours, sets, settings.window, settings.lookback, imputer_path, DATASETS)
+    patients = Patients.for_fitting(hours, sets, settings, imputer_path=imputer_path)
     if not imputer_path:
         patients.imputer.save(f"{output}/imputer")
     return patients.filled(*DATASETS, wanted=wanted)
@@ -117,11 +136,8 @@ def rank_by_fitted_importance(
     hours: DataFrame, sets: DataFrame, settings: TabularSettings = TabularSettings()
 ) -> DataFrame:
     """Fit both tree models on the same rebalanced training patients and rank all features for each."""
-    spark = hours.sparkSession
-    patients = Patients.of(hours, sets, settings.window, settings.lookback, datasets=["train"])
-    training = TrainingRows.rebalance(patients.filled("train"), [patients.table.features], settings)
-    fits = [partial(FittedModel.fit, training, replace(settings, kind=kind)) for kind in (BOOSTED, FOREST)]
-    shares = {model.settings.kind: model.importances() for model in run_together(spark, fits)}
+    spark, models = hours.sparkSession, Patients.for_fitting(hours, sets, settings, ["train"]).fit_trees(settings)
+    shares = {model.settings.kind: model.importances() for model in models}
     rows = [(kind, name, share) for kind in shares for name, share in shares[kind].items()]
     table = small_table(spark, rows, "model_name string, feature string, importance double")
     return rank_features(table, "importance", "importance_rank", by=["model_name"])

@@ -43,9 +43,13 @@ def read_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nan_to_null(read_table(spark, data_dir, "icu_hours"))
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A one-partition table of results that are as large as a model or its history, not as the data."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields = arrow_schema(schema)
     table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
     return spark.createDataFrame(table).coalesce(1)
 
