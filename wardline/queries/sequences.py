@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardline.operators.packing import pack_by_length
 from wardline.operators.sequences import InputChoice, hourly_inputs, pad_in_batches, to_chunks, whole_sequences
 from wardline.plans.prepare import network_inputs, write_sequence_tables
 from wardline.queries.inputs import hours_and_sets, load_panel
@@ -31,3 +32,8 @@ def padded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequences in batches of 64, each padded to one length, with true lengths and masks."""
     sequences = materialize(patient_sequences(spark, data_dir).drop("dataset"))
     return pad_in_batches(sequences).select("id", "batch_no", LABEL, "n_steps", "padded_steps", "inputs", "mask")
+
+
+def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequences in pieces of at most 256 steps, packed by length into padded batches of at most 1,024."""
+    return pack_by_length(network_inputs(*hours_and_sets(spark, data_dir)), [LABEL])

@@ -49,3 +49,23 @@ PADDED_BATCHES = statement(
         FROM measured)""",
     "SELECT *, [[x != 0 FOR x IN step] FOR step IN inputs] AS mask FROM padded",
 )
+
+PACKED_BATCHES = statement(
+    *INPUT_TABLES,
+    """cut AS (
+        SELECT *, (row_number() OVER (PARTITION BY id ORDER BY iculos, row_id) - 1) // 256 * 256 AS first_step
+        FROM steps)""",
+    f"""pieces AS (
+        SELECT id, first_step, label, count(*)::INT AS n_steps,
+            list([{", ".join(NETWORK_INPUTS)}] ORDER BY iculos, row_id) AS inputs
+        FROM cut GROUP BY id, first_step, label)""",
+    "lengths AS (SELECT (digits << shift)::INT AS steps FROM range(16) one(digits), range(6) other(shift))",
+    "rounded AS (SELECT *, (SELECT min(steps) FROM lengths WHERE steps >= n_steps) AS padded_steps FROM pieces)",
+    """filled AS (
+        SELECT * REPLACE (inputs || [[0::DOUBLE FOR x IN range(35)] FOR y IN range(padded_steps - n_steps)] AS inputs),
+            row_number() OVER (PARTITION BY padded_steps ORDER BY id, first_step) - 1 AS place
+        FROM rounded)""",
+    f"""SELECT row_number() OVER (ORDER BY padded_steps, min(place)) - 1 AS batch_no, padded_steps,
+        {each("list({c} ORDER BY place) AS {c}", ["id", "first_step", "label", "n_steps", "inputs"])}
+    FROM filled GROUP BY padded_steps, place // (1024 // padded_steps)""",
+)
