@@ -1,13 +1,15 @@
 """Streams and refreshes end in the batch result, whatever the arrival order, batches and restarts."""
 
+import json
 import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_same_rows, run_sql
-from tests.made_up import awkward_files, files_frame, hours_frame, write_files
+from tests.made_up import awkward_files, files_frame, hours_frame, hours_table, write_files
 from wardline.models.trees import SavedTrees
 from wardline.operators.features import nest_features
 from wardline.plans.loading import labelled_panel
@@ -15,10 +17,12 @@ from wardline.plans.refresh import FeatureStore
 from wardline.queries import incremental_sql
 from wardline.queries.features_sql import PATIENT_FEATURES
 from wardline.queries.inputs import tree_tables
-from wardline.sources.patient_files import bad_lines, parse_files, stream_folder
+from wardline.settings import HISTORY_FILE_ROWS
+from wardline.sources.history import History
+from wardline.sources.patient_files import bad_lines, parse_files, read_folder, stream_folder
 from wardline.sources.stored import Commits
-from wardline.sources.tables import stream_hours
-from wardline.streaming.features import read_features, start_features
+from wardline.sources.tables import read_hours, stream_hours
+from wardline.streaming.features import read_features, read_scores, start_features, start_scores
 from wardline.streaming.files import newest_predictions, read_ingested, start_ingest
 from wardline.streaming.hours import CURRENT_HOURS, DAILY_RISK_FLAGS, LAB_ACTIVITY, ONSET_STATE
 
@@ -29,6 +33,10 @@ def deliver(source: str, folder, part: int, parts: int = 3) -> None:
     pq.write_table(table.take(list(range(part, len(table), parts))), folder / f"part-{part}.parquet")
 
 
+def arriving(spark, folder, every=None):
+    return stream_folder(spark, str(folder), f"{folder}-log", every)
+
+
 @pytest.mark.parametrize(
     ("table", "sql"),
     [
@@ -70,7 +78,7 @@ def test_files_are_ingested_once_and_damaged_ones_quarantined(spark, tmp_path):
     folder, table = tmp_path / "drop", str(tmp_path / "table")
     for subfolder in ("test", "train"):
         write_files(folder, {path: body for path, body in bodies.items() if path.startswith(subfolder)})
-        start_ingest(stream_folder(spark, str(folder)), table).awaitTermination()
+        start_ingest(arriving(spark, folder), table).awaitTermination()
 
     parsed = parse_files(files_frame(spark, bodies))
     assert_same_rows(read_ingested(spark, table), labelled_panel(parsed).rows())
@@ -83,7 +91,7 @@ def test_an_empty_file_that_arrives_alone_is_quarantined(spark, tmp_path):
     folder, table = tmp_path / "drop", str(tmp_path / "table")
     for arrivals in ({"patient_2.psv": ""}, {}, {"_3.psv": "HR"}):
         write_files(folder, arrivals)
-        start_ingest(stream_folder(spark, str(folder)), table).awaitTermination()
+        start_ingest(arriving(spark, folder), table).awaitTermination()
     rejected = sorted(read_ingested(spark, table, "rejected_files").collect())
     assert rejected == [("_3.psv", "bad_header"), ("patient_2.psv", "bad_header")]
 
@@ -103,7 +111,7 @@ def test_an_older_file_that_comes_later_does_not_replace_a_prediction(spark, awk
     for name, day in [("new_5.psv", 400), ("old_5.psv", 1)]:
         write_files(folder, {name: body})
         os.utime(folder / name, (day * 86_400, day * 86_400))
-        result = predictions.catch_up(stream_folder(spark, str(folder)), str(tmp_path / "table"))
+        result = predictions.catch_up(arriving(spark, folder), str(tmp_path / "table"))
     assert result.select("id", "file_path", "n_files").collect() == [(5, "new_5.psv", 2)]
 
 
@@ -125,3 +133,79 @@ def test_refresh_touches_only_delivered_patients_and_can_be_repeated(spark, tmp_
             (2, "updated", 1, 2, 80),
             (4, "inserted", 0, 1, None),
         ]
+
+
+def test_offsets_stay_small_and_every_file_arrives_once_across_a_crash(spark, tmp_path, monkeypatch):
+    folder, table, body = tmp_path / "drop", tmp_path / "table", awkward_files()["train/patient_1.psv"]
+    write_files(folder, {f"{ward}/{day}/_{ward}{day}.psv": body for ward in range(1, 9) for day in range(9)})
+    stream = arriving(spark, folder)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Commits, "commit", lambda *_: 1 / 0)
+        start_ingest(stream, str(table)).awaitTermination()
+
+    files_frame(spark, {"late/p_7.psv": body, "late/p_8.psv": None}).write.parquet(f"{folder}/bundle")
+    for arrivals in ({"1/0/p_5.psv": body}, {}, {"p_6.psv": body, "_staging/p_9.psv": body}):
+        write_files(folder, arrivals)
+        start_ingest(arriving(spark, folder), str(table)).awaitTermination()
+
+    panel = read_ingested(spark, str(table))
+    assert_same_rows(panel, labelled_panel(parse_files(read_folder(spark, str(folder)))).rows())
+    assert panel.select("file_path").distinct().count() == 8 * 9 + 3
+    offsets = [json.loads(path.read_text().splitlines()[-1]) for path in sorted(table.glob("_stream/offsets/[0-9]*"))]
+    assert offsets == [{"entry": number} for number in (1, 2, 3)]
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    folder, seen = tmp_path / "drop", []
+    folder.mkdir()
+    paths = arriving(spark, folder, every="1 second").select("file_path").writeStream
+    paths.foreachBatch(lambda batch, _: seen.extend(batch.collect())).trigger(processingTime="1 second").start()
+    try:
+        for count, name in enumerate(["a/p_1.psv", "b/p_2.psv"], start=1):
+            write_files(folder, {name: ""})
+            deadline = time.monotonic() + 120
+            while len(seen) < count and time.monotonic() < deadline:
+                time.sleep(0.2)
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+    assert seen == [("a/p_1.psv",), ("b/p_2.psv",)]
+
+
+def test_one_patient_takes_only_their_files_of_the_history(spark, awkward_dir, tmp_path):
+    hours, history = read_hours(spark, awkward_dir), History(Commits(spark, str(tmp_path)))
+    spark.conf.set(HISTORY_FILE_ROWS.key, "100")
+    try:
+        for number in (1, 2, 3, 3):
+            history.append(number, hours.where(f"row_id % 3 = {number - 1}"))
+    finally:
+        spark.conf.unset(HISTORY_FILE_ROWS.key)
+
+    fetched = history.covering(spark.range(40, 41))
+
+    files = {path.name: pq.read_table(path)["id"].to_pylist() for path in tmp_path.glob("*[23]/*/rows/*.parquet")}
+    assert {os.path.basename(path) for path in fetched.inputFiles()} == {name for name in files if 40 in files[name]}
+    assert len(fetched.inputFiles()) <= 4 < 15 < len(files)
+    assert_same_rows(fetched.where("id = 40"), hours.where("id = 40"))
+    assert history.covering(spark.range(-5, 0)).isEmpty()
+
+
+def test_scores_follow_late_rows_and_leave_and_return_with_the_features(spark, awkward_dir, tmp_path):
+    model = SavedTrees.load(*tree_tables(spark, awkward_dir))
+    feed, table = tmp_path / "icu_hours.parquet", tmp_path / "table"
+    batches = [
+        [{"row_id": patient, "id": patient, "iculos": 5, "hr": 80} for patient in (1, 2, 3)],
+        [{"row_id": 4, "id": 2, "iculos": 2, "sepsislabel": 1}, {"row_id": 5, "id": 3, "iculos": 50, "gender": None}],
+        [{"row_id": 6, "id": 3, "iculos": 45, "lactate": 6}, {"row_id": 7, "id": 9, "iculos": 1}],
+    ]
+    feed.mkdir()
+    for name in ("model_features", "tree_nodes"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{awkward_dir}/{name}.parquet")
+
+    for number, (rows, ids) in enumerate(zip(batches, [[1, 2, 3], [1, 2], [1, 2, 3, 9]])):
+        pq.write_table(hours_table(rows), feed / f"{number}.parquet")
+        start_scores(stream_hours(spark, str(feed)), str(table), model).awaitTermination()
+        scores = read_scores(spark, str(table)).toArrow()
+        assert sorted(scores["id"].to_pylist()) == ids
+        assert_same_rows(scores, run_sql(incremental_sql.STREAM_PATIENT_SCORES, str(tmp_path)))
+    assert sorted(pq.read_table(Commits(spark, f"{table}/scores").folder(3))["id"].to_pylist()) == [3, 9]

@@ -9,7 +9,7 @@ from wardline.operators.features import stay_features
 from wardline.operators.stays import Stays
 from wardline.schema import LABEL
 from wardline.sources.stored import Commits, KeyedTable
-from wardline.sources.workspace import materialize
+from wardline.sources.workspace import materialize, write_and_read
 
 
 class FeatureStore:
@@ -17,10 +17,10 @@ class FeatureStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._commits = Commits(spark, path)
-        self._table = KeyedTable(self._commits, _latest_delivery)
+        self._table = KeyedTable(self._commits, latest_delivery)
 
     def apply(self, number: int, delivery: DataFrame, earlier: DataFrame | None = None) -> None:
-        """Merge in the patients of ``delivery``; ``earlier`` holds the rows of all deliveries before it.
+        """Merge in the patients of ``delivery``; ``earlier`` holds at least their rows of all deliveries before it.
 
         A late row can move an onset, so a touched patient is recomputed from their whole history.
         One who no longer gets features is stored without a label, which hides the earlier row.
@@ -34,7 +34,7 @@ class FeatureStore:
             changes = stay_features(Stays.of(delivery)).withColumn("change", F.lit("inserted"))
         else:
             touched = materialize(delivery.select("id").distinct())
-            histories = Stays.of(earlier.unionByName(delivery)).join(touched, "left_semi")
+            histories = Stays.of(write_and_read(earlier.join(touched, "id", "left_semi").unionByName(delivery)))
             stored = self.read().select("id", F.lit("updated").alias("change"))
             changes = (
                 touched.join(stay_features(histories), "id", "left")
@@ -43,6 +43,10 @@ class FeatureStore:
             )
         self._table.upsert(number, changes.withColumn("delivery", F.lit(number)))
 
+    def changed_by(self, number: int) -> DataFrame:
+        """The rows that this ``delivery`` wrote, including those without a label, which remove a patient."""
+        return self._commits.spark.read.parquet(self._commits.folder(number)).where(F.col("delivery") == number)
+
     def read(self) -> DataFrame:
         """The current features. ``change`` says what the latest delivery did: kept, updated or inserted."""
         change = F.when(F.col("delivery") == self._commits.latest(), F.col("change")).otherwise("kept")
@@ -50,5 +54,5 @@ class FeatureStore:
         return rows.selectExpr("id", "change", "* EXCEPT (id, change, delivery)")
 
 
-def _latest_delivery(rows: DataFrame) -> DataFrame:
+def latest_delivery(rows: DataFrame) -> DataFrame:
     return rows.groupBy("id").agg(F.max_by(F.struct("*"), "delivery").alias("latest")).select("latest.*")

@@ -12,7 +12,7 @@ from wardline.queries.inputs import tree_tables
 from wardline.sources.patient_files import stream_folder
 from wardline.sources.tables import read_hours, stream_hours, table_path
 from wardline.sources.workspace import new_folder
-from wardline.streaming.features import read_features, start_features
+from wardline.streaming.features import read_features, read_scores, start_features, start_scores
 from wardline.streaming.files import newest_predictions
 from wardline.streaming.hours import CURRENT_HOURS, DAILY_RISK_FLAGS, LAB_ACTIVITY, ONSET_STATE
 from wardline.streaming.sink import LiveTable
@@ -51,10 +51,17 @@ def stream_patient_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return nest_features(read_features(spark, table))
 
 
+def stream_patient_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every patient's score by the saved boosted trees, kept current from the streamed features."""
+    table, model = new_folder(spark, "live"), SavedTrees.load(*tree_tables(spark, data_dir))
+    start_scores(stream_hours(spark, table_path(data_dir, "icu_hours")), table, model).awaitTermination()
+    return read_scores(spark, table)
+
+
 def stream_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest prediction for each patient, from files that are scored as they arrive."""
-    predictions = newest_predictions(SavedTrees.load(*tree_tables(spark, data_dir)))
-    return predictions.catch_up(stream_folder(spark, table_path(data_dir, "patient_files")), new_folder(spark, "live"))
+    table, predictions = new_folder(spark, "live"), newest_predictions(SavedTrees.load(*tree_tables(spark, data_dir)))
+    return predictions.catch_up(stream_folder(spark, table_path(data_dir, "patient_files"), f"{table}/arrivals"), table)
 
 
 def refresh_patient_features(spark: SparkSession, data_dir: str, cutoff: str = REFRESH_CUTOFF) -> DataFrame:

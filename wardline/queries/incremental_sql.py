@@ -46,6 +46,13 @@ STREAM_DAILY_RISK_FLAGS = statement(
     FROM hours GROUP BY ALL""",
 )
 
+STREAM_PATIENT_SCORES = statement(
+    *FEATURE_TABLES,
+    *tree_scores_of("features"),
+    """SELECT id, label, max_iculos, probability, predicted
+    FROM scores JOIN features USING (id) WHERE model_name = 'boosted'""",
+)
+
 STREAM_SCORE_FILES = statement(
     *FILE_FEATURE_TABLES,
     *tree_scores_of("file_features", "file_path"),

@@ -18,7 +18,7 @@ _SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Spark would start a task per file, up to 10,000, just to look up the files of a stream's batch.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
-    # Lets a stream over a drop folder catch up in several batches, though one of its sources is in Python.
+    # Lets a stream over a drop folder, whose source is in Python, catch up beyond a batch that it has to repeat.
     "spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true",
 }
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from contextlib import closing
 
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 # Bytes cross to the JVM as text, at several times their size.
@@ -40,6 +40,12 @@ def arrow_location(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
 
 
+def arrow_names(folder: str) -> list[str]:
+    """``list_names`` for a ``qualified`` folder, without a session."""
+    system, path = arrow_location(folder)
+    return sorted(info.base_name for info in system.get_file_info(FileSelector(path, allow_not_found=True)))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it doesn't exist."""
     system, location = _locate(spark, folder)

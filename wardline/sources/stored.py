@@ -11,6 +11,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,13 @@ from wardline.sources import filesystem
 _MARKER = ".done"
 
 
+def committed_folder(path: str, number: int, list_names: Callable[[str], list[str]]) -> str | None:
+    """The folder that was committed under this number, if there is one."""
+    attempts = f"{path}/{number:08d}"
+    markers = [name for name in list_names(attempts) if name.endswith(_MARKER)]
+    return f"{attempts}/{markers[0].removesuffix(_MARKER)}" if markers else None
+
+
 @dataclass(frozen=True)
 class Commits:
     """The write-once folders below ``path``, numbered from 1 without gaps."""
@@ -27,10 +35,7 @@ class Commits:
     path: str
 
     def folder(self, number: int) -> str | None:
-        """The folder that was committed under this number, if there is one."""
-        attempts = f"{self.path}/{number:08d}"
-        markers = [name for name in filesystem.list_names(self.spark, attempts) if name.endswith(_MARKER)]
-        return f"{attempts}/{markers[0].removesuffix(_MARKER)}" if markers else None
+        return committed_folder(self.path, number, partial(filesystem.list_names, self.spark))
 
     def count(self) -> int:
         """The number of commits, found by bisection, since a long-running stream has too many to list."""

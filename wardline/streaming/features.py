@@ -1,11 +1,18 @@
-"""Keeps the feature table current from the hourly feed."""
+"""Keeps the feature table, and scores on it, current from the hourly feed."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wardline.plans.refresh import FeatureStore
+from wardline.models.trees import SavedTrees
+from wardline.operators.features import FEATURES
+from wardline.operators.vectors import FeatureVectors
+from wardline.plans.refresh import FeatureStore, latest_delivery
+from wardline.schema import ANCHOR, LABEL
+from wardline.sources.history import History
 from wardline.sources.stored import Commits, KeyedTable
 from wardline.streaming.sink import start_batches
 
@@ -16,16 +23,38 @@ def start_features(hours: DataFrame, path: str, every: str | None = None) -> Str
     A late row can move an onset and bring hours of any age back into the lookback, so all rows are
     kept as ``history``. It is committed after the features, and so never holds the batch at hand.
     """
+    return start_batches(hours, path, partial(_update_features, path), every)
+
+
+def read_features(spark: SparkSession, path: str) -> DataFrame:
+    """The feature table of all rows up to the last finished batch."""
+    return FeatureStore(spark, f"{path}/features").read().drop("change")
+
+
+def start_scores(hours: DataFrame, path: str, model: SavedTrees, every: str | None = None) -> StreamingQuery:
+    """Like ``start_features``, and also keep ``scores``, without imputation. Only touched patients are scored again."""
 
     def apply(number: int, batch: DataFrame) -> None:
-        spark = batch.sparkSession
-        history = KeyedTable(Commits(spark, f"{path}/history"), lambda rows: rows)
-        FeatureStore(spark, f"{path}/features").apply(number, batch, history.read() if number > 1 else None)
-        history.upsert(number, batch)
+        changed = _update_features(path, number, batch).changed_by(number).drop("change")
+        scores = model.score(FeatureVectors.of(changed.withColumn("anchor", changed[ANCHOR]), FEATURES))
+        _scores(batch.sparkSession, path).upsert(number, scores.withColumnRenamed("anchor", ANCHOR))
 
     return start_batches(hours, path, apply, every)
 
 
-def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """The feature table of all rows up to the last finished batch."""
-    return FeatureStore(spark, f"{path}/features").read().drop("change")
+def read_scores(spark: SparkSession, path: str) -> DataFrame:
+    """The score of every patient who has features, as of the last finished batch."""
+    scores = _scores(spark, path).read().where(f"{LABEL} IS NOT NULL")
+    return scores.select("id", LABEL, ANCHOR, "probability", "predicted")
+
+
+def _update_features(path: str, number: int, batch: DataFrame) -> FeatureStore:
+    spark = batch.sparkSession
+    store, history = FeatureStore(spark, f"{path}/features"), History(Commits(spark, f"{path}/history"))
+    store.apply(number, batch, history.covering(batch.select("id")) if number > 1 else None)
+    history.append(number, batch)
+    return store
+
+
+def _scores(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(Commits(spark, f"{path}/scores"), latest_delivery)

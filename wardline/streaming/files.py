@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 from typing import Literal
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardline.models.trees import SavedTrees
+from wardline.operators.stays import Stays
+from wardline.operators.vectors import FeatureVectors
 from wardline.plans.loading import labelled_panel
 from wardline.plans.scoring import file_features, file_stays
 from wardline.sources.patient_files import bad_lines, file_verdicts, parse_by_file, rejected_files
@@ -54,12 +57,15 @@ def read_ingested(
     return spark.read.parquet(*(f"{folder}/{table}" for folder in Commits(spark, path).live_folders()))
 
 
-def newest_predictions(model: SavedTrees) -> LiveTable:
-    """Per patient, the number of scored files and the prediction from the one received last."""
+def newest_predictions(model: SavedTrees, inputs: Callable[[Stays], FeatureVectors] = file_features) -> LiveTable:
+    """Per patient, the number of scored files and the prediction from the one received last.
+
+    The model gets the usual features, unfilled, unless ``inputs`` makes them; see ``BundledTrees.file_inputs``.
+    """
     prediction = ("received_at", "file_path", "probability", "predicted")
 
     def score(files: DataFrame) -> DataFrame:
-        return model.score(file_features(file_stays(files))).selectExpr("id", *prediction, "1L AS n_files")
+        return model.score(inputs(file_stays(files))).selectExpr("id", *prediction, "1L AS n_files")
 
     def keep_newest(scores: DataFrame) -> DataFrame:
         newest = F.max(F.struct(*prediction)).alias("newest")
