@@ -27,6 +27,7 @@ STATED = _stated_queries()
 SIZE_DEPENDENT = [
     "align_to_last_hour",
     "audit_stays",
+    "backtest_hourly_alarms",
     "cut_strictly_at_onset",
     "describe_lab_counts",
     "drop_excluded_patients",
@@ -35,6 +36,7 @@ SIZE_DEPENDENT = [
     "impute_empty_columns",
     "listed_patient_histories",
     "minority_neighbours",
+    "packed_batches",
     "padded_batches",
     "refresh_patient_features",
     "score_at_earlier_hours",

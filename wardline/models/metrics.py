@@ -19,7 +19,7 @@ _OUTCOMES = {
     "tn": f"count_if(predicted = 0 AND {LABEL} = 0)",
 }
 
-_METRICS = {
+METRICS = {
     "accuracy": "zeroifnull(try_divide(tp + tn, tp + fp + fn + tn))",
     "precision": "zeroifnull(try_divide(tp, tp + fp))",
     "recall": "zeroifnull(try_divide(tp, tp + fn))",
@@ -68,4 +68,4 @@ def classification_metrics(scores: DataFrame, by: Sequence[str] = ()) -> DataFra
     The AUC is that of the hard classes, the mean of sensitivity and specificity, and is null
     unless both labels occur. The other metrics are 0 where their denominator is.
     """
-    return scores.groupBy(*by).agg(*named(_OUTCOMES)).select("*", *named(_METRICS))
+    return scores.groupBy(*by).agg(*named(_OUTCOMES)).select("*", *named(METRICS))

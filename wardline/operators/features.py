@@ -63,6 +63,7 @@ _SUMMARIES = {
 }
 _FLAGS = {"sofa": RISK_FLAG, **WARD_INDICATORS}
 _READINGS = tuple(name for name in _SUMMARIES if name not in _FLAGS)
+_UNPACKED_READINGS = {name: f"get(_readings, {place})" for place, name in enumerate(_READINGS)}
 
 _FORMULAS = {"mean": "avg({c})", "min": "min({c})", "max": "max({c})", "std": "stddev_samp({c})"}
 # A long stay's variance is merged from parts, which could leave rounding noise where all values are equal.
@@ -89,11 +90,12 @@ def summarize_stays(
     statistics: Mapping[str, Sequence[str]],
     by: Sequence[str] = (),
     others: Mapping[str, str] | None = None,
+    copies: int = 1,
 ) -> DataFrame:
     """Per stay and value of ``by``, statistics named ``COLUMN__STATISTIC`` and any ``others``.
 
-    A statistic is mean, min, max, the exact median or the sample std, and skips nulls. ``by`` may
-    take only a few values within a stay.
+    A statistic is mean, min, max, the exact median or the sample std, and skips nulls. ``copies``
+    says how often each row has been repeated since the stays were sliced.
     """
     wanted = {f"{column}__{name}": (column, name) for column, names in statistics.items() for name in names}
     medians = {column: {result: 0.5} for result, (column, name) in wanted.items() if name == "median"}
@@ -109,7 +111,7 @@ def summarize_stays(
     # Short stays fit in a task by definition, so only the values of long ones count towards the limit.
     return stays.map(
         lambda rows: summarize(rows, _FORMULAS, n_values=0),
-        lambda rows: summarize(rows, _MERGED_FORMULAS, stays.slicing.n_rows * len(medians)),
+        lambda rows: summarize(rows, _MERGED_FORMULAS, stays.slicing.n_rows * copies * len(medians)),
     ).rows()
 
 
@@ -153,6 +155,30 @@ def features_ahead_of_anchor(
     return _summarize(last_hours(realigned, lookback), window, ["lead_hours"])
 
 
+def features_at_every_hour(stays: Stays, window: int = DEFAULT_WINDOW, lookback: int = DEFAULT_LOOKBACK) -> DataFrame:
+    """The feature table as it stood at each recorded hour up to the anchor, which is also given as the time column.
+
+    Rolling and running counts only look back, so they are computed once. Each row is then offered to the
+    hours whose lookback holds it, which costs that many times the rows, however long a stay is.
+    """
+    time, counts = stays.spec.time, {f"_n_{lab}": ("sum", stays.observed(lab)) for lab in LABS}
+    hourly = with_rolling_counts(_narrow_panel(stays).where(f"{OFFSET} <= 0"), WINDOW_LABS, window).with_running(counts)
+    hourly = hourly.with_columns({**_UNPACKED_READINGS, "_lab_counts": f"array({', '.join(counts)})"})
+    # A row without a gender still marks its hour and counts its labs, but nothing else of it is used.
+    hourly = hourly.with_columns({name: f"if(gender IS NULL, NULL, {quoted(name)})" for name in summaries(window)})
+    offered = hourly.with_columns({"_hour": f"explode(sequence({time}, {time} + least({lookback}, -{OFFSET})))"})
+
+    others = {"gender": "max(gender)", "_lab_counts": f"max(_lab_counts) FILTER (WHERE {time} = _hour)"}
+    table = summarize_stays(offered, summaries(window), [LABEL, "_hour"], others, copies=lookback + 1)
+    table = table.where("gender IS NOT NULL AND _lab_counts IS NOT NULL")
+    columns = {time: "_hour", ANCHOR: "_hour", **_rates("_hour")}
+    return with_columns(table, columns).selectExpr(stays.spec.key, time, LABEL, *map(quoted, feature_names(window)))
+
+
+def _rates(hour: str) -> dict[str, str]:
+    return {rate: f"try_divide(get(_lab_counts, {place}), {hour})" for place, rate in enumerate(RATES)}
+
+
 def _packed(stays: Stays) -> Stays:
     """The rows with their readings in one array, which each window copies at once, not field by field."""
     unused = [name for name in MEASURES if name not in _READINGS]
@@ -182,15 +208,14 @@ def _with_lab_totals(panel: Stays, by: Sequence[str] = ()) -> Stays:
 
 
 def _summarize(recent: Stays, window: int, by: Sequence[str] = ()) -> DataFrame:
-    readings = {name: f"get(_readings, {place})" for place, name in enumerate(_READINGS)}
     table = summarize_stays(
-        recent.where("gender IS NOT NULL").with_columns(readings),
+        recent.where("gender IS NOT NULL").with_columns(_UNPACKED_READINGS),
         summaries(window),
         by=[*by, LABEL, ANCHOR, "_last_hour"],
         others={"gender": "max(gender)", "_lab_counts": "first(_lab_counts)"},
     )
-    rates = {rate: f"try_divide(get(_lab_counts, {place}), _last_hour)" for place, rate in enumerate(RATES)}
-    return with_columns(table, rates).selectExpr(recent.spec.key, *by, LABEL, *map(quoted, feature_names(window)))
+    rated = with_columns(table, _rates("_last_hour"))
+    return rated.selectExpr(recent.spec.key, *by, LABEL, *map(quoted, feature_names(window)))
 
 
 def nest_features(table: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:

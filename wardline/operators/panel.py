@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.functions.columns import named
 from wardline.operators.stays import Stays
 from wardline.schema import ANCHOR, DEFAULT_LOOKBACK, FEED, LABEL, OFFSET, PanelSpec
 
@@ -45,6 +46,13 @@ def truncate_at_onset(rows: DataFrame, spec: PanelSpec = FEED) -> DataFrame:
     return rows.where(f"{spec.event} = 0").unionByName(onsets.drop("_position"))
 
 
+def stay_anchors(rows: DataFrame, spec: PanelSpec = FEED) -> DataFrame:
+    """The class and the anchor hour of every stay in the panel, from a partial aggregate of three columns."""
+    onset, last_hour = f"min({spec.time}) FILTER (WHERE {spec.event} = 1)", f"max({spec.time})"
+    facts = {LABEL: f"max({spec.event})", ANCHOR: f"coalesce({onset}, {last_hour})"}
+    return rows.where(f"{spec.event} IN (0, 1)").groupBy(spec.key).agg(*named(facts))
+
+
 def last_hours(panel: Stays, lookback: int = DEFAULT_LOOKBACK) -> Stays:
     """The rows from ``lookback`` hours before the anchor on: by time, not by row count."""
     return panel.where(f"{OFFSET} >= {-lookback}")

@@ -2,46 +2,28 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.models.attribution import explain_scores
 from wardline.models.metrics import classification_metrics
-from wardline.models.recurrent import Network
-from wardline.models.trees import BOOSTED, FOREST, SavedTrees, explain_trees, model_inputs, score_with_each
+from wardline.models.trees import SavedTrees, explain_trees, model_inputs, score_with_each
 from wardline.operators.cohorts import DATASET_OR_NONE, assigned_to
 from wardline.operators.features import FEATURES, features_ahead_of_anchor, stay_features
-from wardline.operators.impute import fit_means
-from wardline.operators.panel import cut_and_align
-from wardline.operators.sequences import INPUTS_WITH_GAPS, complete_inputs, hourly_inputs, materialize_chunks, to_chunks
-from wardline.operators.stays import Stays
 from wardline.operators.vectors import FeatureVectors
+from wardline.plans.alarms import backtest, choose_thresholds
 from wardline.plans.tabular import Patients
 from wardline.queries.inputs import hours_and_sets, load_sets, load_stays, load_vectors, tree_tables
+from wardline.queries.saved_models import held_out_scores, load_sequences, saved_network, saved_trees
 from wardline.schema import ANCHOR, LABEL
 from wardline.settings import shuffle_partitions
 from wardline.sources.exports import write_predictions
-from wardline.sources.tables import read_table
+from wardline.sources.tables import read_hours, read_table
 from wardline.sources.workspace import materialize, new_folder
 
 LEAD_HOURS = (0, 3, 6)
 
 
-def _saved_trees(spark: SparkSession, data_dir: str) -> list[SavedTrees]:
-    return [SavedTrees.load(*tree_tables(spark, data_dir), name) for name in (BOOSTED, FOREST)]
-
-
-def _saved_network(spark: SparkSession, data_dir: str, name: str) -> Network:
-    return Network.load(read_table(spark, data_dir, "rnn_weights"), name)
-
-
-def _sequences(spark: SparkSession, data_dir: str, stays: Stays) -> Stays:
-    means = fit_means(*hours_and_sets(spark, data_dir), INPUTS_WITH_GAPS)
-    return to_chunks(complete_inputs(hourly_inputs(cut_and_align(stays)), means), [LABEL])
-
-
 def model_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's features, picked and ordered as each saved tree model expects them."""
     inputs = model_inputs(load_vectors(spark, data_dir), read_table(spark, data_dir, "model_features"))
@@ -63,7 +45,7 @@ def explain_patient_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient scored by both saved tree models, without imputation; predictions are also written."""
-    scores = materialize(score_with_each(load_vectors(spark, data_dir), *_saved_trees(spark, data_dir)))
+    scores = materialize(score_with_each(load_vectors(spark, data_dir), *saved_trees(spark, data_dir)))
     write_predictions(scores, new_folder(spark, "predictions"), header=False, apart_by=["model_name"])
     return scores.select("id", "model_name", LABEL, "probability", "predicted")
 
@@ -77,12 +59,12 @@ def score_at_earlier_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_sequences_gru(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient's hourly sequence scored by the saved three-layer GRU."""
-    return _saved_network(spark, data_dir, "gru").score(_sequences(spark, data_dir, load_stays(spark, data_dir)))
+    return saved_network(spark, data_dir, "gru").score(load_sequences(spark, data_dir, load_stays(spark, data_dir)))
 
 
 def score_sequences_bilstm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient's hourly sequence scored by the saved two-way LSTM."""
-    return _saved_network(spark, data_dir, "bilstm").score(_sequences(spark, data_dir, load_stays(spark, data_dir)))
+    return saved_network(spark, data_dir, "bilstm").score(load_sequences(spark, data_dir, load_stays(spark, data_dir)))
 
 
 def risk_flag_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,14 +76,15 @@ def risk_flag_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four saved models compared on the validation and test patients."""
-    held_out = assigned_to(load_sets(spark, data_dir), "val", "test")
-    stays = load_stays(spark, data_dir).join(held_out, "left_semi")
-    sequences = materialize_chunks(_sequences(spark, data_dir, stays))
-    scores = [
-        score_with_each(FeatureVectors.of(stay_features(stays), FEATURES), *_saved_trees(spark, data_dir)),
-        *(
-            _saved_network(spark, data_dir, name).score(sequences).drop("n_steps").withColumn("model_name", F.lit(name))
-            for name in ("gru", "bilstm")
-        ),
-    ]
-    return classification_metrics(reduce(DataFrame.unionByName, scores).join(held_out, "id"), ["model_name", "dataset"])
+    return classification_metrics(held_out_scores(spark, data_dir), ["model_name", "dataset"])
+
+
+def choose_alarm_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved model's best threshold on the validation patients, and how it and the ranking hold on test."""
+    return choose_thresholds(held_out_scores(spark, data_dir), new_folder(spark, "thresholds"))
+
+
+def backtest_hourly_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stay replayed hour by hour through the saved boosted trees: how often they alarm, and how early."""
+    model = SavedTrees.load(*tree_tables(spark, data_dir))
+    return backtest(read_hours(spark, data_dir), model, new_folder(spark, "backtest"))

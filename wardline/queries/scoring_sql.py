@@ -81,6 +81,28 @@ SCORE_AT_EARLIER_HOURS = statement(
     FROM scores JOIN features USING (id, lead_hours) WHERE model_name = 'boosted'""",
 )
 
+BACKTEST_HOURLY_ALARMS = statement(
+    *PANEL_TABLES,
+    """known AS (
+        SELECT * REPLACE (now AS max_iculos, iculos - now AS time_bm)
+        FROM panel JOIN (SELECT DISTINCT id, iculos AS now FROM panel WHERE time_bm <= 0) USING (id)
+        WHERE iculos <= now)""",
+    activity_of("known", key="id, now"),
+    features_of("activity", key="id, now"),
+    *tree_scores_of("features", "id, now"),
+    """hourly AS (
+        SELECT *, sum(1 - predicted) OVER (PARTITION BY id ORDER BY now) AS episode
+        FROM scores WHERE model_name = 'boosted')""",
+    "episodes AS (SELECT id, min(now) AS began, max(now) AS ended FROM hourly WHERE predicted GROUP BY id, episode)",
+    """SELECT id, label, max_iculos, count(now) AS scored_hours, count(now) FILTER (predicted) AS alarm_hours,
+        count(DISTINCT episode) FILTER (predicted) AS n_episodes, max(probability) AS peak_probability,
+        min(now) FILTER (predicted) AS first_alarm_hour,
+        (SELECT ended - began FROM episodes WHERE episodes.id = stay.id AND ended = max_iculos AND label = 1)
+            AS warning_hours
+    FROM (SELECT DISTINCT id, label, max_iculos FROM panel) stay LEFT JOIN hourly USING (id)
+    GROUP BY id, label, max_iculos""",
+)
+
 RISK_FLAG_METRICS = statement(
     *FEATURE_TABLES,
     f"""outcomes AS (
