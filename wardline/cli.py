@@ -4,27 +4,32 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from wardline.models.curves import DEFAULT_THRESHOLD
 from wardline.models.tabular import FittedModel, TabularSettings
 from wardline.models.training_state import SequenceSettings
-from wardline.models.trees import SavedTrees
+from wardline.models.trees import BOOSTED, FOREST, SavedTrees
 from wardline.operators.impute import NearestImputer
 from wardline.operators.sequences import InputChoice
-from wardline.plans import loading, prepared, recurrent, reports, scoring, selection, tabular, tuning
-from wardline.plans.bundle import ModelBundle
+from wardline.plans import alarms, deployment, loading, prepared, recurrent, reports, scoring, selection, tabular
+from wardline.plans.bundle import BundledTrees, ModelBundle
+from wardline.plans.tuning import Halving, search_settings
 from wardline.queries import ready_made
 from wardline.queries.inputs import hours_and_sets, tree_tables
+from wardline.queries.saved_models import held_out_scores
 from wardline.session import build_session
 from wardline.sources.patient_files import read_folder, stream_folder
 from wardline.sources.tables import read_hours, read_table, stream_hours
 from wardline.streaming import features, files, hours
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
-Settings = TypeVar("Settings", TabularSettings, SequenceSettings, tuning.Halving)
+Settings = TypeVar("Settings", TabularSettings, SequenceSettings, Halving)
 
 _PATHS = {
     "data": "folder of input tables",
@@ -32,6 +37,7 @@ _PATHS = {
     "feed": "folder in which Parquet files of hourly rows arrive",
     "prepared": "folder written by prepare-files",
     "bundle": "folder of saved models with their imputer and means",
+    "trained": "folder written by a command that trains or searches",
     "output": "folder for the results",
 }
 _LIVE_TABLES = {
@@ -107,8 +113,8 @@ def train_network_prepared(spark: SparkSession, args: Namespace) -> DataFrame:
 def tune_network(spark: SparkSession, args: Namespace) -> DataFrame:
     """Search the recurrent classifier's settings by successive halving; run it again to go on after a stop."""
     base = SequenceSettings(max_epochs=args.max_epochs, n_shards=args.n_shards, seed=args.seed)
-    options = (args.trials, base, _settings(tuning.Halving, args))
-    return tuning.search_settings(*hours_and_sets(spark, args.data), args.output, *options)
+    options = (args.trials, base, _settings(Halving, args))
+    return search_settings(*hours_and_sets(spark, args.data), args.output, *options)
 
 
 def save_bundle(spark: SparkSession, args: Namespace) -> None:
@@ -117,15 +123,46 @@ def save_bundle(spark: SparkSession, args: Namespace) -> None:
     ModelBundle.save(args.bundle, *hours_and_sets(spark, args.data), *models)
 
 
+def publish_trees(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Put the tree models that train saved, or the best that select found, in a bundle with the first's imputer."""
+    models, imputers = zip(*(selection.load_fitted(spark, folder) for folder in args.trained))
+    patients = tabular.Patients.for_fitting(*hours_and_sets(spark, args.data), models[0].settings, datasets=None)
+    bundle = deployment.publish_trees(args.bundle, models, replace(patients, imputer=imputers[0]))
+    return deployment.published_nodes(bundle.trees).groupBy("model_name").count()
+
+
+def publish_network(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Put the network that train-network kept, or the best that tune-network found, in a bundle."""
+    bundle = deployment.publish_network(args.bundle, args.trained, read_hours(spark, args.data), args.name)
+    return bundle.networks.table("best_epochs")
+
+
 def score_saved(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score patient files with the models of a bundle, without the hourly feed."""
-    return ModelBundle.load(spark, args.bundle).score_folder(args.folder, args.output, args.names)
+    return ModelBundle.load(spark, args.bundle, args.probes).score_folder(args.folder, args.output, args.names)
+
+
+def explain_saved(spark: SparkSession, args: Namespace) -> None:
+    """Write what each input adds to each patient's log-odds under the boosted trees of a bundle."""
+    _bundled_trees(spark, args).explain(read_hours(spark, args.data)).write.parquet(args.output)
+
+
+def backtest(spark: SparkSession, args: Namespace) -> None:
+    """Replay every stay hour by hour through a saved tree model, and write its scores and alarms."""
+    model = SavedTrees.load(*tree_tables(spark, args.data), args.name)
+    stays = alarms.backtest(read_hours(spark, args.data), model, args.output, args.threshold)
+    stays.write.parquet(f"{args.output}/alarms")
+
+
+def choose_thresholds(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the saved models' curves, and the threshold with the best validation F1 for each."""
+    return alarms.choose_thresholds(held_out_scores(spark, args.data), args.output)
 
 
 def score_fitted(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score patient files with a model and an imputer written by train or select."""
     model, imputer = FittedModel.load(spark, args.model), NearestImputer.load(spark, args.imputer)
-    return scoring.score_folder_with_features(spark, args.folder, args.output, model, imputer)
+    return scoring.score_folder_with_features(spark, args.folder, args.output, model, imputer.probed(args.probes))
 
 
 def score_network(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -141,13 +178,25 @@ def follow(spark: SparkSession, args: Namespace) -> None:
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load patient files into a stored panel as they arrive."""
-    files.start_ingest(stream_folder(spark, args.folder), args.output, args.every).awaitTermination()
+    _follow_folder(spark, args, files.start_ingest)
 
 
 def score_arrivals(spark: SparkSession, args: Namespace) -> None:
     """Keep each patient's newest prediction by the saved boosted trees as files arrive."""
-    predictions = files.newest_predictions(SavedTrees.load(*tree_tables(spark, args.data)))
-    predictions.start(stream_folder(spark, args.folder), args.output, args.every).awaitTermination()
+    _follow_folder(spark, args, files.newest_predictions(SavedTrees.load(*tree_tables(spark, args.data))).start)
+
+
+def score_arrivals_saved(spark: SparkSession, args: Namespace) -> None:
+    """The same with a tree model of a bundle, whose imputer fills the files' gaps."""
+    trees = _bundled_trees(spark, args)
+    predictions = files.newest_predictions(trees.model(args.name), partial(trees.file_inputs, names=[args.name]))
+    _follow_folder(spark, args, predictions.start)
+
+
+def follow_scores(spark: SparkSession, args: Namespace) -> None:
+    """Keep every patient's score by the saved boosted trees current from the hourly feed."""
+    model = SavedTrees.load(*tree_tables(spark, args.data))
+    features.start_scores(stream_hours(spark, args.feed), args.output, model, args.every).awaitTermination()
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
@@ -156,6 +205,19 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return result.write.parquet(args.output) if args.output else result
 
 
+def _bundled_trees(spark: SparkSession, args: Namespace) -> BundledTrees:
+    if not (trees := ModelBundle.load(spark, args.bundle, args.probes).trees):
+        raise ValueError("the bundle has no tree models")
+    return trees
+
+
+def _follow_folder(spark: SparkSession, args: Namespace, start: Callable[..., StreamingQuery]) -> None:
+    """Wait for the stream, or for the query that logs its arrivals to fail."""
+    spark.streams.resetTerminated()
+    start(stream_folder(spark, args.folder, f"{args.output}/arrivals", args.every), args.output, args.every)
+    spark.streams.awaitAnyTermination()
+
+
 def _settings(kind: type[Settings], args: Namespace) -> Settings:
     return kind(**{field.name: getattr(args, field.name) for field in fields(kind)})
 
@@ -201,22 +263,35 @@ def _parser() -> ArgumentParser:
     command.add_argument("--filling", choices=["mean", "regression"], default=InputChoice.filling)
     command.add_argument("--no-clip", dest="clip", action="store_false", help="let fills leave a stay's range")
 
-    command = add(tune_network, "data", "output", settings=tuning.Halving)
+    command = add(tune_network, "data", "output", settings=Halving)
     command.add_argument("--trials", type=int, default=20)
     command.add_argument("--max-epochs", type=int, default=SequenceSettings.max_epochs)
     command.add_argument("--n-shards", type=int, default=SequenceSettings.n_shards)
     command.add_argument("--seed", type=int, default=0)
 
     add(save_bundle, "data", "bundle")
-    add(score_saved, "bundle", "folder", "output").add_argument("--names", nargs="+", help="default: all models")
-    command = add(score_fitted, "folder", "output")
-    command.add_argument("--model", required=True)
-    command.add_argument("--imputer", required=True)
+    add(publish_trees, "data", "bundle").add_argument("trained", nargs="+", help=_PATHS["trained"])
+    add(publish_network, "data", "bundle", "trained").add_argument("--name", help="default: after its cell")
+    saved = add(score_saved, "bundle", "folder", "output")
+    saved.add_argument("--names", nargs="+", help="default: all models")
+    fitted = add(score_fitted, "folder", "output")
+    fitted.add_argument("--model", required=True)
+    fitted.add_argument("--imputer", required=True)
+    arriving = add(score_arrivals_saved, "bundle", "folder", "output")
+    for imputing in (saved, fitted, arriving, add(explain_saved, "bundle", "data", "output")):
+        imputing.add_argument("--probes", type=int, default=0, help="lists of donors to search; default: all donors")
     add(score_network, "folder", "output").add_argument("--model", required=True)
 
+    add(choose_thresholds, "data", "output")
+    command = add(backtest, "data", "output")
+    command.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD)
+    for by_name in (command, arriving):
+        by_name.add_argument("--name", choices=[BOOSTED, FOREST], default=BOOSTED)
+
     command = add(follow, "feed", "output")
     command.add_argument("--table", choices=_LIVE_TABLES, required=True)
-    for streaming in (command, add(ingest, "folder", "output"), add(score_arrivals, "data", "folder", "output")):
+    from_folder = (add(ingest, "folder", "output"), add(score_arrivals, "data", "folder", "output"), arriving)
+    for streaming in (command, add(follow_scores, "data", "feed", "output"), *from_folder):
         streaming.add_argument("--every", help="such as '1 minute'; default: stop once caught up")
 
     command = add(query, "data")

@@ -12,13 +12,21 @@ from wardline.models.training_state import SequenceSettings
 from wardline.models.trees import BOOSTED, FOREST, feature_lists
 from wardline.operators.cohorts import assigned_to
 from wardline.operators.impute import NearestImputer
+from wardline.operators.inverted_file import Probing
 from wardline.operators.sequences import InputChoice
+from wardline.plans.deployment import publish_network, publish_trees, published_nodes, published_weights
 from wardline.plans.loading import import_from_files, prepare_from_files
 from wardline.plans.prepared import table_paths, train_on_panels, train_on_sequences
 from wardline.plans.recurrent import train_and_score, train_and_val, train_network, train_on_inputs, training_sequences
 from wardline.plans.scoring import score_folder_with_features
 from wardline.plans.selection import forward_select, selected_features, store_feature_lists
-from wardline.plans.tabular import filled_patients, fit_and_evaluate, rank_by_fitted_importance, train_and_evaluate
+from wardline.plans.tabular import (
+    Patients,
+    filled_patients,
+    fit_and_evaluate,
+    rank_by_fitted_importance,
+    train_and_evaluate,
+)
 from wardline.plans.tuning import search_settings
 from wardline.queries.inputs import hours_and_sets
 from wardline.schema import WINDOW_LABS
@@ -47,6 +55,26 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train(spark, data_dir, LOGISTIC)
 
 
+def train_with_approximate_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``train_boosted_trees`` for a large table: imputed from an inverted file and rebalanced by a neighbour graph."""
+    settings = TabularSettings(probes=Probing.probes, by_graph=True)
+    return train_and_evaluate(*hours_and_sets(spark, data_dir), new_folder(spark, BOOSTED), settings)
+
+
+def deploy_fitted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes of freshly fitted boosted trees and a forest, as they are read back from their bundle."""
+    patients = Patients.of(*hours_and_sets(spark, data_dir))
+    bundle = publish_trees(new_folder(spark, "bundle"), patients.fit_trees(TabularSettings()), patients)
+    return published_nodes(bundle.trees)
+
+
+def deploy_fitted_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights of a freshly trained GRU, as they are read back from their bundle, with its best epochs."""
+    (hours, sets), trained = hours_and_sets(spark, data_dir), new_folder(spark, "network")
+    train_and_score(hours, sets, trained)
+    return published_weights(publish_network(new_folder(spark, "bundle"), trained, hours).networks)
+
+
 def train_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled patient file scored by a logistic model that is trained on the files alone."""
     imported = new_folder(spark, "imported")
@@ -69,9 +97,9 @@ def fitted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forward_select_features(
-    spark: SparkSession, data_dir: str, kind: str = LOGISTIC, max_features: int | None = None
+    spark: SparkSession, data_dir: str, kind: str = BOOSTED, max_features: int | None = None
 ) -> DataFrame:
-    """Every try of a forward selection, by default for a logistic model and through all 81 features."""
+    """Every try of a forward selection, by default for boosted trees and through all 81 features."""
     output = new_folder(spark, "selection")
     return forward_select(*hours_and_sets(spark, data_dir), output, TabularSettings(kind), max_features=max_features)
 
