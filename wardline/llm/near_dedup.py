@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm.batches import GOLDEN, flat_bytes, flat_values, mix, ranges, run_numbers, small_batches, to_binaries
 from wardline.llm.components import LINKS, relabel, spanning_links
+from wardline.llm.key_filter import cleared, suspected
 from wardline.llm.linking import Similarity, similarity_classes
 from wardline.llm.shingles import ShingleSets
 from wardline.llm.staging import growing, map_groups, one_per_id, store, text_bytes
@@ -79,8 +80,8 @@ def mark_near_copies(
     reach, and that document is kept.
 
     A text with fewer words than a shingle is one shingle. A null text or one without words has
-    none, and is linked with nothing. Null and repeated ids are treated as in ``one_per_id``. Other
-    columns are ignored, and an empty table gives an empty result.
+    none, and is linked with nothing. A very long text counts with all its shingles. Null and repeated ids
+    are treated as in ``one_per_id``. Other columns are ignored, and an empty table gives an empty result.
     """
     forest = Forest.reaching(recall, similarity.percent / 100)
     texts = text_bytes(docs).withColumnRenamed("doc_id", "item")
@@ -88,7 +89,7 @@ def mark_near_copies(
     classes = similarity_classes(
         signed.where("n_shingles > 0"),
         lambda distinct: _candidates(store(distinct.select("item", "tokens", "sketch")), forest, seed),
-        lambda items: texts.join(growing(items), "item", "left_semi"),
+        lambda items: suspected(texts, items, "item").join(growing(items), "item", "left_semi"),
         similarity,
     )
     alone = signed.select(F.col("item").alias("doc_id"), "n_shingles", F.col("item").alias("component_id"))
@@ -96,10 +97,11 @@ def mark_near_copies(
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The documents that ``mark_near_copies`` keeps, with all their columns."""
+    """The documents that ``mark_near_copies`` keeps, with all their columns. Only likely copies are shuffled."""
     copies = store(mark_near_copies(docs, similarity).where("NOT kept").select("doc_id"))
     rows = one_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    return rows.join(growing(copies), "doc_id", "left_anti").select("row.*")
+    acquitted = suspected(rows, copies, "doc_id").join(growing(copies), "doc_id", "left_anti")
+    return cleared(rows, copies, "doc_id").union(acquitted).select("row.*")
 
 
 def _sign(batches: Iterator[pa.RecordBatch], width: int, seed: int) -> Iterator[pa.RecordBatch]:
@@ -126,14 +128,17 @@ def _candidates(signed: DataFrame, forest: Forest, seed: int) -> DataFrame:
         members = frontier.mapInArrow(lambda batches: _branch(batches, forest.branching), "node long, item long")
         nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("item").alias("group"))
         # Storing the counts lets adaptive execution split the join of a huge node.
-        placed = store(members.join(store(nodes.where("size > 1")), "node"))
+        shared = store(nodes.where("size > 1"))
+        placed = store(suspected(members, shared, "node").join(shared, "node"))
         leaves.append(placed.where(is_small).select("node", "item"))
         large = placed.where(~is_small)
         if large.isEmpty():
             break
-        frontier = tokens.join(large.groupBy("item").agg(F.collect_list("node").alias("nodes")), "item")
+        branching = large.groupBy("item").agg(F.collect_list("node").alias("nodes"))
+        frontier = store(suspected(tokens, large, "item").join(branching, "item"))
 
-    sketched = reduce(DataFrame.union, leaves).join(signed.select("item", "sketch"), "item")
+    leaves = reduce(DataFrame.union, leaves)
+    sketched = leaves.join(suspected(signed.select("item", "sketch"), leaves, "item"), "item")
     likely = map_groups(sketched, "node", lambda batch: _compare_sketches(batch, forest.least_agreement), LINKS, 4_096)
     groups = likely.select(F.col("component").alias("group"), F.explode(F.array("item", "component")).alias("item"))
     return groups.unionByName(large.select("group", "item"))
