@@ -156,5 +156,5 @@ def resume_sequence_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_sequence_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight networks from the whole search space, halved twice by validation F1; the last two train to the end."""
-    return search_settings(*hours_and_sets(spark, data_dir), new_folder(spark, "tuning"), n_trials=8)
+    """Five networks, one of each size, thinned out twice by validation F1; the last two train to the end."""
+    return search_settings(*hours_and_sets(spark, data_dir), new_folder(spark, "tuning"), n_trials=5)

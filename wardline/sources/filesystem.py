@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from contextlib import closing
+from pathlib import Path
 
 from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
@@ -63,6 +64,9 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """A mounted file is read directly, since bytes come from the JVM at only a few megabytes a second."""
     system, location = _locate(spark, path)
+    if system.getUri().getScheme() == "file":
+        return Path(system.makeQualified(location).toUri().getPath()).read_bytes()
     with closing(system.open(location)) as stream:
         return b"".join(iter(lambda: bytes(stream.readNBytes(_BYTES_PER_CALL)), b""))
