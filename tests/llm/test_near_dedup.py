@@ -1,12 +1,17 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
+from itertools import combinations
 
 import pytest
 
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, edited, numbered, plain_components, prose, shingles_of
+from wardline.llm import linking
 from wardline.llm.components import LINKS, connected_components
+from wardline.llm.key_filter import cleared, suspected
 from wardline.llm.near_dedup import Forest, mark_near_copies
+from wardline.llm.prefix_filter import possible_links
 from wardline.llm.queries import near_copies, read_documents
 
 
@@ -68,3 +73,44 @@ def test_components_of_a_shuffled_path_and_a_star(spark, corpus_limits):
     found = dict(connected_components(spark.createDataFrame(links * 2, LINKS)).collect())
 
     assert found == dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(101, 130), 200], 100)
+
+
+def test_the_key_filter_suspects_all_listed_rows_and_few_others(spark):
+    rows, keys = spark.range(-50_000, 50_000), spark.range(0, 50_000, 5).selectExpr("int(id) AS id")
+
+    suspects = {row.id for row in suspected(rows, keys, "id").collect()}
+
+    assert suspects >= set(range(0, 50_000, 5)) and len(suspects) < 10_000 + 90_000 / 100
+    assert cleared(rows, keys, "id").count() == 100_000 - len(suspects)
+
+
+@pytest.mark.parametrize("percent", [50, 75, 100])
+def test_the_prefix_filter_keeps_every_similar_pair_with_different_labels(spark, percent):
+    draw = random.Random(percent)
+    sets = [set(draw.sample(range(14), draw.randint(1, 12))) for _ in range(150)]
+    sets += sets[:7]
+    rows = [(0, 4, item, item % 4, len(own), sorted(own)) for item, own in enumerate(sets)]
+    schema = "group long, blocks long, item long, label long, size int, shingles array<long>"
+
+    found = possible_links(spark.createDataFrame(rows, schema), percent).collect()
+
+    groups = [{row.group for row in found if row.item == item} for item in range(len(sets))]
+    led = [{row.group for row in found if row.item == item and row.leads} for item in range(len(sets))]
+    pairs = [(a, b) for a, b in combinations(range(len(sets)), 2) if (a - b) % 4]
+    similar = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    assert similar and all(groups[a] & led[b] or led[a] & groups[b] for a, b in similar)
+
+
+@pytest.mark.parametrize("has_bare_template", [False, True])
+def test_pages_of_one_template_make_few_tile_rows_each(spark, monkeypatch, has_bare_template):
+    """No two pages are similar, but each is to the template alone. All pairs of blocks would take 60 rows a page."""
+    template, compare, tile_rows = prose("template", 164), linking._compare, []
+    texts = {page: f"{template} {prose(page, 40)}" for page in range(1_200)}
+    texts |= {-1: template} if has_bare_template else {}
+    monkeypatch.setattr(linking, "_compare", lambda rows, *rest: tile_rows.append(rows.count()) or compare(rows, *rest))
+    monkeypatch.setattr(linking, "BLOCK_SHINGLES", replace(linking.BLOCK_SHINGLES, default=45_000))
+
+    found = by_id(mark_near_copies(documents(spark, texts)))
+
+    assert sum(row.kept for row in found.values()) == (1 if has_bare_template else 1_200)
+    assert sum(tile_rows) < 8 * 1_200

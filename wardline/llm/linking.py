@@ -6,7 +6,7 @@ compared exactly. A tile returns only as many links as span its components.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.batches import flat_values, mix, run_numbers, starts_run
+from wardline.llm.batches import flat_values, run_numbers, starts_run
 from wardline.llm.components import LINKS, connected_components, merge_components, relabel, spanning_links
-from wardline.llm.repeated_keys import Entries, repeated_keys
+from wardline.llm.key_filter import suspected
+from wardline.llm.prefix_filter import possible_links
 from wardline.llm.shingles import ShingleSets
 from wardline.llm.staging import map_groups, per_text, store
 from wardline.settings import Limit
@@ -78,7 +79,10 @@ def _merge_overlapping(groups: DataFrame) -> DataFrame:
 
 
 def _link_groups(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """A small group is one tile. A large one is dealt into blocks twice, which links most of a family."""
+    """A small group is one tile. A large one is dealt into blocks twice, which links most of a family.
+
+    What may still link across the components that this leaves is narrowed by the prefix filter, and then compared.
+    """
     weights = groups.join(sets.select("item", "size"), "item").groupBy("group").agg(_weight().alias("weight"))
     large = store(weights.select("group", _blocks(F.col("weight"), groups).alias("blocks")).where("blocks > 1"))
 
@@ -89,49 +93,35 @@ def _link_groups(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     if large.isEmpty():
         return components
 
-    members = _linkable(store(groups.join(large, "group", "left_semi").join(sets, "item")), percent)
-    remaining = _remaining_tiles(store(relabel(members.withColumn("label", F.col("item")), "label", components)))
-    return merge_components(components, connected_components(_compare(remaining, sets, percent)))
-
-
-def _linkable(members: DataFrame, percent: int) -> DataFrame:
-    """The members that share enough shingles with the rest of their group to be similar to any of it.
-
-    This exact test takes linear time, and removes the many texts that only have a passage in common.
-    """
-    members = members.withColumn("member", F.xxhash64("group", "item"))
-
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
-        for batch in batches:
-            shingles, bounds = flat_values(batch["shingles"])
-            rows = run_numbers(np.diff(bounds))
-            for start in range(0, len(rows), 1 << 20):
-                part = slice(start, start + (1 << 20))
-                keys = mix((shingles[part] + batch["group"].to_numpy()[rows[part]]).view(np.uint64))
-                yield keys, batch["member"].to_numpy()[rows[part]], np.zeros(len(keys), np.int32)
-
-    def count(owners: np.ndarray, _: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch(list(np.unique(owners, return_counts=True)), ["member", "shared"])
-
-    n_shingles = members.agg(F.sum("size")).first()[0]
-    counts = repeated_keys(members, entries, n_shingles, count, "member long, shared long")
-    counted = members.join(counts.groupBy("member").agg(F.sum("shared").alias("shared")), "member")
-    return counted.where(100 * F.col("shared") >= percent * F.col("size").cast("long")).select("group", "item", "size")
+    labelled = store(relabel(groups.join(large, "group").withColumn("label", F.col("item")), "label", components))
+    divided = labelled.groupBy("group").agg(F.expr("min(label) < max(label) AS is_divided")).where("is_divided")
+    if (divided := store(divided)).isEmpty():
+        return components
+    labelled = labelled.join(divided, "group", "left_semi")
+    narrowed = store(possible_links(store(labelled.join(suspected(sets, labelled, "item"), "item")), percent))
+    if narrowed.isEmpty():
+        return components
+    merged = _merge_overlapping(narrowed).groupBy("group", "item", "label", "size").agg(F.max("leads").alias("leads"))
+    remaining = _compare(_remaining_tiles(store(merged)), suspected(sets, narrowed, "item"), percent)
+    return merge_components(components, connected_components(remaining))
 
 
 def _remaining_tiles(members: DataFrame) -> DataFrame:
-    """Tiles that pair the members outside their group's main component with all members.
+    """Tiles that pair the members outside the core of their group with all members.
 
-    Pairs within that component need no comparison, so the work follows the number of outsiders.
+    The core is the main component, or the members that don't lead if those weigh more. Pairs within
+    either need no comparison, so the work follows the number of outsiders.
     """
-    labels = members.groupBy("group", "label").agg(_weight().alias("weight"))
+    led = F.sum(F.when(~F.col("leads"), F.col("size") + _SET_OVERHEAD).otherwise(0))
+    labels = members.groupBy("group", "label").agg(_weight().alias("weight"), led.alias("led"))
+    core = F.greatest(F.max("weight"), F.sum("led"))
     layouts = labels.groupBy("group").agg(
-        F.max(F.struct("weight", "label"))["label"].alias("main"),
-        _blocks(F.max("weight"), members).alias("inner"),
-        _blocks(F.sum("weight") - F.max("weight"), members).alias("outer"),
+        F.when(F.max("weight") == core, F.max(F.struct("weight", "label"))["label"]).alias("main"),
+        _blocks(core, members).alias("inner"),
+        _blocks(F.sum("weight") - core, members).alias("outer"),
     )
     # Outer blocks are numbered from 0, and inner ones below it.
-    inside = F.col("label") == F.col("main")
+    inside = F.coalesce(F.col("label") == F.col("main"), ~F.col("leads"))
     block = F.when(inside, -1 - F.pmod(F.xxhash64("item"), "inner")).otherwise(F.pmod(F.xxhash64("item"), "outer"))
     partners = F.sequence(F.when(inside, 0).otherwise(-F.col("inner")), F.col("outer") - 1)
     placed = members.join(store(layouts.where("outer > 0")), "group")
