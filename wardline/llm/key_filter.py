@@ -14,6 +14,8 @@ from wardline.llm.bloom import FILTER_WORDS
 
 # A row of a broadcast table takes about this many times the size of its word.
 _ROW_OVERHEAD = 8
+# At this load, about one other row in 200 is suspected.
+_KEYS_PER_WORD = 4
 
 
 def suspected(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
@@ -27,7 +29,8 @@ def cleared(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
 
 
 def _filtered(rows: DataFrame, keys: DataFrame, column: str, how: str) -> DataFrame:
-    hashed, n_words = f"xxhash64(bigint({column}))", 1 + FILTER_WORDS.of(rows.sparkSession) // _ROW_OVERHEAD
+    n_words = 1 + min(keys.count() // _KEYS_PER_WORD, FILTER_WORDS.of(rows.sparkSession) // _ROW_OVERHEAD)
+    hashed = f"xxhash64(bigint({column}))"
     word = f"pmod(shiftright({hashed}, 24), {n_words})"
     mask = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in range(0, 24, 6))
     words = keys.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({mask})").alias("_bits"))
