@@ -13,3 +13,22 @@ def test_one_command_reads_what_another_wrote(spark, tmp_path):
 
     encoded = spark.read.parquet(f"{tmp_path}/ids").select("doc_id", "round_trip")
     assert sorted(encoded.collect()) == [(2, True), (3, True)]
+
+
+def test_distinct_embeddings_are_clustered(spark, tmp_path):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.1]), (3, [0.0, 1.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/raw")
+
+    main(["embedding-dedup", f"{tmp_path}/raw", f"{tmp_path}/distinct"])
+    main(["cluster", f"{tmp_path}/distinct", f"{tmp_path}/out", "--n-clusters=1", "--dimensions=2"])
+
+    assert spark.read.parquet(f"{tmp_path}/out/clusters").first()[:3] == (0, [128, 128], 2)
+
+
+def test_the_costs_of_a_repair_are_options(spark, tmp_path):
+    # A made-up conversation that lacks its answer.
+    spark.createDataFrame([(1, 0, "user", "Hi.")], ["conv_id", "turn", "role", "text"]).write.parquet(f"{tmp_path}/raw")
+
+    for cost, audit in {3: "KI", 5: "D"}.items():
+        main(["repair-chats", f"{tmp_path}/raw", f"{tmp_path}/{cost}", f"--insert={cost}"])
+        assert spark.read.parquet(f"{tmp_path}/{cost}").first().audit == audit

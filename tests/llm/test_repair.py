@@ -82,7 +82,7 @@ def test_hostile_conversations_match_the_search(spark, corpus_limits):
     for conv_id, own in conversations_of(rows).items():
         made = [turn for part in slices if part.conv_id == conv_id for turn in part.turns]
         assert made == cheapest_repair([row[1:] for row in own])[2]
-    assert max(len(part.audit.replace("I", "")) for part in slices) <= 3 * SLICE_TURNS.of(spark)
+    assert max(len(part.audit.replace("I", "")) for part in slices) <= SLICE_TURNS.of(spark)
 
 
 def test_ordinary_conversations_are_shuffled_and_parsed_once(spark):

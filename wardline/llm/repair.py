@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from wardline.llm import repair_grammar as grammar
 from wardline.llm.repair_grammar import Cell, Chart, EditCosts
 from wardline.llm.staging import store, text_or_empty
+from wardline.operators.ranking import number_in_order
 from wardline.settings import Limit
 
-# A conversation with more rows is cut into slices of about this many. It also bounds the cells that are joined at once.
+# A conversation with more rows is cut into slices of this many. It also bounds the cells that are joined at once.
 SLICE_TURNS = Limit("spark.wardline.llm.sliceTurns", 1_024)
 
 FAULTS = ("blank", "duplicate", "truncated")
@@ -65,9 +66,9 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts()) -> Da
     )
     limit = SLICE_TURNS.of(turns.sparkSession)
     long = store(rows.groupBy("conv_id").count().where(F.col("count") > limit))
-    if not (n_long_rows := long.agg(F.sum("count")).first()[0]):
+    if long.isEmpty():
         return _repair_whole(rows, costs)
-    sliced = _cut(rows.join(long, "conv_id", "left_semi"), math.ceil(n_long_rows / limit))
+    sliced = _cut(store(rows.join(long, "conv_id", "left_semi")), limit)
     return _repair_whole(rows.join(long, "conv_id", "left_anti"), costs).union(_repair_sliced(sliced, costs))
 
 
@@ -94,7 +95,7 @@ def summarize_repairs(repaired: DataFrame, conversations: DataFrame | None = Non
 
 def _repair_whole(rows: DataFrame, costs: EditCosts) -> DataFrame:
     alone = rows.selectExpr("*", "false AS seen", "CAST(NULL AS struct<turn: long, role: string>) AS before")
-    slices = _diagnose(alone, ["conv_id"]).selectExpr("*", "0 AS slice", "CAST(NULL AS array<int>) AS nonterminal")
+    slices = _diagnose(alone, ["conv_id"]).selectExpr("*", "0L AS slice", "CAST(NULL AS array<int>) AS nonterminal")
     return _apply_edits(slices, costs).withColumn("is_whole", F.lit(True))
 
 
@@ -110,11 +111,10 @@ def _repair_sliced(rows: DataFrame, costs: EditCosts) -> DataFrame:
     return _apply_edits(slices.join(chosen, list(_SLICE)), costs).withColumn("is_whole", F.lit(False))
 
 
-def _cut(rows: DataFrame, n_slices: int) -> DataFrame:
-    """Add ``slice``. Range boundaries are sampled, so it is stored. The row number lets them part equal rows too."""
-    numbered = rows.withColumn("row", F.monotonically_increasing_id())
-    ranged = numbered.repartitionByRange(n_slices, "conv_id", *_ORDER, "row")
-    return store(ranged.drop("row").withColumn("slice", F.spark_partition_id()))
+def _cut(rows: DataFrame, slice_turns: int) -> DataFrame:
+    """Add ``slice``, which rises in steps of 1. The row number lets the ranking part equal rows too."""
+    ranked = number_in_order(rows.withColumn("row", F.monotonically_increasing_id()), ["conv_id", *_ORDER, "row"])
+    return store(ranked.selectExpr(*rows.columns, f"position DIV {slice_turns} AS slice"))
 
 
 def _with_earlier_slices(rows: DataFrame) -> DataFrame:
@@ -127,9 +127,9 @@ def _with_earlier_slices(rows: DataFrame) -> DataFrame:
     repeats = places.join(store(firsts.where("first < last")), said)
     later = repeats.where("slice > first").select(*said, "slice", F.lit(True).alias("seen"))
 
-    ends = rows.groupBy(*_SLICE).agg(F.max(F.struct("turn", "role")).alias("last"))
-    seams = ends.select(*_SLICE, F.lag("last").over(Window.partitionBy("conv_id").orderBy("slice")).alias("before"))
-    return rows.join(later, [*said, "slice"], "left").fillna({"seen": False}).join(seams, list(_SLICE))
+    following = (F.col("slice") + 1).alias("slice")
+    seams = rows.groupBy("conv_id", following).agg(F.max(F.struct("turn", "role")).alias("before"))
+    return rows.join(later, [*said, "slice"], "left").fillna({"seen": False}).join(seams, list(_SLICE), "left")
 
 
 def _diagnose(rows: DataFrame, keys: list[str]) -> DataFrame:
