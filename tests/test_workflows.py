@@ -11,7 +11,7 @@ from wardline.cli import main
 from wardline.models.recurrent import Network
 from wardline.models.tabular import FittedModel, TabularSettings
 from wardline.models.training_state import SequenceSettings
-from wardline.models.trees import SavedTrees
+from wardline.models.trees import SavedTrees, feature_lists
 from wardline.operators.features import panel_features, stay_features
 from wardline.operators.impute import fit_means
 from wardline.operators.panel import cut_and_align
@@ -27,7 +27,12 @@ from wardline.plans.tabular import Patients
 from wardline.queries.imputation import impute_iterative_per_patient
 from wardline.queries.inputs import hours_and_sets, load_stays, tree_tables
 from wardline.queries.sequences import sequence_features_with_windows
-from wardline.queries.training import score_files_with_new_model, train_from_files
+from wardline.queries.training import (
+    score_files_with_new_model,
+    train_from_files,
+    train_on_selection_round,
+    train_with_approximate_searches,
+)
 from wardline.schema import FILES, WINDOW_LABS
 from wardline.sources.tables import read_table
 
@@ -131,3 +136,45 @@ def test_models_rank_files_that_they_were_not_fitted_on(spark, data_root, query,
     unseen = scores[scores.dataset != "train"] if "dataset" in scores else scores
     assert scores.file_path.is_unique
     assert roc_auc(unseen.label.to_numpy(), unseen.probability.to_numpy()) >= 0.7
+
+
+def held_out_auc(scores) -> float:
+    held_out = scores[scores.dataset != "train"]
+    return roc_auc(held_out.label.to_numpy(), held_out.probability.to_numpy())
+
+
+def test_models_of_stored_lists_get_their_filled_inputs_and_rank_well(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    lists = feature_lists(read_table(spark, data_dir, "model_features"))
+    filled = Patients.of(*hours_and_sets(spark, data_dir)).filled("val").flat().toPandas().set_index("id")
+
+    fits = dict(list(train_on_selection_round(spark, data_dir).toPandas().groupby(["model_name", "round_no"])))
+
+    for (kind, size), scores in fits.items():
+        val = scores[scores.dataset == "val"]
+        np.testing.assert_allclose(np.stack(val.inputs), filled.loc[val.id, list(lists[kind][:size])], atol=1e-12)
+    assert len(fits) == 3 and min(held_out_auc(fits["boosted", 43]), held_out_auc(fits["forest", 23])) >= 0.78
+
+
+def test_a_network_learns_from_counts_and_regression_fills(spark, data_root, tmp_path):
+    choice, inputs = InputChoice(counted=WINDOW_LABS, filling="regression"), hours_and_sets(spark, f"{data_root}/sf0.1")
+    scores = train_on_inputs(*inputs, str(tmp_path), choice, SequenceSettings(max_epochs=3)).toPandas()
+    assert held_out_auc(scores[scores.dataset == "val"]) >= 0.65
+
+
+def test_approximate_searches_keep_the_ranking_of_boosted_trees(spark, data_root):
+    assert held_out_auc(train_with_approximate_searches(spark, str(data_root / "sf0.1")).toPandas()) >= 0.78
+
+
+def test_files_imputed_from_an_inverted_file_score_as_they_do_exactly(spark, data_root, tmp_path):
+    data_dir, files = str(data_root / "sf0.1"), f"{data_root}/sf0.01/patient_files.parquet"
+    model = SavedTrees.load(*tree_tables(spark, data_dir))
+    imputer = Patients.of(*hours_and_sets(spark, data_dir), datasets=["train"]).imputer
+
+    exact, probed = (
+        score_folder_with_features(spark, files, f"{tmp_path}/{probes}", model, imputer.probed(probes)).toPandas()
+        for probes in (0, 48)
+    )
+
+    both = exact.merge(probed, on="file_path", how="outer")
+    assert len(both) == len(exact) and np.isclose(both.probability_x, both.probability_y).mean() >= 0.9

@@ -22,8 +22,8 @@ from wardline.functions.arrays import to_matrix
 from wardline.functions.histograms import BINS, SPLIT, Boosting, Ensemble, best_splits, derivatives, histograms
 from wardline.models.metrics import Confusion, tally
 from wardline.models.trees import node_table
+from wardline.operators.exchange import sum_over_batches
 from wardline.operators.quantiles import aggregate_with_quantiles
-from wardline.operators.sums import sum_over_batches
 from wardline.operators.vectors import FeatureVectors
 from wardline.schema import LABEL
 from wardline.settings import BOOSTED_VALUES, shuffle_partitions

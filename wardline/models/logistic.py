@@ -13,8 +13,8 @@ import pyarrow as pa
 
 from wardline.functions.arrays import to_matrix
 from wardline.models.metrics import Confusion, tally
+from wardline.operators.exchange import sum_over_partitions
 from wardline.operators.sampling import Classes
-from wardline.operators.sums import sum_over_partitions
 from wardline.operators.vectors import FeatureVectors
 from wardline.schema import LABEL
 

@@ -24,8 +24,8 @@ from wardline.models.boosting import Booster
 from wardline.models.logistic import fit_logistic
 from wardline.models.metrics import with_predicted_class
 from wardline.models.trees import BOOSTED, FOREST, SavedTrees, node_table
+from wardline.operators.exchange import collect_model
 from wardline.operators.sampling import Classes, Interpolation, thin_majority
-from wardline.operators.sums import collect_model
 from wardline.operators.vectors import FeatureVectors
 from wardline.schema import DEFAULT_LOOKBACK, DEFAULT_WINDOW, LABEL
 from wardline.sources import filesystem

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from wardline.functions.arrays import to_matrix
 from wardline.models.metrics import with_predicted_class
+from wardline.operators.exchange import collect_model, sum_over_batches
 from wardline.operators.ranking import rank_features
-from wardline.operators.sums import collect_model, sum_over_batches
 from wardline.operators.vectors import FeatureVectors
 from wardline.sources.tables import SCHEMAS, arrow_schema
 

@@ -26,7 +26,7 @@ from wardline.functions.columns import schema_with
 from wardline.functions.draws import uniform
 from wardline.functions.nearest import DonorBlock, open_radius
 from wardline.operators.block_search import first_copies, narrowed, search_in_waves
-from wardline.operators.sums import sum_over_batches
+from wardline.operators.exchange import sum_over_batches
 from wardline.settings import SEARCH_BLOCK_ROWS
 from wardline.sources.workspace import materialize
 
