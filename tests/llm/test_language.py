@@ -5,9 +5,10 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.made_up import by_id, documents, prose
-from wardline.llm.byte_cnn import WINDOW_BYTES, ByteCnn
+from wardline.llm.byte_cnn import PADDING, WINDOW_BYTES, ByteCnn
 from wardline.llm.language import fit_language_model
 from wardline.llm.queries import document_languages, read_documents
 
@@ -74,6 +75,50 @@ def test_partitioning_changes_no_weight(labelled, model):
     assert all(map(np.array_equal, again.network.weights, model.network.weights))
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_a_language_of_ten_texts_in_many_rows_is_learnt(spark, seed):
+    copied = F.lit([prose(text_no, 40, _LETTERS["harsh"]) for text_no in range(10)])[F.col("id") % 10]
+    varied = F.translate(F.sha2(F.col("id").cast("string"), 512), "0123456789abcdef", f"{_LETTERS['latin']}aei  ")
+    rows = spark.range(200_000).select(F.stack(F.lit(2), copied, F.lit("harsh"), varied, F.lit("latin")))
+
+    model = fit_language_model(rows.toDF("text", "lang"), steps=200, seed=seed)
+
+    unseen = documents(spark, dict(enumerate(prose("unseen", 30, _LETTERS[lang]) for lang in ("harsh", "latin"))))
+    assert [row.lang_pred for row in sorted(model.identify(unseen).collect())] == ["harsh", "latin"]
+
+
+def _plain_probabilities(network: ByteCnn, text: str) -> np.ndarray:
+    """Window by window, filter width by width and position by position."""
+    data, total = text.encode().lower(), 0
+    for start in range(0, len(data), WINDOW_BYTES):
+        own = data[start : start + WINDOW_BYTES]
+        window, pooled = own.ljust(WINDOW_BYTES, bytes([PADDING])), []
+        for table in network.filters:
+            positions = range(WINDOW_BYTES - len(table) + 1)
+            pooled += [*np.max([sum(tap[byte] for tap, byte in zip(table, window[at:])) for at in positions], axis=0)]
+        odds = np.exp(np.maximum(np.float64(pooled) + network.filter_bias, 0) @ network.output + network.output_bias)
+        total += len(own) * odds / odds.sum()
+    return total / len(data)
+
+
+def test_scores_equal_a_plain_forward_pass(spark, model):
+    texts = dict(enumerate(["A", "k" * 128, "e" * 128 + "x", *(prose(seed, 60, "aeikqxαβ") for seed in range(5))]))
+
+    found = by_id(model.identify(documents(spark, texts)))
+
+    for doc_id, text in texts.items():
+        chances = _plain_probabilities(model.network, text)
+        assert found[doc_id][2:] == (model.languages[chances.argmax()], pytest.approx(chances.max(), rel=1e-4))
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    blind = replace(model.network, output=0 * model.network.output, output_bias=0 * model.network.output_bias)
+
+    (found,) = replace(model, network=blind).identify(documents(spark, {1: "word"})).collect()
+
+    assert found[2:] == ("greek", pytest.approx(1 / 3))
+
+
 def test_without_labels_everything_is_undetermined(labelled):
     model = fit_language_model(labelled.where("lang IS NULL"))
 

@@ -74,12 +74,15 @@ class ByteCnn:
 
 
 def train(windows: np.ndarray, classes: np.ndarray, n_classes: int, steps: int, seed: int) -> ByteCnn:
-    """Fit by Adam with a falling rate. Some windows are cut short, so that short texts are learnt too."""
-    draws = np.random.default_rng(seed)
+    """Fit by Adam with a falling rate. Some windows are cut short, so that short texts are learnt too.
+
+    A class is drawn by the square root of its windows, so one with few texts isn't drowned out.
+    """
+    draws, shares = np.random.default_rng(seed), np.cumsum(np.bincount(classes)[classes] ** -0.5)
     network = ByteCnn.random(n_classes, draws)
     moments = [np.zeros((2, *weight.shape), np.float32) for weight in network.weights]
     for step in range(1, steps + 1):
-        rows = draws.integers(len(windows), size=_BATCH)
+        rows = shares.searchsorted(draws.random(_BATCH) * shares[-1])
         shortened = draws.random(_BATCH) < _SHORTENED_SHARE
         lengths = np.where(shortened, draws.integers(1, WINDOW_BYTES, _BATCH), WINDOW_BYTES)
         batch = np.where(np.arange(WINDOW_BYTES) < lengths[:, None], windows[rows], PADDING)

@@ -3,31 +3,33 @@
 from __future__ import annotations
 
 from bisect import bisect
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.draws import uniform
 from wardline.llm import byte_cnn
 from wardline.llm.batches import LOWER_CASE, flat_bytes, ranges, run_numbers
 from wardline.llm.byte_cnn import PADDING, WINDOW_BYTES, ByteCnn
-from wardline.llm.staging import per_text
+from wardline.llm.staging import per_text, store
 
 UNDETERMINED = "und"
 
 _PREDICTION = "lang_pred string, score double"
 _WINDOWS_AT_ONCE = 8_192
+_SPARE_TURNS = 40
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """Judges a text by all of its bytes, and by nothing else.
 
-    The text is cut into windows, and their probabilities are averaged, weighted by their bytes.
+    A text of any length is cut into windows, and their probabilities are averaged, weighted by their bytes.
     A text that is null or has no letter is ``und`` with score 0, as is every text if there was
     nothing to learn from. Ties go to the first language in alphabetical order. Rows are judged one
     by one, so repeated rows, null ids and empty tables pass through as they are.
@@ -79,27 +81,17 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn the non-null values of ``lang`` from ``text``.
 
-    The network sees a seeded sample of at most ``max_documents``, shared about evenly among the
-    languages, and at most ``windows_per_document`` evenly spaced windows of each. That is 8 MB by
-    default, whatever the size of the table. Copies count once, and texts without a letter teach
-    nothing. More languages than ``max_documents`` are refused.
+    The network sees a seeded sample of at most ``max_documents``, shared evenly among the languages as
+    far as they have that many, and at most ``windows_per_document`` evenly spaced windows of each. That is
+    8 MB by default, whatever the size of the table. Copies count once, texts without a letter teach nothing,
+    and every language with another text is learnt. More languages than ``max_documents`` are refused.
     """
-    labelled = labelled.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull())
-    sizes = labelled.groupBy("lang").count().limit(max_documents + 1).collect()
-    if len(sizes) > max_documents:
-        raise ValueError(f"a sample of {max_documents} documents can't cover all languages")
-    if not sizes:
-        return LanguageModel((), None)
-
-    # The draw times the size of the language is about a document's place in a random order of that language.
-    size_of = F.create_map(*(F.lit(value) for row in sizes for value in row))
-    placed = labelled.withColumn("place", uniform(seed, "language", "text") * size_of[F.col("lang")])
-    each = bisect(range(max_documents), max_documents, key=lambda most: sum(min(size, most) for _, size in sizes))
-    likely = placed.where((F.col("place") < 2 * each) & F.col("text").rlike(r"\p{L}"))
-    windows = likely.select("place", "lang", _spaced_windows(windows_per_document).alias("windows")).distinct()
-    sample = windows.orderBy("place", "lang", "windows").limit(max_documents).collect()
-    if not sample:
+    labelled = labelled.select(F.col("lang").cast("string"), "text", uniform(seed, "language", "text").alias("draw"))
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    if not (cutoffs := _cutoffs(store(labelled.select("lang", "draw").distinct()), max_documents)):
         return LanguageModel((), None)
+    drawn = labelled.where(F.col("draw") <= _by_language(cutoffs))
+    sample = sorted(drawn.select("lang", _spaced_windows(windows_per_document).alias("windows")).distinct().collect())
 
     languages, classes = np.unique([row.lang for row in sample for _ in row.windows], return_inverse=True)
     data, bounds = flat_bytes(pa.array([bytes(window) for row in sample for window in row.windows]))
@@ -107,6 +99,28 @@ def fit_language_model(
     return LanguageModel(tuple(languages.tolist()), network)
 
 
+def _cutoffs(draws: DataFrame, max_documents: int) -> dict[str, float]:
+    """Per language, the greatest draw that the sample takes, if the languages take their smallest ones in turn."""
+    sizes = dict(draws.groupBy("lang").count().limit(max_documents + 1).collect())
+    if len(sizes) > max_documents:
+        raise ValueError(f"a sample of {max_documents} documents can't cover all languages")
+    if not sizes:
+        return {}
+
+    def taken_in(turns: int) -> int:
+        return sum(min(size, turns) for size in sizes.values())
+
+    # A draw times the size of its language is about its turn, so only the likely ones need to be ranked.
+    turns = bisect(range(max_documents), max_documents, key=taken_in)
+    likely = draws.where(F.col("draw") * _by_language(sizes) < 2 * turns + _SPARE_TURNS)
+    ranked = likely.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    return dict(ranked.orderBy("turn", "lang").limit(max_documents).groupBy("lang").max("draw").collect())
+
+
+def _by_language(values: Mapping[str, float]) -> Column:
+    return F.create_map(*(F.lit(part) for entry in values.items() for part in entry))[F.col("lang")]
+
+
 def _spaced_windows(most: int) -> Column:
     size = F.octet_length("text").cast("long")
     count = F.least(F.ceil(size / WINDOW_BYTES), F.lit(most))
