@@ -32,7 +32,8 @@ def odd_documents(spark):
 
 
 def _stored_tokens(docs):
-    tokens = write_token_store(docs, new_folder(docs.sparkSession, "tokens"), tokenizer_file(BYTE_BPE_FILE), 2)
+    folder = new_folder(docs.sparkSession, "tokens")
+    tokens = write_token_store(docs, folder, tokenizer_file(BYTE_BPE_FILE), 2, keep_repeats=False)
     return tokens.fetch(tokens.keys())
 
 

@@ -73,9 +73,10 @@ def _text_for_python() -> Column:
     return text_or_empty().cast("binary")
 
 
-def text_bytes(docs: DataFrame) -> DataFrame:
-    """``one_per_id`` narrowed to a long ``doc_id`` and ``text`` as UTF-8 bytes, with null as empty."""
-    docs = one_per_id(docs.select("doc_id", "text"))
+def text_bytes(docs: DataFrame, keep_repeats: bool = False) -> DataFrame:
+    """``one_per_id``, or all rows with an id, as a long ``doc_id`` and ``text`` in UTF-8 bytes, with null as empty."""
+    docs = docs.select("doc_id", "text")
+    docs = docs.where("doc_id IS NOT NULL") if keep_repeats else one_per_id(docs)
     return docs.select(F.col("doc_id").cast("long"), _text_for_python().alias("text"))
 
 

@@ -52,6 +52,7 @@ class TokenStore:
     path: str
 
     def keys(self) -> DataFrame:
+        """Every ``doc_id``, as often as it was written."""
         return self.spark.read.parquet(f"{self.path}/contents").select("doc_id")
 
     def fetch(self, keys: DataFrame) -> DataFrame:
@@ -88,13 +89,16 @@ def write_token_store(
     end_id: int,
     shard_documents: int = 25_000,
     part_keys: int = 65_536,
+    keep_repeats: bool = True,
 ) -> TokenStore:
     """Encode every whole text, append ``end_id``, and write a store into a new folder.
 
     A shard holds up to about ``shard_documents``, and an index file about ``part_keys``. A null
-    text is empty, and so only the end id. Invalid UTF-8 becomes replacement characters. Null and
-    repeated ids are treated as in ``one_per_id``. Other columns are ignored, and an empty table
-    gives a store without keys.
+    text is empty, and so only the end id. A very long one is stored whole, in one shard. Invalid UTF-8
+    becomes replacement characters. Rows without an id are left out. Those that repeat an id, as a mix
+    does on purpose, are all written side by side, and the index leads to the first; without
+    ``keep_repeats`` they are treated as in ``one_per_id``. Other columns are ignored, and an empty
+    table gives a store without keys.
     """
     spark = docs.sparkSession
     if filesystem.exists(spark, path):
@@ -111,11 +115,13 @@ def write_token_store(
             encoder = TextEncoder(definition.value)
             yield from _write_shard(path, shard, chain([first], batches), encoder, end_id, id_type)
 
-    texts = text_bytes(docs)
+    texts = text_bytes(docs, keep_repeats)
     n_documents = texts.count()
     shards = task_count(spark, n_documents, _DOCUMENTS_PER_TASK[0], shard_documents)
     parts = 1 + n_documents // part_keys
-    ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
+    # The text orders the rows of one id, and the row number lets a great many equal ones part.
+    order = {"doc_id": F.col("doc_id"), "version": F.xxhash64("text"), "row": F.monotonically_increasing_id()}
+    ordered = texts.withColumns(order).repartitionByRange(shards, *order).sortWithinPartitions(*order)
     valid = F.make_valid_utf8(F.col("text").cast("string"))
     tasks = ordered.withColumns({"text": valid, "task": F.spark_partition_id()})
     contents = store(tasks.mapInArrow(write_shard, _CONTENTS), f"{path}/contents")
@@ -168,6 +174,8 @@ def _write_shard(
 
 
 def _write_index(path: str, rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by("start")
+    rows = rows.filter(starts_run(rows["doc_id"].to_numpy()))
     keys = rows["doc_id"].to_numpy().view(np.uint64)
     perfect = PerfectHash.of(keys)
     slots = np.empty(len(keys), _SLOT)
