@@ -1,14 +1,17 @@
 from __future__ import annotations
 
 from collections import Counter
+from fractions import Fraction
 from itertools import product
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.made_up import by_id, words_of
+from wardline.llm import mixing
 from wardline.llm.mixing import Recipe, mix_sources, plan_mix
 from wardline.llm.queries import read_documents, source_mix
 from wardline.llm.subset_sum import fit_budget
@@ -79,3 +82,38 @@ def test_a_huge_budget_is_met_exactly_and_evenly():
 
     assert taken @ sizes == budget
     assert taken / counts == pytest.approx(1 / 3, rel=1e-3)
+
+
+def test_the_reserve_widens_until_a_large_budget_is_met():
+    sizes, counts = np.array([1_000, 1_001]), np.array([1_000, 1_000])
+    sums = np.add.outer(*(size * np.arange(1_001) for size in sizes)).ravel()
+
+    for budget in (60_000, 500_000, 300_700, 1_234_567, 1_900_001):
+        assert abs(fit_budget(sizes, counts, budget) @ sizes - budget) == np.abs(sums - budget).min()
+    assert 0 < abs(fit_budget(sizes, counts, 500_000, max_reserve=65_536) @ sizes - 500_000) <= 500
+
+
+def test_targets_equal_capping_and_resharing_in_exact_fractions(spark):
+    sizes = np.random.default_rng(0).lognormal(3, 2, 25).astype(int).tolist()
+    rows = [(at, f"s{at:02}", "w " * size) for at, size in enumerate(sizes)]
+    weights, targets = {at: (5, 2, 1)[at % 3] for at in range(25)}, {}
+    while True:
+        level = Fraction(sum(sizes) - sum(targets.values()), sum(weights.values()))
+        if not (capped := {at: 3 * sizes[at] for at in weights if level * weights[at] > 3 * sizes[at]}):
+            break
+        weights, targets = {at: weight for at, weight in weights.items() if at not in capped}, targets | capped
+
+    plan = by_id(plan_mix(spark.createDataFrame(rows, "doc_id long, source string, text string")))
+
+    expected = targets | {at: float(level * weight) for at, weight in weights.items()}
+    assert {at: row.target for at, row in plan.items()} == pytest.approx(expected)
+
+
+def test_equal_draws_go_by_id_and_empty_or_very_long_texts_stay_whole(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "uniform", lambda *_: F.lit(0.5))
+    texts = ["", "word " * 300_000, *["one two"] * 10]
+    docs = spark.createDataFrame([(at, "s", text) for at, text in enumerate(texts)][::-1], ["doc_id", "source", "text"])
+
+    plan = by_id(plan_mix(docs, Recipe(budget_share=300_006 / 300_020)))
+
+    assert [plan[at].taken for at in range(12)] == [0, 300_000, 2, 2, 2, *[0] * 7]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardline.functions.draws import uniform
 from wardline.llm.quality import WORD
 from wardline.llm.staging import growing, one_per_id, store, text_or_empty
-from wardline.llm.subset_sum import fit_budget
+from wardline.llm.subset_sum import MAX_RESERVE, fit_budget
 from wardline.operators.ranking import number_in_order
 from wardline.settings import shuffle_partitions
 
@@ -31,6 +31,8 @@ class Recipe:
     # No source gives more than this many times its size. The others make up for it, by weight.
     max_epochs: int = 3
     seed: int = 0
+    # The most words of a source's budget that the knapsack fits, at some 30 bytes of a task's memory each.
+    max_reserve: int = MAX_RESERVE
 
     def __post_init__(self) -> None:
         if not self.weights or min(self.weights) <= 0 or self.budget_share < 0 or self.max_epochs < 1:
@@ -45,8 +47,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     a seeded order picks them; equal draws go by id. Neither row order nor partitioning matters.
 
     A null text has no words. A document without words is only taken with its whole source, and
-    never if that has no words. A null source is a source of its own. Null and repeated ids are
-    treated as in ``one_per_id``. Other columns are ignored, and an empty table gives an empty result.
+    never if that has no words. A very long one is taken whole or not at all, even if its source then
+    misses its target. A null source is a source of its own. Null and repeated ids are treated as in
+    ``one_per_id``. Other columns are ignored, and an empty table gives an empty result.
     """
     docs = one_per_id(docs.select("doc_id", "text", "source"))
     # This key is never null and sorts like the source, with null last.
@@ -57,7 +60,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     # A source has one row per distinct size here, which is at most the square root of twice its words.
     histogram = store(sized.groupBy("origin", "size").count())
     by_source = histogram.join(_targets(histogram, recipe), "origin").groupBy("origin")
-    quotas = store(by_source.applyInArrow(lambda sizes: _fit_source(sizes, recipe.seed), _QUOTAS))
+    quotas = store(by_source.applyInArrow(lambda sizes: _fit_source(sizes, recipe), _QUOTAS))
 
     copies = F.col("epochs") + (F.col("place") <= F.col("quota")).cast("long")
     return _placed(sized, quotas, recipe.seed).select(
@@ -90,11 +93,11 @@ def _targets(histogram: DataFrame, recipe: Recipe) -> DataFrame:
         level = raised
 
 
-def _fit_source(sizes: pa.Table, seed: int) -> pa.Table:
+def _fit_source(sizes: pa.Table, recipe: Recipe) -> pa.Table:
     sizes = sizes.sort_by("size")
     source_size, target = sizes["source_size"][0].as_py(), sizes["target"][0].as_py()
     epochs, budget = divmod(round(target), max(source_size, 1))
-    quotas = fit_budget(sizes["size"].to_numpy(), sizes["count"].to_numpy(), budget, seed)
+    quotas = fit_budget(sizes["size"].to_numpy(), sizes["count"].to_numpy(), budget, recipe.seed, recipe.max_reserve)
     kept = sizes.select(["origin", "size", "source_size", "target"])
     return kept.append_column("epochs", pa.array(np.full(len(sizes), epochs))).append_column("quota", pa.array(quotas))
 

@@ -6,21 +6,34 @@ from collections.abc import Iterator
 
 import numpy as np
 
-# The part of a large budget that is left to the dynamic program.
-_RESERVE = 1 << 16
+# The part of a large budget that is left to the dynamic program at first, and at most.
+_FIRST_RESERVE, MAX_RESERVE = 1 << 16, 1 << 22
 
 
-def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0) -> np.ndarray:
+def fit_budget(
+    sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0, max_reserve: int = MAX_RESERVE
+) -> np.ndarray:
     """The number to take of each of the distinct, ascending ``sizes``, at most its count.
 
-    The reserve is 65,536 or twice the greatest size. A budget up to that is met as nearly as any
-    choice can meet it, from below in a tie. Of a larger one, all but the reserve is first taken in
-    equal shares from all sizes, which keeps their distribution and bounds the table of sums.
-    Items of size 0 are never taken.
+    All but a reserve of the budget is taken in equal shares from all sizes, which keeps their distribution,
+    and the dynamic program fits the rest. The reserve is widened while a nearer sum might exist. So a budget
+    up to ``max_reserve``, or twice the greatest size, is met as nearly as any choice can meet it, from below
+    in a tie. That limit bounds the table of sums. Items of size 0 are never taken.
     """
-    reserve = max(_RESERVE, 2 * int(sizes.max(initial=0)))
-    bulk = _in_proportion(sizes, counts, max(budget - reserve, 0))
-    return bulk + _nearest_sum(sizes, counts - bulk, budget - int(bulk @ sizes), seed)
+
+    def miss(total: int) -> tuple[int, int]:
+        return abs(total - budget), total
+
+    step = max(int(np.gcd.reduce(sizes)), 1)
+    least_miss = min(miss(budget - budget % step), miss(budget + -budget % step))
+    reserve, tries = max(min(_FIRST_RESERVE, max_reserve), 2 * int(sizes.max(initial=1))), []
+    while True:
+        bulk = _in_proportion(sizes, counts, max(budget - reserve, 0))
+        tries.append(bulk + _nearest_sum(sizes, counts - bulk, budget - int(bulk @ sizes), seed))
+        best = min(tries, key=lambda taken: miss(int(taken @ sizes)))
+        if miss(int(best @ sizes)) == least_miss or reserve >= min(budget, max_reserve):
+            return best
+        reserve = min(4 * reserve, max_reserve)
 
 
 def _in_proportion(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
