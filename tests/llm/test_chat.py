@@ -67,5 +67,17 @@ def test_segment_size_changes_no_text(spark):
     assert join_segments(small).collect() == join_segments(large).collect()
 
 
+@pytest.mark.parametrize("turn", [None, 7])
+def test_many_rows_with_one_turn_number_or_none_are_cut_by_rank(spark, turn):
+    said = sorted([("user", "Again.")] * 6_000 + [(["assistant", "user"][at % 2], str(at)) for at in range(10_000)])
+    turns = spark.createDataFrame([(1, turn, *row) for row in said[::-1]], _SCHEMA)
+
+    parts = format_conversations(turns)
+
+    assert parts.count() == 16_000 // 256 + 1
+    lines = "".join(f"{role}\n{text}\n" for role, text in said)
+    assert digest_conversations(parts).first()[:3] == (1, 16_000, _sha256(lines))
+
+
 def test_no_turns_give_no_conversation(spark):
     assert digest_conversations(format_conversations(spark.createDataFrame([], _SCHEMA))).collect() == []

@@ -15,7 +15,8 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.llm.staging import bind, text_or_empty
+from wardline.llm.staging import bind, store, text_or_empty
+from wardline.operators.ranking import number_in_order
 
 _USER, _ASSISTANT = "user", "assistant"
 _USER_START, _USER_END = "[INST]", "[/INST]"
@@ -27,18 +28,20 @@ _ENDS = (_USER_END, _ANSWER_END, _OTHER_END)
 
 _SPANS = "array<struct<start: int, stop: int>>"
 _LAST_SEGMENT = 2**63 - 1
+_PLACE = ("segment", "part")
 
 
 def format_conversations(turns: DataFrame, segment_turns: int = 256) -> DataFrame:
-    """Format rows of ``conv_id, turn, role, text`` as ``conv_id, segment, text, loss_spans``.
+    """Format rows of ``conv_id, turn, role, text`` as ``conv_id, segment, part, text, loss_spans``.
 
-    A segment covers ``segment_turns`` turn numbers, so no task collects a long conversation whole.
-    Put end to end in order, its segments give the same text whatever their size. ``loss_spans``
-    holds each assistant text's code points in its segment, from 0 and without ``stop``.
+    A segment covers ``segment_turns`` turn numbers. One with more rows than that, since they share numbers
+    or have none, is cut by rank into rising parts. So no task collects a long conversation whole.
+    Put end to end in order, the parts give the same text whatever their size. ``loss_spans``
+    holds each assistant text's code points in its part, from 0 and without ``stop``.
 
-    A null text or role is empty. Rows without a turn come last, and rows of one turn go by role,
-    then text. Repeated rows are repeated turns. Rows without a ``conv_id`` are left out. Other
-    columns are ignored, and an empty table gives an empty result.
+    A null text or role is empty, and a very long text is never cut. Rows without a turn come last, and rows
+    of one turn go by role, then text. Repeated rows are repeated turns. Rows without a ``conv_id`` are left
+    out. Other columns are ignored, and an empty table gives an empty result.
     """
     segment = F.coalesce(F.call_function("div", F.col("turn"), F.lit(segment_turns)), F.lit(_LAST_SEGMENT))
     turns = turns.where(F.col("conv_id").isNotNull()).select(
@@ -48,11 +51,12 @@ def format_conversations(turns: DataFrame, segment_turns: int = 256) -> DataFram
         F.coalesce("role", F.lit("")).alias("role"),
         text_or_empty().alias("text"),
     )
+    turns = _with_parts(turns, segment_turns)
     collected = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    segments = turns.groupBy("conv_id", "segment").agg(collected.alias("turns"))
+    segments = turns.groupBy("conv_id", *_PLACE).agg(collected.alias("turns"))
     pieces = bind(_merge_roles(F.col("turns")), _pieces)
     formatted = F.transform(F.array(pieces), _concatenate)
-    return segments.join(_seams(turns), ["conv_id", "segment"]).select("conv_id", "segment", F.inline(formatted))
+    return segments.join(_seams(turns), ["conv_id", *_PLACE]).select("conv_id", *_PLACE, F.inline(formatted))
 
 
 def join_segments(segments: DataFrame) -> DataFrame:
@@ -63,7 +67,7 @@ def join_segments(segments: DataFrame) -> DataFrame:
         moved = F.transform(part["loss_spans"], lambda span: _span(span["start"] + shift, span["stop"] + shift))
         return _progress(shift + F.length(part["text"]), F.concat(so_far["spans"], moved))
 
-    parts = F.sort_array(F.collect_list(F.struct("segment", "text", "loss_spans")))
+    parts = F.sort_array(F.collect_list(F.struct(*_PLACE, "text", "loss_spans")))
     spans = F.aggregate("parts", _progress(F.lit(0), F.array().cast(_SPANS)), shifted)["spans"]
     whole = segments.groupBy("conv_id").agg(parts.alias("parts"))
     return whole.select("conv_id", F.array_join("parts.text", "").alias("text"), spans.alias("loss_spans"))
@@ -97,7 +101,7 @@ def digest_conversations(segments: DataFrame) -> DataFrame:
 
     A digest is serial, so unlike formatting this needs each conversation to fit in one row.
     """
-    part = F.struct("segment", "text", masked_text(F.col("text"), F.col("loss_spans")).alias("loss"))
+    part = F.struct(*_PLACE, "text", masked_text(F.col("text"), F.col("loss_spans")).alias("loss"))
     whole = segments.groupBy("conv_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
     text = F.array_join("parts.text", "")
     read = whole.select(
@@ -117,14 +121,25 @@ def digest_conversations(segments: DataFrame) -> DataFrame:
     )
 
 
+def _with_parts(turns: DataFrame, most_rows: int) -> DataFrame:
+    """Add ``part``, which is 0 in a segment that isn't crowded. The row number lets a ranking part equal rows too."""
+    segment = ["conv_id", "segment"]
+    crowded = store(turns.groupBy(*segment).count().where(F.col("count") > most_rows))
+    if crowded.isEmpty():
+        return turns.selectExpr("*", "0L AS part")
+    rows = store(turns.join(crowded, segment, "left_semi")).withColumn("row", F.monotonically_increasing_id())
+    ranked = number_in_order(rows, rows.columns).selectExpr(*turns.columns, f"position DIV {most_rows} AS part")
+    return turns.join(crowded, segment, "left_anti").selectExpr("*", "0L AS part").unionByName(store(ranked))
+
+
 def _seams(turns: DataFrame) -> DataFrame:
     """Whether a segment's first block began in the segment before, and whether its last one goes on."""
     order = F.struct("turn", "role")
-    ends = turns.groupBy("conv_id", "segment").agg(F.min(order).alias("first"), F.max(order).alias("last"))
-    in_order = Window.partitionBy("conv_id").orderBy("segment")
+    ends = turns.groupBy("conv_id", *_PLACE).agg(F.min(order).alias("first"), F.max(order).alias("last"))
+    in_order = Window.partitionBy("conv_id").orderBy(*_PLACE)
     return ends.select(
         "conv_id",
-        "segment",
+        *_PLACE,
         F.lag("last.role").over(in_order).eqNullSafe(F.col("first.role")).alias("resumes"),
         F.lead("first.role").over(in_order).eqNullSafe(F.col("last.role")).alias("goes_on"),
     )
