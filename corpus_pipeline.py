@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all rows that the stage before it kept. All
 but the last return the columns that they were given. Each treats nulls, repeated rows and empty
-tables as its operator describes.
+tables as its operator describes. Very long texts are never cut, and further columns, whatever their
+names, are passed on; only the last stage replaces those named like its results.
 """
 
 from __future__ import annotations

@@ -1,11 +1,75 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, edited, numbered, plain_components, prose, shingles_of
 from wardline.llm.paragraph_dedup import Banding, remove_repeated_paragraphs
+from wardline.llm.queries import read_documents, repeated_paragraphs
+
+
+def _plain_paragraphs(text: bytes) -> list[list[int]]:
+    """The numbers of the words in each paragraph."""
+    units, n_words = [], 0
+    for line in text.split(b"\n"):
+        units.append(list(range(n_words, n_words := n_words + len(line.split()))))
+    for _ in ("up to blank lines", "across them"):
+        joined, is_open = [], False
+        for unit in units:
+            is_short = 0 < len(unit) < 25
+            joined += [joined.pop() + unit if is_open and is_short else unit]
+            is_open = is_short
+        units = [unit for unit in joined if unit]
+    return [unit for unit in units if len(unit) >= 25 or len(unit) == n_words]
+
+
+def _plain_cleaning(texts: dict[int, str | None]) -> dict[int, str]:
+    """Compare all pairs of paragraphs, and look every run of 25 words up among all earlier ones."""
+    data = {doc_id: (text or "").encode() for doc_id, text in sorted(texts.items())}
+    words, removed, first_seen = {doc_id: text.lower().split() for doc_id, text in data.items()}, set(), {}
+    paragraphs = [(doc_id, *own) for doc_id, text in data.items() for own in _plain_paragraphs(text)]
+    sets = {own: shingles_of(b" ".join(words[own[0]][own[1] : own[-1] + 1]).decode()) for own in paragraphs}
+    for own, first in plain_components(sets).items():
+        removed |= {(own[0], at) for at in own[1:] if own != first}
+    for doc_id, own in words.items():
+        for start in range(len(own) - 24):
+            first_id, first_start = first_seen.setdefault(tuple(own[start : start + 25]), (doc_id, start))
+            if doc_id > first_id or start >= first_start + 25:
+                removed |= {(doc_id, at) for at in range(start, start + 25)}
+
+    def cleaned(doc_id: int) -> bytes:
+        lead, *spaced = re.split(rb"(?<!\S)(?=\S)", data[doc_id])
+        return lead + b"".join(word for at, word in enumerate(spaced) if (doc_id, at) not in removed)
+
+    return {doc_id: cleaned(doc_id).decode() for doc_id in data}
+
+
+def test_the_query_matches_a_plain_search_of_texts_with_many_paragraphs(spark, data_root, tmp_path):
+    texts = dict(read_documents(spark, str(data_root / "sf0.001")).select("doc_id", "text").collect())
+    # Made up: every 21st word of some texts is changed, or their long lines' 24th, which only similarity can match.
+    for number, text in enumerate([text for text in texts.values() if text][:40]):
+        pattern = [r"((?:\S+ ){20})\S+", r"(?m)^((?:\S+ ){23})\S+"][number % 2]
+        texts[10**9 + number] = re.sub(pattern, r"\1changed", text)
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = by_id(repeated_paragraphs(spark, str(tmp_path)))
+
+    assert {doc_id: row.clean_text for doc_id, row in found.items()} == _plain_cleaning(texts)
+
+
+def test_banding_finds_paragraphs_at_the_threshold_and_none_below(spark):
+    texts = {}
+    for seed in range(2_000):
+        words = prose(seed, 104).split()
+        # Of 100 shingles, the even seeds keep 75 and the odd ones 74. No run of words is long enough to count.
+        texts |= {2 * seed: " ".join(words), 2 * seed + 1: " ".join(words[: 79 - seed % 2])}
+
+    found = by_id(remove_repeated_paragraphs(documents(spark, texts), min_words=100))
+
+    linked = [found[2 * seed + 1].n_removed > 0 for seed in range(2_000)]
+    assert sum(linked[::2]) >= 985 and not any(linked[1::2])
 
 
 def test_each_component_of_paragraphs_keeps_its_first(spark, corpus_limits):

@@ -7,6 +7,8 @@ import pytest
 import corpus_pipeline
 from tests.llm.made_up import edited, prose
 from tests.llm.test_odd_tables import odd_documents
+from wardline.llm.queries import SENTENCEPIECE_FILE, tokenizer_file
+from wardline.llm.unigram import UnigramModel
 
 _SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -49,3 +51,14 @@ def test_an_unlabelled_corpus_keeps_its_texts(spark):
     docs = spark.createDataFrame([(1, "words", None, None, 5), (2, "42", None, None, 2)], _SCHEMA)
 
     assert [row.doc_id for row in corpus_pipeline.language_id(spark, docs, "").collect()] == [1]
+
+
+def test_a_very_long_text_comes_through_every_stage_whole(spark, tmp_path):
+    long = prose("long", 250_000)
+    rows = [(doc_id, text, "xx", "a", 0) for doc_id, text in enumerate([edited(long, 9, 0), long, long, prose(0, 50)])]
+    spark.createDataFrame(rows, _SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+
+    result = corpus_pipeline.run(spark, str(tmp_path))
+
+    decoded = result.select("doc_id", UnigramModel.load(tokenizer_file(SENTENCEPIECE_FILE)).decode(result["ids"]))
+    assert sorted(decoded.collect()) == [rows[0][:2], rows[3][:2]]

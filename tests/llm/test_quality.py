@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tests.llm.made_up import ODD_TEXTS, by_id, prose, words_of
@@ -95,3 +96,22 @@ def test_query_matches_plain_python_and_runs_no_python(spark, data_root):
     expected = {row.doc_id: _plain_counts(row.text) for row in read_documents(spark, folder).collect()}
     assert {row.doc_id: row[1:7] for row in result.collect()} == expected
     assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString())
+
+
+def test_removed_lines_and_verdicts_match_plain_python(spark, data_root):
+    docs = read_documents(spark, str(data_root / "sf0.01"))
+    rows, normal = docs.collect(), {}
+    for row in rows:
+        bare = (regex.sub(r"[^\p{L}\p{N}]", "", line.lower()) for line in (row.text or "").split("\n"))
+        normal[row.doc_id] = [regex.sub(r"\p{N}+", "0", line) for line in bare]
+    holders = Counter((row.source, line) for row in rows for line in set(normal[row.doc_id]) if line)
+
+    found = by_id(apply_quality_rules(docs, limits=QualityLimits(max_line_documents=1)))
+
+    for row in rows:
+        lines, own = normal[row.doc_id], found[row.doc_id]
+        removed = [at for at, line in enumerate(lines) if holders[row.source, line] > 1]
+        is_depleted = 2 * sum(len(lines[at]) for at in removed) > sum(map(len, lines))
+        clean = "\n".join(line for at, line in enumerate((row.text or "").split("\n")) if at not in removed)
+        assert (own.removed_lines, own.kept, own.clean_text) == (removed, not (own.base_failed or is_depleted), clean)
+    assert any(not row.kept and not row.base_failed for row in found.values())

@@ -23,8 +23,8 @@ def mark_exact_copies(docs: DataFrame) -> DataFrame:
     """One row per input row: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     Of equal texts, the largest id stays. Repeated rows each count towards ``group_size`` and share
-    their verdict. A null id is smaller than any other. Other columns are ignored, and an empty
-    table gives an empty result.
+    their verdict. A null id is smaller than any other. A very long text is hashed whole. Other columns
+    are ignored, and an empty table gives an empty result.
     """
     digests = _stored_digests(docs)
     suspected = F.arrow_udf(repeat_filter(digests), "boolean")("digest")

@@ -68,8 +68,8 @@ def remove_repeated_paragraphs(
     The first paragraph or run, by id and then by position, stays. The others go with the white space
     that follows them, unless they overlap the first.
 
-    A null text is empty. Null and repeated ids are treated as in ``one_per_id``. Other columns are
-    ignored, and an empty table gives an empty result.
+    A null text is empty, and a very long one is searched whole. Null and repeated ids are treated as in
+    ``one_per_id``. Other columns are ignored, and an empty table gives an empty result.
     """
     if min_words < similarity.shingle_words:
         raise ValueError("min_words must be at least the length of a shingle")

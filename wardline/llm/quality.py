@@ -43,7 +43,8 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     Lines are compared by a hash of their lower-cased letters and digits, with all numbers alike.
     A line without either always stays. A null text is empty, and so too short. A null host is a
     host of its own. Null and repeated ids are treated as in ``one_per_id``; equal texts under
-    different ids count apart. Other columns are ignored, and an empty table gives an empty result.
+    different ids count apart. A very long text is judged whole. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     docs = one_per_id(docs.select("doc_id", text_or_empty().alias("text"), F.col(host).alias("host")))
     host_key = F.xxhash64("host", F.isnull("host")).alias("host")

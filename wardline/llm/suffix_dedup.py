@@ -57,8 +57,8 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     documents and may overlap. A repeat within one document stays. A cut may fall inside a
     character, so what is kept is bytes.
 
-    A null text is empty. Null and repeated ids are treated as in ``one_per_id``. Other columns are
-    ignored, and an empty table gives an empty result.
+    A null text is empty, and a very long one is searched whole. Null and repeated ids are treated as in
+    ``one_per_id``. Other columns are ignored, and an empty table gives an empty result.
     """
     if min_bytes < 16:
         raise ValueError("min_bytes must be at least 16")

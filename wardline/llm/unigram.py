@@ -80,7 +80,7 @@ class UnigramModel:
 
         ``round_trip`` says that the ids decode to the text. A null text is empty, and has no ids.
         Of equally good ways to a position, that with the longest last piece wins. Rows are encoded
-        one by one, so repeated rows, null ids and empty tables pass through as they are.
+        one by one and whole, however long, so repeated rows, null ids and empty tables pass through as they are.
         """
         cache = WordCache(self._best_paths, np.min_scalar_type(len(self.scores) - 1))
         is_byte = np.isin(np.arange(len(self.scores)), self.byte_ids)
