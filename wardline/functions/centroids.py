@@ -20,6 +20,9 @@ _SHARE_POWER = 6
 _LIST_SHARE_POWER = 4
 # Lacking a feature counts as much as its typical spread, but no more than that of the feature of this rank.
 _WIDEST_FEATURES = 4
+# It counts up to this many times more if nearly all have the feature. The few donors without it are then
+# among the nearest for very many queries, and must get lists of their own to be found.
+_RARE_GAP_WEIGHT = 7
 
 
 @dataclass(frozen=True)
@@ -42,9 +45,10 @@ class Centroids:
         n_values = np.maximum(has.sum(axis=0), 1)
         means = np.nansum(sample, axis=0) / n_values
         spread = (np.nansum(np.abs(sample - means), axis=0) / n_values) ** 2
-        weights = has.mean(axis=0) ** _SHARE_POWER, np.minimum(spread, np.sort(spread)[-_WIDEST_FEATURES:][0])
+        value_weight = has.mean(axis=0) ** _SHARE_POWER
+        gap_weight = np.minimum(spread, np.sort(spread)[-_WIDEST_FEATURES:][0]) * (1 + _RARE_GAP_WEIGHT * value_weight)
         seeds = np.where(has, sample, means)[:n_lists]
-        return cls(seeds, has[:n_lists].astype(float), np.ones(len(seeds)), *weights)
+        return cls(seeds, has[:n_lists].astype(float), np.ones(len(seeds)), value_weight, gap_weight)
 
     @property
     def shares(self) -> np.ndarray:
