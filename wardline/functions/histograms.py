@@ -7,6 +7,7 @@ ordered or shared out. The same rows therefore always give the same trees.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -69,23 +70,32 @@ def best_splits(sums: np.ndarray, recipe: Boosting) -> np.ndarray:
 class Ensemble:
     """Trees that are being grown, or have been, as a row of ``nodes`` each."""
 
-    def __init__(self, recipe: Boosting, packed: bytes | None = None) -> None:
-        """No tree has a node yet, unless some are ``packed``."""
+    def __init__(self, recipe: Boosting, nodes: np.ndarray | None = None) -> None:
         self.recipe = recipe
-        content = zlib.decompress(packed) if packed else bytearray(recipe.n_trees * recipe.n_nodes * _NODE.itemsize)
-        self.nodes = np.frombuffer(content, _NODE).reshape(-1, recipe.n_nodes)
+        self.nodes = np.zeros((recipe.n_trees, recipe.n_nodes), _NODE) if nodes is None else nodes
 
     @classmethod
-    def fit(cls, bins: np.ndarray, labels: np.ndarray, recipe: Boosting) -> Ensemble:
-        """All steps in turn, for rows that are all at hand."""
-        model, margins = cls(recipe), np.zeros(len(bins))
+    def fit_together(cls, tables: Sequence[tuple[np.ndarray, np.ndarray]], recipe: Boosting) -> list[Ensemble]:
+        """All steps in turn, for some equally wide tables of bins and labels that are at hand.
+
+        Their trees grow as the subtrees of one wide tree, so that small tables share the fixed cost of a step.
+        """
+        bins, labels = map(np.concatenate, zip(*tables))
+        roots, margins = len(tables) - 1 + np.arange(len(tables)), np.zeros(len(labels))
+        wide = cls(recipe, np.zeros((recipe.n_trees, len(tables) * (recipe.n_nodes + 1) - 1), _NODE))
         for tree in range(recipe.n_trees):
-            weights, at, nodes = derivatives(margins, labels), np.zeros(len(bins), np.intp), np.zeros(1, np.intp)
+            weights, nodes, at = derivatives(margins, labels), roots, roots.repeat([len(own) for own, _ in tables])
             while len(nodes):
-                nodes = model.split(tree, nodes, best_splits(histograms(bins, weights, at, nodes), recipe))
-                at = model._descend(tree, at, bins)
-            margins += model.nodes["value"][tree, at]
-        return model
+                nodes = wide.split(tree, nodes, best_splits(histograms(bins, weights, at, nodes), recipe))
+                at = wide._descend(tree, at, bins)
+            margins += wide.nodes["value"][tree, at]
+        level_sizes = 2 ** np.arange(recipe.depth + 1)
+        subtrees = np.arange(recipe.n_nodes) + roots[:, None] * level_sizes.repeat(level_sizes)
+        return [cls(recipe, wide.nodes.take(own, axis=1)) for own in subtrees]
+
+    @classmethod
+    def unpack(cls, recipe: Boosting, packed: bytes) -> Ensemble:
+        return cls(recipe, np.frombuffer(zlib.decompress(packed), _NODE).reshape(-1, recipe.n_nodes))
 
     def pack(self, trees: slice = slice(None)) -> bytes:
         return zlib.compress(self.nodes[trees].tobytes(), 1)
@@ -102,7 +112,7 @@ class Ensemble:
         children = (2 * nodes[:, None] + [1, 2]).ravel()
         gradient, curvature = np.hstack([splits["left"], splits["total"] - splits["left"]]).reshape(-1, 2).T
         own["value"][children] = -recipe.rate * gradient / (curvature + recipe.l2)
-        return children[(curvature >= 2 * recipe.least_weight) & (children < recipe.n_nodes // 2)]
+        return children[(curvature >= 2 * recipe.least_weight) & (children < len(own) // 2)]
 
     def reached(self, bins: np.ndarray) -> np.ndarray:
         """By tree and row, the node at which the row comes to rest."""

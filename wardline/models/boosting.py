@@ -3,7 +3,7 @@
 Rows are binned once, to a byte per feature. Each level of a tree is then one aggregate for all lists:
 tasks sum their rows into histograms, those are added up and searched on the cluster, and only the best
 splits come back. Rows so few that their bins fit in a task (``BOOSTED_VALUES``) aren't worth 600 such
-jobs, so each list then gets a task of its own. Both ways give the same trees; see ``histograms``.
+jobs, so the tasks then share out the lists. Both ways give the same trees; see ``histograms``.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -26,12 +27,15 @@ from wardline.operators.exchange import sum_over_batches
 from wardline.operators.quantiles import aggregate_with_quantiles
 from wardline.operators.vectors import FeatureVectors
 from wardline.schema import LABEL
-from wardline.settings import BOOSTED_VALUES, shuffle_partitions
+from wardline.settings import BOOSTED_VALUES, shuffle_partitions, task_count
 from wardline.sources.workspace import materialize
 
 # The rows' log-odds are stored after this many trees, and until then recomputed from the newer trees.
 _TREES_PER_STORE = 10
 
+_LISTS_PER_TASK = (1, 16)
+_VALUES_IN_CACHE = 65_536
+
 _EVERY_LIST = -1
 _BLOCK_SCHEMA = "slot int, labels binary, bins binary, margins binary"
 
@@ -94,7 +98,7 @@ class Booster:
 
         blocks = table.rows.mapInArrow(to_blocks, _BLOCK_SCHEMA).where(f"slot < {len(subspaces)}")
         if n_rows * len(self.features) <= BOOSTED_VALUES.of(blocks.sparkSession):
-            return self._fit_apart(blocks, self._places(subspaces))
+            return self._fit_apart(blocks, self._places(subspaces), n_rows)
         return self._fit_by_levels(materialize(blocks), self._places(subspaces))
 
     def evaluate(
@@ -105,7 +109,8 @@ class Booster:
         shared = table.rows.sparkSession.sparkContext.broadcast([model.pack() for model in models])
 
         def count(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
-            unpacked, counts = [Ensemble(self.recipe, packed) for packed in shared.value], np.zeros((len(places), 4))
+            unpacked = [Ensemble.unpack(self.recipe, packed) for packed in shared.value]
+            counts = np.zeros((len(places), 4))
             for block in self._binned(batches):
                 for slot in filter(block.counts_for, range(len(places))):
                     reached = unpacked[slot].reached(block.bins[:, places[slot]])
@@ -144,18 +149,26 @@ class Booster:
             for slot in np.unique(slots):
                 yield _Block(slot, labels[slots == slot], bins[slots == slot].astype(np.uint8), np.empty(0))
 
-    def _fit_apart(self, blocks: DataFrame, places: list[list[int]]) -> list[Ensemble]:
-        def fit_one(rows: pa.Table) -> pa.Table:
-            _, labels, bins, _ = zip(*_Block.read(rows.to_batches()))
-            own = np.concatenate(bins).take(places[rows["list_no"][0].as_py()], axis=1)
-            model = Ensemble.fit(own, np.concatenate(labels), self.recipe)
-            return pa.table({"list_no": rows["list_no"][:1], "model": [model.pack()]})
+    def _fit_apart(self, blocks: DataFrame, places: list[list[int]], n_rows: int) -> list[Ensemble]:
+        tasks = min(len(places), task_count(blocks.sparkSession, len(places), *_LISTS_PER_TASK))
+
+        def fit_some(rows: pa.Table) -> pa.Table:
+            held, slots = list(_Block.read(rows.to_batches())), range(rows["task"][0].as_py(), len(places), tasks)
+
+            def table_of(slot: int) -> tuple[np.ndarray, np.ndarray]:
+                _, labels, bins, _ = zip(*(block for block in held if block.counts_for(slot)))
+                return np.concatenate(bins).take(places[slot], axis=1), np.concatenate(labels)
+
+            models = []
+            for width, alike in groupby(slots, lambda slot: len(places[slot])):
+                for some in batched(alike, 1 + _VALUES_IN_CACHE // (n_rows * width)):
+                    models += Ensemble.fit_together([*map(table_of, some)], self.recipe)
+            return pa.table({"list_no": list(slots), "model": [model.pack() for model in models]})
 
-        lists = f"explode(if(slot = {_EVERY_LIST}, sequence(0, {len(places) - 1}), array(slot))) AS list_no"
-        tasks = min(len(places), blocks.sparkSession.sparkContext.defaultParallelism)
-        dealt = blocks.selectExpr("*", lists).repartitionById(tasks, F.col("list_no"))
-        fitted = dealt.groupBy("list_no").applyInArrow(fit_one, "list_no int, model binary")
-        return [Ensemble(self.recipe, packed) for _, packed in sorted(fitted.collect())]
+        takers = f"explode(if(slot = {_EVERY_LIST}, sequence(0, {tasks - 1}), array(slot % {tasks}))) AS task"
+        dealt = blocks.selectExpr("*", takers).repartitionById(tasks, F.col("task"))
+        fitted = dealt.groupBy("task").applyInArrow(fit_some, "list_no long, model binary")
+        return [Ensemble.unpack(self.recipe, packed) for _, packed in sorted(fitted.collect())]
 
     def _fit_by_levels(self, blocks: DataFrame, places: list[list[int]]) -> list[Ensemble]:
         models, n_stored = [Ensemble(self.recipe) for _ in places], 0
@@ -175,7 +188,7 @@ class Booster:
         """The blocks with the ``recent`` trees added to their log-odds."""
 
         def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            models = [Ensemble(self.recipe, packed) for packed in recent]
+            models = [Ensemble.unpack(self.recipe, packed) for packed in recent]
             for block in _Block.read(batches):
                 margins = [
                     models[slot].margins(models[slot].reached(block.bins[:, places[slot]]), block.margins_for(slot))
@@ -198,7 +211,8 @@ class Booster:
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held, rows = list(_Block.read(batches)), []
             for slot, nodes in growing.items():
-                model, sums = Ensemble(recipe, recent[slot]), np.zeros((2, len(nodes), len(places[slot]), BINS))
+                model = Ensemble.unpack(recipe, recent[slot])
+                sums = np.zeros((2, len(nodes), len(places[slot]), BINS))
                 for block in (block for block in held if block.counts_for(slot)):
                     reached = model.reached(bins := block.bins.take(places[slot], axis=1))
                     weights = derivatives(model.margins(reached[:-1], block.margins_for(slot)), block.labels)
