@@ -28,7 +28,8 @@ def test_the_template_merges_roles_and_masks_answers(spark):
     (row,) = formatted.collect()
     assert row.text == r"[ROLE]system[TEXT]Be brief.[/TEXT][INST]Hi[NEXT]<\/s>[/INST][ANSWER]a\\b[NEXT]</s>"
     assert [row.text[start:stop] for start, stop in row.loss_spans] == [r"a\\b", ""]
-    assert not re.search("Python|Arrow|Pandas", formatted._jdf.queryExecution().executedPlan().toString())
+    plan = formatted._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow|Pandas", plan) and plan.partition("Initial Plan")[2].count("Exchange") <= 4
 
 
 @pytest.mark.parametrize("segment_turns", [256, 2])

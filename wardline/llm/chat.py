@@ -53,10 +53,13 @@ def format_conversations(turns: DataFrame, segment_turns: int = 256) -> DataFram
     )
     turns = _with_parts(turns, segment_turns)
     collected = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    segments = turns.groupBy("conv_id", *_PLACE).agg(collected.alias("turns"))
+    place = [name for name in _PLACE if name in turns.columns]
+    segments = turns.groupBy("conv_id", *place).agg(collected.alias("turns"))
     pieces = bind(_merge_roles(F.col("turns")), _pieces)
     formatted = F.transform(F.array(pieces), _concatenate)
-    return segments.join(_seams(turns), ["conv_id", *_PLACE]).select("conv_id", *_PLACE, F.inline(formatted))
+    part = F.col("part") if "part" in place else F.lit(0).cast("long").alias("part")
+    joined = segments.join(_seams(turns, place), ["conv_id", *place])
+    return joined.select("conv_id", "segment", part, F.inline(formatted))
 
 
 def join_segments(segments: DataFrame) -> DataFrame:
@@ -122,24 +125,25 @@ def digest_conversations(segments: DataFrame) -> DataFrame:
 
 
 def _with_parts(turns: DataFrame, most_rows: int) -> DataFrame:
-    """Add ``part``, which is 0 in a segment that isn't crowded. The row number lets a ranking part equal rows too."""
+    """Add ``part`` if any segment is crowded. As a constant key it would only cost the texts another shuffle."""
     segment = ["conv_id", "segment"]
     crowded = store(turns.groupBy(*segment).count().where(F.col("count") > most_rows))
     if crowded.isEmpty():
-        return turns.selectExpr("*", "0L AS part")
+        return turns
+    # The row number lets the ranking part equal rows too.
     rows = store(turns.join(crowded, segment, "left_semi")).withColumn("row", F.monotonically_increasing_id())
     ranked = number_in_order(rows, rows.columns).selectExpr(*turns.columns, f"position DIV {most_rows} AS part")
     return turns.join(crowded, segment, "left_anti").selectExpr("*", "0L AS part").unionByName(store(ranked))
 
 
-def _seams(turns: DataFrame) -> DataFrame:
+def _seams(turns: DataFrame, place: list[str]) -> DataFrame:
     """Whether a segment's first block began in the segment before, and whether its last one goes on."""
     order = F.struct("turn", "role")
-    ends = turns.groupBy("conv_id", *_PLACE).agg(F.min(order).alias("first"), F.max(order).alias("last"))
-    in_order = Window.partitionBy("conv_id").orderBy(*_PLACE)
+    ends = turns.groupBy("conv_id", *place).agg(F.min(order).alias("first"), F.max(order).alias("last"))
+    in_order = Window.partitionBy("conv_id").orderBy(*place)
     return ends.select(
         "conv_id",
-        *_PLACE,
+        *place,
         F.lag("last.role").over(in_order).eqNullSafe(F.col("first.role")).alias("resumes"),
         F.lead("first.role").over(in_order).eqNullSafe(F.col("last.role")).alias("goes_on"),
     )
