@@ -8,9 +8,10 @@ from tests.comparing import assert_same_rows, read_csv_folder, run_sql
 from tests.made_up import awkward_files, write_files
 from wardline.cli import main
 from wardline.models.trees import SavedTrees
-from wardline.queries import exploration_sql
+from wardline.queries import exploration_sql, incremental_sql
 from wardline.queries.inputs import tree_tables
 from wardline.sources.stored import read_replaced
+from wardline.streaming.features import read_scores
 from wardline.streaming.files import newest_predictions, read_ingested
 from wardline.streaming.hours import ONSET_STATE
 
@@ -91,3 +92,8 @@ def test_arriving_files_are_scored(spark, awkward_dir, folder, tmp_path):
     main(["score-arrivals", awkward_dir, folder, str(tmp_path)])
     table = newest_predictions(SavedTrees.load(*tree_tables(spark, awkward_dir))).read(spark, str(tmp_path))
     assert dict(table.select("id", "n_files").collect()) == Counter(SCORED_IDS)
+
+
+def test_scores_follow_the_feed(spark, awkward_dir, tmp_path):
+    main(["follow-scores", awkward_dir, f"{awkward_dir}/icu_hours.parquet", str(tmp_path)])
+    assert_same_rows(read_scores(spark, str(tmp_path)), run_sql(incremental_sql.STREAM_PATIENT_SCORES, awkward_dir))

@@ -102,3 +102,18 @@ def test_imported_files_give_the_stays_and_the_split_of_prepared_ones(spark, awk
     sizes = load_panel(spark, imported).aggregate({"panel_rows": "count(*)"}, by=["label", "max_iculos"])
     found = stays.join(sizes, "id").drop("id").withColumnRenamed("patient_id", "id")
     assert_same_rows(found, prepare_from_files(spark, bundle, str(tmp_path / "prepared")).select(found.columns))
+
+
+def test_a_deep_and_uneven_tree_with_odd_names_is_read_whole(spark, tmp_path):
+    loose = {f"site/{ward}/day {day}/p_{ward}{day}.psv": f"{ward}|{day}" for ward in range(5) for day in range(ward**2)}
+    loose |= {"a/b/c/d/e/f/p_1.psv": "deep", "p_2 [x]*%41.psv": "top"}
+    write_files(tmp_path, {**loose, "site/_temporary/p_3.psv": "staged", "site/.part-0.parquet": "half written"})
+    (tmp_path / "site" / "empty").mkdir()
+    files_frame(spark, {"p_4.psv": "bundled"}).write.parquet(f"{tmp_path}/site/delivery [1]")
+
+    found = read_folder(spark, str(tmp_path)).select("file_path", "body").collect()
+
+    assert sorted(found) == sorted({**loose, "p_4.psv": "bundled"}.items())
+    assert read_folder(spark, f"{tmp_path}/site/empty").isEmpty()
+    with pytest.raises(FileNotFoundError):
+        read_folder(spark, f"{tmp_path}/absent")
