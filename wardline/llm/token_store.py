@@ -116,11 +116,14 @@ def write_token_store(
             yield from _write_shard(path, shard, chain([first], batches), encoder, end_id, id_type)
 
     texts = text_bytes(docs, keep_repeats)
-    n_documents = texts.count()
+    copies = texts.groupBy("doc_id").count()
+    n_documents, most_copies = copies.selectExpr("zeroifnull(sum(count))", "zeroifnull(max(count))").first()
     shards = task_count(spark, n_documents, _DOCUMENTS_PER_TASK[0], shard_documents)
     parts = 1 + n_documents // part_keys
-    # The text orders the rows of one id, and the row number lets a great many equal ones part.
-    order = {"doc_id": F.col("doc_id"), "version": F.xxhash64("text"), "row": F.monotonically_increasing_id()}
+    order = {"doc_id": F.col("doc_id"), "version": F.xxhash64("text")}
+    if most_copies > shard_documents:
+        # A row number lets so many equal rows part. Only in a stored table is it the same for a repeated task.
+        texts, order["row"] = store(texts), F.monotonically_increasing_id()
     ordered = texts.withColumns(order).repartitionByRange(shards, *order).sortWithinPartitions(*order)
     valid = F.make_valid_utf8(F.col("text").cast("string"))
     tasks = ordered.withColumns({"text": valid, "task": F.spark_partition_id()})
