@@ -187,7 +187,7 @@ def score_arrivals(spark: SparkSession, args: Namespace) -> None:
 
 
 def score_arrivals_saved(spark: SparkSession, args: Namespace) -> None:
-    """The same with a tree model of a bundle, whose imputer fills the files' gaps."""
+    """Keep each patient's newest prediction by a tree model of a bundle, with its imputer, as files arrive."""
     trees = _bundled_trees(spark, args)
     predictions = files.newest_predictions(trees.model(args.name), partial(trees.file_inputs, names=[args.name]))
     _follow_folder(spark, args, predictions.start)
