@@ -244,14 +244,19 @@ def test_sixty_four_shards_rank_about_as_well_as_four(by_shards):
     assert by_shards.auc[64] >= by_shards.auc[4] - 0.02
 
 
-@pytest.mark.xfail(reason="On 4,000 sequences, 64 shards take three steps an epoch, and their F1 still lags by 0.06")
 def test_sixty_four_shards_classify_about_as_well_as_four(by_shards):
     assert by_shards.f1[64] >= by_shards.f1[4] - 0.05
 
 
 def test_exchanges_grow_with_the_table_and_shrink_with_the_shards():
     assert SequenceSettings().exchanges_for(100) == 2
-    assert [SequenceSettings(n_shards=n).exchanges_for(2**23) for n in (4, 512)] == [1_024, 8]
+    assert [SequenceSettings(n_shards=n).exchanges_for(2**23) for n in (4, 64)] == [1_024, 64]
+    assert [SequenceSettings(n_shards=n).exchanges_for(2**26) for n in (4, 512)] == [8_192, 64]
+
+
+def test_an_epoch_lasts_as_long_as_the_momentum_remembers():
+    assert [SequenceSettings(n_shards=n).exchanges_for(100) for n in (1, 4, 16, 64)] == [2, 2, 4, 8]
+    assert SequenceSettings(n_shards=512).exchanges_for(2**23) == 23
 
 
 def test_momentum_repeats_the_averaged_update_and_a_single_shard_is_plain_adam():
