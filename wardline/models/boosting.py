@@ -9,94 +9,35 @@ jobs, so the tasks then share out the lists. Both ways give the same trees; see
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import batched, groupby
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.arrays import to_matrix
 from wardline.functions.histograms import BINS, SPLIT, Boosting, Ensemble, best_splits, derivatives, histograms
+from wardline.models.binning import BLOCK_SCHEMA, BinnedLearner, Block, rows_for, tasks_for, to_tasks
 from wardline.models.metrics import Confusion, tally
 from wardline.models.trees import node_table
 from wardline.operators.exchange import sum_over_batches
-from wardline.operators.quantiles import aggregate_with_quantiles
 from wardline.operators.vectors import FeatureVectors
-from wardline.schema import LABEL
-from wardline.settings import BOOSTED_VALUES, shuffle_partitions, task_count
+from wardline.settings import BOOSTED_VALUES, shuffle_partitions
 from wardline.sources.workspace import materialize
 
 # The rows' log-odds are stored after this many trees, and until then recomputed from the newer trees.
 _TREES_PER_STORE = 10
 
-_LISTS_PER_TASK = (1, 16)
 _VALUES_IN_CACHE = 65_536
 
-_EVERY_LIST = -1
-_BLOCK_SCHEMA = "slot int, labels binary, bins binary, margins binary"
 
-
-class _Block(NamedTuple):
-    """Binned rows that count for one list, or for every list, with a row of log-odds for each of those."""
-
-    slot: int
-    labels: np.ndarray
-    bins: np.ndarray
-    margins: np.ndarray
-
-    @classmethod
-    def read(cls, batches: Iterable[pa.RecordBatch]) -> Iterator[_Block]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            labels, bins = (np.frombuffer(row[name], np.uint8) for name in ("labels", "bins"))
-            margins = np.frombuffer(row["margins"]).reshape(-1, len(labels))
-            yield cls(row["slot"], labels, bins.reshape(len(labels), -1), margins)
-
-    def as_row(self) -> pa.RecordBatch:
-        return pa.record_batch([np.int32([self.slot]), *([array.tobytes()] for array in self[1:])], list(self._fields))
-
-    def counts_for(self, slot: int) -> bool:
-        return self.slot in (slot, _EVERY_LIST)
-
-    def margins_for(self, slot: int) -> np.ndarray:
-        """The stored log-odds. Before the first are stored, all are 0."""
-        if not len(self.margins):
-            return np.zeros(len(self.labels))
-        return self.margins[slot if self.slot == _EVERY_LIST else 0]
-
-
-@dataclass(frozen=True)
-class Booster:
-    """Fits and evaluates on tables of ``features`` without nulls. A value's bin is the number of ``cuts`` up to it.
-
-    A row with a ``slot`` counts only for the list with that number.
-    """
-
-    recipe: Boosting
-    features: tuple[str, ...]
-    cuts: tuple[np.ndarray, ...]
-
-    @classmethod
-    def for_rows(cls, table: FeatureVectors, recipe: Boosting) -> Booster:
-        """Cut halfway between evenly spaced exact quantiles of a stored table."""
-        values = table.rows.select(F.posexplode("vector").alias("place", "value"))
-        levels = {f"q{number}": number / (BINS - 1) for number in range(BINS)}
-        n_values = table.rows.count() * len(table.features)
-        found = sorted(aggregate_with_quantiles(values, ["place"], {}, {"value": levels}, n_values).collect())
-        # Interpolating between equal values can round, so quantiles are told apart in single precision.
-        distinct = [np.unique(np.clip(row[1:], -3e38, 3e38).astype(np.float32)).astype(np.float64) for row in found]
-        return cls(recipe, table.features, tuple((own[:-1] + own[1:]) / 2 for own in distinct))
+class Booster(BinnedLearner[Boosting]):
+    """Fits and evaluates boosted trees."""
 
     def fit(self, table: FeatureVectors, subspaces: Sequence[Sequence[str]], n_rows: int) -> list[Ensemble]:
         """An ensemble for each list of features, each of which has ``n_rows`` in the table."""
-
-        def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(_Block.as_row, self._binned(batches))
-
-        blocks = table.rows.mapInArrow(to_blocks, _BLOCK_SCHEMA).where(f"slot < {len(subspaces)}")
+        blocks = self._blocks(table, len(subspaces))
         if n_rows * len(self.features) <= BOOSTED_VALUES.of(blocks.sparkSession):
             return self._fit_apart(blocks, self._places(subspaces), n_rows)
         return self._fit_by_levels(materialize(blocks), self._places(subspaces))
@@ -125,48 +66,30 @@ class Booster:
         """The model of this list of features as a ``node_table``, which tests values instead of bins."""
         exists = np.insert(model.nodes["splits"][:, : self.recipe.n_nodes // 2].repeat(2, axis=1), 0, True, axis=1)
         (tree_no, node_no), nodes = np.nonzero(exists), model.nodes[exists]
-        cuts = np.array([np.pad(self.cuts[place], (0, BINS))[:BINS] for place in self._places([names])[0]])
         return node_table(
             tree_no=tree_no,
             node_no=node_no,
             feature_pos=np.where(nodes["splits"], nodes["feature"], -1),
-            threshold=cuts[nodes["feature"], nodes["cut"]],
+            threshold=self._thresholds(names)[nodes["feature"], nodes["cut"]],
             left_no=2 * node_no + 1,
             right_no=2 * node_no + 2,
             leaf_value=nodes["value"],
             gain=nodes["gain"],
         )
 
-    def _places(self, subspaces: Sequence[Sequence[str]]) -> list[list[int]]:
-        return [[self.features.index(name) for name in names] for names in subspaces]
-
-    def _binned(self, batches: Iterable[pa.RecordBatch]) -> Iterator[_Block]:
-        for batch in batches:
-            values, labels = to_matrix(batch["vector"], len(self.features)).T, batch[LABEL].to_numpy().astype(np.uint8)
-            bins = np.column_stack([cuts.searchsorted(own, "right") for cuts, own in zip(self.cuts, values)])
-            has_slots = "slot" in batch.column_names
-            slots = batch["slot"].fill_null(_EVERY_LIST).to_numpy() if has_slots else np.full(len(batch), _EVERY_LIST)
-            for slot in np.unique(slots):
-                yield _Block(slot, labels[slots == slot], bins[slots == slot].astype(np.uint8), np.empty(0))
-
     def _fit_apart(self, blocks: DataFrame, places: list[list[int]], n_rows: int) -> list[Ensemble]:
-        tasks = min(len(places), task_count(blocks.sparkSession, len(places), *_LISTS_PER_TASK))
+        tasks = tasks_for(blocks.sparkSession, len(places))
 
         def fit_some(rows: pa.Table) -> pa.Table:
-            held, slots = list(_Block.read(rows.to_batches())), range(rows["task"][0].as_py(), len(places), tasks)
-
-            def table_of(slot: int) -> tuple[np.ndarray, np.ndarray]:
-                _, labels, bins, _ = zip(*(block for block in held if block.counts_for(slot)))
-                return np.concatenate(bins).take(places[slot], axis=1), np.concatenate(labels)
+            held, slots = list(Block.read(rows.to_batches())), range(rows["task"][0].as_py(), len(places), tasks)
 
             models = []
             for width, alike in groupby(slots, lambda slot: len(places[slot])):
                 for some in batched(alike, 1 + _VALUES_IN_CACHE // (n_rows * width)):
-                    models += Ensemble.fit_together([*map(table_of, some)], self.recipe)
+                    models += Ensemble.fit_together([rows_for(held, one, places[one]) for one in some], self.recipe)
             return pa.table({"list_no": list(slots), "model": [model.pack() for model in models]})
 
-        takers = f"explode(if(slot = {_EVERY_LIST}, sequence(0, {tasks - 1}), array(slot % {tasks}))) AS task"
-        dealt = blocks.selectExpr("*", takers).repartitionById(tasks, F.col("task"))
+        dealt = to_tasks(blocks, tasks).repartitionById(tasks, F.col("task"))
         fitted = dealt.groupBy("task").applyInArrow(fit_some, "list_no long, model binary")
         return [Ensemble.unpack(self.recipe, packed) for _, packed in sorted(fitted.collect())]
 
@@ -189,14 +112,14 @@ class Booster:
 
         def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             models = [Ensemble.unpack(self.recipe, packed) for packed in recent]
-            for block in _Block.read(batches):
+            for block in Block.read(batches):
                 margins = [
                     models[slot].margins(models[slot].reached(block.bins[:, places[slot]]), block.margins_for(slot))
                     for slot in filter(block.counts_for, range(len(models)))
                 ]
                 yield block._replace(margins=np.array(margins)).as_row()
 
-        return blocks.mapInArrow(advance, _BLOCK_SCHEMA)
+        return blocks.mapInArrow(advance, BLOCK_SCHEMA)
 
     def _level_splits(
         self, blocks: DataFrame, places: list[list[int]], recent: Mapping[int, bytes], growing: Mapping[int, np.ndarray]
@@ -209,7 +132,7 @@ class Booster:
         widths = {slot: math.ceil(len(places[slot]) / n_parts) for slot in growing}
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held, rows = list(_Block.read(batches)), []
+            held, rows = list(Block.read(batches)), []
             for slot, nodes in growing.items():
                 model = Ensemble.unpack(recipe, recent[slot])
                 sums = np.zeros((2, len(nodes), len(places[slot]), BINS))

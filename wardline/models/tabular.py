@@ -21,6 +21,7 @@ from wardline.functions.columns import double
 from wardline.functions.draws import uniform
 from wardline.functions.histograms import Boosting, Ensemble
 from wardline.models.boosting import Booster
+from wardline.models.forests import Bagging
 from wardline.models.logistic import fit_logistic
 from wardline.models.metrics import with_predicted_class
 from wardline.models.trees import BOOSTED, FOREST, SavedTrees, node_table
@@ -76,6 +77,10 @@ class TabularSettings:
     def boosting(self) -> Boosting:
         return Boosting(self.n_trees)
 
+    @property
+    def bagging(self) -> Bagging:
+        return Bagging(self.n_trees, self.max_forest_rows, seed=self.seed)
+
 
 @dataclass(frozen=True)
 class TrainingRows:
