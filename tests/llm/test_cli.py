@@ -24,6 +24,11 @@ def test_distinct_embeddings_are_clustered(spark, tmp_path):
 
     assert spark.read.parquet(f"{tmp_path}/out/clusters").first()[:3] == (0, [128, 128], 2)
 
+    main(["assign-clusters", f"{tmp_path}/raw", f"{tmp_path}/all", f"--clustered={tmp_path}/out", "--dimensions=2"])
+
+    expected = [(1, 0, 2 * 128**2), (2, 0, 384**2 + 103**2), (3, 0, 2 * 128**2)]
+    assert sorted(spark.read.parquet(f"{tmp_path}/all").collect()) == expected
+
 
 def test_the_costs_of_a_repair_are_options(spark, tmp_path):
     # A made-up conversation that lacks its answer.
@@ -32,3 +37,18 @@ def test_the_costs_of_a_repair_are_options(spark, tmp_path):
     for cost, audit in {3: "KI", 5: "D"}.items():
         main(["repair-chats", f"{tmp_path}/raw", f"{tmp_path}/{cost}", f"--insert={cost}"])
         assert spark.read.parquet(f"{tmp_path}/{cost}").first().audit == audit
+
+
+def test_repaired_conversations_can_be_formatted(spark, tmp_path):
+    # A made-up conversation with a repeated question, whose answer has the wrong role.
+    damaged = [(1, 0, "user", "Hi."), (1, 1, "user", "Hi."), (1, 5, "user", "Hello!")]
+    sound = [(1, 0, "user", "Hi."), (1, 1, "assistant", "Hello!")]
+    for name, rows in {"damaged": damaged, "sound": sound}.items():
+        spark.createDataFrame(rows, ["conv_id", "turn", "role", "text"]).write.parquet(f"{tmp_path}/{name}")
+
+    main(["repair-chats", f"{tmp_path}/damaged", f"{tmp_path}/repaired", "--as-turns"])
+    for name in ("repaired", "sound"):
+        main(["format-chats", f"{tmp_path}/{name}", f"{tmp_path}/{name}-text"])
+
+    found, expected = (spark.read.parquet(f"{tmp_path}/{name}-text").collect() for name in ("repaired", "sound"))
+    assert found == expected != []

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from wardline.llm.clustering import KMeans, cluster_embeddings
+from wardline.llm.clustering import KMeans, assign_to_clusters, cluster_embeddings
 from wardline.llm.pivot_table import choose_pivots, nearest_centroids, pivot_distances
 from wardline.llm.queries import embedding_clusters, read_embeddings
 
@@ -105,3 +105,21 @@ def test_an_inertia_beyond_a_long_is_null(spark):
     found = cluster_embeddings(spark.createDataFrame(rows, _SCHEMA), KMeans(1, dimensions=1)).per_vector()
 
     assert {(row.distance, row.inertia) for row in found.collect()} == {((256 * 5 * 10**6) ** 2, None)}
+
+
+def test_further_vectors_go_to_the_nearest_saved_centroid(spark):
+    centroids, recipe = [[2, 0], [-2, 0], [2, 0], [0, 300]], KMeans(dimensions=2, n_pivots=2)
+    clusters = spark.createDataFrame([*enumerate(centroids)][::-1], "cluster int, centroid array<long>")
+    points = [*np.random.default_rng(0).integers(-3, 4, (40, 2)).tolist(), [0, 0], [1, 999]]
+    rows = [*enumerate((np.array(points) / 256).tolist()), *enumerate(_UNUSABLE, start=500), (None, [1.0, 1.0])]
+    table = spark.createDataFrame(rows * 2, _SCHEMA).withColumns({name: F.lit("x") for name in _CLASHING})
+
+    found = assign_to_clusters(table, clusters, recipe)
+
+    every = ((np.array(points)[:, None] - centroids) ** 2).sum(axis=2)
+    assert sorted(found.collect()) == [(vec_id, own.argmin(), own.min()) for vec_id, own in enumerate(every)]
+    assert assign_to_clusters(table, clusters.limit(0), recipe).isEmpty()
+    assert assign_to_clusters(table.limit(0), clusters, recipe).isEmpty()
+    for unfit in ((clusters, KMeans()), (clusters.where("cluster > 0"), recipe)):
+        with pytest.raises(ValueError, match="clusters must"):
+            assign_to_clusters(table, *unfit)

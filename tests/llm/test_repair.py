@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.plain_repair import cheapest_repair, conversations_of, reports
-from wardline.llm.repair import SLICE_TURNS, repair_conversations, summarize_repairs
+from wardline.llm.repair import SLICE_TURNS, repair_conversations, repaired_turns, summarize_repairs
 from wardline.llm.repair_grammar import START, Chart, EditCosts, best_root, replay
 
 _SCHEMA = "conv_id long, turn long, role string, text string"
@@ -85,6 +85,16 @@ def test_hostile_conversations_match_the_search(spark, corpus_limits):
     assert max(len(part.audit.replace("I", "")) for part in slices) <= SLICE_TURNS.of(spark)
 
 
+def test_repaired_turns_are_numbered_without_gaps_across_slices(spark, corpus_limits):
+    rows = _hostile_rows()
+
+    found = repaired_turns(repair_conversations(spark.createDataFrame(rows, _SCHEMA).coalesce(3)))
+
+    repairs = {conv_id: cheapest_repair([row[1:] for row in own])[2] for conv_id, own in conversations_of(rows).items()}
+    expected = [(conv_id, turn, *said) for conv_id, made in repairs.items() for turn, said in enumerate(made)]
+    assert found.columns == ["conv_id", "turn", "role", "text"] and sorted(found.collect()) == expected
+
+
 def test_ordinary_conversations_are_shuffled_and_parsed_once(spark):
     repaired = repair_conversations(spark.createDataFrame([(1, 0, "user", "Hi.")], _SCHEMA))
 
@@ -94,7 +104,9 @@ def test_ordinary_conversations_are_shuffled_and_parsed_once(spark):
 
 
 def test_no_turns_give_no_conversation(spark):
-    assert summarize_repairs(repair_conversations(spark.createDataFrame([], _SCHEMA))).collect() == []
+    repaired = repair_conversations(spark.createDataFrame([], _SCHEMA))
+
+    assert summarize_repairs(repaired).collect() == repaired_turns(repaired).collect() == []
 
 
 def test_free_insertions_are_refused():

@@ -9,7 +9,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 
 from wardline.llm.chat import format_conversations
-from wardline.llm.clustering import KMeans, cluster_embeddings
+from wardline.llm.clustering import KMeans, assign_to_clusters, cluster_embeddings
 from wardline.llm.embedding_dedup import drop_near_embeddings
 from wardline.llm.exact_dedup import drop_exact_copies
 from wardline.llm.language import fit_language_model
@@ -18,7 +18,7 @@ from wardline.llm.mixing import Recipe, mix_sources
 from wardline.llm.near_dedup import drop_near_copies
 from wardline.llm.paragraph_dedup import remove_repeated_paragraphs
 from wardline.llm.quality import apply_quality_rules
-from wardline.llm.repair import repair_conversations
+from wardline.llm.repair import repair_conversations, repaired_turns
 from wardline.llm.repair_grammar import EditCosts
 from wardline.llm.suffix_dedup import remove_repeated_strings
 from wardline.llm.token_store import write_token_store
@@ -78,7 +78,8 @@ def format_chats(turns: DataFrame, args: Namespace) -> DataFrame:
 
 def repair_chats(turns: DataFrame, args: Namespace) -> DataFrame:
     """Give every conversation alternating turns by the cheapest edits, and count its faults."""
-    return repair_conversations(turns, EditCosts(args.rerole, args.delete, args.insert, args.truncated))
+    repaired = repair_conversations(turns, EditCosts(args.rerole, args.delete, args.insert, args.truncated))
+    return repaired_turns(repaired) if args.as_turns else repaired
 
 
 def embedding_dedup(embeddings: DataFrame, args: Namespace) -> DataFrame:
@@ -93,6 +94,12 @@ def cluster(embeddings: DataFrame, args: Namespace) -> None:
     found.clusters.write.parquet(f"{args.output}/clusters")
 
 
+def assign_clusters(embeddings: DataFrame, args: Namespace) -> DataFrame:
+    """Give further vectors the nearest of the centroids that the command cluster wrote."""
+    clusters = embeddings.sparkSession.read.parquet(f"{args.clustered}/clusters")
+    return assign_to_clusters(embeddings, clusters, KMeans(dimensions=args.dimensions, scale=args.scale))
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wardline.llm")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -120,9 +127,12 @@ def _parser() -> ArgumentParser:
     command.add_argument("--tokenizer", required=True, help="a JSON file of the tokenizers library")
     command.add_argument("--end-id", type=int, required=True, help="the id that ends each document")
     add(format_chats, segment_turns=256)
-    add(repair_chats, **asdict(EditCosts()))
+    command = add(repair_chats, **asdict(EditCosts()))
+    command.add_argument("--as-turns", action="store_true", help="write a row per turn, as format-chats reads them")
     add(embedding_dedup, least_cosine=0.9)
     add(cluster, **asdict(KMeans()))
+    command = add(assign_clusters, dimensions=KMeans.dimensions, scale=KMeans.scale)
+    command.add_argument("--clustered", required=True, help="the output of cluster, made with the same scale")
     return parser
 
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from wardline.functions.arrays import to_lists, to_matrix
 from wardline.llm.embeddings import all_finite, one_per_vector
 from wardline.llm.pivot_table import Nearest, choose_pivots, nearest_centroids, pivot_distances
 from wardline.llm.staging import store
+from wardline.operators.exchange import collect_model
 from wardline.sources.tables import small_table
 
 # Pivots are chosen among this many vectors. They decide the work, but never the result.
@@ -82,9 +84,7 @@ def cluster_embeddings(embeddings: DataFrame, settings: KMeans = KMeans()) -> Cl
     not finite or beyond ``greatest_component``. Equal vectors all count. Null and repeated ids are treated
     as in ``one_per_vector``. Other columns are ignored, and an empty table gives empty results.
     """
-    spark = embeddings.sparkSession
-    is_usable = (F.size("embedding") == settings.dimensions) & all_finite("embedding", settings.greatest_component)
-    vectors = one_per_vector(embeddings).where(is_usable)
+    spark, vectors = embeddings.sparkSession, _usable(embeddings, settings)
     drawn = vectors.withColumn("draw", F.sha2(F.concat(F.lit(f"{settings.seed}:"), "vec_id"), 256))
     sample = drawn.orderBy("draw").limit(max(settings.n_clusters, _PIVOT_SAMPLE)).toArrow().sort_by("draw")
     if not len(sample):
@@ -101,6 +101,28 @@ def cluster_embeddings(embeddings: DataFrame, settings: KMeans = KMeans()) -> Cl
     return Clustering(assigned, _describe(assigned, centroids))
 
 
+def assign_to_clusters(embeddings: DataFrame, clusters: DataFrame, settings: KMeans = KMeans()) -> DataFrame:
+    """``vec_id, cluster, distance`` for further vectors, by the ``clusters`` that were found with these settings.
+
+    No centroid moves, and so the vectors are only scanned. Ties and odd rows are treated as in
+    ``cluster_embeddings``. Without vectors or without clusters, the result is empty.
+    """
+    if clusters.isEmpty():
+        return small_table(embeddings.sparkSession, [], _ASSIGNED)
+    numbers, centroids = collect_model(clusters.select("cluster", "centroid"), "the clusters").sort_by("cluster")
+    widths = pc.list_value_length(centroids).unique().to_pylist()
+    if numbers.to_pylist() != list(range(len(numbers))) or widths != [settings.dimensions]:
+        raise ValueError(f"clusters must count from 0, and their centroids have {settings.dimensions} components")
+    centroids = to_matrix(centroids, settings.dimensions).astype(np.int64)
+    pivots = choose_pivots(centroids, settings.n_pivots)
+    return _assign(_with_pivot_distances(_usable(embeddings, settings), pivots, settings), centroids, pivots)
+
+
+def _usable(embeddings: DataFrame, settings: KMeans) -> DataFrame:
+    is_usable = (F.size("embedding") == settings.dimensions) & all_finite("embedding", settings.greatest_component)
+    return one_per_vector(embeddings).where(is_usable)
+
+
 def _with_pivot_distances(vectors: DataFrame, pivots: np.ndarray, settings: KMeans) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

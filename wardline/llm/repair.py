@@ -72,6 +72,23 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts()) -> Da
     return _repair_whole(rows.join(long, "conv_id", "left_anti"), costs).union(_repair_sliced(sliced, costs))
 
 
+def repaired_turns(repaired: DataFrame) -> DataFrame:
+    """The result of ``repair_conversations`` as rows of ``conv_id, turn, role, text``, ready to be formatted.
+
+    Turns count from 0 without gaps. Inserted ones have an empty text, and a conversation that was repaired
+    to nothing has no row. A very long one is numbered in ranges, never by one task.
+    """
+    slices = store(repaired.select(*_SLICE, "is_whole", "turns"))
+    rows = slices.select(*_SLICE, "is_whole", F.posexplode("turns").alias("place", "said"))
+    whole = rows.where("is_whole").selectExpr("conv_id", "bigint(place) AS turn", "said.*")
+    if (parts := rows.where("NOT is_whole")).isEmpty():
+        return whole
+    ranked = store(number_in_order(parts, [*_SLICE, "place"]))
+    # Storing both sides lets adaptive execution split the join of a huge conversation.
+    firsts = store(ranked.groupBy("conv_id").agg(F.min("position").alias("first")))
+    return whole.union(ranked.join(firsts, "conv_id").selectExpr("conv_id", "position - first AS turn", "said.*"))
+
+
 def summarize_repairs(repaired: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """Per conversation, the counts, cost and audit, and the SHA-256 of its repaired ``role:text`` lines.
 
