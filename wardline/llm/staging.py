@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +17,9 @@ from wardline.sources.workspace import write_and_read
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_WRITERS: dict[SparkSession, tuple[int, str]] = {}
+_WRITERS_LOCK = Lock()
+
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write a table, by default to the shared folder, and read it back.
@@ -22,13 +27,25 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     What follows then survives the loss of executors and is planned from the table's true size.
     Nothing needs the shuffle files that led to it any more, so Spark is told to free them.
     """
-    spark = rows.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return write_and_read(rows, path)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Writes from several threads may overlap. The last to end gives the session its own setting back."""
+    with _WRITERS_LOCK:
+        n_writers, before = _WRITERS.get(spark) or (0, spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
+        _WRITERS[spark] = n_writers + 1, before
+    try:
+        yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        with _WRITERS_LOCK:
+            if n_writers := _WRITERS.pop(spark)[0] - 1:
+                _WRITERS[spark] = n_writers, before
+            else:
+                spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def one_per_id(docs: DataFrame) -> DataFrame:
