@@ -90,11 +90,14 @@ def write_token_store(
     shard_documents: int = 25_000,
     part_keys: int = 65_536,
     keep_repeats: bool = True,
+    shard_bytes: int = 32 << 20,
 ) -> TokenStore:
     """Encode every whole text, append ``end_id``, and write a store into a new folder.
 
-    A shard holds up to about ``shard_documents``, and an index file about ``part_keys``. A null
-    text is empty, and so only the end id. A very long one is stored whole, in one shard. Invalid UTF-8
+    A shard holds up to about ``shard_documents``, and fewer if so many texts of the average length would
+    exceed ``shard_bytes``. An index file holds about ``part_keys``.
+
+    A null text is empty, and so only the end id. A very long one is stored whole, in one shard. Invalid UTF-8
     becomes replacement characters. Rows without an id are left out. Those that repeat an id, as a mix
     does on purpose, are all written side by side, and the index leads to the first; without
     ``keep_repeats`` they are treated as in ``one_per_id``. Other columns are ignored, and an empty
@@ -116,9 +119,10 @@ def write_token_store(
             yield from _write_shard(path, shard, chain([first], batches), encoder, end_id, id_type)
 
     texts = text_bytes(docs, keep_repeats)
-    copies = texts.groupBy("doc_id").count()
-    n_documents, most_copies = copies.selectExpr("zeroifnull(sum(count))", "zeroifnull(max(count))").first()
-    shards = task_count(spark, n_documents, _DOCUMENTS_PER_TASK[0], shard_documents)
+    copies = texts.groupBy("doc_id").agg(F.count("*").alias("count"), F.sum(F.length("text")).alias("size"))
+    totals = map(F.zeroifnull, (F.sum("count"), F.max("count"), F.sum("size")))
+    n_documents, most_copies, n_bytes = copies.select(*totals).first()
+    shards = max(task_count(spark, n_documents, _DOCUMENTS_PER_TASK[0], shard_documents), -(-n_bytes // shard_bytes))
     parts = 1 + n_documents // part_keys
     order = {"doc_id": F.col("doc_id"), "version": F.xxhash64("text")}
     if most_copies > shard_documents:
