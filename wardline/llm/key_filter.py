@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.bloom import FILTER_WORDS
+from wardline.llm.staging import growing
 
 # A row of a broadcast table takes about this many times the size of its word.
 _ROW_OVERHEAD = 8
@@ -28,6 +29,12 @@ def cleared(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     return _filtered(rows, keys, column, "left_anti")
 
 
+def join_suspected(rows: DataFrame, keys: DataFrame, column: str, how: str = "inner") -> DataFrame:
+    """An inner, left or left anti join with a stored table, for which only the ``suspected`` rows are shuffled."""
+    joined = suspected(rows, keys, column).join(growing(keys), column, how)
+    return joined if how == "inner" else joined.unionByName(cleared(rows, keys, column), allowMissingColumns=True)
+
+
 def _filtered(rows: DataFrame, keys: DataFrame, column: str, how: str) -> DataFrame:
     n_words = 1 + min(keys.count() // _KEYS_PER_WORD, FILTER_WORDS.of(rows.sparkSession) // _ROW_OVERHEAD)
     hashed = f"xxhash64(bigint({column}))"

@@ -8,20 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.batches import bounds_of, flat_bytes, flat_values, run_numbers, small_batches, to_binaries, to_runs
+from wardline.llm.key_filter import join_suspected
 from wardline.llm.staging import store
 
 _CUT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>, kept binary"
 
 
-def cut_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
+def cut_spans(texts: DataFrame, spans: DataFrame, filtered: bool = False) -> DataFrame:
     """Remove spans of ``doc_id, start, stop``, which may overlap, from the rows of ``text_bytes``.
 
     Returns every document as ``doc_id, n_bytes, n_removed``, its maximal removed runs ``spans`` and
     the bytes ``kept``. Offsets count from 0, and ``stop`` is the first byte after a span.
+    If ``filtered``, the texts are scanned twice, and most of those without a span are not shuffled.
     """
     packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("stop")
     per_document = store(spans.groupBy("doc_id").agg(F.collect_list(packed).alias("spans")))
-    joined = texts.join(per_document, "doc_id", "left")
+    join = join_suspected if filtered else DataFrame.join
+    joined = join(texts, per_document, "doc_id", "left")
     return joined.mapInArrow(lambda batches: map(_cut, small_batches(batches)), _CUT)
 
 

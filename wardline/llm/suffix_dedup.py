@@ -36,10 +36,11 @@ from wardline.llm.batches import (
     starts_run,
     to_binaries,
 )
+from wardline.llm.key_filter import join_suspected
 from wardline.llm.previous_factors import longest_previous_factors
 from wardline.llm.repeated_keys import Entries, repeated_keys
 from wardline.llm.spans import cut_spans
-from wardline.llm.staging import growing, map_groups, store, text_bytes
+from wardline.llm.staging import map_groups, store, text_bytes
 from wardline.settings import GROUP_ROWS
 
 # A null text marks a fragment that is known to repeat an earlier one as a whole.
@@ -67,7 +68,7 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     copies = _later_copies(whole.where(F.col("stop") >= min_bytes), "digest")
     n_bytes = whole.agg(F.sum("stop")).first()[0] or 0
 
-    repeated = _repeated_fragments(texts.join(growing(copies), "doc_id", "left_anti"), n_bytes, min_bytes)
+    repeated = _repeated_fragments(join_suspected(texts, copies, "doc_id", "left_anti"), n_bytes, min_bytes)
     wanted = texts.join(store(repeated), "doc_id")
     fragments = store(wanted.mapInArrow(lambda batches: _cut_fragments(batches, min_bytes), _FRAGMENTS))
     unsettled, spans = fragments.where(F.col("text").isNotNull()), copies.union(_settled(fragments))
@@ -78,7 +79,7 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
         spans = spans.union(_matched_in_parts(unsettled.join(common, "anchor", "left_semi"), min_bytes))
         unsettled = unsettled.join(common, "anchor", "left_anti")
     matched = map_groups(unsettled, "anchor", lambda batch: _matched_spans(batch, min_bytes), _SPANS, 2_048)
-    return cut_spans(texts, matched.union(spans))
+    return cut_spans(texts, matched.union(spans), filtered=True)
 
 
 def _settled(fragments: DataFrame) -> DataFrame:
