@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tests.measuring import tasks_by_stage
 from wardline.functions.arrays import to_matrix
 from wardline.functions.histograms import Boosting
 from wardline.models.boosting import Booster
@@ -103,3 +104,9 @@ def test_a_try_of_the_selection_equals_training_on_its_list(spark, awkward_dir,
     scores = train_and_evaluate(*inputs, f"{tmp_path}/alone", settings, [first.feature, tried.feature])
 
     assert Confusion.of(assigned_to(scores, "val"))[:3] == (tried.val_tp, tried.val_fp, tried.val_fn)
+
+
+def test_the_tasks_of_a_level_follow_the_rows_and_not_the_session(spark, training, booster):
+    booster = replace(booster, recipe=Boosting(n_trees=1, depth=2))
+    settings = {BOOSTED_VALUES.key: 1, "spark.sql.shuffle.partitions": 40}
+    assert max(tasks_by_stage(spark, lambda: booster.fit(training.table, LISTS[:1], 600), settings)) == 2
