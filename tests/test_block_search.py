@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.measuring import tasks_by_stage
-from tests.test_neighbours import as_vectors, awkward_points, brute_force, donors_by_slot
+from tests.test_neighbours import as_vectors, awkward_points, brute_force, donors_by_slot, search_in_one_block
 from wardline.operators.inverted_file import Probing
 from wardline.operators.neighbours import NeighbourSearch
 from wardline.settings import BROADCAST_VALUES, SEARCH_BLOCK_ROWS
@@ -23,3 +23,11 @@ def test_many_blocks_take_no_more_stages_than_one(spark, probing):
         return len(tasks_by_stage(spark, search, settings))
 
     assert stages(20) <= stages(1_000)
+
+
+def test_features_that_hardly_vary_still_decide_between_donors():
+    random = np.random.default_rng(0)
+    points = np.hstack([100.0 * random.integers(2, size=(3_000, 1)).repeat(9, axis=1), random.random((3_000, 6))])
+    points[:, -3:][random.random((3_000, 3)) < 0.5] = np.nan
+    queries, donors = np.split(points, [100])
+    assert search_in_one_block(queries, donors, 3, True) == brute_force(queries, donors, 3, True)
