@@ -10,7 +10,7 @@ from tests.comparing import assert_same_rows
 from tests.made_up import hours_frame, random_stay
 from tests.measuring import tasks_by_stage
 from wardline.functions.columns import nan_to_null
-from wardline.operators.features import features_at_every_hour
+from wardline.operators.features import features_ahead_of_anchor, features_at_every_hour
 from wardline.operators.stays import Stays
 from wardline.settings import GROUP_ROWS, SORTED_ROWS
 
@@ -32,3 +32,7 @@ def assert_sorted_in_many_tasks(spark, step: Callable[[], DataFrame], copies: in
 
 def test_features_at_every_hour(spark, hours):
     assert_sorted_in_many_tasks(spark, lambda: features_at_every_hour(Stays.of(hours)), copies=11)
+
+
+def test_features_ahead_of_the_anchor(spark, hours):
+    assert_sorted_in_many_tasks(spark, lambda: features_ahead_of_anchor(Stays.of(hours), [0, 3]), copies=2)
