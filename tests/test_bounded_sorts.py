@@ -10,6 +10,7 @@ from tests.comparing import assert_same_rows
 from tests.made_up import hours_frame, random_stay
 from tests.measuring import tasks_by_stage
 from wardline.functions.columns import nan_to_null
+from wardline.operators.activity import last_observed
 from wardline.operators.features import features_ahead_of_anchor, features_at_every_hour
 from wardline.operators.stays import Stays
 from wardline.settings import GROUP_ROWS, SORTED_ROWS
@@ -36,3 +37,7 @@ def test_features_at_every_hour(spark, hours):
 
 def test_features_ahead_of_the_anchor(spark, hours):
     assert_sorted_in_many_tasks(spark, lambda: features_ahead_of_anchor(Stays.of(hours), [0, 3]), copies=2)
+
+
+def test_last_observed_values(spark, hours):
+    assert_sorted_in_many_tasks(spark, lambda: last_observed(hours, ["hr", "lactate"]))
