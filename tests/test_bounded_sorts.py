@@ -13,6 +13,7 @@ from wardline.functions.columns import nan_to_null
 from wardline.operators.activity import last_observed
 from wardline.operators.features import features_ahead_of_anchor, features_at_every_hour
 from wardline.operators.stays import Stays
+from wardline.plans.prepare import split_and_store
 from wardline.settings import GROUP_ROWS, SORTED_ROWS
 
 
@@ -41,3 +42,11 @@ def test_features_ahead_of_the_anchor(spark, hours):
 
 def test_last_observed_values(spark, hours):
     assert_sorted_in_many_tasks(spark, lambda: last_observed(hours, ["hr", "lactate"]))
+
+
+def test_storing_a_split(spark, hours, tmp_path_factory):
+    def stored() -> DataFrame:
+        split_and_store(hours, path := f"{tmp_path_factory.mktemp('split')}/sides")
+        return spark.read.parquet(path).coalesce(1)
+
+    assert_sorted_in_many_tasks(spark, stored)
