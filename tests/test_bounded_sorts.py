@@ -15,6 +15,7 @@ from wardline.operators.features import features_ahead_of_anchor, features_at_ev
 from wardline.operators.stays import Stays
 from wardline.plans.prepare import split_and_store
 from wardline.settings import GROUP_ROWS, SORTED_ROWS
+from wardline.streaming.hours import CURRENT_HOURS
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +51,7 @@ def test_storing_a_split(spark, hours, tmp_path_factory):
         return spark.read.parquet(path).coalesce(1)
 
     assert_sorted_in_many_tasks(spark, stored)
+
+
+def test_keeping_the_newest_record(spark, hours):
+    assert_sorted_in_many_tasks(spark, lambda: CURRENT_HOURS.merge(CURRENT_HOURS.prepare(hours)))

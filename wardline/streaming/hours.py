@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardline.functions.clinical import RISK_FLAG, WARD_NAME
 from wardline.functions.columns import named
 from wardline.operators.activity import count_name, rate_name
+from wardline.operators.stays import Stays
 from wardline.schema import ANCHOR, DEFAULT_WINDOW, LABEL, LABS, RECORD, WINDOW_LABS
 from wardline.streaming.sink import LiveTable
 
@@ -19,8 +20,10 @@ def _as_versions(hours: DataFrame) -> DataFrame:
 
 
 def _newest_version(versions: DataFrame) -> DataFrame:
-    newest = F.max_by(F.struct(*_VERSION), F.struct("received_at", "row_id"))
-    merged = versions.groupBy("id", "iculos").agg(newest.alias("newest"), F.sum("n_versions").alias("n_versions"))
+    """Choosing among whole rows sorts them, so they are first dealt to enough tasks."""
+    newest = f"max_by(struct({', '.join(_VERSION)}), struct(received_at, row_id))"
+    dealt = Stays.of(versions).in_bounded_tasks()
+    merged = dealt.aggregate({"newest": newest, "n_versions": "sum(n_versions)"}, by=["iculos"])
     return merged.select("newest.*", "n_versions")
 
 
