@@ -8,7 +8,7 @@ import pytest
 
 from tests.measuring import tasks_by_stage
 from wardline.functions.arrays import to_matrix
-from wardline.functions.histograms import Boosting
+from wardline.functions.histograms import Boosting, Ensemble, histograms
 from wardline.models.boosting import Booster
 from wardline.models.metrics import Confusion
 from wardline.models.tabular import FittedModel, TabularSettings, TrainingRows
@@ -110,3 +110,24 @@ def test_the_tasks_of_a_level_follow_the_rows_and_not_the_session(spark, trainin
     booster = replace(booster, recipe=Boosting(n_trees=1, depth=2))
     settings = {BOOSTED_VALUES.key: 1, "spark.sql.shuffle.partitions": 40}
     assert max(tasks_by_stage(spark, lambda: booster.fit(training.table, LISTS[:1], 600), settings)) == 2
+
+
+def test_narrow_lists_of_a_wide_table_take_no_job_per_level(spark, training, booster):
+    lists, n_rows, fitted = [("level",), ("flag", "level")], training.classes.total, []
+    settings = {BOOSTED_VALUES.key: 2 * n_rows}
+    assert len(tasks_by_stage(spark, lambda: fitted.extend(booster.fit(training.table, lists, n_rows)), settings)) <= 3
+    for one, other in zip(fitted, booster.fit(training.table, lists, n_rows), strict=True):
+        np.testing.assert_array_equal(one.nodes, other.nodes)
+
+
+def test_below_the_root_at_most_half_of_the_rows_are_summed(monkeypatch):
+    random, summed = np.random.default_rng(0), []
+
+    def counting(bins, weights, at, nodes):
+        summed.append(np.isin(at, nodes).sum())
+        return histograms(bins, weights, at, nodes)
+
+    monkeypatch.setattr("wardline.functions.histograms.histograms", counting)
+    table = random.integers(64, size=(2_000, 4), dtype=np.uint8), random.integers(2, size=2_000)
+    Ensemble.fit_together([table], Boosting(n_trees=1))
+    assert len(summed) == 6 and summed[0] == 2_000 and max(summed[1:]) <= 1_000
