@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.measuring import tasks_by_stage
 from tests.test_neighbours import as_vectors, awkward_points, brute_force, donors_by_slot, search_in_one_block
+from wardline.operators import cell_search
 from wardline.operators.inverted_file import Probing
 from wardline.operators.neighbours import NeighbourSearch
 from wardline.settings import BROADCAST_VALUES, SEARCH_BLOCK_ROWS
@@ -31,3 +33,11 @@ def test_features_that_hardly_vary_still_decide_between_donors():
     points[:, -3:][random.random((3_000, 3)) < 0.5] = np.nan
     queries, donors = np.split(points, [100])
     assert search_in_one_block(queries, donors, 3, True) == brute_force(queries, donors, 3, True)
+
+
+def test_the_queries_of_a_task_lie_together(spark, low_limits, monkeypatch):
+    points, dealt, search = as_vectors(spark, np.arange(768.0)[:, None]), [], cell_search.search_in_tasks
+    monkeypatch.setattr(cell_search, "search_in_tasks", lambda rows, work: dealt.append(rows) or search(rows, work))
+    NeighbourSearch(points, 1).find(points, "id")
+    spans = dealt[0].groupBy(F.spark_partition_id()).agg(F.expr("max(vector[0]) - min(vector[0]) AS span"))
+    assert sum(row.span for row in spans.collect()) < 1.5 * 768
