@@ -16,7 +16,6 @@ from wardline.plans.tabular import Patients
 from wardline.queries.inputs import hours_and_sets, load_sets, load_stays, load_vectors, tree_tables
 from wardline.queries.saved_models import held_out_scores, load_sequences, saved_network, saved_trees
 from wardline.schema import ANCHOR, LABEL
-from wardline.settings import shuffle_partitions
 from wardline.sources.exports import write_predictions
 from wardline.sources.tables import read_hours, read_table
 from wardline.sources.workspace import materialize, new_folder
@@ -38,8 +37,7 @@ def explain_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_patient_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each input adds to each patient's log-odds under the saved boosted trees, against the training patients."""
     model, patients = SavedTrees.load(*tree_tables(spark, data_dir)), Patients.of(*hours_and_sets(spark, data_dir))
-    filled = patients.imputer.fill(patients.table, wanted=model.features)
-    filled = filled.map(lambda rows: materialize(rows.repartition(shuffle_partitions(spark), "id")))
+    filled = patients.imputer.fill(patients.table, wanted=model.features).map(materialize)
     return explain_scores(model, filled, filled.map(lambda rows: assigned_to(rows, "train")))
 
 
