@@ -1,5 +1,6 @@
 """Gaps are filled where their donors are found, with the values that the listed donors give."""
 
+import numpy as np
 import pytest
 
 from tests.test_neighbours import as_vectors, awkward_points
@@ -22,3 +23,15 @@ def test_rows_are_filled_without_joining_matches_back(spark, any_limits, probes)
         for other, vector, key in table.rows.collect()
     ]
     assert fills and sorted(filled.collect()) == sorted(expected)
+
+
+def test_files_get_only_the_wanted_features_in_one_shuffle(spark):
+    donors = as_vectors(spark, np.array([[0.0, 1, 10], [0, 2, 20], [0, 6, 60], [50, 7, 70]]))
+    listed = [("a", 1, [1.0, None, None]), ("b", 1, [None, None, None]), ("c", None, [0.0, 0.0, 5.0])]
+    files = donors.map(lambda _: spark.createDataFrame(listed, "file_path string, id bigint, vector array<double>"))
+
+    filled = NearestImputer(donors).fill(files, "file_path", wanted=donors.features[2:])
+
+    assert filled.rows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert filled.features == donors.features[2:]
+    assert sorted(filled.rows.collect()) == [("a", 1, [30]), ("b", 1, [40]), ("c", None, [5])]
