@@ -25,7 +25,7 @@ from wardline.sources.patient_files import (
     rejected_files,
 )
 from wardline.sources.tables import table_path
-from wardline.sources.workspace import materialize
+from wardline.sources.workspace import materialize, write_and_read
 
 _SUBFOLDER = "substring_index(file_path, '/', 1)"
 
@@ -83,7 +83,8 @@ def import_from_files(
     Two files may name one patient, so each labelled file gets a new ``id``. Returns what is stored
     as ``patient_sets``: that id with its ``dataset``, ``file_path`` and original ``patient_id``.
     """
-    records = materialize(good_records(_parse_train_and_test(spark, folder).where("labelled"), "received_at"))
+    # Records are mostly nulls, which take no room in Parquet and their full width in a checkpoint.
+    records = write_and_read(good_records(_parse_train_and_test(spark, folder).where("labelled"), "received_at"))
     stays = _assign_datasets(records.selectExpr("file_path", "id AS patient_id").distinct(), fraction, seed)
     sets = number_in_order(stays, ["file_path"]).selectExpr("position AS id", "dataset", "file_path", "patient_id")
     sets.write.parquet(table_path(data_dir, "patient_sets"))
