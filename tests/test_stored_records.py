@@ -5,9 +5,11 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
+from wardline.plans.bundle import ModelBundle
 from wardline.plans.loading import import_from_files
+from wardline.queries.inputs import hours_and_sets, tree_tables
 from wardline.schema import FILE_HEADER
-from wardline.sources.tables import read_hours
+from wardline.sources.tables import read_hours, read_table
 
 N_FILES, N_HOURS = 20, 500
 
@@ -32,3 +34,12 @@ def test_an_import_stores_less_than_it_reads(spark, delivery, tmp_path):
     import_from_files(spark, str(delivery), f"{tmp_path}/tables")
     assert size_of(shared) - before < size_of(delivery)
     assert read_hours(spark, f"{tmp_path}/tables").count() == N_FILES * N_HOURS
+
+
+def test_scoring_from_a_bundle_stores_less_than_it_reads(spark, awkward_dir, delivery, tmp_path):
+    models = *tree_tables(spark, awkward_dir), read_table(spark, awkward_dir, "rnn_weights")
+    bundle = ModelBundle.save(f"{tmp_path}/bundle", *hours_and_sets(spark, awkward_dir), *models)
+    before = size_of(shared := spark.conf.get("spark.checkpoint.dir"))
+    scores = bundle.score_folder(str(delivery), f"{tmp_path}/scores", ["boosted", "bilstm"])
+    assert size_of(shared) - before < size_of(delivery)
+    assert scores.count() == 2 * N_FILES
