@@ -10,11 +10,14 @@ from tests.comparing import assert_same_rows
 from tests.made_up import hours_frame, random_stay
 from tests.measuring import tasks_by_stage
 from wardline.functions.columns import nan_to_null
-from wardline.operators.activity import last_observed
-from wardline.operators.features import features_ahead_of_anchor, features_at_every_hour
+from wardline.operators.activity import last_observed, with_rolling_counts
+from wardline.operators.features import features_ahead_of_anchor, features_at_every_hour, stay_features
 from wardline.operators.stays import Stays
 from wardline.plans.prepare import split_and_store
+from wardline.plans.scoring import file_features, file_stays
+from wardline.plans.tabular import Patients
 from wardline.settings import GROUP_ROWS, SORTED_ROWS
+from wardline.sources.tables import SCHEMAS
 from wardline.streaming.hours import CURRENT_HOURS
 
 
@@ -55,3 +58,40 @@ def test_storing_a_split(spark, hours, tmp_path_factory):
 
 def test_keeping_the_newest_record(spark, hours):
     assert_sorted_in_many_tasks(spark, lambda: CURRENT_HOURS.merge(CURRENT_HOURS.prepare(hours)))
+
+
+def test_the_feature_table(spark, hours):
+    assert_sorted_in_many_tasks(spark, lambda: stay_features(Stays.of(hours.where("id < 40"))))
+
+
+def test_the_features_of_assigned_patients(spark, hours):
+    sets = spark.range(40, numPartitions=1).selectExpr("id", "'train' AS dataset")
+    assert_sorted_in_many_tasks(spark, lambda: Patients.of(hours, sets, datasets=["train"]).table.flat())
+
+
+def test_the_features_of_files(spark):
+    # Made-up files of 11 lines each.
+    bodies = ["\n".join(["HR|Gender|ICULOS", *(f"{n + hour}|1|{hour}" for hour in range(10))]) for n in range(40)]
+    listed = [(f"test/patient_{number}.psv", body, None) for number, body in enumerate([*bodies, None, ""])]
+    files = spark.createDataFrame(listed, SCHEMAS["patient_files"]).coalesce(2)
+    assert_sorted_in_many_tasks(spark, lambda: file_features(file_stays(files)).flat().drop("received_at"))
+
+
+def test_rolling_counts_of_a_long_stay(spark, hours):
+    pooled = hours.withColumn("id", hours["id"] * 0)
+    assert_sorted_in_many_tasks(spark, lambda: with_rolling_counts(Stays.of(pooled), ["lactate"]).rows())
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("broadcast_stays", [1, 100])
+def test_a_join_of_any_size_shuffles_the_hours_once(spark, hours, how, broadcast_stays):
+    sets, found = spark.range(3, 50).selectExpr("id", "'train' AS dataset"), {}
+
+    def join() -> None:
+        rows = Stays.of(hours).join_in_bounded_tasks(sets, how).short_in_bounded_tasks().rows("id", "row_id", "dataset")
+        found.update(plan=rows._jdf.queryExecution().executedPlan().toString(), rows=rows.toArrow())
+
+    limits = {SORTED_ROWS.key: 20, "spark.wardline.broadcastStays": broadcast_stays}
+    assert max(tasks_by_stage(spark, join, {**limits, "spark.sql.autoBroadcastJoinThreshold": -1})) >= 20
+    assert found["plan"].count("Exchange") == 2 and ("Broadcast" in found["plan"]) == (broadcast_stays == 100)
+    assert_same_rows(found["rows"], hours.join(sets, "id", how).select("id", "row_id", "dataset"))
