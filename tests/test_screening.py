@@ -37,3 +37,10 @@ def test_values_of_any_size_with_many_gaps(scale, per_gap):
     points[random.random(points.shape) < [0, 0.1, 0.5, 0.7, 0.9, 0.99, 0.9995]] = np.nan
     queries, donors = np.split(points, [60])
     assert search_in_one_block(queries, donors, 3, per_gap) == brute_force(queries, donors, 3, per_gap)
+
+
+@pytest.mark.parametrize("share", [0, 0.01, 1])
+@pytest.mark.parametrize("shape", [(0, 5), (1, 1), (8, 16), (37, 101)])
+def test_packed_marks_give_the_same_places(shape, share):
+    marks = np.random.default_rng(0).random(shape) < share
+    np.testing.assert_array_equal(nearest._few_places(marks), np.flatnonzero(marks))
